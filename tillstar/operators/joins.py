@@ -7,6 +7,7 @@ from operator import add
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
 from tillstar.sources.scratch import materialize
 
@@ -19,9 +20,18 @@ MOST_HOT_KEYS = 10_000
 
 
 def row_bytes(table: DataFrame) -> Column:
-    """About how much memory each row of a table with flat columns takes."""
-    texts = [F.coalesce(F.octet_length(name), F.lit(0)) for name, kind in table.dtypes if kind in ("string", "binary")]
-    return reduce(add, texts, F.lit(8 + 8 * len(table.columns)).cast("bigint"))
+    """About how much memory each row of a table takes."""
+    return reduce(add, [_value_bytes(F.col(field.name), field.dataType) for field in table.schema], F.lit(8))
+
+
+def _value_bytes(value: Column, data_type: DataType) -> Column:
+    if isinstance(data_type, StringType | BinaryType):
+        variable_part = F.octet_length(value)
+    elif isinstance(data_type, ArrayType | MapType | StructType):
+        variable_part = 32 + 2 * F.octet_length(value.cast("string"))
+    else:
+        return F.lit(8)
+    return 8 + F.coalesce(variable_part.cast("bigint"), F.lit(0))
 
 
 def broadcast_limit(spark: SparkSession) -> int:

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.history import so_far
@@ -10,13 +10,14 @@ from tillstar.operators.joins import join_null_safe
 from tillstar.sources.scratch import materialize
 
 
-def value_ranks(rows: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
+def value_ranks(rows: DataFrame, groups: Sequence[str], value: str, weight: Column | int = 1) -> DataFrame:
     """Per group and distinct non-null value: its rows (`ties`), the rows with less (`below`) and `group_rows`.
 
     A window over a group would sort all of it in one task. Here the distinct values are cut into ranges of about
-    equal size, each range is ranked on its own, and only the ranges' totals are added up across a group.
+    equal size, each range is ranked on its own, and only the ranges' totals are added up across a group. A row
+    that stands for several counts with its `weight`.
     """
-    counted = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count("*").alias("ties"))
+    counted = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.sum(F.lit(weight)).alias("ties"))
     ranges = materialize(counted.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id()))
 
     whole_group = Window.partitionBy(*groups)

@@ -1,6 +1,6 @@
 """The inputs that several queries start from."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.calendar import day_span
@@ -22,11 +22,15 @@ def orders(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
     return accepted_orders(raw_orders(spark, data_dir), *keep)
 
 
+def last_landing_date(spark: SparkSession, data_dir: str) -> Column:
+    """The day of the latest delivery, as a constant."""
+    return day_span(raw_orders(spark, data_dir), "landing_date")[1]
+
+
 def earlier_and_recent(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The raw orders in two batches: those that landed before the last seven days, and those that landed in them."""
     rows = raw_orders(spark, data_dir)
-    _, last_landed = day_span(rows, "landing_date")
-    is_recent = F.col("landing_date") > F.date_sub(last_landed, RECENT_DAYS)
+    is_recent = F.col("landing_date") > F.date_sub(last_landing_date(spark, data_dir), RECENT_DAYS)
     return rows.where(~is_recent), rows.where(is_recent)
 
 

@@ -9,7 +9,7 @@ from tillstar.schemas import FOLDER_COLUMNS, ORDER_COLUMNS
 from tillstar.sources.landing import folder_channel, folder_date, is_depot_file
 from tillstar.sources.scratch import materialize
 
-_BYTE_ORDER_MARK = r"\A﻿"
+_BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _LINE_BREAKS = r"[\r\n]+"
 _QUOTED_FIELD = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"'
 
