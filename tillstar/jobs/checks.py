@@ -12,7 +12,7 @@ from tillstar.operators.profile import duplicate_keys, orphan_lookup
 from tillstar.operators.rules import Rules, failing, flag, rule_counts
 from tillstar.session import concurrently
 from tillstar.sources.scratch import scratch_scope
-from tillstar.sources.tables import report_table
+from tillstar.sources.tables import literal_table
 
 
 @dataclass(frozen=True)
@@ -35,7 +35,7 @@ def run_rules(rows: DataFrame, rules: Rules, offenders_path: str) -> DataFrame:
     failing(checked, rules).write.mode("overwrite").parquet(offenders_path)
     counts = observed.get
     report = [{"rule_name": name, "checked_rows": counts["total"], "broken_rows": counts[name]} for name in rules]
-    return report_table(rows.sparkSession, report)
+    return literal_table(rows.sparkSession, report)
 
 
 def run_key_checks(

@@ -87,8 +87,7 @@ class StoredFact:
         days = orders.select("order_date")
         for stored in (self.products, self.customers):
             days = days.union(stored.last_changes().where(F.col("change") != "keep").select("valid_from"))
-        earliest, _ = day_span(days, "order_date")
-        return (F.col("order_date") >= earliest) | F.col("order_date").isNull()
+        return (F.col("order_date") >= day_span(days, "order_date").first) | F.col("order_date").isNull()
 
     def _publish(self) -> None:
         changed_dates = self.last_changes().select("order_date").distinct()

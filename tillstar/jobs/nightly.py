@@ -8,7 +8,7 @@ from tillstar.jobs.quality_gate import read_quarantine, run_quality_gate
 from tillstar.jobs.star_schema import StarFolders, staged_orders
 from tillstar.sources.ledger import Ledger
 from tillstar.sources.scratch import scratch_scope
-from tillstar.sources.tables import Format, report_table
+from tillstar.sources.tables import Format, literal_table
 
 STAGES = ("gate", "dimensions", "fact", "reconcile")
 
@@ -65,7 +65,7 @@ class _Night:
             replace_empty=True,
             preview=False,
         )
-        report_table(self._spark, [counts]).write.mode("overwrite").parquet(self._summary)
+        literal_table(self._spark, [counts]).write.mode("overwrite").parquet(self._summary)
 
     def dimensions(self) -> None:
         self.star.write_dimensions(self._orders)

@@ -46,7 +46,7 @@ class StoredOrders:
         """Apply a batch of corrections once. Messages that name no order or fail the gate go to the quarantine."""
         if batch_id in self._store:
             return
-        is_sound_upsert = (F.col("change_type") == "upsert") & ~breaks_any(self._gate.rules())
+        is_sound_upsert = (F.col("change_type") == "upsert") & ~breaks_any(self._gate.rules)
         is_valid = (trimmed(F.col("order_id")).isNotNull() & (_is_delete() | is_sound_upsert)).eqNullSafe(True)
         valid = corrections.where(is_valid).withColumn("deleted", _is_delete())
         winners = last_per_key(type_orders(valid, *self._MESSAGE_ORDER, "deleted"), ["order_id"], self._MESSAGE_ORDER)

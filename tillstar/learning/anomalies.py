@@ -60,17 +60,19 @@ def score_orders(orders: DataFrame, model_path: str) -> DataFrame:
 
     The score is the root of the summed squared surprises, so one glaring trait outweighs several slightly odd ones.
     """
-    surprises = {"price_for_product": _price_surprise()}
     compared = orders
     for key, traits in _traits().items():
-        compared = Lookup(orders.sparkSession.read.parquet(f"{model_path}/{key}"), [key]).add_to(compared)
-        surprises |= {name: _rarity(F.col(name), value) for name, value in traits.items()}
-    bits = [F.round(F.coalesce(surprise, F.lit(0.0)), 3).alias(name) for name, surprise in surprises.items()]
-
-    score = F.round(F.sqrt(reduce(add, [F.col(name) * F.col(name) for name in surprises])), 3)
+        bits = {name: _rarity(F.col(name), value) for name, value in traits.items()}
+        if key == "product_id":
+            bits["price_for_product"] = _price_surprise()
+        habits = Lookup(orders.sparkSession.read.parquet(f"{model_path}/{key}"), [key])
+        found = [F.coalesce(surprise, F.lit(0.0)).alias(name) for name, surprise in bits.items()]
+        compared = habits.add_to(compared).select(*compared.columns, *found)
+
+    surprises = compared.drop(*orders.columns).columns
     greatest = F.greatest(*surprises)
     reason = F.coalesce(*[F.when((F.col(name) == greatest) & (greatest > 0), name) for name in surprises])
-    scored = compared.select(*orders.columns, *bits).withColumn("anomaly_score", score)
+    scored = compared.withColumn("anomaly_score", F.sqrt(reduce(add, [F.pow(name, 2) for name in surprises])))
     return scored.withColumns({"is_unusual": F.col("anomaly_score") >= UNUSUAL_SCORE, "main_reason": reason})
 
 

@@ -1,11 +1,13 @@
 """Gap-free calendars."""
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import calendar_attributes
+from tillstar.sources.scratch import materialize_and_measure
 
 
 def calendar_days(rows: DataFrame, day: str) -> DataFrame:
@@ -25,10 +27,30 @@ def days_between(first: Column, last: Column, step: int = 1) -> Column:
     return F.transform(numbers, F.date_from_unix_date)
 
 
-def day_span(rows: DataFrame, day: str) -> tuple[Column, Column]:
-    """The least and the greatest day of the rows as constants, computed now. Both are null without days."""
-    first, last = rows.agg(F.min(day).cast("string"), F.max(day).cast("string")).first()
-    return F.lit(first).cast("date"), F.lit(last).cast("date")
+class Span(NamedTuple):
+    """The least and the greatest of some days, as constants. Both are null if there are no days."""
+
+    first: Column
+    last: Column
+
+
+def day_span(rows: DataFrame, day: str) -> Span:
+    """The span of a column of days, computed now."""
+    return _as_span(rows.agg(*_extremes(day)).first())
+
+
+def materialize_with_span(rows: DataFrame, day: str) -> tuple[DataFrame, Span]:
+    """The rows as a scratch table and the span of their days, from one computation of the rows."""
+    table, extremes = materialize_and_measure(rows, *_extremes(day))
+    return table, _as_span(extremes)
+
+
+def _extremes(day: str) -> list[Column]:
+    return [F.unix_date(F.min(day)), F.unix_date(F.max(day))]
+
+
+def _as_span(day_numbers: Sequence[int | None]) -> Span:
+    return Span(*(F.date_from_unix_date(F.lit(number)) for number in day_numbers))
 
 
 def fill_days(totals: DataFrame, series: DataFrame, day: str, days: Column, measures: Sequence[str]) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize, materialize_and_measure
 
 # A key with at least this many rows is kept out of the shuffle. The session setting overrides the default.
 HOT_KEY_ROWS_SETTING = "spark.tillstar.hotKeyRows"
@@ -62,11 +62,10 @@ class Lookup:
     def __init__(self, table: DataFrame, keys: Sequence[str], row_count: str | None = None):
         self._keys = list(keys)
         self._row_count = row_count
-        self._stored = materialize(table)
+        self._stored, (size,) = materialize_and_measure(table, F.sum(row_bytes(table)))
+        self._is_small = (size or 0) <= broadcast_limit(table.sparkSession)
         self.table = self._stored.drop(row_count) if row_count else self._stored
-        size = self.table.agg(F.sum(row_bytes(self.table))).first()[0] or 0
-        self.is_empty = size == 0
-        self._is_small = size <= broadcast_limit(table.sparkSession)
+        self.is_empty = size is None
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """Each of the rows exactly once, with the other columns of its entry, or nulls if it has none."""

@@ -1,6 +1,6 @@
 """Choosing one row per key."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,28 +8,38 @@ from pyspark.sql import functions as F
 from tillstar.operators.joins import join_null_safe
 
 
-def nulls_last(columns: Sequence[str]) -> list[Column]:
+def nulls_last(columns: Sequence[str]) -> list[Column | str]:
     """Terms for `first_per_key` that order by the columns in turn, ascending, with null after every value."""
-    return [term for name in columns for term in (F.col(name).isNull(), F.col(name))]
+    return [term for name in columns for term in (F.isnull(name), name)]
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *totals: Column) -> DataFrame:
     """The row of each key that is least by the ordering terms, beside any further aggregates over the key.
 
-    This is an aggregation, not a window, so every task reduces a hot key to one row before the shuffle.
+    This is an aggregation, not a window, so every task reduces a hot key to one row before the shuffle. Rows that
+    tie on all terms are ordered by their other columns, so the choice never depends on the order of the input.
     """
-    return _pick(rows, keys, F.min_by, order, totals)
+    return _pick(rows, keys, F.min, order, totals)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], *totals: Column) -> DataFrame:
     """Like `first_per_key`, for the greatest row. Null is less than every value."""
-    return _pick(rows, keys, F.max_by, order, totals)
-
-
-def _pick(rows, keys, extreme_by, order, totals) -> DataFrame:
-    values = F.struct([name for name in rows.columns if name not in keys])
-    picked = rows.groupBy(*keys).agg(extreme_by(values, F.struct(*order)).alias("_row"), *totals)
-    return picked.select(["_row.*" if name == "_row" else name for name in picked.columns])
+    return _pick(rows, keys, F.max, order, totals)
+
+
+def _pick(
+    rows: DataFrame,
+    keys: Sequence[str],
+    extreme: Callable[[Column], Column],
+    order: Sequence[Column | str],
+    totals: Sequence[Column],
+) -> DataFrame:
+    values = [name for name in rows.columns if name not in keys]
+    terms = [term if isinstance(term, str) else term.alias(f"_term_{place}") for place, term in enumerate(order)]
+    already_held = {term for term in order if isinstance(term, str)}
+    sortable_row = F.struct(*terms, *[name for name in values if name not in already_held])
+    picked = rows.groupBy(*keys).agg(extreme(sortable_row).alias("_row"), *totals)
+    return picked.select(*keys, *[f"_row.{name}" for name in values], *picked.drop(*keys, "_row").columns)
 
 
 def upsert(stored: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:

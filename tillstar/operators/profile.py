@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.text import empty_as_null, is_missing
 from tillstar.operators.joins import Lookup
+from tillstar.sources.tables import literal_table
 
 
 def null_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -25,16 +26,14 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     value, row_count = F.col("value"), F.col("row_count")
     cells = rows.unpivot([], list(columns), "column_name", "value")
     counted = cells.groupBy("column_name", empty_as_null(value).alias("value")).agg(F.count("*").alias("row_count"))
-    every_column = rows.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(columns))), F.lit(None).cast("string"), F.lit(0)
-    )
+    every_column = literal_table(rows.sparkSession, [{"column_name": name, "row_count": 0} for name in columns])
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, row_count).otherwise(0))
 
     commonest = F.min(F.when(value.isNotNull(), F.struct((-row_count).alias("minus_count"), value)))
     return (
-        counted.union(every_column)
+        counted.unionByName(every_column, allowMissingColumns=True)
         .groupBy("column_name")
         .agg(
             F.sum(row_count).alias("row_count"),
@@ -78,7 +77,7 @@ def orphan_values(rows: DataFrame, parents: Mapping[str, DataFrame], *totals: Co
     cells = rows.unpivot([name for name in rows.columns if name not in parents], list(parents), *pair)
     used = cells.where(~is_missing(F.col("key_value"))).groupBy(pair).agg(F.count("*").alias("row_count"), *totals)
     known = reduce(DataFrame.union, [table.select(F.lit(name), name).toDF(*pair) for name, table in parents.items()])
-    return used.join(known.distinct(), pair, "anti")
+    return _absent_from(used, known.distinct())
 
 
 def orphan_lookup(rows: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> Lookup:
@@ -87,5 +86,11 @@ def orphan_lookup(rows: DataFrame, column: str, parent_keys: DataFrame, flag: st
     Only distinct keys meet the parent. Orphans are usually few, in which case flagging needs no shuffle of the rows.
     """
     used = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_rows"))
-    orphans = used.join(parent_keys.toDF(column), column, "anti")
+    orphans = _absent_from(used, parent_keys.toDF(column))
     return Lookup(orphans.withColumn(flag, F.lit(True)), [column], row_count="_rows")
+
+
+def _absent_from(counted: DataFrame, known_keys: DataFrame) -> DataFrame:
+    """An outer join, because the optimizer would move an anti join below the count, back onto the skewed rows."""
+    matched = counted.join(known_keys.withColumn("_known", F.lit(True)), known_keys.columns, "left")
+    return matched.where(F.col("_known").isNull()).drop("_known")

@@ -24,7 +24,7 @@ def orders(spark: SparkSession, data_dir: str, *keep: str) -> DataFrame:
 
 def last_landing_date(spark: SparkSession, data_dir: str) -> Column:
     """The day of the latest delivery, as a constant."""
-    return day_span(raw_orders(spark, data_dir), "landing_date")[1]
+    return day_span(raw_orders(spark, data_dir), "landing_date").last
 
 
 def earlier_and_recent(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

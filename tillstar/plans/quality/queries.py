@@ -14,7 +14,7 @@ from tillstar.quality import keys, values
 from tillstar.quality.gate import STANDARD_GATE, with_source_file
 from tillstar.schemas import ID_COLUMNS, ORDER_COLUMNS
 from tillstar.sources.scratch import scratch_folder
-from tillstar.sources.tables import read_feed, report_table, write_table
+from tillstar.sources.tables import read_feed, literal_table, write_table
 
 SAMPLE_ROWS = 5
 SAMPLE_SEED = 1
@@ -25,7 +25,7 @@ def quality_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the quality job on the depot files, writing staging and quarantine, and return its nine counts."""
     output = scratch_folder(spark, "gate")
     counts = run_quality_gate(spark, inputs.depot_files(spark, data_dir), f"{output}/staging", f"{output}/quarantine")
-    return report_table(spark, [counts])
+    return literal_table(spark, [counts])
 
 
 def staging_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def dq_daily_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_flag_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw order's ids with the gate's verdict and the names of the rules that it breaks."""
-    return flag(inputs.raw_orders(spark, data_dir).select(*ID_COLUMNS, "landing_date"), STANDARD_GATE.rules())
+    return flag(inputs.raw_orders(spark, data_dir).select(*ID_COLUMNS, "landing_date"), STANDARD_GATE.rules)
 
 
 def dq_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,12 +108,12 @@ def dq_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     lines = read_feed(spark, data_dir, "lineitem")
     counts = run_key_checks(lines, ["l_orderkey", "l_linenumber"], foreign_keys, scratch_folder(spark, "lines"))
-    return report_table(spark, [counts])
+    return literal_table(spark, [counts])
 
 
 def inspection_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random handful of passed and of failed rows from every landing day, for a person to look at."""
-    flagged = flag(inputs.raw_orders(spark, data_dir), STANDARD_GATE.rules())
+    flagged = flag(inputs.raw_orders(spark, data_dir), STANDARD_GATE.rules)
     groups = ["landing_date", "dq_failed"]
     return stratified_sample(flagged.select(*groups, *ORDER_COLUMNS), groups, SAMPLE_ROWS, SAMPLE_SEED)
 

@@ -11,7 +11,7 @@ from tillstar.operators.point_in_time import PointInTime
 from tillstar.plans import inputs
 from tillstar.quality.gate import STANDARD_GATE
 from tillstar.sources.scratch import scratch_folder
-from tillstar.sources.tables import report_table, write_table
+from tillstar.sources.tables import literal_table, write_table
 from tillstar.star import facts, variants
 from tillstar.star.dimensions import CUSTOMERS, PRODUCTS, date_dimension, store_dimension
 from tillstar.star.orders import latest_deliveries
@@ -126,7 +126,7 @@ def _stage_and_build(spark: SparkSession, data_dir: str) -> tuple[StarFolders, d
 def star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stage the raw orders, run the star job on them, and return the row counts of its five tables."""
     _, counts = _stage_and_build(spark, data_dir)
-    return report_table(spark, [{"table_name": table, "row_count": rows} for table, rows in counts.items()])
+    return literal_table(spark, [{"table_name": table, "row_count": rows} for table, rows in counts.items()])
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:

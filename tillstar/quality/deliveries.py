@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.operators.calendar import day_span, days_between, fill_days
+from tillstar.operators.calendar import days_between, fill_days, materialize_with_span
 from tillstar.operators.history import so_far
 from tillstar.schemas import FOLDER_COLUMNS, ORDER_COLUMNS
 from tillstar.sources.landing import folder_channel, folder_date, is_depot_file
-from tillstar.sources.scratch import materialize
 
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 _LINE_BREAKS = r"[\r\n]+"
@@ -70,9 +69,10 @@ def delivery_sizes(raw_orders: DataFrame, weeks: int = 4, tolerance: float = 2.0
     `usual_rows` is the median size of those earlier deliveries. `status` is 'missing' without rows, 'low' or 'high'
     if the size is off by more than the factor `tolerance`, and otherwise 'ok'.
     """
-    folders = materialize(raw_orders.groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias("row_count")))
-    calendar = days_between(*day_span(folders, "landing_date"))
-    expected = fill_days(folders, folders.select("landing_channel").distinct(), "landing_date", calendar, ["row_count"])
+    counted = raw_orders.groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias("row_count"))
+    folders, span = materialize_with_span(counted, "landing_date")
+    channels = folders.select("landing_channel").distinct()
+    expected = fill_days(folders, channels, "landing_date", days_between(*span), ["row_count"])
 
     same_weekday = Window.partitionBy("landing_channel", F.weekday("landing_date")).orderBy("landing_date")
     sizes = expected.withColumn("usual_rows", F.percentile("row_count", 0.5).over(same_weekday.rowsBetween(-weeks, -1)))

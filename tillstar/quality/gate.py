@@ -6,6 +6,7 @@ repeated order id is counted but let through, and so is an unreadable quantity,
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,6 +46,7 @@ class Gate:
         """Whether a numeric product id is an accepted one. Never null."""
         return F.coalesce(product_id.between(1, self.last_product_id), F.lit(False))
 
+    @cached_property
     def rules(self) -> Rules:
         """One rule for each required id, and `invalid_product_id`, which a missing product id does not break."""
         text = F.col("product_id")
@@ -53,7 +55,7 @@ class Gate:
 
     def passed(self, rows: DataFrame) -> DataFrame:
         """The rows that pass, unchanged."""
-        return passing(rows, self.rules())
+        return passing(rows, self.rules)
 
     def staging_rows(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The rows that pass as staging holds them: the order columns without outer spaces, and no lineage."""
@@ -62,7 +64,7 @@ class Gate:
     def quarantine_rows(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The rows that fail as quarantine holds them: untrimmed, so that the cause shows, with `source_file`."""
         text = [empty_as_null(F.col(name)).alias(name) for name in ORDER_COLUMNS]
-        return rows.where(breaks_any(self.rules())).select(*text, "source_file", *keep)
+        return rows.where(breaks_any(self.rules)).select(*text, "source_file", *keep)
 
     def summary(self, rows: DataFrame) -> DataFrame:
         """The gate's nine counts as one row, from one scan and one shuffle. Without rows all are 0.
@@ -80,7 +82,7 @@ class Gate:
         return marked.groupBy(*FOLDER_COLUMNS).agg(*_summary_totals(), F.sum("resent_rows").alias("resent_rows"))
 
     def _per_order_id(self, rows: DataFrame, *groups: str) -> DataFrame:
-        counts = [count.alias(name) for name, count in rule_counts(self.rules()).items()]
+        counts = [count.alias(name) for name, count in rule_counts(self.rules).items()]
         per_id = rows.groupBy(empty_as_null(F.col("order_id")).alias("order_id"), *groups).agg(*counts)
         return per_id.withColumnRenamed("invalid_product_id", "invalid_product_ids").withColumn(
             "duplicate_order_ids", (F.col("total") > 1).cast("int")

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_text, week_start
 from tillstar.functions.money import to_money_or_zero
-from tillstar.operators.calendar import day_span, days_between, fill_days
+from tillstar.operators.calendar import day_span, days_between, fill_days, materialize_with_span
 from tillstar.operators.history import so_far
-from tillstar.sources.scratch import materialize
+from tillstar.sources.tables import literal_table
 from tillstar.star.dimensions import CUSTOMERS, CustomerDimension
 
 
@@ -55,7 +55,7 @@ def tier_population(orders: DataFrame, customers: CustomerDimension = CUSTOMERS)
     """The customers in each tier on every calendar day, as a running total of those who entered and exited."""
     held = F.when(_has_version(), F.col("tier"))
     starts = F.col("starts_version")
-    moves = materialize(
+    daily_moves = (
         _timeline(orders, customers)
         .select(
             F.col("order_date").alias("date"),
@@ -65,14 +65,15 @@ def tier_population(orders: DataFrame, customers: CustomerDimension = CUSTOMERS)
         .groupBy("date", "entered", "exited")
         .count()
     )
+    moves, span = materialize_with_span(daily_moves, "date")
     directions = ["entered", "exited"]
     flows = (
         moves.unpivot(["date", "count"], directions, "direction", "tier")
         .groupBy("date", "tier")
         .agg(*[F.sum(F.when(F.col("direction") == name, F.col("count"))).alias(name) for name in directions])
     )
-    tiers = orders.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(list(customers.ladder.names))).alias("tier"))
-    series = fill_days(flows, tiers, "date", days_between(*day_span(moves, "date")), directions)
+    tiers = literal_table(orders.sparkSession, [{"tier": name} for name in customers.ladder.names])
+    series = fill_days(flows, tiers, "date", days_between(*span), directions)
     population = F.sum(F.col("entered") - F.col("exited")).over(so_far(Window.partitionBy("tier").orderBy("date")))
     return series.select("date", "tier", population.alias("customers"), *directions)
 
@@ -104,7 +105,7 @@ def tier_moves(orders: DataFrame, customers: CustomerDimension = CUSTOMERS) -> D
 
 def month_end_snapshots(orders: DataFrame, customers: CustomerDimension = CUSTOMERS) -> DataFrame:
     """Every customer's version and spend as of each month's end; the last snapshot is on the last order date."""
-    _, last_day = day_span(orders, "order_date")
+    last_day = day_span(orders, "order_date").last
     month = F.trunc("order_date", "month")
     superseded_in = F.coalesce(F.lead(month).over(_by_day()), F.add_months(F.trunc(last_day, "month"), 1))
     standing = (
@@ -145,12 +146,12 @@ def weekly_cohorts(orders: DataFrame, customers: CustomerDimension = CUSTOMERS)
         week.alias("week"),
         (is_top - F.lag(is_top, default=0).over(_by_day())).alias("gained"),
     )
-    weeks = materialize(
-        customer_weeks.groupBy("cohort_week", "week").agg(F.count("*").alias("active"), F.sum("gained").alias("gained"))
+    totals = customer_weeks.groupBy("cohort_week", "week").agg(
+        F.count("*").alias("active"), F.sum("gained").alias("gained")
     )
-    _, last_week = day_span(weeks, "week")
+    weeks, span = materialize_with_span(totals, "week")
     cohorts = weeks.select("cohort_week").dropna().distinct()
-    series = fill_days(weeks, cohorts, "week", days_between(F.col("cohort_week"), last_week, 7), ["active", "gained"])
+    series = fill_days(weeks, cohorts, "week", days_between(F.col("cohort_week"), span.last, 7), ["active", "gained"])
 
     through_week = so_far(Window.partitionBy("cohort_week").orderBy("week"))
     cohort_size = F.first("active").over(through_week)

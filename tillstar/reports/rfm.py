@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_micros, to_money
-from tillstar.operators.calendar import day_span
+from tillstar.operators.calendar import materialize_with_span
 from tillstar.operators.ranks import value_ranks
-from tillstar.sources.scratch import materialize
 
 MEASURES = ("recency_days", "frequency", "spend")
 
 
 def customer_measures(orders: DataFrame) -> DataFrame:
     """Per customer, over orders with a date and an amount: days since the last one, their number, and their sum."""
-    customers = materialize(
+    totals = (
         orders.dropna(subset=["customer_id", "order_date", "total_amount"])
         .groupBy("customer_id")
         .agg(
@@ -22,8 +21,9 @@ def customer_measures(orders: DataFrame) -> DataFrame:
             to_money(sum_micros("total_amount")).alias("spend"),
         )
     )
-    _, today = day_span(customers, "last_order")
-    return customers.select("customer_id", F.datediff(today, "last_order").alias("recency_days"), "frequency", "spend")
+    customers, span = materialize_with_span(totals, "last_order")
+    recency_days = F.datediff(span.last, "last_order").alias("recency_days")
+    return customers.select("customer_id", recency_days, "frequency", "spend")
 
 
 def with_scores(measures: DataFrame, grades: int = 5) -> DataFrame:

@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_text
 from tillstar.functions.money import sum_micros, to_micros, to_money, to_money_or_zero
-from tillstar.operators.calendar import day_span
+from tillstar.operators.calendar import materialize_with_span
 from tillstar.operators.cooccurrence import pair_counts
+from tillstar.operators.cube import cube_with_distinct
 from tillstar.quality.gate import LAST_PRODUCT_ID
 from tillstar.sources.scratch import materialize
 from tillstar.star.dimensions import PRODUCTS, store_labels
@@ -27,18 +28,26 @@ def sales_cube(orders: DataFrame) -> DataFrame:
     """
     category = PRODUCTS.labels(F.col("product_id"))["category"]
     sales = with_own_versions(orders.drop("category"), {PRODUCTS: {"category": category}})
-    per_customer = sales.groupBy(_region(), "category", F.trunc("order_date", "month").alias("month"), "customer_id").agg(
-        F.count("*").alias("orders"), F.sum("quantity").alias("units"), sum_micros("total_amount").alias("micros")
+    cells = sales.select(
+        _region(),
+        "category",
+        F.trunc("order_date", "month").alias("month"),
+        "customer_id",
+        F.lit(1).alias("order_count"),
+        F.coalesce("quantity", F.lit(0)).alias("units"),
+        to_micros(F.col("total_amount")).alias("micros"),
     )
-    cube = per_customer.cube("region", "category", "month").agg(
-        F.grouping_id().cast("int").alias("rolled_up"),
-        F.sum("orders").alias("order_count"),
-        F.count_distinct("customer_id").alias("customers"),
-        F.coalesce(F.sum("units"), F.lit(0)).alias("units"),
-        to_money_or_zero(F.sum("micros")).alias("revenue"),
+    cube = cube_with_distinct(cells, ["region", "category", "month"], "customer_id", ["order_count", "units", "micros"])
+    return cube.select(
+        "rolled_up",
+        "region",
+        "category",
+        month_text(F.col("month")).alias("month"),
+        "order_count",
+        F.col("distinct_ids").alias("customers"),
+        "units",
+        to_money_or_zero(F.col("micros")).alias("revenue"),
     )
-    month = month_text(F.col("month")).alias("month")
-    return cube.select("rolled_up", "region", "category", month, "order_count", "customers", "units", "revenue")
 
 
 def best_sellers(orders: DataFrame, places: int = 10) -> DataFrame:
@@ -69,15 +78,13 @@ def sales_per_price_version(orders: DataFrame) -> DataFrame:
 
     The premium is what orders paid above the version's price. An open version counts up to the last order date.
     """
-    days = materialize(
-        PRODUCTS.days(
-            orders,
-            F.sum("quantity").alias("units"),
-            F.sum(F.when(F.col("unit_price").isNotNull(), F.col("quantity"))).alias("priced_units"),
-            sum_micros("total_amount").alias("micros"),
-        )
+    totals = PRODUCTS.days(
+        orders,
+        F.sum("quantity").alias("units"),
+        F.sum(F.when(F.col("unit_price").isNotNull(), F.col("quantity"))).alias("priced_units"),
+        sum_micros("total_amount").alias("micros"),
     )
-    _, last_day = day_span(days, "order_date")
+    days, span = materialize_with_span(totals, "order_date")
     versions = (
         PRODUCTS.timeline(days)
         .where(F.col("valid_from").isNotNull())
@@ -86,7 +93,7 @@ def sales_per_price_version(orders: DataFrame) -> DataFrame:
         .fillna({"units": 0})
     )
     in_order = Window.partitionBy("product_id").orderBy("valid_from")
-    valid_days = F.datediff(F.coalesce(F.lead("valid_from").over(in_order), F.date_add(last_day, 1)), "valid_from")
+    valid_days = F.datediff(F.coalesce(F.lead("valid_from").over(in_order), F.date_add(span.last, 1)), "valid_from")
     rated = versions.withColumn("valid_days", valid_days).withColumn("units_per_day", F.col("units") / F.col("valid_days"))
     at_version_price = to_micros(F.col("priced_units") * F.col("unit_price"))
     return rated.select(

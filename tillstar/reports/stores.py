@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_text
 from tillstar.functions.money import sum_micros, to_money
-from tillstar.operators.calendar import day_span, days_between, fill_days
+from tillstar.operators.calendar import days_between, fill_days, materialize_with_span
 from tillstar.operators.history import so_far
 from tillstar.operators.sketches import distinct_estimate, distinct_sketch
-from tillstar.sources.scratch import materialize
 
 # Quantile summaries place a value within 1/2,000 of its true rank.
 QUANTILE_ACCURACY = 2_000
@@ -17,13 +16,12 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 def daily_trend(orders: DataFrame) -> DataFrame:
     """Every store's revenue on every calendar day, over the trailing week, month to date, and a week earlier."""
-    days = materialize(
-        orders.groupBy(F.col("store_id").cast("bigint").alias("store_id"), F.col("order_date").alias("date")).agg(
-            F.count("*").alias("order_count"), sum_micros("total_amount").alias("micros")
-        )
+    totals = orders.groupBy(F.col("store_id").cast("bigint").alias("store_id"), F.col("order_date").alias("date")).agg(
+        F.count("*").alias("order_count"), sum_micros("total_amount").alias("micros")
     )
+    days, span = materialize_with_span(totals, "date")
     stores = days.select("store_id").dropna().distinct()
-    series = fill_days(days, stores, "date", days_between(*day_span(days, "date")), ["order_count", "micros"])
+    series = fill_days(days, stores, "date", days_between(*span), ["order_count", "micros"])
     by_day = Window.partitionBy("store_id").orderBy("date")
     within_month = Window.partitionBy("store_id", F.trunc("date", "month")).orderBy("date")
     figures = {
@@ -40,16 +38,15 @@ def active_customers(orders: DataFrame, window_days: int = 28) -> DataFrame:
 
     Orders are read once into a sketch per store and day; the windows combine those sketches.
     """
-    days = materialize(
-        orders.groupBy("store_id", "order_date").agg(
-            F.count("customer_id").alias("orders"), distinct_sketch("customer_id").alias("sketch")
-        )
+    sketches = orders.groupBy("store_id", "order_date").agg(
+        F.count("customer_id").alias("orders"), distinct_sketch("customer_id").alias("sketch")
     )
-    _, last_day = day_span(days, "order_date")
+    days, span = materialize_with_span(sketches, "order_date")
     used = days.dropna(subset=["store_id", "order_date"]).where(F.col("orders") > 0)
-    counts_on = days_between(F.col("order_date"), F.least(F.date_add("order_date", window_days - 1), last_day))
+    counts_on = days_between(F.col("order_date"), F.least(F.date_add("order_date", window_days - 1), span.last))
     return (
-        used.withColumn("date", F.explode(counts_on))
+        used.repartition("store_id")
+        .withColumn("date", F.explode(counts_on))
         .groupBy("store_id", "date")
         .agg(F.sum("orders").alias("window_orders"), distinct_estimate("sketch").alias("active_customers"))
     )

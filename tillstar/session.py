@@ -28,6 +28,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
+def set_default(spark: SparkSession, name: str, value: str) -> None:
+    """Give a runtime setting a value, unless the user has chosen one."""
+    if spark.conf.get(name, None) is None:
+        spark.conf.set(name, value)
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at the same time, so that one's small stages do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

@@ -13,6 +13,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillstar.functions.text import empty_as_null
 from tillstar.schemas import FEEDS, ORDER_COLUMNS, ORDER_TEXT, QUARANTINE
+from tillstar.session import set_default
 from tillstar.sources import filesystem
 from tillstar.sources.tables import CSV_DIALECT, empty_table, partition_writer
 
@@ -23,6 +24,7 @@ FOLDER_PATTERN = "date=*/channel=*"
 DEPOT_FILE_PATTERN = "*/date=*/channel=*/orders.csv"
 
 _FOLDER_OF_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_LEAST_LISTING_TASKS = 16
 _WILDCARD = re.compile(r"[*?\[{]")
 _IRREGULAR_PATH = r"(?:\A|/)\.{0,2}(?:/|\z)"
 
@@ -65,7 +67,14 @@ def _source_file(segments: int) -> Column:
     return _unescape(F.substring_index(path, "/", -segments) if segments else path).alias("source_file")
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
+def _list_in_few_tasks(spark: SparkSession) -> None:
+    """Left alone, Spark starts a task for every path that it lists, which takes longer than reading small files."""
+    tasks = max(2 * spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS)
+    set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+
+
+def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
+    _list_in_few_tasks(spark)
     wildcard = _WILDCARD.search(pattern)
     segments_below_root = pattern[wildcard.start() :].count("/") + 1 if wildcard else 0
     rows = reader.schema(ORDER_TEXT).options(**CSV_DIALECT, mode="PERMISSIVE", recursiveFileLookup=True).csv(pattern)
@@ -83,7 +92,7 @@ def scan_landing(spark: SparkSession, pattern: str) -> DataFrame:
     if not filesystem.count_matches(spark, pattern):
         log.warning("no landing file matches %s", pattern)
         return empty_table(spark, QUARANTINE)
-    return _scan(spark.read, pattern)
+    return _scan(spark, spark.read, pattern)
 
 
 def stream_landing(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
@@ -91,7 +100,7 @@ def stream_landing(spark: SparkSession, pattern: str, files_per_batch: int | Non
     reader = spark.readStream.option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _scan(reader, pattern)
+    return _scan(spark, reader, pattern)
 
 
 def write_landing(raw_orders: DataFrame, root: str) -> None:
@@ -122,6 +131,7 @@ def read_landing(spark: SparkSession, root: str, folders: Sequence[str] | None =
     paths = [root] if folders is None else [f"{root}/{folder}" for folder in folders]
     if not paths:
         return empty_table(spark, FEEDS["raw_orders"]).withColumn("source_file", F.lit(None).cast("string"))
+    _list_in_few_tasks(spark)
     rows = spark.read.schema(ORDER_TEXT).options(**CSV_DIALECT, multiLine=True, recursiveFileLookup=True).csv(paths)
     path = _source_file(segments=3)
     return rows.withColumns({**folder_columns(path), "source_file": path})

@@ -6,7 +6,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tillstar.sources.filesystem import TemporaryFolder
 
@@ -57,6 +57,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_and_measure(rows: DataFrame, *aggregates: Column) -> tuple[DataFrame, list]:
+    """Like `materialize`, also returning the values of some aggregates, which are taken during the write."""
+    measured = Observation()
+    table = materialize(rows.observe(measured, *[value.alias(f"_{place}") for place, value in enumerate(aggregates)]))
+    return table, [measured.get[f"_{place}"] for place in range(len(aggregates))]
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep the rows on the executors for the length of the block. Lost blocks are recomputed from the source."""

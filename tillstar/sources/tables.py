@@ -73,8 +73,8 @@ def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])
 
 
-def report_table(spark: SparkSession, rows: Sequence[Mapping[str, str | int]]) -> DataFrame:
-    """The few names and counts that a finished job reports, as a table."""
+def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, str | int]]) -> DataFrame:
+    """A few rows of names and counts, such as a finished job reports, as a table."""
 
     def cell(name: str, value: str | int):
         return F.lit(value).cast("bigint" if isinstance(value, int) else "string").alias(name)

@@ -1,6 +1,8 @@
 """Typed orders, the common input of the star schema and the reports."""
 
-from pyspark.sql import DataFrame
+from functools import cache
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import parse_date, parse_decimal, parse_int, trimmed
@@ -20,11 +22,15 @@ _PARSERS = {
 }
 
 
+@cache
+def _typed_values() -> tuple[Column, ...]:
+    return tuple(_PARSERS.get(name, trimmed)(F.col(name)).alias(name) for name in ORDER_COLUMNS)
+
+
 def type_orders(text_rows: DataFrame, *keep: str) -> DataFrame:
     """The order columns as typed values, `total_amount`, and the columns to keep. Unreadable values become null."""
-    values = [_PARSERS.get(name, trimmed)(F.col(name)).alias(name) for name in ORDER_COLUMNS]
     total_amount = (F.col("quantity") * F.col("unit_price")).alias("total_amount")
-    return text_rows.select(*values, *keep).select(*ORDER_COLUMNS, total_amount, *keep)
+    return text_rows.select(*_typed_values(), *keep).select(*ORDER_COLUMNS, total_amount, *keep)
 
 
 def accepted_orders(raw_orders: DataFrame, *keep: str, gate: Gate = STANDARD_GATE) -> DataFrame:

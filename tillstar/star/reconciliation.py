@@ -26,7 +26,7 @@ def reconcile_days(raw_orders: DataFrame, gate: Gate = STANDARD_GATE) -> DataFra
     Landed rows and facts are counted separately, so a join that lost or multiplied orders would show.
     """
     landed = raw_orders.groupBy("landing_date").agg(
-        F.count("*").alias("landed_rows"), F.count_if(breaks_any(gate.rules())).alias("quarantined_rows")
+        F.count("*").alias("landed_rows"), F.count_if(breaks_any(gate.rules)).alias("quarantined_rows")
     )
     unlinked = {name: F.col(link).isNull() for name, link in _DIMENSION_LINKS.items()}
     micros = to_micros(F.col("total_amount"))

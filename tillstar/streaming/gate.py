@@ -30,7 +30,7 @@ class GateStream(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            counts = [count.alias(name) for name, count in rule_counts(self._gate.rules()).items()]
+            counts = [count.alias(name) for name, count in rule_counts(self._gate.rules).items()]
             batch.append("counts", rows.agg(*counts))
             sides = {"staging": self._gate.staging_rows(rows), "quarantine": self._gate.quarantine_rows(rows)}
             concurrently(self._spark, [partial(batch.append, table, side) for table, side in sides.items()])
