@@ -26,4 +26,4 @@ def with_imported_tier(orders: DataFrame, periods: DataFrame) -> DataFrame:
     """Each order once, with how many periods cover it (`match_count`) and the winner's `period_id` and `tier`."""
     numbered = periods.withColumn("customer_id", parse_plain_int(F.col("customer_id")))
     timeline = overlay(coverage(numbered, "customer_id"), _winning_pieces(numbered), ["customer_id"])
-    return PointInTime(timeline, "customer_id").add_to(orders, "order_date").fillna({"match_count": 0})
+    return PointInTime(timeline, "customer_id", "order_date").add_to(orders).fillna({"match_count": 0})

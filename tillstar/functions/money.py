@@ -10,6 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_UNIT = 1e6
+MICROS_PER_CENT = 1e4
 
 
 def to_micros(amount: Column) -> Column:
@@ -24,7 +25,9 @@ def sum_micros(amount: str) -> Column:
 
 def to_money(micros: Column) -> Column:
     """Micros as an amount rounded to cents, halves going away from zero. Null stays null."""
-    return F.round(micros / MICROS_PER_UNIT, 2)
+    # A quarter of a micro tips exact halves outwards and moves nothing else. Adding 0 turns -0.0 into 0.0.
+    cents = F.rint((micros + F.signum(micros) * 0.25) / MICROS_PER_CENT)
+    return cents / 100 + 0.0
 
 
 def to_money_or_zero(micros: Column) -> Column:

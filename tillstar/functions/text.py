@@ -1,16 +1,18 @@
 """Reading values out of order text.
 
-Unreadable text becomes null and never raises, with ANSI mode on or off. Each parser checks the spelling first,
-because Spark's casts accept more than the feeds allow ('5.0' as a whole number, 'NaN', '2024-1-5').
+Unreadable text becomes null and never raises, with ANSI mode on or off. Spark's casts accept more than the feeds
+allow (a leading tab, 'NaN', '1d', '2024-1-5'), so each parser has a pattern for the spelling. Matching it costs
+several times as much as the cast, and is skipped for the common values of which a successful cast proves the same.
 """
 
+from string import digits
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_WHOLE_NUMBER = r"\A *[+-]?[0-9]+ *\z"
-_PLAIN_WHOLE_NUMBER = r"\A(?:0|-?[1-9][0-9]*)\z"
-_DECIMAL_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)? *\z"
-_ISO_DATE = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
+WHOLE_NUMBER = r"[+-]?[0-9]+"
+DECIMAL_NUMBER = r"[+-]?(?:[0-9]++\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+ISO_DATE = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
 
 def is_missing(text: Column) -> Column:
@@ -30,20 +32,31 @@ def trimmed(text: Column) -> Column:
 
 def parse_int(text: Column) -> Column:
     """Optionally signed ASCII digits within 32 bits: '007' and ' 7' are 7, while '7.0' is null."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int"))
+    return F.when(_has_digits_outside(text) | _is_spelt(text, WHOLE_NUMBER), text.try_cast("int"))
 
 
 def parse_plain_int(text: Column) -> Column:
     """The number that prints as exactly this text: '7' is 7, while '007', '+7' and ' 7' are null."""
-    return F.when(text.rlike(_PLAIN_WHOLE_NUMBER), text.try_cast("int"))
+    number = text.try_cast("int")
+    return F.when(number.cast("string") == text, number)
 
 
 def parse_decimal(text: Column) -> Column:
     """A finite number with optional sign, point and exponent, as a double."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(number) < float("inf")), number)
+    number = F.when(_has_digits_outside(text) | _is_spelt(text, DECIMAL_NUMBER), text.try_cast("double"))
+    return F.when(F.abs(number) < float("inf"), number)
 
 
 def parse_date(text: Column) -> Column:
     """A real calendar date written yyyy-MM-dd."""
-    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+    has_layout = (F.octet_length(text) == 10) & (text.substr(5, 1) == "-") & (text.substr(8, 1) == "-")
+    return F.when((has_layout & _has_digits_outside(text)) | _is_spelt(text, ISO_DATE), text.try_cast("date"))
+
+
+def _has_digits_outside(text: Column) -> Column:
+    """Whether the text begins with 1 to 9 (':' sorts right after '9') and ends with a digit."""
+    return text.between("1", ":") & F.lit(digits).contains(text.substr(-1, 1))
+
+
+def _is_spelt(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A *{pattern} *\z")

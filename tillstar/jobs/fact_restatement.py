@@ -1,28 +1,31 @@
 """Keeping a stored fact table in step with dimensions whose past changes."""
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.jobs.dimension_merge import StoredDimension
 from tillstar.operators.calendar import day_span
 from tillstar.operators.joins import join_null_safe
-from tillstar.schemas import INT, STAR
+from tillstar.schemas import INT, STAR, TEXT
 from tillstar.session import concurrently
-from tillstar.sources import filesystem
 from tillstar.sources.ledger import Ledger
 from tillstar.sources.scratch import scratch_scope
-from tillstar.sources.tables import Format, empty_table, partition_writer, read_table
+from tillstar.sources.tables import Format, partition_writer, read_table
 from tillstar.star.dimensions import CUSTOMERS, PRODUCTS
 from tillstar.star.facts import VersionResolver
 
 STEPS = ("receive", "dimensions", "prepare", "publish")
 
+_FORMER_VERSIONS = {"product_sk": "old_product_sk", "customer_sk": "old_customer_sk"}
+
 # Stored facts keep their business ids, without which their versions could not be looked up again.
 _STORED = StructType([*STAR["fact_sales"]]).add("product_id", INT).add("customer_id", INT)
-_FORMER_VERSIONS = {"product_sk": "old_product_sk", "customer_sk": "old_customer_sk"}
+_RECEIVED = StructType([field for field in _STORED if field.name not in _FORMER_VERSIONS])
+_PREPARED = StructType([*_STORED]).add("old_product_sk", INT).add("old_customer_sk", INT).add("change", TEXT)
 
 
 class StoredFact:
@@ -30,7 +33,7 @@ class StoredFact:
 
     A load adds its orders and corrects older facts whose versions were renumbered by late orders. It prepares the
     new content in a side table and then replaces only the dates that differ, so a load that is cut off at any point
-    is completed by running it again.
+    is completed by running it again. The first load, which is the largest, has nothing to lose and writes directly.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -47,51 +50,54 @@ class StoredFact:
         is_under_way = self._ledger.has_step(batch_id, STEPS[0])
         if len(self._ledger) % len(STEPS) and not is_under_way:
             raise RuntimeError(f"an earlier load was cut off; run it again before loading {batch_id!r}")
-        steps = (partial(self._receive, orders), partial(self._merge_dimensions, batch_id), self._prepare, self._publish)
+        receive = partial(orders.select(_RECEIVED.names).write.mode("overwrite").parquet, self._received_path)
+        steps = (receive, partial(self._merge_dimensions, batch_id), self._prepare, self._publish)
         with scratch_scope():
             self._ledger.run_steps(batch_id, dict(zip(STEPS, steps)), stop_after)
 
     def read(self) -> DataFrame:
         """The stored facts, with their `product_id` and `customer_id`."""
-        if not filesystem.exists(self._spark, self.path):
-            return empty_table(self._spark, _STORED)
-        return read_table(self._spark, self.path, _STORED, Format.PARQUET).select(_STORED.names)
+        return self._read(self.path, _STORED)
 
     def last_changes(self) -> DataFrame:
         """The facts that the last load inserted or restated (`change`), with their former and present versions."""
-        return self._spark.read.parquet(self._prepared_path).where(F.col("change").isNotNull())
-
-    def _receive(self, orders: DataFrame) -> None:
-        needed = [name for name in _STORED.names if name not in _FORMER_VERSIONS]
-        orders.select(needed).write.mode("overwrite").parquet(self._received_path)
+        if self._is_first_load():
+            return self._read(self.path, _PREPARED).withColumn("change", F.lit("insert"))
+        return self._read(self._prepared_path, _PREPARED).where(F.col("change").isNotNull())
 
     def _merge_dimensions(self, batch_id: str) -> None:
-        orders = self._spark.read.parquet(self._received_path)
-        concurrently(self._spark, [partial(stored.merge, batch_id, orders) for stored in (self.products, self.customers)])
+        merges = [partial(stored.merge, batch_id, self._received()) for stored in (self.products, self.customers)]
+        concurrently(self._spark, merges)
 
     def _prepare(self) -> None:
-        orders = self._spark.read.parquet(self._received_path)
-        older = self.read()
-        if filesystem.exists(self._spark, self.path):
-            older = older.where(self._may_be_affected(orders))
-        rows = older.withColumnsRenamed(_FORMER_VERSIONS).unionByName(
-            orders.withColumn("change", F.lit("insert")), allowMissingColumns=True
-        )
-        resolved = VersionResolver(self.products.read(), self.customers.read()).add_to(rows)
-        moved = F.array(*_FORMER_VERSIONS) != F.array(*_FORMER_VERSIONS.values())
-        prepared = resolved.withColumn("change", F.coalesce("change", F.when(moved, "restate")))
+        if self._is_first_load():
+            return
+        # An order can change only the versions from its own day on. One without a date counts before all others.
+        days = self._received().select(F.coalesce("order_date", F.lit(date.min.isoformat()).cast("date")).alias("day"))
+        exposed = self.read().where((F.col("order_date") >= day_span(days, "day").first) | F.isnull("order_date"))
+        inserts = self._received().withColumn("change", F.lit("insert"))
+        rows = exposed.withColumnsRenamed(_FORMER_VERSIONS).unionByName(inserts, allowMissingColumns=True)
+        has_moved = F.array(*_FORMER_VERSIONS) != F.array(*_FORMER_VERSIONS.values())
+        prepared = self._with_versions(rows).withColumn("change", F.coalesce("change", F.when(has_moved, "restate")))
         prepared.write.mode("overwrite").parquet(self._prepared_path)
 
-    def _may_be_affected(self, orders: DataFrame) -> Column:
-        """Prunes the dates before both the earliest new order and the earliest version that came or went."""
-        days = orders.select("order_date")
-        for stored in (self.products, self.customers):
-            days = days.union(stored.last_changes().where(F.col("change") != "keep").select("valid_from"))
-        return (F.col("order_date") >= day_span(days, "order_date").first) | F.col("order_date").isNull()
-
     def _publish(self) -> None:
-        changed_dates = self.last_changes().select("order_date").distinct()
-        prepared = self._spark.read.parquet(self._prepared_path).select(_STORED.names)
-        # One entry per calendar day at most, so the broadcast does not grow with the orders.
-        rows = join_null_safe(prepared, F.broadcast(changed_dates), ["order_date"], "semi")
-        partition_writer(rows, ["order_date"], Format.PARQUET).save(self.path)
+        if self._is_first_load():
+            facts = self._with_versions(self._received())
+        else:
+            # One entry per calendar day at most, so the broadcast does not grow with the orders.
+            changed_dates = F.broadcast(self.last_changes().select("order_date").distinct())
+            facts = join_null_safe(self._read(self._prepared_path, _PREPARED), changed_dates, ["order_date"], "semi")
+        partition_writer(facts.select(_STORED.names), ["order_date"], Format.PARQUET).save(self.path)
+
+    def _is_first_load(self) -> bool:
+        return len(self._ledger) <= len(STEPS)
+
+    def _with_versions(self, orders: DataFrame) -> DataFrame:
+        return VersionResolver(self.products.read(), self.customers.read()).add_to(orders)
+
+    def _received(self) -> DataFrame:
+        return self._read(self._received_path, _RECEIVED)
+
+    def _read(self, path: str, schema: StructType) -> DataFrame:
+        return read_table(self._spark, path, schema, Format.PARQUET).select(schema.names)

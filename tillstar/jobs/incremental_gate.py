@@ -1,26 +1,30 @@
 """Passing only newly landed folders through the quality gate."""
 
+from functools import partial, reduce
+
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstar.jobs.quality_gate import read_quarantine
 from tillstar.quality.gate import STANDARD_GATE, Gate
-from tillstar.schemas import FEEDS, FOLDER_COLUMNS, INT, ORDER_TEXT, QUARANTINE, TEXT
+from tillstar.schemas import FEEDS, FOLDER_COLUMNS, INT, TEXT
 from tillstar.sources.landing import folder_columns, list_folders, read_landing
 from tillstar.sources.ledger import Ledger
-from tillstar.sources.tables import Format, empty_table, partition_writer, read_table
+from tillstar.sources.tables import Format, empty_table, read_table, table_writer
 
 STEPS = ("plan", "staging", "quarantine")
 
 _LOADED_FOLDERS = StructType().add("folder", TEXT).add("load_no", INT)
+_STORED_ROWS = ("staged_rows", "quarantined_rows")
 
 
 class IncrementalGate:
     """Adds each landing folder to `staging` and `quarantine` below an output root exactly once.
 
-    A load first stores which folders it takes, so a restart continues with the same ones. Both outputs are
-    partitioned like the landing area, and a step that is done again replaces its own partitions.
+    A load first stores which folders it takes, so a restart continues with the same ones. It then writes to a
+    `load_no` subfolder of each output, which a step that is done again simply replaces. No row is shuffled.
     """
 
     def __init__(self, spark: SparkSession, landing_root: str, output_root: str, gate: Gate = STANDARD_GATE):
@@ -33,7 +37,7 @@ class IncrementalGate:
         self.quarantine_path = f"{output_root}/quarantine"
 
     def run(self, stop_after: str | None = None) -> int | None:
-        """Finish an interrupted load, or else load the new folders. Returns the load's number; None if nothing is new."""
+        """Finish an interrupted load, or else load the new folders. Returns the load's number; None if none is new."""
         load_no = self._finished_loads() + 1
         run = f"load-{load_no}"
         if self._ledger.has_step(run, "plan"):
@@ -46,37 +50,36 @@ class IncrementalGate:
 
         rows = read_landing(self._spark, self._landing_root, folders)
         plan = self._spark.createDataFrame(pa.table({"folder": folders})).coalesce(1)
-        passed = partition_writer(self._gate.staging_rows(rows, FOLDER_COLUMNS), FOLDER_COLUMNS)
-        failed = partition_writer(self._gate.quarantine_rows(rows, FOLDER_COLUMNS), FOLDER_COLUMNS)
-        steps = {
-            "plan": lambda: plan.write.mode("overwrite").parquet(f"{self._plans_path}/load_no={load_no}"),
-            "staging": lambda: passed.save(self.staging_path),
-            "quarantine": lambda: failed.save(self.quarantine_path),
+        writers = {
+            self._plans_path: table_writer(plan, Format.PARQUET),
+            self.staging_path: table_writer(self._gate.staging_rows(rows, FOLDER_COLUMNS)).partitionBy(*FOLDER_COLUMNS),
+            self.quarantine_path: table_writer(self._gate.quarantine_rows(rows)),
         }
-        self._ledger.run_steps(run, steps, stop_after)
+        writes = [partial(writer.save, f"{path}/load_no={load_no}") for path, writer in writers.items()]
+        self._ledger.run_steps(run, dict(zip(STEPS, writes)), stop_after)
         return load_no
 
     def report(self) -> DataFrame:
         """Per folder of a finished load: its `load_no`, and the rows that staging and quarantine hold from it."""
-        plans = self._read(self._plans_path, _LOADED_FOLDERS, Format.PARQUET)
-        folders = plans.where(F.col("load_no") <= self._finished_loads())
-        report = folders.withColumns(folder_columns(F.concat("folder", F.lit("/")))).select(*FOLDER_COLUMNS, "load_no")
-        outputs = {"staged_rows": (self.staging_path, ORDER_TEXT), "quarantined_rows": (self.quarantine_path, QUARANTINE)}
-        for name, (path, schema) in outputs.items():
-            stored = self._read(path, StructType([*schema, *(FEEDS["raw_orders"][key] for key in FOLDER_COLUMNS)]))
-            counts = stored.fillna({"landing_channel": ""}).groupBy(*FOLDER_COLUMNS).agg(F.count("*").alias(name))
-            report = report.join(counts, list(FOLDER_COLUMNS), "left")
-        return report.fillna(0, list(outputs))
+        finished = self._finished_loads()
+        plans = self._plans() if finished else empty_table(self._spark, _LOADED_FOLDERS)
+        no_rows = dict.fromkeys(_STORED_ROWS, F.lit(0))
+        parts = [plans.withColumns({**folder_columns(F.concat("folder", F.lit("/"))), **no_rows})]
+        if finished:
+            staged = read_table(self._spark, self.staging_path, FEEDS["raw_orders"]).select(*FOLDER_COLUMNS)
+            failed = read_quarantine(self._spark, self.quarantine_path)
+            parts.append(staged.fillna({"landing_channel": ""}).withColumn("staged_rows", F.lit(1)))
+            parts.append(failed.withColumns({**folder_columns(F.col("source_file")), "quarantined_rows": F.lit(1)}))
+        folders = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).groupBy(*FOLDER_COLUMNS)
+        report = folders.agg(F.max("load_no").alias("load_no"), *[F.sum(name).alias(name) for name in _STORED_ROWS])
+        return report.where(F.col("load_no") <= finished)
 
     def _finished_loads(self) -> int:
         return len(self._ledger) // len(STEPS)
 
-    def _folder_names(self, loads) -> list[str]:
-        """Folder names are file metadata, one per day and channel, which Spark needs in order to plan any read."""
-        plans = read_table(self._spark, self._plans_path, _LOADED_FOLDERS, Format.PARQUET)
-        return [row.folder for row in plans.where(loads).collect()]
+    def _plans(self) -> DataFrame:
+        return read_table(self._spark, self._plans_path, _LOADED_FOLDERS, Format.PARQUET)
 
-    def _read(self, path: str, schema: StructType, file_format: Format = Format.CSV) -> DataFrame:
-        if not self._finished_loads():
-            return empty_table(self._spark, schema)
-        return read_table(self._spark, path, schema, file_format)
+    def _folder_names(self, loads: Column) -> list[str]:
+        """Folder names are file metadata, one per day and channel, which Spark needs in order to plan any read."""
+        return [row.folder for row in self._plans().where(loads).collect()]

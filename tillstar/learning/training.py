@@ -26,4 +26,5 @@ def fit_and_store(
     with cached(examples.repartition(partitions, key).sortWithinPartitions(key)) as laid_out:
         model = Pipeline(stages=list(stages)).fit(laid_out)
     model.write().overwrite().save(model_path)
-    return model
+    # A freshly fitted model holds on to the session through its training summary, and cannot be sent to tasks.
+    return PipelineModel.load(model_path)

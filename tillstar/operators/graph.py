@@ -3,11 +3,11 @@
 Each pass is written to scratch, so a lost executor costs only part of one pass.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import Lookup
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import materialize_and_measure
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -18,11 +18,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     all passes together cost a small multiple of the first (randomised contraction, Bögeholz et al. 2020).
     """
     levels: list[Lookup] = []
-    edges = _simplified(edges)
-    while not edges.isEmpty():
-        leaders = Lookup(_elect_leaders(edges, seed=len(levels)), ["node"])
+    edges, remaining = _simplified(edges)
+    while remaining:
+        leaders = Lookup(_elect_leaders(edges, seed=len(levels)), ["node"], row_count="degree")
         levels.append(leaders)
-        edges = _simplified(_relabel(_relabel(edges, "a", leaders), "b", leaders))
+        edges, remaining = _simplified(_relabel(_relabel(edges, "a", leaders), "b", leaders))
     if not levels:
         return edges.toDF("node", "component")
 
@@ -32,15 +32,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return components.table
 
 
-def _simplified(edges: DataFrame) -> DataFrame:
-    proper = edges.where(F.col("a") != F.col("b"))
-    return materialize(proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
+    """The edges without loops and repeats, stored, and their number."""
+    proper = edges.where(F.col("a") != F.col("b")).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    stored, (count,) = materialize_and_measure(proper.distinct(), F.count("*"))
+    return stored, count
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ("a", "b")]
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("candidate"))
-    return offers.groupBy("node").agg(F.min("candidate")["id"].alias("component"))
+    return offers.groupBy("node").agg(F.min("candidate")["id"].alias("component"), F.count("*").alias("degree"))
 
 
 def _relabel(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:
@@ -60,14 +62,15 @@ def follow_pointers(pointers: DataFrame) -> DataFrame:
     target, least = F.col("target"), F.col("least")
     walks = pointers.select("node", "target", target.alias("least"), F.when(F.lit(False), target).alias("root"))
     while True:
-        ahead = Lookup(walks.toDF("target", "next_target", "next_least", "next_root"), ["target"])
+        progress = Observation()
+        counted = walks.observe(progress, F.count_if(F.isnull("root")).alias("under_way"))
+        ahead = Lookup(counted.toDF("target", "next_target", "next_least", "next_root"), ["target"])
         walks = ahead.table.toDF(*walks.columns)
-        under_way = walks.where(F.col("root").isNull())
-        if under_way.isEmpty():
+        if not progress.get["under_way"]:
             return walks.select("node", "root")
         dead_end = F.when(F.col("next_target").isNull(), target)
         ring = F.when(least == F.col("next_least"), least)
-        advanced = ahead.add_to(under_way).select(
+        advanced = ahead.add_to(walks.where(F.isnull("root"))).select(
             "node",
             F.coalesce("next_target", "target").alias("target"),
             F.least("least", "next_least").alias("least"),

@@ -34,47 +34,51 @@ def so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
-def number_versions(
+def mark_changes(
     days: DataFrame, keys: Sequence[str], day: str, tracked: Sequence[str], nulls: NullRule = NullRule.VERSION
 ) -> DataFrame:
-    """A timeline: every observed day with the version it belongs to.
+    """Add `starts_version` to every observed day. The tracked columns then hold the values of the day's version.
 
-    Adds `starts_version`, `version_no` (from 1 within a key) and `valid_from`; the tracked columns hold the values
-    of the version. A null day counts as one day before all others.
+    A null day counts as one day before all others.
     """
     if nulls == NullRule.SKIP:
         days = days.where(reduce(and_, [F.col(name).isNotNull() for name in tracked]))
     by_day = Window.partitionBy(*keys).orderBy(day)
     previous = {name: F.lag(name).over(by_day) for name in tracked}
     if nulls == NullRule.RESTART:
-        changes = [before.isNull() | (F.col(name) != before) for name, before in previous.items()]
-    else:
-        changes = [~F.col(name).eqNullSafe(before) for name, before in previous.items()]
-    starts = F.coalesce(reduce(or_, changes, F.row_number().over(by_day) == 1), F.lit(False))
+        starts = reduce(or_, [before.isNull() | (F.col(name) != before) for name, before in previous.items()])
+        held = {name: F.when(starts, F.col(name)).otherwise(before) for name, before in previous.items()}
+        return days.withColumns({"starts_version": starts.eqNullSafe(True), **held})
+    changes = [~F.col(name).eqNullSafe(before) for name, before in previous.items()]
+    return days.withColumn("starts_version", reduce(or_, changes, F.row_number().over(by_day) == 1))
 
-    marks = {"starts_version": starts}
-    if nulls == NullRule.RESTART:
-        marks |= {name: F.when(starts, F.col(name)).otherwise(before) for name, before in previous.items()}
-    return days.withColumns(marks).withColumns(
+
+def number_days(marked: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """A timeline: every day of `mark_changes` with the `version_no` and `valid_from` of the version it belongs to."""
+    through_day = so_far(Window.partitionBy(*keys).orderBy(day))
+    return marked.withColumns(
         {
-            "version_no": F.count_if("starts_version").over(so_far(by_day)).cast("int"),
-            "valid_from": F.max(F.when(F.col("starts_version"), F.col(day))).over(so_far(by_day)),
+            "version_no": F.count_if("starts_version").over(through_day).cast("int"),
+            "valid_from": F.max(F.when(F.col("starts_version"), F.col(day))).over(through_day),
         }
     )
 
 
-def close_versions(timeline: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
-    """The history of a timeline: one row per version, ending the day before the next one starts."""
-    next_start = F.lead(day).over(Window.partitionBy(*keys).orderBy(day))
-    versions = timeline.where("starts_version").withColumn("valid_to", F.date_sub(next_start, 1))
-    return versions.withColumn("is_current", is_open()).drop(day, "starts_version")
+def close_versions(marked: DataFrame, keys: Sequence[str], day: str) -> DataFrame:
+    """A history: the days of `mark_changes` that start a version, numbered from 1, each ending before the next."""
+    in_order = Window.partitionBy(*keys).orderBy("valid_from")
+    starts = marked.where("starts_version").drop("starts_version").withColumnRenamed(day, "valid_from")
+    versions = starts.withColumns(
+        {"version_no": F.row_number().over(in_order), "valid_to": F.date_sub(F.lead("valid_from").over(in_order), 1)}
+    )
+    return versions.withColumn("is_current", is_open())
 
 
 def build_history(
     days: DataFrame, keys: Sequence[str], day: str, tracked: Sequence[str], nulls: NullRule = NullRule.VERSION
 ) -> DataFrame:
     """One version per key and change of the tracked columns, with `version_no`, validity and `is_current`."""
-    history = close_versions(number_versions(days, keys, day, tracked, nulls), keys, day)
+    history = close_versions(mark_changes(days, keys, day, tracked, nulls), keys, day)
     return history.select(*keys, "version_no", *tracked, *VALIDITY, "is_current")
 
 

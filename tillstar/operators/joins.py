@@ -1,44 +1,95 @@
-"""Joining a table of unique keys to many rows, when one key may hold a large share of those rows."""
+"""Joining a table to many rows, when one key may hold a large share of those rows."""
 
 import re
 from collections.abc import Sequence
 from functools import reduce
-from operator import add
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
-from tillstar.sources.scratch import materialize, materialize_and_measure
+from tillstar.sources.scratch import materialize_and_measure
 
-# A key with at least this many rows is kept out of the shuffle. The session setting overrides the default.
+# A key with more rows than this is split into parts of about this size. The session setting overrides the default.
 HOT_KEY_ROWS_SETTING = "spark.tillstar.hotKeyRows"
-HOT_KEY_ROWS = 200_000
+HOT_KEY_ROWS = 50_000
 
-# At most this many hot keys are broadcast. Any further key holds less than 1/10,000 of the rows and is shuffled.
-MOST_HOT_KEYS = 10_000
+# At most this many keys are split, each into at most this many parts. No key or part that remains can then hold
+# more than one in this many of the rows, so the limit bounds what is broadcast and copied without leaving skew.
+MOST_SPLITS = 10_000
 
+# A shuffled table is joined by hashing, which spares sorting the rows, while a task's share of it is below this.
+HASH_TABLE_BYTES = 64 * 2**20
 
-def row_bytes(table: DataFrame) -> Column:
-    """About how much memory each row of a table takes."""
-    return reduce(add, [_value_bytes(F.col(field.name), field.dataType) for field in table.schema], F.lit(8))
 
+class Lookup:
+    """A table that is stored and measured once, and can then be left-joined to any number of rows.
 
-def _value_bytes(value: Column, data_type: DataType) -> Column:
-    if isinstance(data_type, StringType | BinaryType):
-        variable_part = F.octet_length(value)
-    elif isinstance(data_type, ArrayType | MapType | StructType):
-        variable_part = 32 + 2 * F.octet_length(value.cast("string"))
-    else:
-        return F.lit(8)
-    return 8 + F.coalesce(variable_part.cast("bigint"), F.lit(0))
+    If its measured size is within the session's broadcast limit, the rows are not shuffled at all. Otherwise both
+    sides are shuffled by key and salt: the rows of a hot key are spread over many salts, and its entries are copied
+    to each of them. Null keys match nothing, and their rows are spread too.
 
+    Where the table was aggregated from the very rows it will be joined to, and has an entry for every hot key,
+    `row_count` can name its column that counts the rows of each key. That saves the pass that finds the hot keys.
+    The column is not added to the rows.
+    """
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's limit on the size of a broadcast table in bytes; negative if broadcasts are turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+    def __init__(self, table: DataFrame, keys: Sequence[str], row_count: str | None = None):
+        self._spark = table.sparkSession
+        self._keys = list(keys)
+        self._row_count = row_count
+        entry = StructType([field for field in table.schema if field.name != row_count])
+        self._stored, (size, self._most_rows_of_a_key) = materialize_and_measure(
+            table, F.sum(_row_bytes(entry)), F.max(row_count or F.lit(0))
+        )
+        self._bytes = size or 0
+        self.table = self._stored.select(entry.names)
+
+    def add_to(self, rows: DataFrame, condition: Column | None = None) -> DataFrame:
+        """The rows with the other columns of the entry that has their key and meets the condition, or with nulls."""
+        keys = self._keys
+        if self._bytes <= broadcast_limit(self._spark):
+            entries = F.broadcast(self.table)
+        else:
+            rows, entries = self._salted(rows)
+            keys = [*keys, "_salt"]
+            tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
+            entries = entries.hint("shuffle_hash" if self._bytes <= tasks * HASH_TABLE_BYTES else "merge")
+        entry_keys = {key: f"_entry_{key}" for key in keys}
+        matches = [F.col(key) == F.col(entry_key) for key, entry_key in entry_keys.items()]
+        if condition is not None:
+            matches.append(condition)
+        return rows.join(entries.withColumnsRenamed(entry_keys), matches, "left").drop("_salt", *entry_keys.values())
+
+    def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows and the entries, each with a `_salt`.
+
+        A row's salt comes from the partition that it is read in. Unlike a random number, that is the same when a
+        task is retried, and unlike a hash of the row, it also spreads exact copies.
+        """
+        part_rows = hot_key_rows(self._spark)
+        if self._row_count and self._most_rows_of_a_key <= part_rows:
+            rows, entries = (side.withColumn("_parts", F.lit(1)) for side in (rows, self.table))
+        else:
+            hot_keys = F.broadcast(self._hot_keys(rows, part_rows))
+            rows, entries = (
+                side.join(hot_keys, self._keys, "left").select(*side.columns, "_parts") for side in (rows, self.table)
+            )
+        parts, origin = F.coalesce("_parts", F.lit(1)), F.spark_partition_id()
+        salt = F.when(reduce(or_, map(F.isnull, self._keys)), origin).otherwise(origin % parts)
+        every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
+        return rows.withColumn("_salt", salt).drop("_parts"), entries.withColumn("_salt", every_salt).drop("_parts")
+
+    def _hot_keys(self, rows: DataFrame, part_rows: int) -> DataFrame:
+        if self._row_count:
+            hot_entries = self._stored.where(F.col(self._row_count) > part_rows)
+            counted = hot_entries.groupBy(self._keys).agg(F.max(self._row_count).alias("count"))
+        else:
+            counted = rows.groupBy(self._keys).count().where(F.col("count") > part_rows)
+        parts = F.least(F.ceil(F.col("count") / part_rows), F.lit(MOST_SPLITS)).cast("int")
+        hottest = counted.orderBy(F.desc("count"), *self._keys).limit(MOST_SPLITS)
+        return hottest.select(*self._keys, parts.alias("_parts"))
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -48,45 +99,28 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(right_keys), condition, how).drop(*right_keys.values())
 
 
-class Lookup:
-    """A table with one row per key, stored and measured once, ready to be joined to any number of rows.
+def hot_key_rows(spark: SparkSession) -> int:
+    """The number of rows above which a key counts as hot."""
+    return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
 
-    If its measured size is within the session's broadcast limit, the rows are not shuffled at all. Otherwise the
-    rows of hot keys are served from a broadcast of just their entries, and only the others go through a shuffle,
-    in which no key is large. Null keys match null keys.
 
-    Where the table was aggregated from the very rows it will be joined to, `row_count` can name its column that
-    counts them, which saves the pass that finds the hot keys. That column is not added to the rows.
-    """
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's limit on the size of a broadcast table in bytes; 0 if broadcasts are turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    return max(int(number), 0) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], row_count: str | None = None):
-        self._keys = list(keys)
-        self._row_count = row_count
-        self._stored, (size,) = materialize_and_measure(table, F.sum(row_bytes(table)))
-        self._is_small = (size or 0) <= broadcast_limit(table.sparkSession)
-        self.table = self._stored.drop(row_count) if row_count else self._stored
-        self.is_empty = size is None
-
-    def add_to(self, rows: DataFrame) -> DataFrame:
-        """Each of the rows exactly once, with the other columns of its entry, or nulls if it has none."""
-        if self._is_small:
-            return join_null_safe(rows, F.broadcast(self.table), self._keys, "left")
-        shuffled_table = self.table.hint("merge")
-        hot_entries = materialize(self._hot_entries(rows))
-        if hot_entries.isEmpty():
-            return join_null_safe(rows, shuffled_table, self._keys, "left")
-        hot_rows = join_null_safe(rows, F.broadcast(hot_entries), self._keys, "inner")
-        other_rows = join_null_safe(rows, F.broadcast(hot_entries.select(self._keys)), self._keys, "anti")
-        return hot_rows.unionByName(join_null_safe(other_rows, shuffled_table, self._keys, "left"))
-
-    def _hot_entries(self, rows: DataFrame) -> DataFrame:
-        if self._row_count:
-            return _hottest(self._stored, self._row_count)
-        hot_keys = _hottest(rows.groupBy(self._keys).agg(F.count("*").alias("_rows")), "_rows")
-        return join_null_safe(hot_keys, self.table.hint("merge"), self._keys, "left")
 
+def _row_bytes(schema: StructType) -> Column:
+    """About how much memory each row takes."""
+    sizes = (_variable_bytes(F.col(field.name), field.dataType) for field in schema)
+    fixed_part = F.lit(8 + 8 * len(schema)).cast("bigint")
+    return reduce(add, [F.coalesce(size, F.lit(0)) for size in sizes if size is not None], fixed_part)
 
-def _hottest(counted: DataFrame, row_count: str) -> DataFrame:
-    least_rows = int(counted.sparkSession.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
-    hot = counted.where(F.col(row_count) >= least_rows)
-    return hot.orderBy(F.desc(row_count)).limit(MOST_HOT_KEYS).drop(row_count)
+
+def _variable_bytes(value: Column, data_type: DataType) -> Column | None:
+    if isinstance(data_type, StringType | BinaryType):
+        return F.octet_length(value)
+    if isinstance(data_type, ArrayType | MapType | StructType):
+        return 32 + 2 * F.octet_length(value.cast("string"))
+    return None

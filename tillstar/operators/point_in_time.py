@@ -4,44 +4,43 @@ Every row is kept exactly once, with nulls where no version matches. A null key,
 `valid_from` never match. The versions of a key must not overlap; `periods.flatten` makes them so.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.history import attributes, version_in_force
-from tillstar.operators.joins import Lookup, broadcast_limit, row_bytes
-from tillstar.sources.scratch import materialize
+from tillstar.operators.joins import Lookup
 
 # The range join compares a row with every version of its key, which is cheap only up to about this many.
 SHORT_HISTORY = 200
 
+_BOUNDS = {"valid_from": "_first_day", "valid_to": "_last_day"}
+
 
 class PointInTime:
-    """A history, stored and measured once, that picks the join that suits its size.
+    """A history that is stored and measured once, and picks the join that suits it.
 
-    A history within the session's broadcast limit whose keys all have few versions is broadcast to a range join.
-    Any other goes through the as-of join, whose work is linear and spread evenly whatever the keys.
+    While every key has few versions, rows are joined on the key and tested against each version's validity. Longer
+    histories go through `as_of_join`, whose work does not grow with the versions of a key. Either way a `Lookup`
+    decides between a broadcast and a salted shuffle, and `row_count` means what it does there.
     """
 
-    def __init__(self, history: DataFrame, key: str):
+    def __init__(self, history: DataFrame, key: str, day: str, row_count: str | None = None):
+        measured = Observation()
+        numbered = history.withColumn("_nth", F.row_number().over(Window.partitionBy(key).orderBy("valid_from")))
+        versions = numbered.observe(measured, F.max("_nth").alias("longest")).drop("_nth")
         self._key = key
-        self._history = materialize(_matchable(history, key))
-        per_key = self._history.groupBy(key).agg(F.count("*").alias("versions"), F.sum(row_bytes(history)).alias("size"))
-        longest, size = per_key.agg(F.max("versions"), F.sum("size")).first()
-        self._is_small = (longest or 0) <= SHORT_HISTORY and (size or 0) <= broadcast_limit(history.sparkSession)
+        self._day = day
+        self._versions = Lookup(versions.withColumnsRenamed(_BOUNDS), [key], row_count)
+        self._is_short = (measured.get["longest"] or 0) <= SHORT_HISTORY
 
-    def add_to(self, rows: DataFrame, day: str) -> DataFrame:
+    def add_to(self, rows: DataFrame) -> DataFrame:
         """The rows with the attributes of their versions."""
-        if self._is_small:
-            return range_join(rows, F.broadcast(self._history), self._key, day)
-        return as_of_join(rows, self._history, self._key, day)
-
-
-def range_join(rows: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
-    """Join on the key and test each version's validity. The work for a key is its rows times its versions."""
-    bounds = {key: "_key", "valid_from": "_first", "valid_to": "_last"}
-    covers = F.col(day).between(F.col("_first"), F.coalesce("_last", day))
-    joined = rows.join(history.withColumnsRenamed(bounds), (F.col(key) == F.col("_key")) & covers, "left")
-    return joined.drop(*bounds.values())
+        first_day, last_day = _BOUNDS.values()
+        if self._is_short:
+            is_covered = F.col(self._day).between(F.col(first_day), F.coalesce(last_day, self._day))
+            return self._versions.add_to(rows, is_covered).drop(first_day, last_day)
+        history = self._versions.table.withColumnsRenamed({bound: name for name, bound in _BOUNDS.items()})
+        return as_of_join(rows, history, self._key, self._day)
 
 
 def as_of_join(rows: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
@@ -51,7 +50,7 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: str, day: str) -> DataF
     """
     wanted = attributes(history, [key])
     questions = rows.groupBy(key, day).agg(F.count("*").alias("_rows"))
-    starts = _matchable(history, key).select(
+    starts = history.dropna(subset=[key, "valid_from"]).select(
         key, F.col("valid_from").alias(day), F.struct("valid_to", *wanted).alias("_version")
     )
     starts_first = Window.partitionBy(key).orderBy(day, F.col("_rows").asc_nulls_first())
@@ -62,7 +61,3 @@ def as_of_join(rows: DataFrame, history: DataFrame, key: str, day: str) -> DataF
         .select(key, day, "_rows", *[f"_version.{name}" for name in wanted])
     )
     return Lookup(answers, [key, day], row_count="_rows").add_to(rows)
-
-
-def _matchable(history: DataFrame, key: str) -> DataFrame:
-    return history.where(F.col(key).isNotNull() & F.col("valid_from").isNotNull())

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import empty_as_null, is_missing
-from tillstar.operators.joins import Lookup
+from tillstar.operators.joins import Lookup, hot_key_rows
 from tillstar.sources.tables import literal_table
 
 
@@ -77,7 +77,7 @@ def orphan_values(rows: DataFrame, parents: Mapping[str, DataFrame], *totals: Co
     cells = rows.unpivot([name for name in rows.columns if name not in parents], list(parents), *pair)
     used = cells.where(~is_missing(F.col("key_value"))).groupBy(pair).agg(F.count("*").alias("row_count"), *totals)
     known = reduce(DataFrame.union, [table.select(F.lit(name), name).toDF(*pair) for name, table in parents.items()])
-    return _absent_from(used, known.distinct())
+    return _flag_unknown(used, known.distinct(), "_unknown").where("_unknown").drop("_unknown")
 
 
 def orphan_lookup(rows: DataFrame, column: str, parent_keys: DataFrame, flag: str) -> Lookup:
@@ -86,11 +86,12 @@ def orphan_lookup(rows: DataFrame, column: str, parent_keys: DataFrame, flag: st
     Only distinct keys meet the parent. Orphans are usually few, in which case flagging needs no shuffle of the rows.
     """
     used = rows.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("_rows"))
-    orphans = _absent_from(used, parent_keys.toDF(column))
-    return Lookup(orphans.withColumn(flag, F.lit(True)), [column], row_count="_rows")
+    is_hot = F.col("_rows") > hot_key_rows(rows.sparkSession)
+    entries = _flag_unknown(used, parent_keys.toDF(column).distinct(), flag).where(F.col(flag) | is_hot)
+    return Lookup(entries, [column], row_count="_rows")
 
 
-def _absent_from(counted: DataFrame, known_keys: DataFrame) -> DataFrame:
+def _flag_unknown(counted: DataFrame, known_keys: DataFrame, flag: str) -> DataFrame:
     """An outer join, because the optimizer would move an anti join below the count, back onto the skewed rows."""
     matched = counted.join(known_keys.withColumn("_known", F.lit(True)), known_keys.columns, "left")
-    return matched.where(F.col("_known").isNull()).drop("_known")
+    return matched.withColumn(flag, F.isnull("_known")).drop("_known")

@@ -20,7 +20,7 @@ def stratified_sample(rows: DataFrame, groups: Sequence[str], size: int, seed: i
     """
     content = [name for name in rows.columns if name not in groups]
     parts = [part for name in rows.columns for part in (F.isnull(name), F.col(name))]
-    hashed = rows.withColumn("_hash", F.xxhash64(F.lit(seed), *parts))
+    hashed = rows.withColumns({"_group": F.struct(*groups), "_hash": F.xxhash64(F.lit(seed), *parts)})
     copies = F.col("copies")
 
     def wait(copy_no: Column) -> Column:
@@ -28,16 +28,17 @@ def stratified_sample(rows: DataFrame, groups: Sequence[str], size: int, seed: i
         return -F.log(uniform) / (copies - copy_no + 1)
 
     def first_arrivals(candidates: DataFrame, arrival: Column) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy(*groups).orderBy("arrival", "_hash"))
+        place = F.row_number().over(Window.partitionBy("_group").orderBy("arrival", "_hash"))
         ranked = candidates.withColumn("arrival", arrival).withColumn("sample_no", place)
         return ranked.where(F.col("sample_no") <= size)
 
-    finalists = first_arrivals(hashed.groupBy(*groups, "_hash").agg(F.count("*").alias("copies")), wait(F.lit(1)))
-    each_copy = finalists.withColumn("copy_no", F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int"))))
+    finalists = first_arrivals(hashed.groupBy("_group", "_hash").agg(F.count("*").alias("copies")), wait(F.lit(1)))
+    copy_numbers = F.sequence(F.lit(1), F.least(copies, F.lit(size)).cast("int"))
     arrival = F.aggregate(F.sequence(F.lit(1), "copy_no"), F.lit(0.0), lambda time, copy_no: time + wait(copy_no))
-    winners = first_arrivals(each_copy, arrival).groupBy(*groups, "_hash").agg(F.collect_list("sample_no").alias("_places"))
+    winners = first_arrivals(finalists.withColumn("copy_no", F.explode(copy_numbers)), arrival)
+    places = winners.groupBy("_group", "_hash").agg(F.collect_list("sample_no").alias("_places"))
 
     drawn_row = F.when(F.col("_places").isNotNull(), F.struct(*content)).alias("_row")
-    tallies = Lookup(winners, [*groups, "_hash"]).add_to(hashed).groupBy(*groups, "_places", drawn_row).count()
+    tallies = Lookup(places, ["_group", "_hash"]).add_to(hashed).groupBy(*groups, "_places", drawn_row).count()
     sized = tallies.withColumn("group_rows", F.sum("count").over(Window.partitionBy(*groups)))
     return sized.select(*groups, F.explode("_places").alias("sample_no"), "group_rows", "_row.*")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans import inputs
 from tillstar.quality import deliveries
-from tillstar.sources.landing import read_landing, scan_landing, write_landing
+from tillstar.sources.landing import archived_lines, read_landing, scan_landing, write_landing
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.tables import read_feed
 
@@ -28,7 +28,7 @@ def landing_path_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each depot file's status and its count of malformed lines, to be checked before it is loaded."""
-    return deliveries.audit_files(read_feed(spark, data_dir, "landing_files"))
+    return deliveries.audit_files(archived_lines(read_feed(spark, data_dir, "landing_files")))
 
 
 def landing_completeness(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The star schema: its tables one by one, their variants, and the jobs that store them."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.jobs.nightly import run_nightly
 from tillstar.jobs.publish import publish_star, verify_published
@@ -66,16 +67,18 @@ def sales_wide(spark: SparkSession, data_dir: str) -> DataFrame:
 def pit_join_product(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's own price beside that of the product version in force, looked up in the finished dimension."""
     orders = inputs.orders(spark, data_dir)
-    versions = PRODUCTS.build(orders).withColumnRenamed("unit_price", "version_price")
-    history = PointInTime(versions.select("product_id", "product_sk", "version_price", *VALIDITY), "product_id")
-    return history.add_to(orders.select("order_id", "product_id", "order_date", "unit_price"), "order_date")
+    price = F.col("unit_price").alias("version_price")
+    versions = PRODUCTS.build(orders).select("product_id", "product_sk", price, *VALIDITY)
+    sales = orders.select("order_id", "product_id", "order_date", "unit_price")
+    return PointInTime(versions, "product_id", "order_date").add_to(sales)
 
 
 def pit_join_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order with its customer's version and tier on that day, looked up in the finished dimension."""
     orders = inputs.orders(spark, data_dir)
-    history = PointInTime(CUSTOMERS.build(orders).select("customer_id", "customer_sk", "tier", *VALIDITY), "customer_id")
-    return history.add_to(orders.select("order_id", "customer_id", "order_date"), "order_date")
+    versions = CUSTOMERS.build(orders).select("customer_id", "customer_sk", "tier", *VALIDITY)
+    sales = orders.select("order_id", "customer_id", "order_date")
+    return PointInTime(versions, "customer_id", "order_date").add_to(sales)
 
 
 def join_store_calendar(spark: SparkSession, data_dir: str) -> DataFrame:

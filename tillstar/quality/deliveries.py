@@ -8,45 +8,44 @@ from tillstar.operators.history import so_far
 from tillstar.schemas import FOLDER_COLUMNS, ORDER_COLUMNS
 from tillstar.sources.landing import folder_channel, folder_date, is_depot_file
 
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
-_LINE_BREAKS = r"[\r\n]+"
 _QUOTED_FIELD = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"'
 
 
-def audit_files(files: DataFrame) -> DataFrame:
-    """Judge each file (`file_path`, `file_text`) before it is loaded, without a shuffle.
+def audit_files(lines: DataFrame) -> DataFrame:
+    """Judge each file before it is loaded, from its lines as `read_lines` or `archived_lines` gives them.
 
     `status` is the first that applies of 'ignored' (not an order file's path), 'empty', 'bad_header', 'no_rows'
     and 'ok'. `data_lines` counts the rows that a load would read, `short_lines` and `long_lines` those of them
     with too few or too many fields.
     """
-    is_order_file = is_depot_file(F.col("file_path"))
-    text = F.when(is_order_file, F.regexp_replace("file_text", _BYTE_ORDER_MARK, "")).otherwise("")
-    lines = F.filter(F.split(text, _LINE_BREAKS), lambda line: F.trim(line) != "")
-    parsed = files.select("file_path", lines.alias("lines")).select(
-        "file_path",
-        F.get("lines", 0).alias("header"),
-        F.transform(F.slice("lines", 2, F.size("lines")), _field_count).alias("widths"),
+    line, width, expected = F.col("line"), F.col("width"), len(ORDER_COLUMNS)
+    measured = lines.withColumn("width", F.when(F.trim(line) != "", _field_count(line)))
+
+    def of_header(value: Column) -> Column:
+        return F.min_by(value, F.when(width.isNotNull(), F.col("position")))
+
+    kinds = {"data_lines": width > 0, "short_lines": width < expected, "long_lines": width > expected}
+    files = measured.groupBy("file_path").agg(
+        of_header(line == ",".join(ORDER_COLUMNS)).alias("has_right_header"),
+        *[(F.count_if(kind) - of_header(kind).cast("int")).alias(name) for name, kind in kinds.items()],
     )
     status = (
-        F.when(~is_order_file, "ignored")
-        .when(F.col("header").isNull(), "empty")
-        .when(F.col("header") != ",".join(ORDER_COLUMNS), "bad_header")
-        .when(F.size("widths") == 0, "no_rows")
+        F.when(~is_depot_file(F.col("file_path")), "ignored")
+        .when(F.col("has_right_header").isNull(), "empty")
+        .when(~F.col("has_right_header"), "bad_header")
+        .when(F.col("data_lines") == 0, "no_rows")
         .otherwise("ok")
     )
-    counted = {
-        "data_lines": F.col("widths"),
-        "short_lines": F.filter("widths", lambda width: width < len(ORDER_COLUMNS)),
-        "long_lines": F.filter("widths", lambda width: width > len(ORDER_COLUMNS)),
-    }
-    counts = [F.size(widths).cast("bigint").alias(name) for name, widths in counted.items()]
-    return parsed.select("file_path", status.alias("status"), *counts)
+    is_unread = F.col("status").isin("ignored", "empty")
+    counts = [F.when(is_unread, 0).otherwise(F.col(name)).alias(name) for name in kinds]
+    return files.withColumn("status", status).select("file_path", "status", *counts)
 
 
 def _field_count(line: Column) -> Column:
-    unquoted = F.when(line.contains('"'), F.regexp_replace(line, _QUOTED_FIELD, "")).otherwise(line)
-    return F.size(F.split(unquoted, ","))
+    def commas(text: Column) -> Column:
+        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
+
+    return 1 + F.when(line.contains('"'), commas(F.regexp_replace(line, _QUOTED_FIELD, ""))).otherwise(commas(line))
 
 
 def misfiled_rows(scanned: DataFrame) -> DataFrame:

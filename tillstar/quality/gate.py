@@ -6,13 +6,14 @@ repeated order id is counted but let through, and so is an unreadable quantity,
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.text import empty_as_null, is_missing, parse_int, parse_plain_int, trimmed
-from tillstar.operators.rules import Rules, breaks_any, passing, required, rule_counts
+from tillstar.functions.text import empty_as_null, is_missing, parse_int, trimmed
+from tillstar.operators.rules import Rules, breaks_any, required, rule_counts
 from tillstar.schemas import FOLDER_COLUMNS, ID_COLUMNS, ORDER_COLUMNS
 from tillstar.sources.landing import delivery_file
 
@@ -50,12 +51,16 @@ class Gate:
     def rules(self) -> Rules:
         """One rule for each required id, and `invalid_product_id`, which a missing product id does not break."""
         text = F.col("product_id")
-        number = parse_plain_int(text) if self.exact_spelling else parse_int(text)
-        return {**required(ID_COLUMNS), "invalid_product_id": ~is_missing(text) & ~self.accepts(number)}
+        if self.exact_spelling:
+            spellings = ", ".join(f"'{number}'" for number in range(1, self.last_product_id + 1))
+            is_accepted = F.expr(f"product_id IN ({spellings})")
+        else:
+            is_accepted = self.accepts(parse_int(text))
+        return {**required(ID_COLUMNS), "invalid_product_id": ~is_missing(text) & ~is_accepted}
 
     def passed(self, rows: DataFrame) -> DataFrame:
-        """The rows that pass, unchanged."""
-        return passing(rows, self.rules)
+        """The rows that pass, unchanged. None of the rules is ever null, so each can be pushed into the scan."""
+        return rows.where(reduce(and_, [~broken for broken in self.rules.values()]))
 
     def staging_rows(self, rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """The rows that pass as staging holds them: the order columns without outer spaces, and no lineage."""

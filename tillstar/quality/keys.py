@@ -17,11 +17,11 @@ def repeated_orders(raw_orders: DataFrame) -> DataFrame:
 
     Repeated ids are found from the id column alone, so that only their rows reach the costly distinct counts.
     """
-    rows = raw_orders.withColumn("order_id", empty_as_null(F.col("order_id")))
+    rows = raw_orders.fillna({"order_id": ""})
     repeated_ids = duplicate_keys(rows, ["order_id"]).withColumn("repeated", F.lit(True))
     repeats = Lookup(repeated_ids, ["order_id"], row_count="row_count").add_to(rows).where("repeated")
     content = F.struct([name for name in ORDER_COLUMNS if name != "order_id"])
-    return repeats.groupBy("order_id").agg(
+    return repeats.groupBy(empty_as_null(F.col("order_id")).alias("order_id")).agg(
         F.count("*").alias("row_count"),
         F.count_distinct(content).alias("variant_count"),
         F.count_distinct(*FOLDER_COLUMNS).alias("folder_count"),

@@ -11,7 +11,6 @@ from tillstar.operators.cube import cube_with_distinct
 from tillstar.quality.gate import LAST_PRODUCT_ID
 from tillstar.sources.scratch import materialize
 from tillstar.star.dimensions import PRODUCTS, store_labels
-from tillstar.star.facts import with_own_versions
 
 # A line through fewer days than this says nothing about how demand follows price.
 LEAST_DAYS_FOR_ELASTICITY = 3
@@ -27,10 +26,10 @@ def sales_cube(orders: DataFrame) -> DataFrame:
     `rolled_up` tells a subtotal from a real null: it adds 4 if region is left out, 2 for category and 1 for month.
     """
     category = PRODUCTS.labels(F.col("product_id"))["category"]
-    sales = with_own_versions(orders.drop("category"), {PRODUCTS: {"category": category}})
+    sales = PRODUCTS.lookup(orders, product_sk="version_no").add_to(orders)
     cells = sales.select(
         _region(),
-        "category",
+        F.when(F.isnotnull("product_sk"), category).alias("category"),
         F.trunc("order_date", "month").alias("month"),
         "customer_id",
         F.lit(1).alias("order_count"),

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -23,6 +24,7 @@ log = logging.getLogger(__name__)
 FOLDER_PATTERN = "date=*/channel=*"
 DEPOT_FILE_PATTERN = "*/date=*/channel=*/orders.csv"
 
+_BYTE_ORDER_MARK = "\ufeff"
 _FOLDER_OF_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _LEAST_LISTING_TASKS = 16
 _WILDCARD = re.compile(r"[*?\[{]")
@@ -89,10 +91,13 @@ def scan_landing(spark: SparkSession, pattern: str) -> DataFrame:
     ones are dropped. `channel` is the row's own, not the folder's. `source_file` is relative to the landing
     root, which is the part of the pattern before the first folder with a wildcard.
     """
-    if not filesystem.count_matches(spark, pattern):
+    try:
+        return _scan(spark, spark.read, pattern)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         log.warning("no landing file matches %s", pattern)
         return empty_table(spark, QUARANTINE)
-    return _scan(spark, spark.read, pattern)
 
 
 def stream_landing(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
@@ -137,16 +142,28 @@ def read_landing(spark: SparkSession, root: str, folders: Sequence[str] | None =
     return rows.withColumns({**folder_columns(path), "source_file": path})
 
 
-def read_whole_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every visible, non-empty file below a root as one row: `file_path`, relative to the root, and `file_text`."""
+def read_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The lines of every visible file below a root: `file_path`, relative to the root, `position` and `line`.
+
+    Large files are read in pieces. `position` orders the lines of a file's first piece and is null in the others.
+    """
     prefix = filesystem.absolute(spark, root).rstrip("/") + "/"
-    files = spark.read.options(recursiveFileLookup=True).format("binaryFile").load(root)
-    return files.select(
-        F.substr(F.col("path"), F.lit(len(prefix) + 1)).alias("file_path"),
-        F.col("content").cast("string").alias("file_text"),
+    in_first_piece = F.col("_metadata.file_block_start") == 0
+    return spark.read.text(root, recursiveFileLookup=True).select(
+        F.substr(_source_file(segments=0), F.lit(len(prefix) + 1)).alias("file_path"),
+        F.when(in_first_piece, F.monotonically_increasing_id()).alias("position"),
+        F.col("value").alias("line"),
     )
 
 
+def archived_lines(files: DataFrame) -> DataFrame:
+    """Like `read_lines`, for an archive table (`file_path`, `file_text`). An empty file has one empty line."""
+    text = F.col("file_text")
+    unmarked = F.when(text.startswith(_BYTE_ORDER_MARK), F.substr(text, F.lit(2))).otherwise(text)
+    lines = F.split(F.replace(unmarked, F.lit("\r"), F.lit("\n")), "\n")
+    return files.select("file_path", F.posexplode_outer(lines).alias("position", "line"))
+
+
 def restore_files(files: DataFrame, root: str) -> int:
     """Unpack an archive table (`file_path`, `file_text`) into files below a root; return how many were written.
 

@@ -1,7 +1,7 @@
 """The four dimensions, derived from typed orders.
 
-The two versioned dimensions are built in three steps: orders are aggregated to one row per key and day, the days
-are numbered into a timeline, and the days that start a version become the dimension. Day aggregates of separate
+The two versioned dimensions are built in three steps: orders are aggregated to one row per key and day, each day
+is compared with the one before, and the days that bring a change become the versions. Day aggregates of separate
 batches of orders can be combined, which is what lets a stored dimension take in late orders.
 """
 
@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import sum_micros, to_money
 from tillstar.functions.tiers import LOYALTY, TierLadder
 from tillstar.operators.calendar import calendar_dimension
-from tillstar.operators.history import VALIDITY, NullRule, close_versions, number_versions, so_far
+from tillstar.operators.history import VALIDITY, NullRule, close_versions, mark_changes, number_days, so_far
+from tillstar.operators.joins import Lookup
+from tillstar.operators.point_in_time import PointInTime
 
 # Orders carry no master data, so descriptive attributes are stand-ins, picked by the remainder of the id.
 STORE_CITIES = ("New York", "Los Angeles", "Chicago", "Houston", "Phoenix")
@@ -95,12 +97,23 @@ class VersionedDimension(ABC):
         """The `days` of several batches of orders, reduced to the `days` of all those orders together."""
 
     @abstractmethod
+    def changes(self, days: DataFrame) -> DataFrame:
+        """The days with the tracked attribute and whether each `starts_version`."""
+
+    @abstractmethod
+    def lookup(self, orders: DataFrame, **values: str) -> Lookup | PointInTime:
+        """Builds the dimension of the orders in the form in which it is joined back to them fastest.
+
+        `values` names the columns to add, each taken from `version_no`, `valid_from` or the tracked attribute.
+        """
+
     def timeline(self, days: DataFrame) -> DataFrame:
         """The days with the tracked attribute and the version that each belongs to."""
+        return number_days(self.changes(days), [self.key], "order_date")
 
     def versions(self, days: DataFrame) -> DataFrame:
         """The dimension. Its version numbers start at 1 for each key, so they identify a row only with the key."""
-        history = close_versions(self.timeline(days), [self.key], "order_date")
+        history = close_versions(self.changes(days), [self.key], "order_date")
         labels = [label.alias(name) for name, label in self.labels(F.col(self.key)).items()]
         number = F.col("version_no").alias(self.version_no)
         return history.select(number, self.key, *labels, self.tracked, *VALIDITY, "is_current")
@@ -129,8 +142,14 @@ class ProductDimension(VersionedDimension):
         measures = [F.min("unit_price").alias("unit_price"), F.sum("order_count").alias("order_count")]
         return days.groupBy(self.key, "order_date").agg(*measures)
 
-    def timeline(self, days: DataFrame) -> DataFrame:
-        return number_versions(days, [self.key], "order_date", [self.tracked], self.nulls)
+    def changes(self, days: DataFrame) -> DataFrame:
+        return mark_changes(days, [self.key], "order_date", [self.tracked], self.nulls)
+
+    def lookup(self, orders: DataFrame, **values: str) -> Lookup:
+        # Products are few and may change price daily, so their days are joined by equality instead of by range.
+        keys = [self.key, "order_date"]
+        matched = [F.when(F.isnotnull("valid_from"), F.col(source)).alias(name) for name, source in values.items()]
+        return Lookup(self.timeline(self.days(orders)).select(*keys, "order_count", *matched), keys, "order_count")
 
 
 @dataclass(frozen=True)
@@ -161,8 +180,18 @@ class CustomerDimension(VersionedDimension):
         spend = days.withColumn("cumulative_spend", to_money(F.sum("spend_micros").over(through_day)))
         return spend.withColumn("tier", self.ladder.tier(F.col("cumulative_spend")))
 
-    def timeline(self, days: DataFrame) -> DataFrame:
-        return number_versions(self.running_spend(days), [self.key], "order_date", [self.tracked])
+    def changes(self, days: DataFrame) -> DataFrame:
+        return mark_changes(self.running_spend(days), [self.key], "order_date", [self.tracked])
+
+    def lookup(self, orders: DataFrame, **values: str) -> PointInTime:
+        # Customers are many and seldom change tier, so their versions are far fewer than their days.
+        by_day = Window.partitionBy(self.key).orderBy("order_date")
+        all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        days = self.days(orders).withColumn("order_count", F.sum("order_count").over(all_days))
+        history = close_versions(self.changes(days), [self.key], "order_date")
+        wanted = [F.col(source).alias(name) for name, source in values.items()]
+        versions = history.select(self.key, *VALIDITY, "order_count", *wanted)
+        return PointInTime(versions, self.key, "order_date", "order_count")
 
 
 PRODUCTS = ProductDimension()

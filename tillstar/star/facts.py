@@ -28,29 +28,20 @@ KEYED_FACT_COLUMNS = (
 )
 
 
-def with_own_versions(orders: DataFrame, wanted: Mapping[VersionedDimension, Mapping[str, Column]]) -> DataFrame:
+def with_own_versions(orders: DataFrame, wanted: Mapping[VersionedDimension, Mapping[str, str]]) -> DataFrame:
     """Add values from dimensions that are derived from these same orders; null where no version matches.
 
-    `wanted` gives, per dimension, new column names and expressions over its timeline. A timeline already knows
-    the version of every key and day that has an order, so an equality join takes the place of a search by range.
+    `wanted` gives, per dimension, the `values` of its `lookup`. The dimensions are built side by side.
     """
-
-    def day_lookup(dimension: VersionedDimension) -> Lookup:
-        keys = [dimension.key, "order_date"]
-        matches = F.col(dimension.key).isNotNull() & F.col("valid_from").isNotNull()
-        values = [F.when(matches, value).alias(name) for name, value in wanted[dimension].items()]
-        timeline = dimension.timeline(dimension.days(orders))
-        return Lookup(timeline.select(*keys, "order_count", *values), keys, row_count="order_count")
-
-    facts = orders
-    for lookup in concurrently(orders.sparkSession, [partial(day_lookup, dimension) for dimension in wanted]):
-        facts = lookup.add_to(facts)
-    return facts
+    builds = [partial(dimension.lookup, orders, **values) for dimension, values in wanted.items()]
+    for lookup in concurrently(orders.sparkSession, builds):
+        orders = lookup.add_to(orders)
+    return orders
 
 
 def with_version_numbers(orders: DataFrame) -> DataFrame:
     """Add `product_sk` and `customer_sk` from the dimensions of these same orders."""
-    return with_own_versions(orders, {d: {d.version_no: F.col("version_no")} for d in (PRODUCTS, CUSTOMERS)})
+    return with_own_versions(orders, {PRODUCTS: {"product_sk": "version_no"}, CUSTOMERS: {"customer_sk": "version_no"}})
 
 
 def sales_fact(orders: DataFrame) -> DataFrame:
@@ -68,14 +59,17 @@ class VersionResolver:
         product_column: str = "product_sk",
         customer_column: str = "customer_sk",
     ):
-        products = partial(PointInTime, dim_product.select("product_id", product_column, *VALIDITY), "product_id")
-        customers = partial(PointInTime, dim_customer.select("customer_id", customer_column, *VALIDITY), "customer_id")
-        self._histories = concurrently(dim_product.sparkSession, [products, customers])
+        histories = {
+            "product_id": dim_product.select("product_id", product_column, *VALIDITY),
+            "customer_id": dim_customer.select("customer_id", customer_column, *VALIDITY),
+        }
+        builds = [partial(PointInTime, history, key, "order_date") for key, history in histories.items()]
+        self._histories = concurrently(dim_product.sparkSession, builds)
 
     def add_to(self, orders: DataFrame) -> DataFrame:
         """The orders with the chosen column of each dimension; null where no version covers the order's date."""
         for history in self._histories:
-            orders = history.add_to(orders, "order_date")
+            orders = history.add_to(orders)
         return orders
 
 
@@ -90,15 +84,14 @@ def wide_sales(orders: DataFrame) -> DataFrame:
     Store and calendar attributes follow from the id and the date alone, so they need no join.
     """
     own = ["order_id", "customer_id", "product_id", "store_id", "order_date", "channel", "quantity", "total_amount"]
-    product = {**PRODUCTS.labels(F.col("product_id")), "version_price": F.col("unit_price")}
     store = store_labels(F.col("store_id"))
     calendar = calendar_attributes(F.col("order_date"))
-    versioned = with_own_versions(
-        orders.select(*own, "unit_price"), {PRODUCTS: product, CUSTOMERS: {"tier": F.col("tier")}}
-    )
-    return versioned.select(
+    product = PRODUCTS.labels(F.col("product_id"))
+    wanted = {PRODUCTS: {"product_sk": "version_no", "version_price": "unit_price"}, CUSTOMERS: {"tier": "tier"}}
+    return with_own_versions(orders, wanted).select(
         *own,
-        *product,
+        *[F.when(F.isnotnull("product_sk"), label).alias(name) for name, label in product.items()],
+        "version_price",
         "tier",
         store["city"].alias("store_city"),
         store["region"].alias("region"),

@@ -1,42 +1,49 @@
-"""Feeding tables at rest to a streaming job, to backfill its output or to rehearse it on past data."""
+"""Feeding data at rest to a streaming job, to backfill its output or to rehearse it on past data.
+
+The days that the data spans are cut into equal deliveries. After each one the job is started from its checkpoint,
+catches up and stops.
+"""
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.operators.calendar import day_span
-from tillstar.sources.landing import DEPOT_FILE_PATTERN, restore_files, stream_landing
+from tillstar.operators.calendar import Span, day_span
+from tillstar.sources.landing import DEPOT_FILE_PATTERN, folder_date, restore_files, stream_landing
 from tillstar.sources.scratch import scratch_folder, scratch_scope
 from tillstar.streaming.job import StreamJob
 
 
 def replay_tables(job: StreamJob, tables: Sequence[tuple[DataFrame, str]], deliveries: int = 3) -> None:
-    """Stream tables through a new job in the order of their time columns, which must not hold nulls.
-
-    The days that the tables span are cut into equal deliveries. After each one the job is started from its
-    checkpoint, catches up and stops.
-    """
+    """Stream tables through a new job in the order of their time columns, which must not hold nulls."""
     spark = tables[0][0].sparkSession
     days = reduce(DataFrame.union, [rows.select(F.col(time).cast("date").alias("day")) for rows, time in tables])
-    first, last = day_span(days, "day")
-    length = F.datediff(last, first) + 1
-    cuts = [F.date_add(first, F.ceil(length * part / deliveries).cast("int")) for part in range(deliveries + 1)]
     with scratch_scope():
         feeds = [scratch_folder(spark, "feed") for _ in tables]
         streams = [spark.readStream.schema(rows.schema).parquet(feed) for (rows, _), feed in zip(tables, feeds)]
-        for start, end in zip(cuts, cuts[1:]):
+        for start, end in _stretches(day_span(days, "day"), deliveries):
             for (rows, time), feed in zip(tables, feeds):
                 rows.where((F.col(time) >= start) & (F.col(time) < end)).write.mode("append").parquet(feed)
             job.start(*streams).awaitTermination()
 
 
 def replay_files(job: StreamJob, files: DataFrame, deliveries: int = 2) -> None:
-    """Let an archive of depot files (`file_path`, `file_text`) land in deliveries, restarting the job for each."""
+    """Let an archive of depot files (`file_path`, `file_text`) land by folder date; undated files land first."""
     spark = files.sparkSession
+    dated = files.withColumn("day", folder_date(F.col("file_path")).try_cast("date"))
     with scratch_scope():
         root = scratch_folder(spark, "landing")
-        for delivery in range(deliveries):
-            restore_files(files.where(F.pmod(F.hash("file_path"), F.lit(deliveries)) == delivery), root)
+        for delivery, (start, end) in enumerate(_stretches(day_span(dated, "day"), deliveries)):
+            is_due = F.coalesce((F.col("day") >= start) & (F.col("day") < end), F.lit(delivery == 0))
+            restore_files(dated.where(is_due), root)
             job.start(stream_landing(spark, f"{root}/{DEPOT_FILE_PATTERN}")).awaitTermination()
+
+
+def _stretches(span: Span, count: int) -> list[tuple[Column, Column]]:
+    """The first day of each stretch of a span, and the day after its last."""
+    length = F.datediff(span.last, span.first) + 1
+    cuts = [F.date_add(span.first, F.ceil(length * part / count).cast("int")) for part in range(count + 1)]
+    return list(pairwise(cuts))
