@@ -39,18 +39,21 @@ class StarFolders:
         """One table with its declared types."""
         return read_table(self.spark, self.path(table), STAR[table], self.file_format, **options)
 
+    def write(self, **tables: DataFrame) -> dict[str, int]:
+        """Replace the named tables side by side, and return their row counts."""
+        writes = [partial(write_table, rows, self.path(name), self.file_format) for name, rows in tables.items()]
+        return dict(zip(tables, concurrently(self.spark, writes)))
+
     def write_dimensions(
         self, orders: DataFrame, products: ProductDimension = PRODUCTS, customers: CustomerDimension = CUSTOMERS
     ) -> dict[str, int]:
         """Replace the four dimensions by those of the orders, and return their row counts."""
-        tables = {
-            "dim_date": date_dimension(orders),
-            "dim_store": store_dimension(orders),
-            "dim_product": products.build(orders),
-            "dim_customer": customers.build(orders),
-        }
-        writes = [partial(write_table, rows, self.path(name), self.file_format) for name, rows in tables.items()]
-        return dict(zip(tables, concurrently(self.spark, writes)))
+        return self.write(
+            dim_date=date_dimension(orders),
+            dim_store=store_dimension(orders),
+            dim_product=products.build(orders),
+            dim_customer=customers.build(orders),
+        )
 
     def write_fact(self, orders: DataFrame) -> int:
         """Replace the fact by the orders with their versions in the stored dimensions, and return its row count."""
@@ -58,9 +61,21 @@ class StarFolders:
         return write_table(facts.select(*FACT_COLUMNS), self.path("fact_sales"), self.file_format)
 
 
-def staged_orders(spark: SparkSession, staging_path: str, file_format: Format = Format.CSV) -> DataFrame:
+def staged_orders(
+    spark: SparkSession,
+    staging_path: str,
+    file_format: Format = Format.CSV,
+    *,
+    drop_copies: bool = False,
+    drop_undated: bool = False,
+) -> DataFrame:
     """Staging, parsed once into a typed columnar table, of which each star table then reads only its columns."""
-    return materialize(type_orders(read_staging(spark, staging_path, file_format)).drop("product_name", "category"))
+    orders = type_orders(read_staging(spark, staging_path, file_format))
+    if drop_undated:
+        orders = orders.dropna(subset="order_date")
+    if drop_copies:
+        orders = orders.distinct()
+    return materialize(orders.drop("product_name", "category"))
 
 
 def run_star_schema(
@@ -71,11 +86,17 @@ def run_star_schema(
     file_format: Format = Format.CSV,
     products: ProductDimension = PRODUCTS,
     customers: CustomerDimension = CUSTOMERS,
+    drop_copies: bool = False,
+    drop_undated: bool = False,
 ) -> dict[str, int]:
-    """Rebuild all five tables from staging, and return the number of rows stored in each."""
+    """Rebuild all five tables from staging, and return the number of rows stored in each.
+
+    Every staged row becomes a fact, unless `drop_copies` keeps one of each set of equal orders or `drop_undated`
+    leaves out the orders without a readable date.
+    """
     star = StarFolders(spark, output_root, file_format)
     with scratch_scope():
-        orders = staged_orders(spark, staging_path, file_format)
+        orders = staged_orders(spark, staging_path, file_format, drop_copies=drop_copies, drop_undated=drop_undated)
         counts = star.write_dimensions(orders, products, customers)
         return counts | {"fact_sales": star.write_fact(orders)}
 

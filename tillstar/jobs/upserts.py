@@ -20,8 +20,8 @@ def _is_delete() -> Column:
 class StoredOrders:
     """One row per order id, kept current by a feed of replacements and cancellations.
 
-    Each row remembers the message that wrote it, and a cancelled order stays behind as a hidden marker, so the
-    latest message per order wins in whatever order and batches the messages arrive.
+    The winning message of every corrected order is kept beside the orders. A new message is applied only if it beats
+    that one, so the latest message wins in whatever order and batches the messages arrive.
     """
 
     _MESSAGE_ORDER = ("sent_at", "correction_id")
@@ -34,13 +34,8 @@ class StoredOrders:
         """Start the table from typed orders with unique ids, unless it exists."""
         if not self._store.is_empty:
             return
-        no_message = {
-            "sent_at": F.lit(None).cast("timestamp_ntz"),
-            "correction_id": F.lit(None).cast("bigint"),
-            "deleted": F.lit(False),
-        }
         with self._store.new_batch("create") as batch:
-            batch.replace("orders", orders.select(*TYPED_COLUMNS).withColumns(no_message))
+            batch.replace("orders", orders.select(*TYPED_COLUMNS, F.lit(None).cast("bigint").alias("correction_id")))
 
     def merge(self, batch_id: str, corrections: DataFrame) -> None:
         """Apply a batch of corrections once. Messages that name no order or fail the gate go to the quarantine."""
@@ -48,17 +43,20 @@ class StoredOrders:
             return
         is_sound_upsert = (F.col("change_type") == "upsert") & ~breaks_any(self._gate.rules)
         is_valid = (trimmed(F.col("order_id")).isNotNull() & (_is_delete() | is_sound_upsert)).eqNullSafe(True)
-        valid = corrections.where(is_valid).withColumn("deleted", _is_delete())
-        winners = last_per_key(type_orders(valid, *self._MESSAGE_ORDER, "deleted"), ["order_id"], self._MESSAGE_ORDER)
-        stored = self._store.latest.read("orders")
+        before = self._store.latest
         with self._store.new_batch(batch_id) as batch:
             batch.append("quarantine", corrections.where(~is_valid))
-            changes = batch.replace("changes", winners)
-            batch.replace("orders", upsert_latest(stored, changes, ["order_id"], self._MESSAGE_ORDER))
+            messages = type_orders(corrections.where(is_valid), *self._MESSAGE_ORDER, "change_type")
+            messages = messages.withColumn("batch_no", F.lit(batch.number))
+            earlier_winners = before.read("winners") if before.previous else messages.limit(0)
+            winners = batch.replace("winners", upsert_latest(earlier_winners, messages, ["order_id"], self._MESSAGE_ORDER))
+            applied = winners.where(F.col("batch_no") == batch.number)
+            untouched = before.read("orders").join(applied.select("order_id"), "order_id", "anti")
+            batch.replace("orders", untouched.unionByName(applied.where(~_is_delete()).select(untouched.columns)))
 
     def read(self) -> DataFrame:
         """The orders that stand, with the `correction_id` that last replaced each, if any."""
-        return self._store.latest.read("orders").where(~F.col("deleted")).select(*TYPED_COLUMNS, "correction_id")
+        return self._store.latest.read("orders")
 
     def quarantine(self) -> DataFrame:
         """The corrections that were set aside."""

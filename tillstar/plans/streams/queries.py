@@ -7,7 +7,7 @@ from tillstar.jobs.star_schema import StarFolders
 from tillstar.plans import inputs
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.tables import Format, read_feed
-from tillstar.star.dimensions import PRODUCTS
+from tillstar.star.dimensions import CUSTOMERS, PRODUCTS
 from tillstar.star.orders import accepted_orders
 from tillstar.streaming.corrections import CorrectionMatchStream
 from tillstar.streaming.gate import DedupeStream, GateStream
@@ -62,7 +62,8 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order stream as facts against dimensions stored a week ago, marking the facts that find no version."""
     earlier, _ = inputs.earlier_and_recent(spark, data_dir)
     star = StarFolders(spark, scratch_folder(spark, "star"), Format.PARQUET)
-    star.write_dimensions(accepted_orders(earlier))
+    orders = accepted_orders(earlier)
+    star.write(dim_product=PRODUCTS.build(orders), dim_customer=CUSTOMERS.build(orders))
     job = FactStream(spark, scratch_folder(spark, "fact-stream"), star.read("dim_product"), star.read("dim_customer"))
     _replay_orders(job, spark, data_dir)
     return job.read()

@@ -81,10 +81,14 @@ def store_dimension(orders: DataFrame) -> DataFrame:
 
 
 class VersionedDimension(ABC):
-    """A type 2 dimension that follows one attribute of an id through the days on which it has orders."""
+    """A type 2 dimension that follows an id through the days on which it has orders.
+
+    Its `tracked` attribute is derived from one column of the orders, the `measure`.
+    """
 
     key: ClassVar[str]
     version_no: ClassVar[str]
+    measure: ClassVar[str]
     tracked: ClassVar[str]
     labels: Labels
 
@@ -129,6 +133,7 @@ class ProductDimension(VersionedDimension):
 
     key = "product_id"
     version_no = "product_sk"
+    measure = "unit_price"
     tracked = "unit_price"
 
     nulls: NullRule = NullRule.RESTART
@@ -161,13 +166,14 @@ class CustomerDimension(VersionedDimension):
 
     key = "customer_id"
     version_no = "customer_sk"
+    measure = "total_amount"
     tracked = "tier"
 
     ladder: TierLadder = LOYALTY
     labels: Labels = customer_labels
 
     def days(self, orders: DataFrame) -> DataFrame:
-        measures = [sum_micros("total_amount").alias("spend_micros"), F.count("*").alias("order_count")]
+        measures = [sum_micros(self.measure).alias("spend_micros"), F.count("*").alias("order_count")]
         return orders.groupBy(self.key, "order_date").agg(*measures)
 
     def combine(self, days: DataFrame) -> DataFrame:

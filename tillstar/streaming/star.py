@@ -19,7 +19,8 @@ class DimensionStream(StreamJob):
         self._dimension = dimension
 
     def transform(self, raw_orders: DataFrame) -> DataFrame:
-        return accepted_orders(raw_orders)
+        # A micro-batch is computed as it stands, so unused columns have to be dropped before it.
+        return accepted_orders(raw_orders).select(self._dimension.key, "order_date", self._dimension.measure)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         merge_orders(batch, self._dimension, rows)
