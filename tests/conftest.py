@@ -1,10 +1,19 @@
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
+from tests import odd_tables
 from tillstar.operators.joins import HOT_KEY_ROWS_SETTING
 from tillstar.session import build_session
+from tillstar.sources.ledger import Ledger
+from tillstar.sources.scratch import scratch_scope
+from tillstar.sources.tables import read_feed
+
+# Under these settings operators take every table for too large to broadcast, and a key of four rows for hot.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "3"}
 
 
 @pytest.fixture(scope="session")
@@ -12,19 +21,43 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.driver.memory": "4g",
+        # On tables this small, the optimising compiler costs more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)
-    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.setLogLevel("OFF")
     return session
 
 
+@pytest.fixture(autouse=True)
+def scratch():
+    with scratch_scope():
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory) -> str:
+    return odd_tables.write(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return odd_tables.write(tmp_path_factory.mktemp("empty"), with_rows=False)
+
+
+@pytest.fixture(scope="session")
+def odd_orders(spark, odd_dir):
+    return read_feed(spark, odd_dir, "raw_orders")
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""
@@ -43,7 +76,28 @@ def configure(spark):
             spark.conf.set(name, value)
 
 
+@pytest.fixture(params=["broadcast", "salted"])
+def either_join(request, configure):
+    """Runs a test once with the joins that small tables get, and once with those of large ones."""
+    if request.param == "salted":
+        configure(AS_IF_LARGE)
+
+
 @pytest.fixture
-def as_if_large(configure):
-    """Makes operators treat every table as too large to broadcast, and keys of three rows as hot."""
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "3"})
+def cut_off(monkeypatch):
+    """Within `with cut_off():` a job crashes when it has written its data and comes to record that it has."""
+    record = Ledger.record
+
+    @contextmanager
+    def crashing(after_recording: bool = False):
+        def crash(ledger: Ledger, name: str) -> None:
+            if after_recording:
+                record(ledger, name)
+            raise InterruptedError("crash made up for the test")
+
+        with monkeypatch.context() as patch:
+            patch.setattr(Ledger, "record", crash)
+            with pytest.raises((InterruptedError, StreamingQueryException), match="crash made up"):
+                yield
+
+    return crashing

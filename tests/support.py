@@ -1,11 +1,19 @@
-"""Helpers for comparing tables."""
+"""Helpers for building and comparing tables."""
 
+import contextlib
+import io
 from collections import Counter
 from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from tillstar.plans import catalog
+from tillstar.schemas import FEEDS
 
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
@@ -15,11 +23,25 @@ def day(number: int | None) -> date | None:
     return None if number is None else date(2024, 1, 1) + timedelta(number - 1)
 
 
+def table(spark: SparkSession, rows, schema: str | StructType) -> DataFrame:
+    """Tuples as a table that can be read without starting Python workers."""
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(schema.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+
+
+def raw_orders(spark: SparkSession, *changes: dict) -> DataFrame:
+    """One raw order for each set of changes to an order that has nothing wrong with it."""
+    sound = ("a", "1", "7", "Lamp", "Home", "1", "online", "1", "10", "2024-01-01", day(1), "online")
+    schema = FEEDS["raw_orders"]
+    return table(spark, [(dict(zip(schema.names, sound)) | change).values() for change in changes], schema)
+
+
 def bag(rows) -> Counter:
     """Rows without their order. Doubles are kept to twelve significant digits."""
     if isinstance(rows, DataFrame):
         rows = rows.collect()
-    return Counter(tuple(float(f"{value:.12g}") if isinstance(value, float) else value for value in row) for row in rows)
+    return Counter(tuple(float(f"{cell:.12g}") if isinstance(cell, float) else cell for cell in row) for row in rows)
 
 
 def assert_same_rows(actual, expected) -> None:
@@ -33,13 +55,37 @@ def connect(data_dir) -> duckdb.DuckDBPyConnection:
     """An in-memory DuckDB with a view on each table of a folder."""
     database = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        database.execute(f"CREATE VIEW {path.stem} AS FROM '{path}'")
+        database.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
     return database
 
 
+def sql_rows(data_dir, name: str, selection: str = "FROM result") -> list[tuple]:
+    """The rows that the SQL of a query gives on the tables of a folder, or a selection from that `result`."""
+    with connect(data_dir) as database:
+        return database.execute(f"WITH result AS ({catalog.sql(name)}) {selection}").fetchall()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir) -> None:
     """The same column names, types and rows as the statement gives on the tables of the folder."""
     with connect(data_dir) as database:
         columns = database.execute(f"DESCRIBE {statement}").fetchall()
         assert result.dtypes == [(name, _SPARK_TYPES.get(kind, kind.lower())) for name, kind, *_ in columns]
         assert_same_rows(result, database.execute(statement).fetchall())
+
+
+def plan_text(rows: DataFrame) -> str:
+    """The physical plan of a table."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
+def data_files(folder) -> set[Path]:
+    """The files of the tables below a folder. Spark gives every file that it writes a new name."""
+    return set(Path(folder).rglob("part-*"))
+
+
+def write_files(root: Path, texts: dict[str, str]) -> None:
+    for path, text in texts.items():
+        (root / path).parent.mkdir(parents=True, exist_ok=True)
+        (root / path).write_bytes(text.encode())

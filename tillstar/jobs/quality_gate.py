@@ -9,7 +9,7 @@ from tillstar.schemas import ORDER_TEXT, QUARANTINE
 from tillstar.session import concurrently
 from tillstar.sources.landing import scan_landing
 from tillstar.sources.scratch import cached
-from tillstar.sources.tables import Format, read_table, table_writer
+from tillstar.sources.tables import Format, in_few_files, read_table, table_writer
 
 PREVIEW_ROWS = 5
 
@@ -35,11 +35,16 @@ def run_quality_gate(
         if preview:
             rows.printSchema()
             rows.show(PREVIEW_ROWS, truncate=False)
-        sides = {
-            "passed": partial(table_writer(gate.staging_rows(rows), file_format).save, staging_path),
-            "failed": partial(table_writer(gate.quarantine_rows(rows), file_format).save, quarantine_path),
-        }
-        concurrently(spark, [write for side, write in sides.items() if counts[side] or replace_empty])
+        sides = [
+            (gate.staging_rows(rows), counts["passed"], staging_path),
+            (gate.quarantine_rows(rows), counts["failed"], quarantine_path),
+        ]
+        writes = [
+            partial(table_writer(in_few_files(side, row_count), file_format).save, path)
+            for side, row_count, path in sides
+            if row_count or replace_empty
+        ]
+        concurrently(spark, writes)
     return counts
 
 

@@ -8,8 +8,10 @@ from tillstar.functions.text import parse_int, trimmed
 from tillstar.operators.keyed import first_per_key, last_per_key, nulls_last, upsert_latest
 from tillstar.operators.rules import breaks_any
 from tillstar.quality.gate import STANDARD_GATE, Gate
+from tillstar.schemas import FEEDS
 from tillstar.session import concurrently
 from tillstar.sources.batch_store import BatchStore
+from tillstar.sources.tables import empty_table
 from tillstar.star.orders import TYPED_COLUMNS, type_orders
 
 
@@ -70,30 +72,37 @@ class StoredProfiles:
     """
 
     def __init__(self, spark: SparkSession, root: str):
+        self._spark = spark
         self._store = BatchStore(spark, root)
 
     def merge(self, batch_id: str, updates: DataFrame) -> None:
         """Apply a batch of profile changes once. Unusable messages go to the quarantine."""
         if batch_id in self._store:
             return
-        usable = updates.where(is_usable_update())
-        changes = usable.select("customer_id", *CHANGE_ORDER, *PROFILE_COLUMNS, _is_delete().alias("deleted"))
+        profiles = upsert_latest(self._last_changes(), self._changes(updates), ["customer_id"], CHANGE_ORDER)
+        unusable = updates.where(~is_usable_update())
         with self._store.new_batch(batch_id) as batch:
-            stored = batch.previous.read("profiles") if batch.previous else changes.limit(0)
-            profiles = upsert_latest(stored, changes, ["customer_id"], CHANGE_ORDER)
-            unusable = updates.where(~is_usable_update())
             writes = [lambda: batch.replace("profiles", profiles), lambda: batch.append("quarantine", unusable)]
-            concurrently(batch.spark, writes)
+            concurrently(self._spark, writes)
 
     def read(self) -> DataFrame:
         """The profiles of the customers who are not deleted, with the `update_id` that each came from."""
-        profiles = self._store.latest.read("profiles")
-        return profiles.where(~F.col("deleted")).select("customer_id", "update_id", *PROFILE_COLUMNS)
+        return self._last_changes().where(~F.col("deleted")).select("customer_id", "update_id", *PROFILE_COLUMNS)
 
     def quarantine(self) -> DataFrame:
         """The messages that were set aside."""
         return self._store.latest.read_appended("quarantine")
 
+    def _last_changes(self) -> DataFrame:
+        if self._store.is_empty:
+            return self._changes(empty_table(self._spark, FEEDS["customer_updates"]))
+        return self._store.latest.read("profiles")
+
+    @staticmethod
+    def _changes(updates: DataFrame) -> DataFrame:
+        usable = updates.where(is_usable_update())
+        return usable.select("customer_id", *CHANGE_ORDER, *PROFILE_COLUMNS, _is_delete().alias("deleted"))
+
 
 class StoredStores:
     """The store dimension, whose stand-in attributes are overwritten as real ones become known."""

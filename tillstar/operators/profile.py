@@ -3,7 +3,7 @@
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import empty_as_null, is_missing
@@ -23,43 +23,51 @@ def column_profile(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     Among equally common values the least is shown. Columns of an empty table get a row of zeros.
     """
-    value, row_count = F.col("value"), F.col("row_count")
-    cells = rows.unpivot([], list(columns), "column_name", "value")
-    counted = cells.groupBy("column_name", empty_as_null(value).alias("value")).agg(F.count("*").alias("row_count"))
-    every_column = literal_table(rows.sparkSession, [{"column_name": name, "row_count": 0} for name in columns])
-
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, row_count).otherwise(0))
-
-    commonest = F.min(F.when(value.isNotNull(), F.struct((-row_count).alias("minus_count"), value)))
-    return (
-        counted.unionByName(every_column, allowMissingColumns=True)
-        .groupBy("column_name")
-        .agg(
-            F.sum(row_count).alias("row_count"),
-            rows_where(value.isNull()).alias("null_count"),
-            rows_where(value != F.trim(value)).alias("padded_count"),
-            F.count(value).alias("distinct_count"),
-            F.max(F.length(value)).alias("max_length"),
-            commonest["value"].alias("top_value"),
-            F.coalesce(-commonest["minus_count"], F.lit(0)).alias("top_count"),
-        )
+    value = F.col("value")
+    counted = _value_counts(rows.select([empty_as_null(F.col(name)).alias(name) for name in columns]))
+    commonest = F.min(F.when(value.isNotNull(), F.struct((-F.col("row_count")).alias("minus_count"), value)))
+    return _by_column(counted, columns).agg(
+        F.sum("row_count").alias("row_count"),
+        _rows_where(value.isNull()).alias("null_count"),
+        _rows_where(value != F.trim(value)).alias("padded_count"),
+        F.count(value).alias("distinct_count"),
+        F.max(F.length(value)).alias("max_length"),
+        commonest["value"].alias("top_value"),
+        F.coalesce(-commonest["minus_count"], F.lit(0)).alias("top_count"),
     )
 
 
 def cardinalities(rows: DataFrame) -> DataFrame:
-    """One row per column, of any type: `column_name`, `row_count`, `null_count` and the exact `distinct_count`."""
-    total = F.count("*")
-    per_column = [
-        F.struct(
-            F.lit(name).alias("column_name"),
-            total.alias("row_count"),
-            (total - F.count(name)).alias("null_count"),
-            F.count_distinct(name).alias("distinct_count"),
-        )
-        for name in rows.columns
-    ]
-    return rows.agg(F.array(per_column).alias("columns")).select(F.inline("columns"))
+    """One row per column, of any type: `column_name`, `row_count`, `null_count` and the exact `distinct_count`.
+
+    Several distinct counts in one aggregation would hash a copy of the whole row for each. Stacking the columns of
+    each type hashes single values instead.
+    """
+    types = dict(rows.dtypes)
+    stacks = [[name for name in types if types[name] == kind] for kind in dict.fromkeys(types.values())]
+    counted = [_value_counts(rows.select(stack)).withColumn("value", F.isnotnull("value")) for stack in stacks]
+    is_present = F.col("value")
+    return _by_column(reduce(DataFrame.union, counted), rows.columns).agg(
+        F.sum("row_count").alias("row_count"),
+        _rows_where(~is_present).alias("null_count"),
+        F.count_if(is_present).alias("distinct_count"),
+    )
+
+
+def _value_counts(rows: DataFrame) -> DataFrame:
+    """The `row_count` of each `column_name` and `value`, for columns of one type."""
+    cells = rows.unpivot([], rows.columns, "column_name", "value")
+    return cells.groupBy("column_name", "value").agg(F.count("*").alias("row_count"))
+
+
+def _by_column(counted: DataFrame, columns: Sequence[str]) -> GroupedData:
+    """Value counts grouped by column, with a group also for a column that has no values."""
+    every_column = literal_table(counted.sparkSession, [{"column_name": name, "row_count": 0} for name in columns])
+    return counted.unionByName(every_column, allowMissingColumns=True).groupBy("column_name")
+
+
+def _rows_where(condition: Column) -> Column:
+    return F.sum(F.when(condition, F.col("row_count")).otherwise(0))
 
 
 def duplicate_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -6,15 +6,15 @@ from pyspark.sql import functions as F
 from tillstar.operators.calendar import days_between, fill_days, materialize_with_span
 from tillstar.operators.history import so_far
 from tillstar.schemas import FOLDER_COLUMNS, ORDER_COLUMNS
-from tillstar.sources.landing import folder_channel, folder_date, is_depot_file
+from tillstar.sources.landing import DEPOT_FILE_PATTERN, folder_channel, folder_date, is_order_file
 
 _QUOTED_FIELD = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"'
 
 
-def audit_files(lines: DataFrame) -> DataFrame:
+def audit_files(lines: DataFrame, pattern: str = DEPOT_FILE_PATTERN) -> DataFrame:
     """Judge each file before it is loaded, from its lines as `read_lines` or `archived_lines` gives them.
 
-    `status` is the first that applies of 'ignored' (not an order file's path), 'empty', 'bad_header', 'no_rows'
+    `status` is the first that applies of 'ignored' (its path misses the pattern), 'empty', 'bad_header', 'no_rows'
     and 'ok'. `data_lines` counts the rows that a load would read, `short_lines` and `long_lines` those of them
     with too few or too many fields.
     """
@@ -30,7 +30,7 @@ def audit_files(lines: DataFrame) -> DataFrame:
         *[(F.count_if(kind) - of_header(kind).cast("int")).alias(name) for name, kind in kinds.items()],
     )
     status = (
-        F.when(~is_depot_file(F.col("file_path")), "ignored")
+        F.when(~is_order_file(F.col("file_path"), pattern), "ignored")
         .when(F.col("has_right_header").isNull(), "empty")
         .when(~F.col("has_right_header"), "bad_header")
         .when(F.col("data_lines") == 0, "no_rows")

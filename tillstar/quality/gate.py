@@ -12,7 +12,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.text import empty_as_null, is_missing, parse_int, trimmed
+from tillstar.functions.text import empty_as_null, is_missing, parse_int, parse_plain_int, trimmed
 from tillstar.operators.rules import Rules, breaks_any, required, rule_counts
 from tillstar.schemas import FOLDER_COLUMNS, ID_COLUMNS, ORDER_COLUMNS
 from tillstar.sources.landing import delivery_file
@@ -20,6 +20,9 @@ from tillstar.sources.landing import delivery_file
 # The shop sells the products numbered from 1 through this one.
 LAST_PRODUCT_ID = 500
 
+# Looking an id up in a list is twice as fast as parsing it, but the list becomes part of every plan.
+_LONGEST_LISTED_RANGE = 1_000
+
 SUMMARY_COLUMNS = (
     "total",
     "null_order_id",
@@ -51,11 +54,11 @@ class Gate:
     def rules(self) -> Rules:
         """One rule for each required id, and `invalid_product_id`, which a missing product id does not break."""
         text = F.col("product_id")
-        if self.exact_spelling:
+        if self.exact_spelling and self.last_product_id <= _LONGEST_LISTED_RANGE:
             spellings = ", ".join(f"'{number}'" for number in range(1, self.last_product_id + 1))
             is_accepted = F.expr(f"product_id IN ({spellings})")
         else:
-            is_accepted = self.accepts(parse_int(text))
+            is_accepted = self.accepts(parse_plain_int(text) if self.exact_spelling else parse_int(text))
         return {**required(ID_COLUMNS), "invalid_product_id": ~is_missing(text) & ~is_accepted}
 
     def passed(self, rows: DataFrame) -> DataFrame:

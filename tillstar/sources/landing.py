@@ -16,7 +16,7 @@ from tillstar.functions.text import empty_as_null
 from tillstar.schemas import FEEDS, ORDER_COLUMNS, ORDER_TEXT, QUARANTINE
 from tillstar.session import set_default
 from tillstar.sources import filesystem
-from tillstar.sources.tables import CSV_DIALECT, empty_table, partition_writer
+from tillstar.sources.tables import CSV_READING, empty_table, partition_writer
 
 log = logging.getLogger(__name__)
 
@@ -31,9 +31,9 @@ _WILDCARD = re.compile(r"[*?\[{]")
 _IRREGULAR_PATH = r"(?:\A|/)\.{0,2}(?:/|\z)"
 
 
-def is_depot_file(path: Column) -> Column:
-    """Whether a path below the root has the form of a depot's order file."""
-    return path.rlike(r"\A" + "[^/]*".join(map(re.escape, DEPOT_FILE_PATTERN.split("*"))) + r"\z")
+def is_order_file(path: Column, pattern: str = DEPOT_FILE_PATTERN) -> Column:
+    """Whether a path below the root matches the pattern of order files, in which `*` stands for part of a name."""
+    return path.rlike(r"\A" + "[^/]*".join(map(re.escape, pattern.split("*"))) + r"\z")
 
 
 def delivery_file(landing_date: Column, landing_channel: Column) -> Column:
@@ -79,7 +79,7 @@ def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, patte
     _list_in_few_tasks(spark)
     wildcard = _WILDCARD.search(pattern)
     segments_below_root = pattern[wildcard.start() :].count("/") + 1 if wildcard else 0
-    rows = reader.schema(ORDER_TEXT).options(**CSV_DIALECT, mode="PERMISSIVE", recursiveFileLookup=True).csv(pattern)
+    rows = reader.schema(ORDER_TEXT).options(**CSV_READING, mode="PERMISSIVE", recursiveFileLookup=True).csv(pattern)
     return rows.select(*ORDER_COLUMNS, _source_file(segments_below_root))
 
 
@@ -137,7 +137,7 @@ def read_landing(spark: SparkSession, root: str, folders: Sequence[str] | None =
     if not paths:
         return empty_table(spark, FEEDS["raw_orders"]).withColumn("source_file", F.lit(None).cast("string"))
     _list_in_few_tasks(spark)
-    rows = spark.read.schema(ORDER_TEXT).options(**CSV_DIALECT, multiLine=True, recursiveFileLookup=True).csv(paths)
+    rows = spark.read.schema(ORDER_TEXT).options(**CSV_READING, multiLine=True, recursiveFileLookup=True).csv(paths)
     path = _source_file(segments=3)
     return rows.withColumns({**folder_columns(path), "source_file": path})
 
@@ -189,7 +189,7 @@ def restore_files(files: DataFrame, root: str) -> int:
     path = F.col("file_path")
     irregular = path.rlike(_IRREGULAR_PATH)
     refusal = F.raise_error(F.concat(F.lit("order file would lie outside its depot folder: "), path))
-    checked = files.where(~irregular | is_depot_file(path)).select(
+    checked = files.where(~irregular | is_order_file(path)).select(
         F.when(irregular, refusal).otherwise(path).alias("file_path"), "file_text"
     )
     return checked.mapInArrow(write_files, "file_path string").count()

@@ -1,5 +1,6 @@
 """Reading and writing whole tables."""
 
+import math
 from collections.abc import Mapping, Sequence
 from enum import StrEnum
 
@@ -12,8 +13,11 @@ from tillstar.schemas import FEEDS
 # RFC 4180 quoting, so that backslashes are plain text and other tools can read the files.
 CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
 
+# The parser allocates its buffer anew for every file. At the default size that costs more than parsing a small one.
+CSV_READING = {**CSV_DIALECT, "inputBufferSize": 32_768}
+
 # A CSV file that may hold line breaks inside values is read by a single task, so files are kept short.
-CSV_ROWS_PER_FILE = 1_000_000
+ROWS_PER_FILE = 1_000_000
 
 
 class Format(StrEnum):
@@ -37,7 +41,7 @@ def table_writer(rows: DataFrame, file_format: Format = Format.CSV) -> DataFrame
             **CSV_DIALECT,
             ignoreLeadingWhiteSpace=False,
             ignoreTrailingWhiteSpace=False,
-            maxRecordsPerFile=CSV_ROWS_PER_FILE,
+            maxRecordsPerFile=ROWS_PER_FILE,
         )
     return writer
 
@@ -51,6 +55,12 @@ def partition_writer(rows: DataFrame, folders: Sequence[str], file_format: Forma
     return writer.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
 
 
+def in_few_files(rows: DataFrame, row_count: int) -> DataFrame:
+    """Merge small partitions without a shuffle, so that many small input files do not become many small outputs."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.coalesce(max(cores, math.ceil(row_count / ROWS_PER_FILE)))
+
+
 def write_table(rows: DataFrame, path: str, file_format: Format = Format.CSV) -> int:
     """Replace the table at the path and return its number of rows, counted during the write."""
     written = Observation()
@@ -64,7 +74,7 @@ def read_table(
     """A stored table with its declared schema. From CSV, empty text comes back as null."""
     reader = spark.read.schema(schema).format(file_format)
     if file_format == Format.CSV:
-        reader = reader.options(**CSV_DIALECT, multiLine=True)
+        reader = reader.options(**CSV_READING, multiLine=True)
     return reader.options(**options).load(path)
 
 

@@ -1,4 +1,7 @@
-"""The sales fact: every order, once, with the product and customer versions that were valid on its date."""
+"""The sales fact: every order, once, with the product and customer versions that were valid on its date.
+
+Customers are joined before products. Theirs is the join that may shuffle the orders, and they are narrowest then.
+"""
 
 from collections.abc import Mapping
 from functools import partial
@@ -41,7 +44,7 @@ def with_own_versions(orders: DataFrame, wanted: Mapping[VersionedDimension, Map
 
 def with_version_numbers(orders: DataFrame) -> DataFrame:
     """Add `product_sk` and `customer_sk` from the dimensions of these same orders."""
-    return with_own_versions(orders, {PRODUCTS: {"product_sk": "version_no"}, CUSTOMERS: {"customer_sk": "version_no"}})
+    return with_own_versions(orders, {CUSTOMERS: {"customer_sk": "version_no"}, PRODUCTS: {"product_sk": "version_no"}})
 
 
 def sales_fact(orders: DataFrame) -> DataFrame:
@@ -60,8 +63,8 @@ class VersionResolver:
         customer_column: str = "customer_sk",
     ):
         histories = {
-            "product_id": dim_product.select("product_id", product_column, *VALIDITY),
             "customer_id": dim_customer.select("customer_id", customer_column, *VALIDITY),
+            "product_id": dim_product.select("product_id", product_column, *VALIDITY),
         }
         builds = [partial(PointInTime, history, key, "order_date") for key, history in histories.items()]
         self._histories = concurrently(dim_product.sparkSession, builds)
@@ -87,7 +90,7 @@ def wide_sales(orders: DataFrame) -> DataFrame:
     store = store_labels(F.col("store_id"))
     calendar = calendar_attributes(F.col("order_date"))
     product = PRODUCTS.labels(F.col("product_id"))
-    wanted = {PRODUCTS: {"product_sk": "version_no", "version_price": "unit_price"}, CUSTOMERS: {"tier": "tier"}}
+    wanted = {CUSTOMERS: {"tier": "tier"}, PRODUCTS: {"product_sk": "version_no", "version_price": "unit_price"}}
     return with_own_versions(orders, wanted).select(
         *own,
         *[F.when(F.isnotnull("product_sk"), label).alias(name) for name, label in product.items()],

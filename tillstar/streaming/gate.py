@@ -12,7 +12,7 @@ from tillstar.schemas import ORDER_COLUMNS, ORDER_TEXT, QUARANTINE
 from tillstar.session import concurrently
 from tillstar.sources.batch_store import Batch
 from tillstar.sources.scratch import cached
-from tillstar.sources.tables import empty_table
+from tillstar.sources.tables import empty_table, in_few_files, literal_table
 from tillstar.streaming.job import StreamJob
 
 _SECONDS_PER_DAY = 86_400
@@ -30,10 +30,13 @@ class GateStream(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         with cached(rows):
-            counts = [count.alias(name) for name, count in rule_counts(self._gate.rules).items()]
-            batch.append("counts", rows.agg(*counts))
-            sides = {"staging": self._gate.staging_rows(rows), "quarantine": self._gate.quarantine_rows(rows)}
-            concurrently(self._spark, [partial(batch.append, table, side) for table, side in sides.items()])
+            counts = rows.agg(*[count.alias(name) for name, count in rule_counts(self._gate.rules).items()]).first()
+            tables = {
+                "staging": in_few_files(self._gate.staging_rows(rows), counts["passed"]),
+                "quarantine": in_few_files(self._gate.quarantine_rows(rows), counts["failed"]),
+                "counts": literal_table(self._spark, [counts.asDict()]),
+            }
+            concurrently(self._spark, [partial(batch.append, *table) for table in tables.items()])
 
     def staging(self) -> DataFrame:
         """All rows that have passed."""

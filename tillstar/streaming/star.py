@@ -45,7 +45,8 @@ class FactStream(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         unresolved = F.col("product_sk").isNull() | F.col("customer_sk").isNull()
-        batch.append("facts", self._resolver.add_to(rows).withColumn("unresolved", unresolved))
+        facts = self._resolver.add_to(rows).select(*rows.columns, "product_sk", "customer_sk")
+        batch.append("facts", facts.withColumn("unresolved", unresolved))
 
     def read(self) -> DataFrame:
         """All facts so far."""
