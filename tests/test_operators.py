@@ -126,15 +126,16 @@ def test_cube_counts_each_id_once_per_cell(spark):
 def test_pair_counts_equal_listing_all_pairs(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     chance = random.Random(1)
-    sets = [(chance.sample(range(21), chance.choice([0, 1, 2, 5, 21])), chance.randint(1, 9)) for _ in range(80)]
-    expected = Counter()
-    for items, weight in sets:
-        expected.update(dict.fromkeys(combinations(sorted(items), 2), weight))
-    found = pair_counts(table(spark, sets, "items array<int>, weight bigint").repartition(3), last_item=20)
-    assert_same_rows(found, [(*pair, weight) for pair, weight in expected.items()])
+    sets = [chance.sample(range(128), chance.choice([1, 1, 2, 5, 128])) for _ in range(40)] + [[0, 63, 64, 127]] * 3
+    single = Counter(item for items in sets for item in items)
+    both = Counter(pair for items in sets for pair in combinations(sorted(items), 2))
+    rows = [(number, item) for number, items in enumerate(sets) for item in items * 2]
+    found = pair_counts(table(spark, rows, "basket int, item int").repartition(3), ["basket"], "item", last_item=127)
+    assert_same_rows(found, [(a, b, count, single[a], single[b], len(sets)) for (a, b), count in both.items()])
 
 
-def test_connected_components_of_a_long_chain_a_star_and_a_ring(spark, either_join):
+def test_connected_components_of_a_long_chain_a_star_and_a_ring(spark, configure, either_join):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "1"})
     chain, star, ring = range(300), range(1000, 1050), range(2000, 2005)
     edges = [*pairwise(chain), *product(star[:1], star), *pairwise([*ring, ring[0]]), (1, 0), (9999, 9999), (5, None)]
     members = defaultdict(list)

@@ -25,7 +25,7 @@ from tillstar.schemas import FEEDS
 from tillstar.session import build_session
 from tillstar.sources.landing import DEPOT_FILE_PATTERN, read_lines, stream_landing, write_landing
 from tillstar.sources.scratch import scratch_scope
-from tillstar.sources.tables import Format, read_table, write_table
+from tillstar.sources.tables import Format, read_table, stream_reader, write_table
 from tillstar.star.dimensions import CUSTOMERS, PRODUCTS, ProductDimension
 from tillstar.star.orders import accepted_orders, latest_deliveries, type_orders
 from tillstar.streaming.corrections import CorrectionMatchStream
@@ -186,7 +186,7 @@ def _feed(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def _feed_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return spark.readStream.schema(FEEDS[name]).parquet(path)
+    return stream_reader(spark).schema(FEEDS[name]).parquet(path)
 
 
 def _gate(args: Arguments) -> Gate:

@@ -49,7 +49,9 @@ def run_key_checks(
     spark = rows.sparkSession
     needed = dict.fromkeys([*key, *(link.column for link in foreign_keys.values())])
     rules = {"null_key_rows": reduce(or_, map(F.isnull, needed)), **{name: F.col(name) for name in foreign_keys}}
-    searches = [partial(orphan_lookup, rows, link.column, link.parent_keys, name) for name, link in foreign_keys.items()]
+    searches = [
+        partial(orphan_lookup, rows, link.column, link.parent_keys, name) for name, link in foreign_keys.items()
+    ]
     with scratch_scope():
         duplicates, *orphans = concurrently(spark, [duplicate_keys(rows, key).count, *searches])
         for lookup in orphans:
@@ -58,4 +60,5 @@ def run_key_checks(
         judged = flag(checked, rules).withColumn("outcome", F.when(F.col("dq_failed"), "failed").otherwise("passed"))
         judged.drop("dq_failed", *foreign_keys).write.mode("overwrite").partitionBy("outcome").parquet(output_root)
     counts = observed.get | {"duplicate_keys": duplicates}
-    return {name: counts[name] for name in ("total", "null_key_rows", "duplicate_keys", *foreign_keys, "passed", "failed")}
+    reported = ("total", "null_key_rows", "duplicate_keys", *foreign_keys, "passed", "failed")
+    return {name: counts[name] for name in reported}

@@ -14,7 +14,7 @@ from tillstar.schemas import INT, STAR, TEXT
 from tillstar.session import concurrently
 from tillstar.sources.ledger import Ledger
 from tillstar.sources.scratch import scratch_scope
-from tillstar.sources.tables import Format, partition_writer, read_table
+from tillstar.sources.tables import Format, partition_writer, read_table, rebalanced
 from tillstar.star.dimensions import CUSTOMERS, PRODUCTS
 from tillstar.star.facts import VersionResolver
 
@@ -88,7 +88,8 @@ class StoredFact:
             # One entry per calendar day at most, so the broadcast does not grow with the orders.
             changed_dates = F.broadcast(self.last_changes().select("order_date").distinct())
             facts = join_null_safe(self._read(self._prepared_path, _PREPARED), changed_dates, ["order_date"], "semi")
-        partition_writer(facts.select(_STORED.names), ["order_date"], Format.PARQUET).save(self.path)
+        by_date = rebalanced(facts.select(_STORED.names), ["order_date"])
+        partition_writer(by_date, ["order_date"], Format.PARQUET).save(self.path)
 
     def _is_first_load(self) -> bool:
         return len(self._ledger) <= len(STEPS)

@@ -50,8 +50,8 @@ class StoredOrders:
             batch.append("quarantine", corrections.where(~is_valid))
             messages = type_orders(corrections.where(is_valid), *self._MESSAGE_ORDER, "change_type")
             messages = messages.withColumn("batch_no", F.lit(batch.number))
-            earlier_winners = before.read("winners") if before.previous else messages.limit(0)
-            winners = batch.replace("winners", upsert_latest(earlier_winners, messages, ["order_id"], self._MESSAGE_ORDER))
+            earlier = before.read("winners") if before.previous else messages.limit(0)
+            winners = batch.replace("winners", upsert_latest(earlier, messages, ["order_id"], self._MESSAGE_ORDER))
             applied = winners.where(F.col("batch_no") == batch.number)
             untouched = before.read("orders").join(applied.select("order_id"), "order_id", "anti")
             batch.replace("orders", untouched.unionByName(applied.where(~_is_delete()).select(untouched.columns)))
@@ -124,10 +124,11 @@ class StoredStores:
         """Give each listed store the attributes of its newest entry, nulls included, adding stores that are new."""
         if batch_id in self._store:
             return
-        entries = directory.withColumn("store_id", parse_int(F.col("store_id")).cast("bigint")).dropna(subset="store_id")
+        entries = directory.withColumn("store_id", parse_int(F.col("store_id")).cast("bigint"))
         newest_first = [F.col("listed_on").isNull(), -F.unix_date("listed_on"), *nulls_last(self._ATTRIBUTES)]
-        newest = first_per_key(entries, ["store_id"], newest_first)
-        both = self.read().join(newest.select("store_id", F.struct(*self._ATTRIBUTES).alias("entry")), "store_id", "full")
+        newest = first_per_key(entries.dropna(subset="store_id"), ["store_id"], newest_first)
+        listed = newest.select("store_id", F.struct(*self._ATTRIBUTES).alias("entry"))
+        both = self.read().join(listed, "store_id", "full")
         chosen = F.coalesce("entry", F.struct(*self._ATTRIBUTES))
         merged = both.select(
             "store_id",

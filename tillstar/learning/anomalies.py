@@ -12,9 +12,13 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.operators.filters import keep_filled
 from tillstar.operators.joins import Lookup
 from tillstar.session import concurrently
 
+# Prices are counted in steps of this share.
+PRICE_STEP = 0.01
+
 # Prices are taken to vary by at least this share, so that a first small change of a steady price is no alarm.
 LEAST_PRICE_SPREAD = 0.1
 
@@ -29,30 +33,30 @@ def _size_class(value: Column) -> Column:
 
 def _traits() -> dict[str, dict[str, Column]]:
     """Per id, the counted traits of its orders."""
+    store = F.col("store_id")
     return {
-        "product_id": {"quantity_for_product": _size_class(F.col("quantity")), "store_for_product": F.col("store_id")},
-        "customer_id": {
-            "amount_for_customer": _size_class(F.col("total_amount")),
-            "store_for_customer": F.col("store_id"),
-        },
+        "customer_id": {"amount_for_customer": _size_class(F.col("total_amount")), "store_for_customer": store},
+        "product_id": {"quantity_for_product": _size_class(F.col("quantity")), "store_for_product": store},
     }
 
 
 def learn_habits(orders: DataFrame, model_path: str) -> None:
     """Store what is usual for each product and each customer of the orders."""
-    tables = {key: _count_traits(orders, key, traits) for key, traits in _traits().items()}
-    quartiles = F.percentile_approx(F.asinh("unit_price"), [0.25, 0.5, 0.75]).alias("price_quartiles")
-    tables["product_id"] = tables["product_id"].join(orders.groupBy("product_id").agg(quartiles), "product_id")
-    writes = [partial(rows.write.mode("overwrite").parquet, f"{model_path}/{key}") for key, rows in tables.items()]
+    writes = [partial(_habits(orders, key).write.mode("overwrite").parquet, f"{model_path}/{key}") for key in _traits()]
     concurrently(orders.sparkSession, writes)
 
 
-def _count_traits(orders: DataFrame, key: str, traits: Mapping[str, Column]) -> DataFrame:
-    """Per id, one map from value to number of orders for each trait."""
-    values = orders.dropna(subset=key).unpivot(key, [value.alias(name) for name, value in traits.items()], "trait", "value")
+def _habits(orders: DataFrame, key: str) -> DataFrame:
+    """Per id, a map from value to number of orders for each trait, and per product the quartiles of its log price."""
+    traits = _traits()[key]
     entry = F.when(F.col("value").isNotNull(), F.struct("value", "count"))
-    maps = [F.map_from_entries(F.collect_list(F.when(F.col("trait") == name, entry))).alias(name) for name in traits]
-    return values.groupBy(key, "trait", "value").count().groupBy(key).agg(*maps)
+    habits = [F.map_from_entries(F.collect_list(F.when(F.col("trait") == name, entry))).alias(name) for name in traits]
+    if key == "product_id":
+        traits["price"] = F.rint(F.asinh("unit_price") / PRICE_STEP).cast("int")
+        steps = F.percentile(F.when(F.col("trait") == "price", F.col("value")), [0.25, 0.5, 0.75], F.col("count"))
+        habits.append(F.transform(steps, lambda step: step * PRICE_STEP).alias("price_quartiles"))
+    values = keep_filled(orders, key).withColumns(traits).unpivot(key, list(traits), "trait", "value")
+    return values.groupBy(key, "trait", "value").count().groupBy(key).agg(*habits)
 
 
 def score_orders(orders: DataFrame, model_path: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.calendar import days_between, fill_days
+from tillstar.operators.filters import keep_filled
 from tillstar.sources.scratch import materialize
 
 # The chain's volume on a weekday is the median of this many most recent such weekdays.
@@ -22,7 +23,7 @@ def forecast_orders(orders: DataFrame, cutoff: Column, horizon_days: int = 14) -
     `actual_orders`.
     """
     days = materialize(
-        orders.dropna(subset=["store_id", "order_date"])
+        keep_filled(orders, "store_id", "order_date")
         .groupBy("store_id", F.col("order_date").alias("date"))
         .agg(F.count("*").alias("actual_orders"))
     )

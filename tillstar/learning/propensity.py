@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillstar.functions.money import to_micros, to_money, to_money_or_zero
 from tillstar.functions.tiers import LOYALTY
 from tillstar.learning.training import fit_and_store
+from tillstar.operators.filters import keep_where
 from tillstar.sources.scratch import materialize
 
 HORIZON_DAYS = 28
@@ -50,8 +51,7 @@ def standings(orders: DataFrame, as_of: Column, horizon_days: int = HORIZON_DAYS
     # Whole numbers add up to the same in any order, which keeps the features independent of how orders are split.
     weight = F.rint(1e6 * F.pow(0.5, age / PACE_HALF_LIFE_DAYS))
     customers = (
-        orders.dropna(subset=["customer_id", "order_date", "total_amount"])
-        .where(age >= -horizon_days)
+        keep_where(orders, F.isnotnull("customer_id") & F.isnotnull("total_amount") & (age >= -horizon_days))
         .groupBy("customer_id")
         .agg(
             to_money(F.sum(known(micros))).alias("spend_so_far"),

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import empty_as_null, parse_decimal
+from tillstar.operators.filters import keep_filled
 from tillstar.operators.keyed import first_per_key
 from tillstar.operators.ranks import value_ranks
 from tillstar.operators.rules import Rules
@@ -52,9 +53,8 @@ def suggest_rules(past: DataFrame, recent: DataFrame, columns: Sequence[str]) ->
     rows = past.select(*cells, F.lit(1).alias("past"), F.lit(0).alias("recent")).union(
         recent.select(*cells, F.lit(0), F.lit(1))
     )
-    counts = materialize(
-        rows.unpivot(list(_PERIODS), list(columns), "column_name", "value").groupBy("column_name", "value").agg(*_sums())
-    )
+    stacked = rows.unpivot(list(_PERIODS), list(columns), "column_name", "value")
+    counts = materialize(stacked.groupBy("column_name", "value").agg(*_sums()))
     values = counts.dropna(subset="value")
     summaries = materialize(_summarise(values))
     proposals = [
@@ -91,8 +91,8 @@ def as_rules(suggestions: DataFrame) -> Rules:
 
 def _sums(where: Column | None = None, suffix: str = "") -> list[Column]:
     """Aggregates: the rows of each period, or those of them that satisfy a condition."""
-    counted = {period: F.col(period) if where is None else F.when(where, F.col(period)).otherwise(0) for period in _PERIODS}
-    return [F.sum(rows).alias(period + suffix) for period, rows in counted.items()]
+    counts = F.lit(True) if where is None else where
+    return [F.sum(F.when(counts, F.col(period)).otherwise(0)).alias(period + suffix) for period in _PERIODS]
 
 
 def _proposal(found: DataFrame, kind: str, template: str | None = None, *arguments: Column | str) -> DataFrame:
@@ -127,9 +127,14 @@ def _uniqueness(summaries: DataFrame) -> DataFrame:
 
 def _common(counted: DataFrame, summaries: DataFrame, most: int, *groups: str) -> DataFrame:
     """Per column, the `choices` of value that are too frequent to be dirt, if there are at most `most` of them."""
-    frequent = counted.join(F.broadcast(summaries), "column_name").where(F.col("past") >= DIRT_SHARE * F.col("past_rows"))
-    grouped = frequent.groupBy("column_name", "past_rows", "recent_rows", *groups)
-    return grouped.agg(F.sort_array(F.collect_list("value")).alias("choices"), *_sums()).where(F.size("choices") <= most)
+    is_frequent = F.col("past") >= DIRT_SHARE * F.col("past_rows")
+    return (
+        counted.join(F.broadcast(summaries), "column_name")
+        .where(is_frequent)
+        .groupBy("column_name", "past_rows", "recent_rows", *groups)
+        .agg(F.sort_array(F.collect_list("value")).alias("choices"), *_sums())
+        .where(F.size("choices") <= most)
+    )
 
 
 def _domains(values: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -149,15 +154,19 @@ def _formats(values: DataFrame, summaries: DataFrame) -> DataFrame:
     )
     described = values.select("column_name", *_PERIODS, F.posexplode(patterns).alias("looseness", "value")).dropna()
     counted = described.groupBy("column_name", "looseness", "value").agg(*_sums())
-    fitting = _common(counted, summaries, MOST_PATTERNS, "looseness").where(F.col("past") >= LEAST_SUPPORT * F.col("past_rows"))
+    fits = F.col("past") >= LEAST_SUPPORT * F.col("past_rows")
+    fitting = _common(counted, summaries, MOST_PATTERNS, "looseness").where(fits)
     pattern = _sql_text(F.format_string(r"\A(?:%s)\z", F.array_join("choices", "|")))
     best = first_per_key(fitting, ["column_name"], [F.size("choices"), "looseness"])
     return _proposal(best, "format", "nullif(%s, '') RLIKE %s", pattern)
 
 
 def _ranges(values: DataFrame, summaries: DataFrame) -> DataFrame:
+    """Columns of unique values are left out: they hold ids, which outgrow any range."""
     number, below = F.col("number"), F.col("below")
-    numbers = values.withColumn("number", parse_decimal(F.col("value"))).dropna(subset="number")
+    repeating = summaries.where(F.col("past_values") < LEAST_SUPPORT * F.col("past_rows"))
+    measures = values.join(F.broadcast(repeating), "column_name", "semi")
+    numbers = keep_filled(measures.withColumn("number", parse_decimal(F.col("value"))), "number")
     ranked = value_ranks(numbers.where(F.col("past") > 0), ["column_name"], "number", weight=F.col("past"))
     tail = DIRT_SHARE * F.col("group_rows")
     central = ranked.where((below + F.col("ties") > tail) & (below < F.col("group_rows") - tail))
@@ -190,6 +199,8 @@ def _dependencies(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
     layout = "struct<pair_no: int, source: bigint, target: bigint>"
     numbered = [F.struct(F.lit(number), *pair).cast(layout) for number, pair in enumerate(pairs)]
     combinations = F.inline(F.array(numbered).cast(f"array<{layout}>"))
+    # The hash, scaled to less than one row, settles ties between equally frequent values.
+    frequency = F.col("past") + F.col("target") / 2.0**65
     per_source = (
         rows.withColumns(hashes)
         .select(*_PERIODS, combinations)
@@ -197,12 +208,12 @@ def _dependencies(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFram
         .groupBy("pair_no", "source", "target")
         .agg(*_sums())
         .groupBy("pair_no", "source")
-        .agg(F.max(F.struct("past", "target", "recent")).alias("usual"), *_sums())
+        .agg(F.max("past").alias("usual_past"), F.max_by("recent", frequency).alias("usual_recent"), *_sums())
         .where(F.col("past") > 0)
     )
     found = per_source.groupBy("pair_no").agg(
-        F.sum(F.col("usual.past") - 1).alias("past"),
-        F.sum("usual.recent").alias("recent"),
+        F.sum(F.col("usual_past") - 1).alias("past"),
+        F.sum("usual_recent").alias("recent"),
         F.sum(F.col("past") - 1).alias("past_rows"),
         F.sum("recent").alias("recent_rows"),
     )

@@ -1,35 +1,63 @@
-"""How often two items of a small, fixed range occur in the same set."""
+"""How often two items of a small, fixed range occur in the same group."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.bits import WORD_BITS, bit_of, word_of
+from tillstar.sources.scratch import materialize
 
-def pair_counts(sets: DataFrame, last_item: int) -> DataFrame:
-    """For sets of `items` (distinct numbers from 0 to `last_item`), the total `weight` of those holding each pair.
+# Every task holds a square matrix over the item range, which for this range takes 128 MiB.
+LARGEST_ITEM = 4_094
 
-    Returns `item_a` < `item_b` and `weight`. The pairs of a set are never listed. Each task adds its sets into one
-    square matrix over the item range and sends only that matrix's filled cells to the shuffle.
+
+def pair_counts(rows: DataFrame, groups: Sequence[str], item: str, last_item: int) -> DataFrame:
+    """For items numbered from 0 to `last_item`, the pairs `item_a` < `item_b` that share a group.
+
+    `with_both`, `with_a` and `with_b` count the groups that hold them, and `all_groups` counts every group.
+
+    A group is reduced to one bit per item before the shuffle, so it has the same size however many rows it has. Its
+    pairs never become rows either: each task adds its groups into one matrix and sends on only the filled cells.
     """
-    width = last_item + 1
+    if last_item > LARGEST_ITEM:
+        raise ValueError(f"pairs can be counted for items up to {LARGEST_ITEM}, not {last_item}")
+    # An extra item that every group holds, so that the matrix counts the groups as well.
+    anything = last_item + 1
 
     def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        together = np.zeros((width, width), np.int64)
+        together = np.zeros((anything + 1, anything + 1), np.int64)
         for batch in batches:
-            items = batch["items"].flatten().to_numpy()
-            holders = batch["items"].value_parent_indices().to_numpy()
-            weights = np.zeros((len(batch), width), np.int64)
-            weights[holders, items] = batch["weight"].to_numpy()[holders]
-            for item in np.unique(items):
-                together[item, item + 1 :] += weights[holders[items == item], item + 1 :].sum(axis=0)
-        first, second = np.nonzero(together)
-        yield pa.record_batch(
-            {"item_a": first.astype(np.int32), "item_b": second.astype(np.int32), "weight": together[first, second]}
-        )
-
-    with_pairs = sets.where(F.size("items") > 1).select("items", "weight")
-    per_task = with_pairs.mapInArrow(count_in_task, "item_a int, item_b int, weight bigint")
-    return per_task.groupBy("item_a", "item_b").agg(F.sum("weight").alias("weight"))
+            *words, weights = (column.to_numpy() for column in batch.columns)
+            bits = np.column_stack(words).astype("<i8").view(np.uint8)
+            held = np.unpackbits(bits, axis=1, count=anything + 1, bitorder="little")
+            held[:, anything] = 1
+            holders, items = np.nonzero(held)
+            first = second = np.arange(len(items))
+            while first.size:
+                np.add.at(together, (items[first], items[second]), weights[holders[first]])
+                has_more = items[second] != anything
+                first, second = first[has_more], second[has_more] + 1
+        filled = np.nonzero(together)
+        yield pa.record_batch([*(side.astype(np.int32) for side in filled), together[filled]], names=["a", "b", "n"])
+
+    sets = rows.groupBy(*groups).agg(*_item_words(F.col(item), last_item)).drop(*groups)
+    per_task = sets.groupBy(sets.columns).count().mapInArrow(count_in_task, "a int, b int, n bigint")
+    cells = materialize(per_task.groupBy("a", "b").sum("n").toDF("item_a", "item_b", "with_both"))
+
+    per_item = cells.where(F.col("item_b") == anything).drop("item_b")
+    pairs = cells.where((F.col("item_a") < F.col("item_b")) & (F.col("item_b") < anything))
+    for side in ("a", "b"):
+        pairs = pairs.join(F.broadcast(per_item.toDF(f"item_{side}", f"with_{side}")), f"item_{side}")
+    all_groups = per_item.agg(F.max("with_both")).scalar().alias("all_groups")
+    return pairs.select("item_a", "item_b", "with_both", "with_a", "with_b", all_groups)
+
+
+def _item_words(item: Column, last_item: int) -> list[Column]:
+    """Aggregates: the words of a bit set of the items."""
+    return [
+        F.bit_or(F.when(word_of(item) == word, bit_of(item)).otherwise(0)).alias(f"word_{word}")
+        for word in range(last_item // WORD_BITS + 1)
+    ]

@@ -6,6 +6,8 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.functions.bits import bit_of, word_of
+
 
 def cube_with_distinct(rows: DataFrame, dimensions: Sequence[str], id_column: str, sums: Sequence[str]) -> DataFrame:
     """Sums and the number of `distinct_ids` (non-null whole numbers) for every subset of the dimensions.
@@ -15,10 +17,10 @@ def cube_with_distinct(rows: DataFrame, dimensions: Sequence[str], id_column: st
     A plain distinct count would shuffle every id once for each subset. Here 64 neighbouring ids share the bits of
     one word, and the subtotals are formed from the words of the finest cells instead of from the rows.
     """
-    number = F.col(id_column).cast("bigint")
-    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), number.bitwiseAND(63).cast("int"))
+    number = F.col(id_column)
     totals = [F.sum(name).alias(name) for name in sums]
-    finest = rows.groupBy(F.shiftright(number, 6).alias("word"), *dimensions).agg(F.bit_or(bit).alias("bits"), *totals)
+    cells = rows.groupBy(word_of(number).alias("word"), *dimensions)
+    finest = cells.agg(F.bit_or(bit_of(number)).alias("bits"), *totals)
 
     subsets = [["word", *kept] for size in range(len(dimensions) + 1) for kept in combinations(dimensions, size)]
     words = finest.groupingSets(subsets, "word", *dimensions).agg(

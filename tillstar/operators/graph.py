@@ -3,19 +3,28 @@
 Each pass is written to scratch, so a lost executor costs only part of one pass.
 """
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import Lookup
 from tillstar.sources.scratch import materialize_and_measure
 
+# A task works on this many Arrow batches at a time, by default half a million edges, however many it has in all.
+_BATCHES_AT_ONCE = 50
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (`a`, `b`), each `node` that has a neighbour and its `component`, named after a member.
 
-    In every pass each node joins whichever of itself and its neighbours has the least hash, and the graph is
-    contracted to those leaders. It shrinks by a constant share each time, also along chains of ascending ids, so
-    all passes together cost a small multiple of the first (randomised contraction, Bögeholz et al. 2020).
+    In every pass each task finds the components of the edges that it holds, each node joins the member with the
+    least hash that any task offers it, and the graph is contracted to those leaders. It shrinks by at least a
+    constant share each time, also along chains of ascending ids, so all passes together cost a small multiple of
+    the first (randomised contraction, Bögeholz et al. 2020).
     """
     levels: list[Lookup] = []
     edges, remaining = _simplified(edges)
@@ -40,9 +49,30 @@ def _simplified(edges: DataFrame) -> tuple[DataFrame, int]:
 
 
 def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id")) for end in ("a", "b")]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("candidate"))
-    return offers.groupBy("node").agg(F.min("candidate")["id"].alias("component"), F.count("*").alias("degree"))
+    """Each `node` of the edges with its leader (`component`) and its `degree`."""
+
+    def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
+            a, b, a_hash, b_hash = (column.combine_chunks() for column in pa.Table.from_batches(chunk).columns)
+            encoded = pa.concat_arrays([a, b]).dictionary_encode()
+            hashes = np.empty(len(encoded.dictionary), np.int64)
+            hashes[encoded.indices] = np.concatenate([a_hash, b_hash])
+            by_hash = np.argsort(hashes)
+            nodes, ends = encoded.dictionary.take(by_hash), np.argsort(by_hash)[encoded.indices].reshape(2, -1)
+
+            leaders = np.arange(len(nodes))
+            while (leaders[ends[0]] != leaders[ends[1]]).any():
+                np.minimum.at(leaders, leaders[ends].max(axis=0), leaders[ends].min(axis=0))
+                while (leaders[leaders] != leaders).any():
+                    leaders = leaders[leaders]
+            columns = [nodes, nodes.take(leaders), hashes[by_hash[leaders]], np.bincount(ends.ravel())]
+            yield pa.record_batch(columns, names=["node", "leader", "hash", "degree"])
+
+    node_type = dict(edges.dtypes)["a"]
+    hashed = edges.select("a", "b", *[F.xxhash64(F.lit(seed), end) for end in ("a", "b")])
+    offers = hashed.mapInArrow(offer_leaders, f"node {node_type}, leader {node_type}, hash bigint, degree bigint")
+    best_offer = F.min(F.struct("hash", "leader"))
+    return offers.groupBy("node").agg(best_offer["leader"].alias("component"), F.sum("degree").alias("degree"))
 
 
 def _relabel(rows: DataFrame, column: str, leaders: Lookup) -> DataFrame:

@@ -9,11 +9,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringType, StructType
 
+from tillstar.session import shuffle_tasks
 from tillstar.sources.scratch import materialize_and_measure
 
 # A key with more rows than this is split into parts of about this size. The session setting overrides the default.
 HOT_KEY_ROWS_SETTING = "spark.tillstar.hotKeyRows"
-HOT_KEY_ROWS = 50_000
+HOT_KEY_ROWS = 10_000
 
 # At most this many keys are split, each into at most this many parts. No key or part that remains can then hold
 # more than one in this many of the rows, so the limit bounds what is broadcast and copied without leaving skew.
@@ -46,23 +47,26 @@ class Lookup:
         self._bytes = size or 0
         self.table = self._stored.select(entry.names)
 
-    def add_to(self, rows: DataFrame, condition: Column | None = None) -> DataFrame:
-        """The rows with the other columns of the entry that has their key and meets the condition, or with nulls."""
+    def add_to(self, rows: DataFrame, condition: Column | None = None, spread_by: str | None = None) -> DataFrame:
+        """The rows with the other columns of the entry that has their key and meets the condition, or with nulls.
+
+        `spread_by` can name a column that varies among the rows of a hot key, which spreads them more evenly.
+        """
         keys = self._keys
         if self._bytes <= broadcast_limit(self._spark):
             entries = F.broadcast(self.table)
         else:
-            rows, entries = self._salted(rows)
+            rows, entries = self._salted(rows, spread_by)
             keys = [*keys, "_salt"]
-            tasks = int(self._spark.conf.get("spark.sql.shuffle.partitions"))
-            entries = entries.hint("shuffle_hash" if self._bytes <= tasks * HASH_TABLE_BYTES else "merge")
+            fits_in_memory = self._bytes <= shuffle_tasks(self._spark) * HASH_TABLE_BYTES
+            entries = entries.hint("shuffle_hash" if fits_in_memory else "merge")
         entry_keys = {key: f"_entry_{key}" for key in keys}
         matches = [F.col(key) == F.col(entry_key) for key, entry_key in entry_keys.items()]
         if condition is not None:
             matches.append(condition)
         return rows.join(entries.withColumnsRenamed(entry_keys), matches, "left").drop("_salt", *entry_keys.values())
 
-    def _salted(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def _salted(self, rows: DataFrame, spread_by: str | None) -> tuple[DataFrame, DataFrame]:
         """The rows and the entries, each with a `_salt`.
 
         A row's salt comes from the partition that it is read in. Unlike a random number, that is the same when a
@@ -76,8 +80,9 @@ class Lookup:
             rows, entries = (
                 side.join(hot_keys, self._keys, "left").select(*side.columns, "_parts") for side in (rows, self.table)
             )
-        parts, origin = F.coalesce("_parts", F.lit(1)), F.spark_partition_id()
-        salt = F.when(reduce(or_, map(F.isnull, self._keys)), origin).otherwise(origin % parts)
+        parts = F.coalesce("_parts", F.lit(1))
+        origin = F.hash(F.spark_partition_id(), spread_by) if spread_by else F.spark_partition_id()
+        salt = F.when(reduce(or_, map(F.isnull, self._keys)), origin).otherwise(F.pmod(origin, parts))
         every_salt = F.explode(F.sequence(F.lit(0), parts - 1))
         return rows.withColumn("_salt", salt).drop("_parts"), entries.withColumn("_salt", every_salt).drop("_parts")
 

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.joins import join_null_safe
+from tillstar.session import shuffle_tasks
 
 
 def nulls_last(columns: Sequence[str]) -> list[Column | str]:
@@ -59,6 +60,8 @@ def repeat_rows(rows: DataFrame, copies: str, chunk_rows: int = 10_000) -> DataF
     """Each row as many times as a positive count says. Many copies of one row are produced by many tasks."""
     others = [name for name in rows.columns if name != copies]
     chunk_starts = F.sequence(F.lit(0).cast("bigint"), F.col(copies) - 1, F.lit(chunk_rows).cast("bigint"))
-    chunks = rows.withColumn("_start", F.explode(chunk_starts)).repartition(*others, "_start")
+    # Without a stated number of tasks, Spark would size them by the few rows that go in, not the many that come out.
+    tasks = shuffle_tasks(rows.sparkSession)
+    chunks = rows.withColumn("_start", F.explode(chunk_starts)).repartition(tasks, *others, "_start")
     length = F.least(F.col(copies) - F.col("_start"), F.lit(chunk_rows)).cast("int")
     return chunks.select(*others, F.explode(F.array_repeat(F.lit(0), length))).select(others)

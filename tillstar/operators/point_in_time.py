@@ -38,7 +38,7 @@ class PointInTime:
         first_day, last_day = _BOUNDS.values()
         if self._is_short:
             is_covered = F.col(self._day).between(F.col(first_day), F.coalesce(last_day, self._day))
-            return self._versions.add_to(rows, is_covered).drop(first_day, last_day)
+            return self._versions.add_to(rows, is_covered, spread_by=self._day).drop(first_day, last_day)
         history = self._versions.table.withColumnsRenamed({bound: name for name, bound in _BOUNDS.items()})
         return as_of_join(rows, history, self._key, self._day)
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.operators.filters import keep_filled
 from tillstar.operators.history import so_far
 from tillstar.operators.joins import join_null_safe
 from tillstar.sources.scratch import materialize
@@ -17,7 +18,7 @@ def value_ranks(rows: DataFrame, groups: Sequence[str], value: str, weight: Colu
     equal size, each range is ranked on its own, and only the ranges' totals are added up across a group. A row
     that stands for several counts with its `weight`.
     """
-    counted = rows.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.sum(F.lit(weight)).alias("ties"))
+    counted = keep_filled(rows, value).groupBy(*groups, value).agg(F.sum(F.lit(weight)).alias("ties"))
     ranges = materialize(counted.repartitionByRange(*groups, value).withColumn("_range", F.spark_partition_id()))
 
     whole_group = Window.partitionBy(*groups)

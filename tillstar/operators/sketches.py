@@ -10,6 +10,9 @@ from tillstar.functions.text import is_missing
 # HyperLogLog sketches have 2 to this power registers: at most 16 KiB each, for a standard error of 0.8%.
 DISTINCT_PRECISION = 14
 
+# KLL sketches of this size take at most 100 KiB each, and place a value within about 0.1% of its true rank.
+QUANTILE_SKETCH_SIZE = 4_000
+
 
 def distinct_sketch(value: Column | str) -> Column:
     """Aggregate: a sketch of the distinct non-null values."""
@@ -21,6 +24,12 @@ def distinct_estimate(sketch: str) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketch))
 
 
+def quantile_estimates(value: str, shares: Sequence[float]) -> Column:
+    """Aggregate: an array with, for each share, the value of a double column below which about that share lies."""
+    sketch = F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE)
+    return F.kll_sketch_get_quantile_double(sketch, F.lit(list(shares)))
+
+
 def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
     """The values that fill a large share of text columns: `key_column`, `key_value` and `row_estimate`.
 
@@ -28,8 +37,8 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     summaries track so many values that a count is off by less than a quarter of the share, in any row order.
     """
     candidates = int(2 / share) + 1
-    tracked = 10 * candidates
-    tops = [F.call_function("approx_top_k", F.col(name), F.lit(candidates), F.lit(tracked)).alias(name) for name in columns]
+    sizes = F.lit(candidates), F.lit(10 * candidates)
+    tops = [F.call_function("approx_top_k", F.col(name), *sizes).alias(name) for name in columns]
     summaries = rows.agg(F.count("*").alias("_total"), *tops).unpivot("_total", list(columns), "key_column", "top")
     values = summaries.select("_total", "key_column", F.inline("top").alias("key_value", "row_estimate"))
     frequent = F.col("row_estimate") >= 0.75 * share * F.col("_total")

@@ -18,7 +18,8 @@ _VARIANT = re.compile(r"(?P<alias>\w+) = (?P<file>\w+) of (?P<rows>\w+)")
 
 def all_queries() -> dict[str, Query]:
     """The public functions of every area's `queries` module."""
-    modules = [import_module(f"{__package__}.{path.parent.name}.queries") for path in sorted(_ROOT.glob("*/queries.py"))]
+    areas = sorted(path.parent.name for path in _ROOT.glob("*/queries.py"))
+    modules = [import_module(f"{__package__}.{area}.queries") for area in areas]
     return {
         name: function
         for module in modules
@@ -50,4 +51,5 @@ def sql(name: str, landed_rows: str = "landed_rows") -> str:
         clauses[file] = text
 
     include(name)
-    return "WITH " + ",\n".join(f"{alias} AS (\n{text})" for alias, text in clauses.items()) + f"\nSELECT * FROM {name}\n"
+    definitions = ",\n".join(f"{alias} AS (\n{text})" for alias, text in clauses.items())
+    return f"WITH {definitions}\nSELECT * FROM {name}\n"

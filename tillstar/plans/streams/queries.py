@@ -72,7 +72,7 @@ def stream_fact_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_correction_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each correction with the landed rows of its order, or with nulls if the order did not show up in time."""
     job = CorrectionMatchStream(spark, scratch_folder(spark, "correction-stream"))
-    corrections = read_feed(spark, data_dir, "order_corrections")
-    replay_tables(job, [(inputs.raw_orders(spark, data_dir), "landing_date"), (corrections, "sent_at")])
+    orders = inputs.raw_orders(spark, data_dir).select("order_id", "quantity", "landing_date")
+    replay_tables(job, [(orders, "landing_date"), (read_feed(spark, data_dir, "order_corrections"), "sent_at")])
     job.finish()
     return job.read()

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.calendar import days_between, fill_days, materialize_with_span
+from tillstar.operators.filters import keep_filled
 from tillstar.operators.history import so_far
 from tillstar.schemas import FOLDER_COLUMNS, ORDER_COLUMNS
 from tillstar.sources.landing import DEPOT_FILE_PATTERN, folder_channel, folder_date, is_order_file
@@ -88,7 +89,7 @@ def delivery_sizes(raw_orders: DataFrame, weeks: int = 4, tolerance: float = 2.0
 def arrival_delays(orders: DataFrame) -> DataFrame:
     """Per order date, how many days its orders took to land. `delay_95` is the delay by which 95% had arrived."""
     delay, count = F.col("delay"), F.col("count")
-    dated = orders.where(F.col("order_date").isNotNull())
+    dated = keep_filled(orders, "order_date")
     histogram = dated.groupBy("order_date", F.datediff("landing_date", "order_date").alias("delay")).count()
     one_day = Window.partitionBy("order_date")
     mostly_arrived = 100 * F.sum(count).over(so_far(one_day.orderBy(delay))) >= 95 * F.sum(count).over(one_day)

@@ -32,8 +32,8 @@ def repeated_orders(raw_orders: DataFrame) -> DataFrame:
 
 def rejected_product_ids(raw_orders: DataFrame, gate: Gate = STANDARD_GATE) -> DataFrame:
     """Each spelling of a product id that the gate turns away, with its rows and the day it first landed."""
-    rejected = raw_orders.where(gate.rules["invalid_product_id"])
-    return rejected.groupBy("product_id").agg(F.count("*").alias("row_count"), F.min("landing_date").alias("first_landed"))
+    spellings = raw_orders.where(gate.rules["invalid_product_id"]).groupBy("product_id")
+    return spellings.agg(F.count("*").alias("row_count"), F.min("landing_date").alias("first_landed"))
 
 
 def unknown_ids(raw_orders: DataFrame, products: DataFrame, stores: DataFrame, customers: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import parse_plain_int
+from tillstar.operators.filters import keep_filled, keep_where
 from tillstar.operators.joins import Lookup
 from tillstar.operators.ranks import exact_median
 from tillstar.operators.rules import Rules
@@ -41,11 +42,11 @@ def unusual_prices(orders: DataFrame, factor: float = 4.0) -> DataFrame:
     price, median = F.col("unit_price"), F.col("median")
     own = ["order_id", "product_id", "order_date", "unit_price"]
     group = ["product_id", "month"]
-    priced = orders.select(*own, F.trunc("order_date", "month").alias("month")).dropna(subset=["unit_price", "month"])
-    medians = Lookup(exact_median(priced.where(price > 0), group, "unit_price").drop("group_rows"), group)
+    priced = keep_filled(orders, "unit_price", "order_date").select(*own, F.trunc("order_date", "month").alias("month"))
+    medians = Lookup(exact_median(keep_where(priced, price > 0), group, "unit_price").drop("group_rows"), group)
     kind = F.when(price <= 0, "not_positive").when(price < median / factor, "low").when(price > median * factor, "high")
     judged = medians.add_to(priced).select(*own, median.alias("median_price"), kind.alias("kind"))
-    return judged.where(F.col("kind").isNotNull())
+    return keep_filled(judged, "kind")
 
 
 def label_conflicts(orders: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -54,7 +55,8 @@ def label_conflicts(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     Labels are compared without outer spaces, composed (NFC) and in lower case. Only the distinct spellings of each
     product are brought into that form, not every order.
     """
-    sold = orders.groupBy("product_id", *_LABELS.values()).agg(F.count("*").alias("orders"), F.lit(False).alias("listed"))
+    per_spelling = orders.groupBy("product_id", *_LABELS.values())
+    sold = per_spelling.agg(F.count("*").alias("orders"), F.lit(False).alias("listed"))
     listed = catalog.select(parse_plain_int(F.col("product_id")), *_LABELS.values(), F.lit(0), F.lit(True))
     spellings = sold.union(listed).unpivot(["product_id", "orders", "listed"], list(_LABELS.values()), "field", "text")
     labels = (

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_micros, to_money
 from tillstar.operators.calendar import materialize_with_span
+from tillstar.operators.filters import keep_filled
 from tillstar.operators.ranks import value_ranks
 
 MEASURES = ("recency_days", "frequency", "spend")
@@ -13,7 +14,7 @@ MEASURES = ("recency_days", "frequency", "spend")
 def customer_measures(orders: DataFrame) -> DataFrame:
     """Per customer, over orders with a date and an amount: days since the last one, their number, and their sum."""
     totals = (
-        orders.dropna(subset=["customer_id", "order_date", "total_amount"])
+        keep_filled(orders, "customer_id", "order_date", "total_amount")
         .groupBy("customer_id")
         .agg(
             F.max("order_date").alias("last_order"),
@@ -33,7 +34,7 @@ def with_scores(measures: DataFrame, grades: int = 5) -> DataFrame:
     the customers are neither sorted in one task nor joined to their ranks.
     """
     merits = {"r_score": -F.col("recency_days"), "f_score": F.col("frequency"), "m_score": F.col("spend")}
-    values = measures.unpivot([], [merit.cast("double").alias(name) for name, merit in merits.items()], "score", "merit")
+    values = measures.withColumns(merits).unpivot([], list(merits), "score", "merit")
     earns = [grades * F.col("below") >= step * F.col("group_rows") for step in range(1, grades)]
     least_merits = F.array([F.min(F.when(condition, F.col("merit"))) for condition in earns])
     boundaries = dict(value_ranks(values, ["score"], "merit").groupBy("score").agg(least_merits).take(len(merits)))

@@ -8,6 +8,7 @@ from tillstar.functions.money import sum_micros, to_micros, to_money, to_money_o
 from tillstar.operators.calendar import materialize_with_span
 from tillstar.operators.cooccurrence import pair_counts
 from tillstar.operators.cube import cube_with_distinct
+from tillstar.operators.filters import keep_where
 from tillstar.quality.gate import LAST_PRODUCT_ID
 from tillstar.sources.scratch import materialize
 from tillstar.star.dimensions import PRODUCTS, store_labels
@@ -68,7 +69,8 @@ def best_sellers(orders: DataFrame, places: int = 10) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("region", "month").orderBy(F.desc("revenue"), "product_id"))
     leaders = months.withColumn("rank_no", rank).where(F.col("rank_no") <= places)
     current = PRODUCTS.versions(PRODUCTS.combine(days)).where(F.col("is_current") == 1)
-    priced = leaders.join(current.select("product_id", F.col("unit_price").alias("current_price")), "product_id", "left")
+    prices = current.select("product_id", F.col("unit_price").alias("current_price"))
+    priced = leaders.join(prices, "product_id", "left")
     return priced.select("region", "month", "rank_no", "product_id", "revenue", "units", "current_price")
 
 
@@ -93,7 +95,7 @@ def sales_per_price_version(orders: DataFrame) -> DataFrame:
     )
     in_order = Window.partitionBy("product_id").orderBy("valid_from")
     valid_days = F.datediff(F.coalesce(F.lead("valid_from").over(in_order), F.date_add(span.last, 1)), "valid_from")
-    rated = versions.withColumn("valid_days", valid_days).withColumn("units_per_day", F.col("units") / F.col("valid_days"))
+    rated = versions.withColumns({"valid_days": valid_days, "units_per_day": F.col("units") / valid_days})
     at_version_price = to_micros(F.col("priced_units") * F.col("unit_price"))
     return rated.select(
         "product_id",
@@ -111,7 +113,7 @@ def sales_per_price_version(orders: DataFrame) -> DataFrame:
 
 def elasticities(orders: DataFrame) -> DataFrame:
     """Per product, the least-squares line of ln(daily units) on ln(day price); its slope is the `elasticity`."""
-    sales = orders.where(F.col("order_date").isNotNull() & (F.col("quantity") > 0) & (F.col("unit_price") > 0))
+    sales = keep_where(orders, F.isnotnull("order_date") & (F.col("quantity") > 0) & (F.col("unit_price") > 0))
     days = PRODUCTS.days(sales, F.sum("quantity").alias("units"))
     x, y = F.log("unit_price"), F.log("units")
     can_fit = (F.count("*") >= LEAST_DAYS_FOR_ELASTICITY) & (F.min("unit_price") < F.max("unit_price"))
@@ -128,14 +130,8 @@ def bought_together(orders: DataFrame, last_product_id: int = LAST_PRODUCT_ID) -
     A basket is the set of products that one customer bought on one day. The gate bounds both a basket and the
     number of pairs by the size of the product range, however many orders a customer has.
     """
-    purchases = orders.dropna(subset=["customer_id", "order_date"]).where(F.col("quantity") > 0)
-    contents = purchases.groupBy("customer_id", "order_date").agg(F.sort_array(F.collect_set("product_id")).alias("items"))
-    baskets = materialize(contents.groupBy("items").agg(F.count("*").alias("weight")))
-    all_baskets = baskets.agg(F.sum("weight")).scalar()
-    holding = baskets.select(F.explode("items").alias("item"), "weight").groupBy("item").agg(F.sum("weight"))
-
-    pairs = pair_counts(baskets, last_product_id).toDF("product_a", "product_b", "both_baskets")
-    for side in ("a", "b"):
-        pairs = pairs.join(F.broadcast(holding.toDF(f"product_{side}", f"{side}_baskets")), f"product_{side}")
-    lift = F.col("both_baskets").cast("double") * all_baskets / (F.col("a_baskets").cast("double") * F.col("b_baskets"))
-    return pairs.select("product_a", "product_b", "both_baskets", "a_baskets", "b_baskets", lift.alias("lift"))
+    purchases = keep_where(orders, F.isnotnull("customer_id") & F.isnotnull("order_date") & (F.col("quantity") > 0))
+    pairs = pair_counts(purchases, ["customer_id", "order_date"], "product_id", last_product_id)
+    lift = F.col("with_both").cast("double") * F.col("all_groups") / (F.col("with_a").cast("double") * F.col("with_b"))
+    scored = pairs.select("item_a", "item_b", "with_both", "with_a", "with_b", lift)
+    return scored.toDF("product_a", "product_b", "both_baskets", "a_baskets", "b_baskets", "lift")

@@ -6,11 +6,10 @@ from pyspark.sql import functions as F
 from tillstar.functions.dates import month_text
 from tillstar.functions.money import sum_micros, to_money
 from tillstar.operators.calendar import days_between, fill_days, materialize_with_span
+from tillstar.operators.filters import keep_filled
 from tillstar.operators.history import so_far
-from tillstar.operators.sketches import distinct_estimate, distinct_sketch
+from tillstar.operators.sketches import distinct_estimate, distinct_sketch, quantile_estimates
 
-# Quantile summaries place a value within 1/2,000 of its true rank.
-QUANTILE_ACCURACY = 2_000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -55,11 +54,11 @@ def active_customers(orders: DataFrame, window_days: int = 28) -> DataFrame:
 def amount_quantiles(orders: DataFrame) -> DataFrame:
     """Per store and month, the estimated median and upper quantiles of the order amounts."""
     months = (
-        orders.dropna(subset=["store_id", "order_date", "total_amount"])
+        keep_filled(orders, "store_id", "order_date", "total_amount")
         .groupBy("store_id", F.trunc("order_date", "month").alias("month"))
         .agg(
             F.count("*").alias("order_count"),
-            F.percentile_approx("total_amount", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("amounts"),
+            quantile_estimates("total_amount", list(QUANTILES.values())).alias("amounts"),
         )
     )
     estimates = [F.col("amounts")[place].alias(name) for place, name in enumerate(QUANTILES)]

@@ -34,6 +34,11 @@ def set_default(spark: SparkSession, name: str, value: str) -> None:
         spark.conf.set(name, value)
 
 
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks over which the session spreads a shuffle."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
     """Run independent actions at the same time, so that one's small stages do not leave the cluster idle."""
     with ThreadPoolExecutor() as pool:

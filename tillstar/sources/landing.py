@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from tillstar.functions.text import empty_as_null
-from tillstar.schemas import FEEDS, ORDER_COLUMNS, ORDER_TEXT, QUARANTINE
+from tillstar.schemas import FEEDS, FOLDER_COLUMNS, ORDER_COLUMNS, ORDER_TEXT, QUARANTINE
 from tillstar.session import set_default
 from tillstar.sources import filesystem
-from tillstar.sources.tables import CSV_READING, empty_table, partition_writer
+from tillstar.sources.tables import CSV_READING, empty_table, is_clustered, partition_writer, rebalanced, stream_reader
 
 log = logging.getLogger(__name__)
 
@@ -101,15 +101,20 @@ def scan_landing(spark: SparkSession, pattern: str) -> DataFrame:
 
 
 def stream_landing(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like `scan_landing`, as a stream of the files that appear. A file is never skipped for its age."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
+    """Like `scan_landing`, as a stream of the files that appear."""
+    reader = stream_reader(spark)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return _scan(spark, reader, pattern)
 
 
 def write_landing(raw_orders: DataFrame, root: str) -> None:
-    """Lay orders out by their `landing_date` and `landing_channel`, replacing only the folders that get rows."""
+    """Lay orders out by their `landing_date` and `landing_channel`, replacing only the folders that get rows.
+
+    Orders usually come delivery by delivery, and are shuffled only if they do not.
+    """
+    if not is_clustered(raw_orders, FOLDER_COLUMNS):
+        raw_orders = rebalanced(raw_orders, FOLDER_COLUMNS)
     # Folder and file both have a column named channel, which one DataFrame cannot express. The file's column goes
     # without a name, and the writer's stand-in for empty text fills its header cell. No value is ever empty.
     fields = [empty_as_null(F.col(name)).alias("" if name == "channel" else name) for name in ORDER_COLUMNS]

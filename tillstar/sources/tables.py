@@ -6,6 +6,7 @@ from enum import StrEnum
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillstar.schemas import FEEDS
@@ -47,12 +48,21 @@ def table_writer(rows: DataFrame, file_format: Format = Format.CSV) -> DataFrame
 
 
 def partition_writer(rows: DataFrame, folders: Sequence[str], file_format: Format = Format.CSV) -> DataFrameWriter:
-    """A writer that replaces only the partition folders for which it has rows.
+    """A writer that replaces only the partition folders for which it has rows."""
+    return table_writer(rows, file_format).partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
 
-    Rebalancing gives a small folder one file and spreads a large one over many tasks.
-    """
-    writer = table_writer(rows.hint("rebalance", *folders), file_format)
-    return writer.partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
+
+def rebalanced(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
+    """The rows shuffled so that a small partition folder gets one file and a large one is written by many tasks."""
+    return rows.hint("rebalance", *folders)
+
+
+def is_clustered(rows: DataFrame, folders: Sequence[str]) -> bool:
+    """Whether the rows, as they lie, keep the cluster busy and give few files per folder. Reads only those columns."""
+    files = rows.select(F.spark_partition_id().alias("task"), F.xxhash64(*folders).alias("folder")).distinct()
+    file_count, task_count, folder_count = files.agg(F.count("*"), *map(F.count_distinct, files.columns)).first()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return 2 * task_count > cores and file_count <= 2 * (task_count + folder_count)
 
 
 def in_few_files(rows: DataFrame, row_count: int) -> DataFrame:
@@ -78,6 +88,11 @@ def read_table(
     return reader.options(**options).load(path)
 
 
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of files as they appear. Unlike Spark's default, it never skips a file for being too old."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
     """A table without rows."""
     return spark.range(0).select([F.lit(None).cast(field.dataType).alias(field.name) for field in schema])

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.money import to_money, to_money_or_zero
+from tillstar.operators.filters import keep_filled
 from tillstar.operators.history import VALIDITY, NullRule, build_history
 from tillstar.operators.joins import Lookup
 from tillstar.operators.keyed import first_per_key
@@ -22,7 +23,7 @@ def price_statement(orders: DataFrame) -> DataFrame:
 
 def price_histories(orders: DataFrame, rules: Sequence[NullRule]) -> DataFrame:
     """The price history of dated orders under each `null_rule` for days without a price, from one scan."""
-    days = materialize(PRODUCTS.days(orders.where(F.col("order_date").isNotNull())))
+    days = materialize(PRODUCTS.days(orders)).dropna(subset="order_date")
     columns = ["product_id", "product_sk", "unit_price", *VALIDITY, "is_current"]
     histories = [
         ProductDimension(nulls=rule).versions(days).select(F.lit(rule.value).alias("null_rule"), *columns)
@@ -37,7 +38,7 @@ def label_history(orders: DataFrame) -> DataFrame:
     A day's label is the pair on most of its orders, which outvotes stray spellings; ties go to the least pair.
     """
     day, label = ["product_id", "order_date"], ["product_name", "category"]
-    votes = orders.dropna(subset=["order_date", *label]).groupBy(*day, *label).count()
+    votes = keep_filled(orders, "order_date", *label).groupBy(*day, *label).count()
     winners = first_per_key(votes, day, [-F.col("count"), *label])
     return build_history(winners, ["product_id"], "order_date", label)
 

@@ -5,15 +5,17 @@ catches up and stops.
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillstar.operators.calendar import Span, day_span
+from tillstar.session import concurrently
 from tillstar.sources.landing import DEPOT_FILE_PATTERN, folder_date, restore_files, stream_landing
 from tillstar.sources.scratch import scratch_folder, scratch_scope
+from tillstar.sources.tables import stream_reader
 from tillstar.streaming.job import StreamJob
 
 
@@ -23,10 +25,16 @@ def replay_tables(job: StreamJob, tables: Sequence[tuple[DataFrame, str]], deliv
     days = reduce(DataFrame.union, [rows.select(F.col(time).cast("date").alias("day")) for rows, time in tables])
     with scratch_scope():
         feeds = [scratch_folder(spark, "feed") for _ in tables]
-        streams = [spark.readStream.schema(rows.schema).parquet(feed) for (rows, _), feed in zip(tables, feeds)]
-        for start, end in _stretches(day_span(days, "day"), deliveries):
-            for (rows, time), feed in zip(tables, feeds):
-                rows.where((F.col(time) >= start) & (F.col(time) < end)).write.mode("append").parquet(feed)
+        writes = [
+            partial(rows.where((F.col(time) >= start) & (F.col(time) < end)).write.parquet, f"{feed}/{delivery}")
+            for delivery, (start, end) in enumerate(_stretches(day_span(days, "day"), deliveries))
+            for (rows, time), feed in zip(tables, feeds)
+        ]
+        concurrently(spark, writes)
+        readers = [stream_reader(spark).schema(rows.schema) for rows, _ in tables]
+        for delivery in range(deliveries):
+            delivered = "{" + ",".join(map(str, range(delivery + 1))) + "}"
+            streams = [reader.parquet(f"{feed}/{delivered}") for reader, feed in zip(readers, feeds)]
             job.start(*streams).awaitTermination()
 
 

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import sum_micros, to_money, to_money_or_zero
 from tillstar.functions.tiers import LOYALTY, TierLadder
+from tillstar.operators.filters import keep_filled
 from tillstar.operators.keyed import last_per_key, upsert
 from tillstar.sources.batch_store import Batch
 from tillstar.star.orders import accepted_orders
@@ -47,7 +48,7 @@ class CustomerTierStream(StreamJob):
         self._ladder = ladder
 
     def transform(self, raw_orders: DataFrame) -> DataFrame:
-        orders = accepted_orders(raw_orders).where(F.col("customer_id").isNotNull())
+        orders = keep_filled(accepted_orders(raw_orders), "customer_id")
         customers = orders.groupBy("customer_id").agg(
             F.count("*").alias("order_count"),
             to_money(sum_micros("total_amount")).alias("spend"),
