@@ -5,20 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from tillstar.jobs.checks import ForeignKey, run_key_checks, run_rules
 from tillstar.jobs.quality_gate import read_quarantine, read_staging, run_quality_gate, write_unless_empty
 from tillstar.jobs.quarantine_repair import run_quarantine_repair
+from tillstar.operators.drift import weekly_drift
 from tillstar.operators.profile import column_profile, null_profile
 from tillstar.operators.rules import flag
 from tillstar.operators.sampling import stratified_sample
 from tillstar.operators.sketches import frequent_values
 from tillstar.plans import inputs
-from tillstar.quality import keys, values
+from tillstar.quality import keys, spend, values
 from tillstar.quality.gate import STANDARD_GATE, with_source_file
 from tillstar.schemas import ID_COLUMNS, ORDER_COLUMNS
 from tillstar.sources.scratch import scratch_folder
-from tillstar.sources.tables import read_feed, literal_table, write_table
+from tillstar.sources.tables import literal_table, read_feed, write_table
 
 SAMPLE_ROWS = 5
 SAMPLE_SEED = 1
 HOT_SHARE = 0.01
+DRIFT_COLUMNS = ("product_id", "category", "store_id", "channel", "quantity")
 
 
 def quality_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +130,21 @@ def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return values.unusual_prices(inputs.orders(spark, data_dir))
 
 
+def dq_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the mix of products, categories, stores, channels and quantities moved in each landing week."""
+    return weekly_drift(inputs.raw_orders(spark, data_dir), "landing_date", DRIFT_COLUMNS)
+
+
+def resent_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whose spend re-sent orders inflate, with the tier that they would hold without the copies."""
+    return spend.inflated_by_copies(inputs.orders(spark, data_dir))
+
+
+def unmatched_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Returns of goods that the customer had not bought, which lower spend and tier without cause."""
+    return spend.excess_returns(inputs.orders(spark, data_dir))
+
+
 def approx_key_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the ids of each landing day, and estimate distinct ids per day, month and overall from them."""
     path = scratch_folder(spark, "id-summaries")

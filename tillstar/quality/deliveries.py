@@ -7,7 +7,7 @@ from tillstar.operators.calendar import days_between, fill_days, materialize_wit
 from tillstar.operators.filters import keep_filled
 from tillstar.operators.history import so_far
 from tillstar.schemas import FOLDER_COLUMNS, ORDER_COLUMNS
-from tillstar.sources.landing import DEPOT_FILE_PATTERN, folder_channel, folder_date, is_order_file
+from tillstar.sources.landing import DEPOT_FILE_PATTERN, is_order_file, with_folder_values
 
 _QUOTED_FIELD = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"'
 
@@ -51,15 +51,12 @@ def _field_count(line: Column) -> Column:
 
 def misfiled_rows(scanned: DataFrame) -> DataFrame:
     """Per landing folder of all depots: its files, its rows, and the rows that name another channel or day."""
-    path = F.col("source_file")
-    rows = scanned.withColumns({"folder_date": folder_date(path), "folder_channel": folder_channel(path)})
-    counts = {
-        "row_count": F.count("*"),
-        "other_channel_rows": F.count_if(F.col("channel") != F.col("folder_channel")),
-        "other_date_rows": F.count_if(F.col("order_date") != F.col("folder_date")),
-    }
-    return rows.groupBy("folder_date", "folder_channel").agg(
-        F.count_distinct(path).alias("file_count"), *[count.alias(name) for name, count in counts.items()]
+    folders = with_folder_values(scanned).groupBy("folder_date", "folder_channel")
+    return folders.agg(
+        F.count_distinct("source_file").alias("file_count"),
+        F.count("*").alias("row_count"),
+        F.count_if(F.col("channel") != F.col("folder_channel")).alias("other_channel_rows"),
+        F.count_if(F.col("order_date") != F.col("folder_date")).alias("other_date_rows"),
     )
 
 

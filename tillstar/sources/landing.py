@@ -100,6 +100,12 @@ def scan_landing(spark: SparkSession, pattern: str) -> DataFrame:
         return empty_table(spark, QUARANTINE)
 
 
+def with_folder_values(scanned: DataFrame) -> DataFrame:
+    """Add `folder_date` and `folder_channel`, as the path spells them, beside the scanned rows' own values."""
+    path = F.col("source_file")
+    return scanned.withColumns({"folder_date": folder_date(path), "folder_channel": folder_channel(path)})
+
+
 def stream_landing(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
     """Like `scan_landing`, as a stream of the files that appear."""
     reader = stream_reader(spark)
