@@ -8,6 +8,7 @@ from pyspark.errors import PySparkException
 from tests.odd_tables import HEADER
 from tests.support import assert_same_rows, data_files, day, raw_orders, table, write_files
 from tillstar.quality.deliveries import audit_files
+from tillstar.session import default_settings
 from tillstar.sources.batch_store import KEPT_COPIES, BatchStore
 from tillstar.sources.landing import read_landing, read_lines, restore_files, scan_landing, write_landing
 from tillstar.sources.ledger import Ledger
@@ -108,6 +109,15 @@ def test_a_ledger_repeats_no_finished_step(spark, tmp_path):
         Ledger(spark, str(tmp_path)).run_steps("monday", steps, "third")
 
 
+def test_default_settings_yield_to_the_users_and_end_with_their_block(spark, configure):
+    chosen, unset = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    configure({chosen: "1000"})
+    before = spark.conf.get(unset)
+    with default_settings(spark, {chosen: "7", unset: "7"}):
+        assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("1000", "7")
+    assert (spark.conf.get(chosen), spark.conf.get(unset)) == ("1000", before)
+
+
 def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     outer = Path(scratch_folder(spark, "outer"))

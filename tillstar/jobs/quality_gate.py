@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.quality.gate import STANDARD_GATE, Gate
 from tillstar.schemas import ORDER_TEXT, QUARANTINE
-from tillstar.session import concurrently
+from tillstar.session import concurrently, default_settings, small_file_settings
 from tillstar.sources.landing import scan_landing
 from tillstar.sources.scratch import cached
 from tillstar.sources.tables import Format, in_few_files, read_table, table_writer
@@ -30,7 +30,7 @@ def run_quality_gate(
     A side without rows is not written, so its earlier output stays, unless `replace_empty` is set. With `preview`
     the schema and a few rows are printed first, for whoever reads the job's log.
     """
-    with cached(scan_landing(spark, landing_pattern)) as rows:
+    with default_settings(spark, small_file_settings(spark)), cached(scan_landing(spark, landing_pattern)) as rows:
         counts = gate.summary(rows).first().asDict()
         if preview:
             rows.printSchema()

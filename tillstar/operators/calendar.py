@@ -39,10 +39,10 @@ def day_span(rows: DataFrame, day: str) -> Span:
     return _as_span(rows.agg(*_extremes(day)).first())
 
 
-def materialize_with_span(rows: DataFrame, day: str) -> tuple[DataFrame, Span]:
-    """The rows as a scratch table and the span of their days, from one computation of the rows."""
-    table, extremes = materialize_and_measure(rows, *_extremes(day))
-    return table, _as_span(extremes)
+def materialize_with_span(rows: DataFrame, *days: str) -> tuple[DataFrame, *tuple[Span, ...]]:
+    """The rows as a scratch table, followed by the span of each column of days, from one computation of the rows."""
+    table, extremes = materialize_and_measure(rows, *[extreme for day in days for extreme in _extremes(day)])
+    return table, *map(_as_span, zip(extremes[::2], extremes[1::2]))
 
 
 def _extremes(day: str) -> list[Column]:

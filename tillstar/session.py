@@ -1,7 +1,8 @@
 """Spark session set-up, and running independent Spark actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -19,6 +20,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_LEAST_LISTING_TASKS = 16
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. No result depends on them, so any other session works too."""
@@ -28,10 +31,30 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-def set_default(spark: SparkSession, name: str, value: str) -> None:
-    """Give a runtime setting a value, unless the user has chosen one."""
-    if spark.conf.get(name, None) is None:
-        spark.conf.set(name, value)
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, give values to those runtime settings for which the user has chosen none."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def small_file_settings(spark: SparkSession) -> dict[str, str]:
+    """Settings for reading many small files.
+
+    Left alone, Spark lists each path in a task of its own and reads at most 32 files in one task, so that starting
+    the tasks takes longer than their work.
+    """
+    listing_tasks = max(2 * spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS)
+    return {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
+        "spark.sql.files.openCostInBytes": "512k",
+    }
 
 
 def shuffle_tasks(spark: SparkSession) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillstar.functions.text import empty_as_null
 from tillstar.schemas import FEEDS, FOLDER_COLUMNS, ORDER_COLUMNS, ORDER_TEXT, QUARANTINE
-from tillstar.session import set_default
+from tillstar.session import default_settings, small_file_settings
 from tillstar.sources import filesystem
 from tillstar.sources.tables import CSV_READING, empty_table, is_clustered, partition_writer, rebalanced, stream_reader
 
@@ -26,7 +26,6 @@ DEPOT_FILE_PATTERN = "*/date=*/channel=*/orders.csv"
 
 _BYTE_ORDER_MARK = "\ufeff"
 _FOLDER_OF_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_LEAST_LISTING_TASKS = 16
 _WILDCARD = re.compile(r"[*?\[{]")
 _IRREGULAR_PATH = r"(?:\A|/)\.{0,2}(?:/|\z)"
 
@@ -69,18 +68,15 @@ def _source_file(segments: int) -> Column:
     return _unescape(F.substring_index(path, "/", -segments) if segments else path).alias("source_file")
 
 
-def _list_in_few_tasks(spark: SparkSession) -> None:
-    """Left alone, Spark starts a task for every path that it lists, which takes longer than reading small files."""
-    tasks = max(2 * spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS)
-    set_default(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+def _read_orders(spark: SparkSession, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+    with default_settings(spark, small_file_settings(spark)):
+        return reader.schema(ORDER_TEXT).options(**CSV_READING, mode="PERMISSIVE", recursiveFileLookup=True).csv(paths)
 
 
 def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-    _list_in_few_tasks(spark)
     wildcard = _WILDCARD.search(pattern)
     segments_below_root = pattern[wildcard.start() :].count("/") + 1 if wildcard else 0
-    rows = reader.schema(ORDER_TEXT).options(**CSV_READING, mode="PERMISSIVE", recursiveFileLookup=True).csv(pattern)
-    return rows.select(*ORDER_COLUMNS, _source_file(segments_below_root))
+    return _read_orders(spark, reader, pattern).select(*ORDER_COLUMNS, _source_file(segments_below_root))
 
 
 def scan_landing(spark: SparkSession, pattern: str) -> DataFrame:
@@ -147,8 +143,7 @@ def read_landing(spark: SparkSession, root: str, folders: Sequence[str] | None =
     paths = [root] if folders is None else [f"{root}/{folder}" for folder in folders]
     if not paths:
         return empty_table(spark, FEEDS["raw_orders"]).withColumn("source_file", F.lit(None).cast("string"))
-    _list_in_few_tasks(spark)
-    rows = spark.read.schema(ORDER_TEXT).options(**CSV_READING, multiLine=True, recursiveFileLookup=True).csv(paths)
+    rows = _read_orders(spark, spark.read.option("multiLine", True), paths)
     path = _source_file(segments=3)
     return rows.withColumns({**folder_columns(path), "source_file": path})
 

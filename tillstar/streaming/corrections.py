@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import is_missing
-from tillstar.operators.calendar import day_span
+from tillstar.operators.calendar import materialize_with_span
+from tillstar.operators.joins import Lookup
 from tillstar.operators.keyed import repeat_rows
 from tillstar.session import concurrently
 from tillstar.sources.batch_store import Batch
-from tillstar.sources.scratch import materialize
+from tillstar.sources.scratch import scratch_scope
 from tillstar.streaming.job import StreamJob
 
 
@@ -41,14 +42,12 @@ class CorrectionMatchStream(StreamJob):
     def write(self, rows: DataFrame, batch: Batch) -> None:
         if batch.previous:
             rows = batch.previous.read("waiting").unionByName(rows)
-        known = materialize(rows.groupBy(rows.drop("copies").columns).agg(F.sum("copies").alias("copies")))
-        (first_sent, last_sent), (_, last_landed) = concurrently(
-            self._spark, [lambda: day_span(known, "sent_date"), lambda: day_span(known, "landing_date")]
-        )
+        counted = rows.groupBy(rows.drop("copies").columns).agg(F.sum("copies").alias("copies"))
+        known, sent, landed = materialize_with_span(counted, "sent_date", "landing_date")
 
         # More rows may still come for the latest day of either stream, including copies of a correction.
-        complete_before = F.least(last_sent, F.date_sub(last_landed, self._days_after))
-        first_open = F.greatest(first_sent, F.when(last_sent.isNotNull() & last_landed.isNotNull(), complete_before))
+        complete_before = F.least(sent.last, F.date_sub(landed.last, self._days_after))
+        first_open = F.greatest(sent.first, F.when(sent.last.isNotNull() & landed.last.isNotNull(), complete_before))
         is_due = F.col("sent_date") < first_open
         is_expired = F.col("landing_date") < F.date_sub(first_open, self._days_before)
         waiting = known.where(~F.coalesce(is_due, is_expired, F.lit(False)))
@@ -61,7 +60,7 @@ class CorrectionMatchStream(StreamJob):
         if "finish" in self._store:
             return
         waiting = self.waiting()
-        with self._store.new_batch("finish") as batch:
+        with scratch_scope(), self._store.new_batch("finish") as batch:
             batch.append("matches", self._matches(waiting.where(F.col("sent_date").isNotNull()), waiting))
             batch.replace("waiting", waiting.limit(0))
 
@@ -75,9 +74,8 @@ class CorrectionMatchStream(StreamJob):
 
     def _matches(self, due: DataFrame, known: DataFrame) -> DataFrame:
         corrections = due.select("correction_id", "change_type", "order_id", "sent_date")
-        orders = known.where(F.col("landing_date").isNotNull()).select(
-            F.col("order_id").alias("landed_id"), "landing_date", "landed_quantity", "copies"
-        )
+        orders = known.dropna(subset="landing_date").select("order_id", "landing_date", "landed_quantity", "copies")
+        corrected = Lookup(orders.join(corrections.select("order_id").distinct(), "order_id", "semi"), ["order_id"])
         in_time = F.datediff("landing_date", "sent_date").between(-self._days_before, self._days_after)
-        pairs = corrections.join(orders, (F.col("order_id") == F.col("landed_id")) & in_time, "left")
-        return repeat_rows(pairs.drop("landed_id").fillna({"copies": 1}), "copies")
+        pairs = corrected.add_to(corrections, in_time, spread_by="correction_id")
+        return repeat_rows(pairs.fillna({"copies": 1}), "copies")

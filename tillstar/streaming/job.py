@@ -1,18 +1,28 @@
 """What all streaming jobs share: a checkpoint, and output that takes each micro-batch exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillstar.session import default_settings, small_file_settings
 from tillstar.sources.batch_store import Batch, BatchStore
 from tillstar.sources.scratch import scratch_scope
 
+# For state that grows with the orders or customers, and would not fit on the executors' heaps.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    )
+}
+
 
 class StreamJob(ABC):
     """A stream whose checkpoint and output tables lie below one root. Starting it there again resumes it."""
 
     output_mode = "append"
+    state_settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
@@ -30,14 +40,16 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Run a micro-batch at every interval, such as '1 minute'; without one, catch up and then stop."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return (
+        writer = (
             self.transform(*streams)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", self._checkpoint)
             .trigger(**trigger)
             .foreachBatch(self._write_once)
-            .start()
         )
+        # A stream copies the session's settings as it starts.
+        with default_settings(self._spark, {**small_file_settings(self._spark), **self.state_settings}):
+            return writer.start()
 
     def _write_once(self, rows: DataFrame, epoch: int) -> None:
         batch_id = f"epoch-{epoch}"

@@ -9,7 +9,7 @@ from tillstar.operators.filters import keep_filled
 from tillstar.operators.keyed import last_per_key, upsert
 from tillstar.sources.batch_store import Batch
 from tillstar.star.orders import accepted_orders
-from tillstar.streaming.job import StreamJob
+from tillstar.streaming.job import STATE_ON_DISK, StreamJob
 
 
 class DailySalesStream(StreamJob):
@@ -42,6 +42,7 @@ class CustomerTierStream(StreamJob):
     """Keeps every customer's spend and current tier, publishing in each batch only the customers that changed."""
 
     output_mode = "update"
+    state_settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, root: str, ladder: TierLadder = LOYALTY):
         super().__init__(spark, root)
