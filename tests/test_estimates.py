@@ -6,10 +6,12 @@ from datetime import timedelta
 from itertools import product
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, bag, sql_rows
+from tests.support import assert_same_rows, bag, day, sql_rows
 from tillstar.plans.quality import queries as quality
 from tillstar.plans.reports import queries as reports
+from tillstar.reports.stores import active_customers, amount_quantiles
 from tillstar.schemas import ID_COLUMNS, ORDER_COLUMNS
 
 
@@ -65,6 +67,19 @@ def test_amount_quantiles(spark, data_dir):
         assert bisect_right(amounts, row[name]) >= (share - 0.005) * len(amounts)
 
 
+def test_estimates_hold_for_more_values_than_a_sketch_keeps(spark):
+    count, number = 300_000, F.col("id").cast("int")
+    orders = spark.range(count).select(
+        F.lit(1).alias("store_id"),
+        number.alias("customer_id"),
+        F.date_add(F.lit(day(1)), number % 30).alias("order_date"),
+        number.cast("double").alias("total_amount"),
+    )
+    assert all(is_close(row.active_customers, row.window_orders) for row in active_customers(orders).collect())
+    quantiles = amount_quantiles(orders).select("p50", "p90", "p99").first()
+    assert list(quantiles) == pytest.approx([0.5 * count, 0.9 * count, 0.99 * count], abs=0.005 * count)
+
+
 def test_inspection_sample_has_five_real_rows_per_day_and_verdict(spark, data_dir):
     columns = ["landing_date", "dq_failed", *ORDER_COLUMNS]
     rows = sql_rows(data_dir, "gated_orders", f"SELECT {', '.join(columns)} FROM result")

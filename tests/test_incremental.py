@@ -96,9 +96,11 @@ def test_a_new_load_waits_for_one_that_was_cut_off(spark, tmp_path):
         stored.load("second", orders)
 
 
-def test_the_latest_correction_wins_in_any_batches(spark, tmp_path, odd_dir, odd_orders):
-    stored = StoredOrders(spark, str(tmp_path))
+@pytest.mark.parametrize(("rewrite_share", "is_rewritten"), [(0.1, True), (0.5, False)])
+def test_the_latest_correction_wins_in_any_batches(spark, tmp_path, odd_dir, odd_orders, rewrite_share, is_rewritten):
+    stored = StoredOrders(spark, str(tmp_path), rewrite_share=rewrite_share)
     stored.create(latest_deliveries(accepted_orders(odd_orders, "landing_date")))
+    as_created = data_files(tmp_path / "table")
     corrections = read_feed(spark, odd_dir, "order_corrections")
     for batch in [*thirds(corrections).items()] * 2:
         stored.merge(*batch)
@@ -107,7 +109,8 @@ def test_the_latest_correction_wins_in_any_batches(spark, tmp_path, odd_dir, odd
     assert_same_rows(stored.read(), sql_rows(odd_dir, "orders_upsert"))
 
     stored.merge("all of them again", corrections)
-    assert_same_rows(stored.read(), sql_rows(odd_dir, "orders_upsert"))
+    assert_same_rows(StoredOrders(spark, str(tmp_path)).read(), sql_rows(odd_dir, "orders_upsert"))
+    assert (data_files(tmp_path / "table") != as_created) == is_rewritten
 
 
 def test_the_latest_profile_change_wins_in_any_batches(spark, tmp_path, odd_dir, cut_off):

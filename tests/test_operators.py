@@ -181,7 +181,8 @@ def test_a_sample_gives_each_copy_the_chance_of_any_other_row(spark):
 
 
 @pytest.mark.parametrize("tasks", [1, 9])
-def test_frequent_values_among_more_values_than_a_summary_holds(spark, tasks):
+def test_frequent_values_among_more_values_than_a_summary_holds(spark, configure, tasks):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     counts = {"hot": 6_000, "just enough": 200, "too few": 99, "": 3_000, None: 3_000}
     values = [*Counter(counts).elements()]
     values += map(str, range(20_000 - len(values)))

@@ -49,8 +49,11 @@ def test_scan_gives_one_row_per_line_however_malformed(spark, tmp_path):
     assert (*HEADER.split(","), FILE) in rows
 
 
-def test_scan_without_files_gives_no_rows(spark, tmp_path):
-    assert scan_landing(spark, f"{tmp_path}/date=*/channel=*/orders.csv").isEmpty()
+def test_a_pattern_that_matches_nothing_is_an_error_unless_allowed(spark, tmp_path):
+    pattern = f"{tmp_path}/date=*/channel=*/orders.csv"
+    assert scan_landing(spark, pattern, missing_ok=True).isEmpty()
+    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
+        scan_landing(spark, pattern)
 
 
 def test_a_file_read_in_pieces_has_one_header(spark, configure, tmp_path):

@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import json
+import logging
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -107,7 +108,7 @@ def star(spark: SparkSession, args: Arguments) -> Report:
 
 def night(spark: SparkSession, args: Arguments) -> Report:
     """Run the gate and then the star build, continuing where a run of the same id stopped."""
-    options = {"file_format": args.format, "stop_after": args.stop_after}
+    options = {"gate": _gate(args), "file_format": args.format, "stop_after": args.stop_after}
     nightly.run_nightly(spark, args.pattern, args.output, args.run_id, **options)
 
 
@@ -229,7 +230,7 @@ def build_parser() -> argparse.ArgumentParser:
     building.add_argument("--drop-copies", action="store_true", help="keep one of each set of equal orders")
     building.add_argument("--drop-undated", action="store_true", help="leave out orders without a readable date")
 
-    running = add(night, ["pattern", "output"], stored)
+    running = add(night, ["pattern", "output"], stored, gated)
     running.add_argument("--run-id", required=True, help="names the run, for example by its date")
     running.add_argument("--stop-after", choices=nightly.STAGES)
 
@@ -260,6 +261,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command, and print its report: counts as a line of JSON, a table by its first rows."""
     args = build_parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     with scratch_scope():
         report = args.command(build_session(), args)
         if isinstance(report, DataFrame):

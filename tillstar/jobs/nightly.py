@@ -1,11 +1,13 @@
 """The nightly run: from landing files through the quality gate to the stored star schema."""
 
-from functools import cached_property
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.jobs.quality_gate import read_quarantine, run_quality_gate
 from tillstar.jobs.star_schema import StarFolders, staged_orders
+from tillstar.quality.gate import STANDARD_GATE, Gate
+from tillstar.session import concurrently
 from tillstar.sources.ledger import Ledger
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.tables import Format, literal_table
@@ -23,59 +25,38 @@ def run_nightly(
     output_root: str,
     run_id: str,
     *,
+    gate: Gate = STANDARD_GATE,
     file_format: Format = Format.CSV,
+    missing_ok: bool = False,
     stop_after: str | None = None,
 ) -> StarFolders:
     """Replace `staging`, `quarantine` and `star` below the output root, and check that every row read is in them.
 
     Finished stages are recorded under the run id, such as the night's date. Starting the same run again continues
     after the last finished stage, while a new id rebuilds everything. `stop_after` ends the run after that stage.
+    The stages share nothing but stored tables, so any of them can be the first after a restart.
     """
-    night = _Night(spark, landing_pattern, output_root, file_format)
-    stages = dict(zip(STAGES, (night.gate, night.dimensions, night.fact, night.reconcile)))
-    with scratch_scope():
-        Ledger(spark, f"{output_root}/_runs").run_steps(run_id, stages, stop_after)
-    return night.star
-
-
-class _Night:
-    """The stages of one run. They share nothing but stored tables, so any of them can be the first after a restart."""
-
-    def __init__(self, spark: SparkSession, landing_pattern: str, root: str, file_format: Format):
-        self._spark = spark
-        self._landing_pattern = landing_pattern
-        self._format = file_format
-        self._staging = f"{root}/staging"
-        self._quarantine = f"{root}/quarantine"
-        self._summary = f"{root}/gate_summary"
-        self.star = StarFolders(spark, f"{root}/star", file_format)
+    staging, quarantine, summary = (f"{output_root}/{name}" for name in ("staging", "quarantine", "gate_summary"))
+    star = StarFolders(spark, f"{output_root}/star", file_format)
 
-    @cached_property
-    def _orders(self) -> DataFrame:
-        return staged_orders(self._spark, self._staging, self._format)
+    @cache
+    def orders() -> DataFrame:
+        return staged_orders(spark, staging, file_format)
 
-    def gate(self) -> None:
+    def run_gate() -> None:
+        options = {"gate": gate, "file_format": file_format, "missing_ok": missing_ok, "preview": False}
         # An empty side is written too; otherwise last night's rows would be taken for tonight's.
-        counts = run_quality_gate(
-            self._spark,
-            self._landing_pattern,
-            self._staging,
-            self._quarantine,
-            file_format=self._format,
-            replace_empty=True,
-            preview=False,
-        )
-        literal_table(self._spark, [counts]).write.mode("overwrite").parquet(self._summary)
+        counts = run_quality_gate(spark, landing_pattern, staging, quarantine, replace_empty=True, **options)
+        literal_table(spark, [counts]).write.mode("overwrite").parquet(summary)
 
-    def dimensions(self) -> None:
-        self.star.write_dimensions(self._orders)
-
-    def fact(self) -> None:
-        self.star.write_fact(self._orders)
-
-    def reconcile(self) -> None:
-        read = self._spark.read.parquet(self._summary).first()["total"]
-        facts = self.star.read("fact_sales").count()
-        quarantined = read_quarantine(self._spark, self._quarantine, self._format).count()
+    def reconcile() -> None:
+        read = spark.read.parquet(summary).first()["total"]
+        stored = star.read("fact_sales"), read_quarantine(spark, quarantine, file_format)
+        facts, quarantined = concurrently(spark, [table.count for table in stored])
         if facts + quarantined != read:
             raise ReconciliationError(f"read {read} rows, but stored {facts} facts and quarantined {quarantined}")
+
+    stages = (run_gate, lambda: star.write_dimensions(orders()), lambda: star.write_fact(orders()), reconcile)
+    with scratch_scope():
+        Ledger(spark, f"{output_root}/_runs").run_steps(run_id, dict(zip(STAGES, stages)), stop_after)
+    return star

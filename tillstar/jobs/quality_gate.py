@@ -23,14 +23,16 @@ def run_quality_gate(
     gate: Gate = STANDARD_GATE,
     file_format: Format = Format.CSV,
     replace_empty: bool = False,
+    missing_ok: bool = False,
     preview: bool = True,
 ) -> dict[str, int]:
     """Check the files that match a pattern, replace staging and quarantine, and return the gate's nine counts.
 
-    A side without rows is not written, so its earlier output stays, unless `replace_empty` is set. With `preview`
-    the schema and a few rows are printed first, for whoever reads the job's log.
+    A side without rows is not written, so its earlier output stays, unless `replace_empty` is set. `missing_ok`
+    allows a pattern that matches no file. With `preview` the schema and a few rows are printed for the job's log.
     """
-    with default_settings(spark, small_file_settings(spark)), cached(scan_landing(spark, landing_pattern)) as rows:
+    landed = scan_landing(spark, landing_pattern, missing_ok)
+    with default_settings(spark, small_file_settings(spark)), cached(landed) as rows:
         counts = gate.summary(rows).first().asDict()
         if preview:
             rows.printSchema()

@@ -10,7 +10,7 @@ from tillstar.operators.rules import breaks_any
 from tillstar.quality.gate import STANDARD_GATE, Gate
 from tillstar.schemas import FEEDS
 from tillstar.session import concurrently
-from tillstar.sources.batch_store import BatchStore
+from tillstar.sources.batch_store import Batch, BatchStore
 from tillstar.sources.tables import empty_table
 from tillstar.star.orders import TYPED_COLUMNS, type_orders
 
@@ -22,47 +22,69 @@ def _is_delete() -> Column:
 class StoredOrders:
     """One row per order id, kept current by a feed of replacements and cancellations.
 
-    The winning message of every corrected order is kept beside the orders. A new message is applied only if it beats
+    The winning message of every corrected order is kept beside the orders. A new message counts only if it beats
     that one, so the latest message wins in whatever order and batches the messages arrive.
+
+    A small batch is not worth rewriting all orders for. Its winners are laid over the table when that is read, until
+    those that have gathered this way amount to `rewrite_share` of the orders.
     """
 
     _MESSAGE_ORDER = ("sent_at", "correction_id")
 
-    def __init__(self, spark: SparkSession, root: str, gate: Gate = STANDARD_GATE):
-        self._store = BatchStore(spark, root)
+    def __init__(self, spark: SparkSession, root: str, gate: Gate = STANDARD_GATE, rewrite_share: float = 0.01):
+        self._spark = spark
+        self._table = BatchStore(spark, f"{root}/table")
+        self._messages = BatchStore(spark, f"{root}/messages")
         self._gate = gate
+        self._rewrite_share = rewrite_share
 
     def create(self, orders: DataFrame) -> None:
         """Start the table from typed orders with unique ids, unless it exists."""
-        if not self._store.is_empty:
-            return
-        with self._store.new_batch("create") as batch:
-            batch.replace("orders", orders.select(*TYPED_COLUMNS, F.lit(None).cast("bigint").alias("correction_id")))
+        self._rewrite(0, orders.select(*TYPED_COLUMNS, F.lit(None).cast("bigint").alias("correction_id")))
 
     def merge(self, batch_id: str, corrections: DataFrame) -> None:
         """Apply a batch of corrections once. Messages that name no order or fail the gate go to the quarantine."""
-        if batch_id in self._store:
+        if batch_id in self._messages:
             return
-        is_sound_upsert = (F.col("change_type") == "upsert") & ~breaks_any(self._gate.rules)
-        is_valid = (trimmed(F.col("order_id")).isNotNull() & (_is_delete() | is_sound_upsert)).eqNullSafe(True)
-        before = self._store.latest
-        with self._store.new_batch(batch_id) as batch:
-            batch.append("quarantine", corrections.where(~is_valid))
-            messages = type_orders(corrections.where(is_valid), *self._MESSAGE_ORDER, "change_type")
-            messages = messages.withColumn("batch_no", F.lit(batch.number))
-            earlier = before.read("winners") if before.previous else messages.limit(0)
-            winners = batch.replace("winners", upsert_latest(earlier, messages, ["order_id"], self._MESSAGE_ORDER))
-            applied = winners.where(F.col("batch_no") == batch.number)
-            untouched = before.read("orders").join(applied.select("order_id"), "order_id", "anti")
-            batch.replace("orders", untouched.unionByName(applied.where(~_is_delete()).select(untouched.columns)))
+        stored = self._table.latest.read("orders")
+        with self._messages.new_batch(batch_id) as batch:
+            self._store_messages(batch, corrections)
+        if self._pending().count() >= self._rewrite_share * stored.count():
+            self._rewrite(batch.number, self.read())
 
     def read(self) -> DataFrame:
         """The orders that stand, with the `correction_id` that last replaced each, if any."""
-        return self._store.latest.read("orders")
+        orders, pending = self._table.latest.read("orders"), self._pending()
+        if pending is None:
+            return orders
+        untouched = orders.join(pending.select("order_id"), "order_id", "anti")
+        return untouched.unionByName(pending.where(~_is_delete()).select(orders.columns))
 
     def quarantine(self) -> DataFrame:
         """The corrections that were set aside."""
-        return self._store.latest.read_appended("quarantine")
+        return self._messages.latest.read_appended("quarantine")
+
+    def _store_messages(self, batch: Batch, corrections: DataFrame) -> None:
+        is_sound_upsert = (F.col("change_type") == "upsert") & ~breaks_any(self._gate.rules)
+        is_valid = (trimmed(F.col("order_id")).isNotNull() & (_is_delete() | is_sound_upsert)).eqNullSafe(True)
+        valid = corrections.where(is_valid).withColumn("batch_no", F.lit(batch.number))
+        messages = type_orders(valid, *self._MESSAGE_ORDER, "change_type", "batch_no")
+        earlier = batch.previous.read("winners") if batch.previous else messages.limit(0)
+        winners = upsert_latest(earlier, messages, ["order_id"], self._MESSAGE_ORDER)
+        invalid = corrections.where(~is_valid)
+        writes = [lambda: batch.replace("winners", winners), lambda: batch.append("quarantine", invalid)]
+        concurrently(self._spark, writes)
+
+    def _rewrite(self, batch_no: int, orders: DataFrame) -> None:
+        if f"through-{batch_no}" not in self._table:
+            with self._table.new_batch(f"through-{batch_no}") as batch:
+                batch.replace("orders", orders)
+
+    def _pending(self) -> DataFrame | None:
+        """The winners of the batches since the table was last written; None if there has been no such batch."""
+        merged = self._messages.finished_batches
+        written = next(number for number in range(merged, -1, -1) if f"through-{number}" in self._table)
+        return self._messages.latest.read("winners").where(F.col("batch_no") > written) if written < merged else None
 
 
 class StoredProfiles:

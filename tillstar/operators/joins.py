@@ -1,5 +1,6 @@
 """Joining a table to many rows, when one key may hold a large share of those rows."""
 
+import logging
 import re
 from collections.abc import Sequence
 from functools import reduce
@@ -12,6 +13,8 @@ from pyspark.sql.types import ArrayType, BinaryType, DataType, MapType, StringTy
 from tillstar.session import shuffle_tasks
 from tillstar.sources.scratch import materialize_and_measure
 
+log = logging.getLogger(__name__)
+
 # A key with more rows than this is split into parts of about this size. The session setting overrides the default.
 HOT_KEY_ROWS_SETTING = "spark.tillstar.hotKeyRows"
 HOT_KEY_ROWS = 10_000
@@ -53,7 +56,9 @@ class Lookup:
         `spread_by` can name a column that varies among the rows of a hot key, which spreads them more evenly.
         """
         keys = self._keys
-        if self._bytes <= broadcast_limit(self._spark):
+        is_small = self._bytes <= broadcast_limit(self._spark)
+        log.info("%s %d bytes to join on %s", "broadcasting" if is_small else "shuffling", self._bytes, ", ".join(keys))
+        if is_small:
             entries = F.broadcast(self.table)
         else:
             rows, entries = self._salted(rows, spread_by)

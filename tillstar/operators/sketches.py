@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import is_missing
@@ -13,15 +13,19 @@ DISTINCT_PRECISION = 14
 # KLL sketches of this size take at most 100 KiB each, and place a value within about 0.1% of its true rank.
 QUANTILE_SKETCH_SIZE = 4_000
 
+# Summaries of a whole table are first combined in this many groups, so that no task receives one from every other.
+_FIRST_LEVEL_GROUPS = 256
 
-def distinct_sketch(value: Column | str) -> Column:
+
+def distinct_sketch(value: Column | str, precision: int = DISTINCT_PRECISION) -> Column:
     """Aggregate: a sketch of the distinct non-null values."""
-    return F.hll_sketch_agg(value, DISTINCT_PRECISION)
+    return F.hll_sketch_agg(value, precision)
 
 
-def distinct_estimate(sketch: str) -> Column:
-    """Aggregate: the estimated number of distinct values behind a column of sketches, shared ones counting once."""
-    return F.hll_sketch_estimate(F.hll_union_agg(sketch))
+def distinct_estimate(sketch: str, over: WindowSpec | None = None) -> Column:
+    """Aggregate: the estimated number of distinct values behind the sketches of a group, or of a window frame."""
+    union = F.hll_union_agg(sketch)
+    return F.hll_sketch_estimate(union.over(over) if over else union)
 
 
 def quantile_estimates(value: str, shares: Sequence[float]) -> Column:
@@ -37,9 +41,20 @@ def frequent_values(rows: DataFrame, columns: Sequence[str], share: float) -> Da
     summaries track so many values that a count is off by less than a quarter of the share, in any row order.
     """
     candidates = int(2 / share) + 1
-    sizes = F.lit(candidates), F.lit(10 * candidates)
-    tops = [F.call_function("approx_top_k", F.col(name), *sizes).alias(name) for name in columns]
-    summaries = rows.agg(F.count("*").alias("_total"), *tops).unpivot("_total", list(columns), "key_column", "top")
+    tracked = F.lit(10 * candidates)
+
+    def summary(name: str) -> Column:
+        return F.call_function("approx_top_k_accumulate", F.col(name), tracked).alias(name)
+
+    def top(name: str) -> Column:
+        combined = F.call_function("approx_top_k_combine", F.col(name), tracked)
+        return F.call_function("approx_top_k_estimate", combined, F.lit(candidates)).alias(name)
+
+    grouped = rows.groupBy(F.spark_partition_id() % _FIRST_LEVEL_GROUPS)
+    first_level = grouped.agg(F.count("*").alias("_total"), *map(summary, columns))
+    # Combining fails on no summaries at all, which a task would be asked to do if there were no group key.
+    tops = first_level.groupBy(F.lit(True)).agg(F.sum("_total").alias("_total"), *map(top, columns))
+    summaries = tops.unpivot("_total", list(columns), "key_column", "top")
     values = summaries.select("_total", "key_column", F.inline("top").alias("key_value", "row_estimate"))
     frequent = F.col("row_estimate") >= 0.75 * share * F.col("_total")
     return values.where(frequent & ~is_missing(F.col("key_value"))).drop("_total")

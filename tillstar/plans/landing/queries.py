@@ -18,7 +18,7 @@ def landing_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line of the depots' order files as a row of text, however malformed, with the file it came from."""
-    return scan_landing(spark, inputs.depot_files(spark, data_dir))
+    return scan_landing(spark, inputs.depot_files(spark, data_dir), missing_ok=True)
 
 
 def landing_path_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

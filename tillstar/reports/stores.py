@@ -10,6 +10,9 @@ from tillstar.operators.filters import keep_filled
 from tillstar.operators.history import so_far
 from tillstar.operators.sketches import distinct_estimate, distinct_sketch, quantile_estimates
 
+# There is a sketch for every store and day, so they are kept to 8 KiB, for a standard error of 1.2%.
+STORE_DAY_PRECISION = 13
+
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 
@@ -38,16 +41,18 @@ def active_customers(orders: DataFrame, window_days: int = 28) -> DataFrame:
     Orders are read once into a sketch per store and day; the windows combine those sketches.
     """
     sketches = orders.groupBy("store_id", "order_date").agg(
-        F.count("customer_id").alias("orders"), distinct_sketch("customer_id").alias("sketch")
+        F.count("customer_id").alias("orders"), distinct_sketch("customer_id", STORE_DAY_PRECISION).alias("sketch")
     )
     days, span = materialize_with_span(sketches, "order_date")
     used = days.dropna(subset=["store_id", "order_date"]).where(F.col("orders") > 0)
     counts_on = days_between(F.col("order_date"), F.least(F.date_add("order_date", window_days - 1), span.last))
-    return (
-        used.repartition("store_id")
-        .withColumn("date", F.explode(counts_on))
-        .groupBy("store_id", "date")
-        .agg(F.sum("orders").alias("window_orders"), distinct_estimate("sketch").alias("active_customers"))
+    reported = used.select("store_id", F.explode(counts_on).alias("date")).distinct()
+    trailing = Window.partitionBy("store_id").orderBy(F.unix_date("date")).rangeBetween(1 - window_days, 0)
+    return reported.join(used.withColumnRenamed("order_date", "date"), reported.columns, "left").select(
+        "store_id",
+        "date",
+        F.sum("orders").over(trailing).alias("window_orders"),
+        distinct_estimate("sketch", trailing).alias("active_customers"),
     )
 
 

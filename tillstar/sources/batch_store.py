@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillstar.sources.ledger import Ledger
 
@@ -16,39 +17,47 @@ KEPT_COPIES = 3
 
 @dataclass(frozen=True)
 class Batch:
-    """The tables of a store as of one batch. Batches are numbered from 1."""
+    """The tables of a store as of one batch. Batches are numbered from 1.
+
+    `schemas` remembers the tables that this process has written, so that reading them takes no job to find out.
+    """
 
     spark: SparkSession
     root: str
     number: int
+    schemas: dict[str, StructType]
 
     @property
     def previous(self) -> "Batch | None":
         """The batch before this one."""
-        return Batch(self.spark, self.root, self.number - 1) if self.number > 1 else None
+        return Batch(self.spark, self.root, self.number - 1, self.schemas) if self.number > 1 else None
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Store the whole new content of a table, and return it as stored."""
-        return self._write(rows, self._copy(table))
+        return self._write(table, rows, self._copy(table))
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Store this batch's addition to a table, and return it as stored."""
-        return self._write(rows, f"{self.root}/{table}/batch_no={self.number}")
+        return self._write(table, rows, f"{self.root}/{table}/batch_no={self.number}")
 
     def read(self, table: str) -> DataFrame:
         """A table that every batch replaces."""
-        return self.spark.read.parquet(self._copy(table))
+        return self._read(table, self._copy(table))
 
     def read_appended(self, table: str) -> DataFrame:
         """All additions to a table up to this batch, each row with its `batch_no`."""
-        return self.spark.read.parquet(f"{self.root}/{table}").where(F.col("batch_no") <= self.number)
+        return self._read(table, f"{self.root}/{table}").where(F.col("batch_no") <= self.number)
 
     def _copy(self, table: str) -> str:
         return f"{self.root}/{table}/copy-{self.number % KEPT_COPIES}"
 
-    def _write(self, rows: DataFrame, path: str) -> DataFrame:
+    def _write(self, table: str, rows: DataFrame, path: str) -> DataFrame:
         rows.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(rows.schema).parquet(path)
+        self.schemas[table] = rows.schema
+        return self._read(table, path)
+
+    def _read(self, table: str, path: str) -> DataFrame:
+        return self.spark.read.load(path, "parquet", self.schemas.get(table))
 
 
 class BatchStore:
@@ -62,25 +71,31 @@ class BatchStore:
         self._spark = spark
         self._root = root
         self._ledger = Ledger(spark, f"{root}/_batches")
+        self._schemas: dict[str, StructType] = {}
 
     def __contains__(self, batch_id: str) -> bool:
         return batch_id in self._ledger
 
+    @property
+    def finished_batches(self) -> int:
+        """How many batches have been stored."""
+        return len(self._ledger)
+
     @property
     def is_empty(self) -> bool:
         """Whether no batch has finished yet."""
-        return len(self._ledger) == 0
+        return self.finished_batches == 0
 
     @property
     def latest(self) -> Batch:
         """The last finished batch."""
-        finished = len(self._ledger)
+        finished = self.finished_batches
         if not finished:
             raise LookupError(f"no batch has been stored in {self._root} yet")
-        return Batch(self._spark, self._root, finished)
+        return Batch(self._spark, self._root, finished, self._schemas)
 
     @contextmanager
     def new_batch(self, batch_id: str) -> Iterator[Batch]:
         """Write the next batch within the block. It counts only if the block ends without an error."""
-        yield Batch(self._spark, self._root, len(self._ledger) + 1)
+        yield Batch(self._spark, self._root, self.finished_batches + 1, self._schemas)
         self._ledger.record(batch_id)

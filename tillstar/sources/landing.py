@@ -1,6 +1,5 @@
 """The landing area: CSV files of orders in one `date=<day>/channel=<channel>` folder per delivery."""
 
-import logging
 import re
 from collections.abc import Iterator, Sequence
 from uuid import uuid4
@@ -18,8 +17,6 @@ from tillstar.session import default_settings, small_file_settings
 from tillstar.sources import filesystem
 from tillstar.sources.tables import CSV_READING, empty_table, is_clustered, partition_writer, rebalanced, stream_reader
 
-log = logging.getLogger(__name__)
-
 # Where deliveries lie: folders below a landing root, and files below a root that holds one folder per depot.
 FOLDER_PATTERN = "date=*/channel=*"
 DEPOT_FILE_PATTERN = "*/date=*/channel=*/orders.csv"
@@ -79,21 +76,22 @@ def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, patte
     return _read_orders(spark, reader, pattern).select(*ORDER_COLUMNS, _source_file(segments_below_root))
 
 
-def scan_landing(spark: SparkSession, pattern: str) -> DataFrame:
+def scan_landing(spark: SparkSession, pattern: str, missing_ok: bool = False) -> DataFrame:
     """The orders in all files that match a pattern, as text, with each row's `source_file`.
 
     These files come from outside, so every line is one row and a stray quote cannot swallow the lines after it.
     A file's first line is its header, whatever it says. Fields map by position: absent ones are null and surplus
     ones are dropped. `channel` is the row's own, not the folder's. `source_file` is relative to the landing
     root, which is the part of the pattern before the first folder with a wildcard.
+
+    A pattern that matches no file is more often a mistake than a quiet day, so it is an error unless `missing_ok`.
     """
     try:
         return _scan(spark, spark.read, pattern)
     except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        log.warning("no landing file matches %s", pattern)
-        return empty_table(spark, QUARANTINE)
+        if missing_ok and error.getCondition() == "PATH_NOT_FOUND":
+            return empty_table(spark, QUARANTINE)
+        raise
 
 
 def with_folder_values(scanned: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """A durable record of finished work, so that a job can be stopped at any point and started again."""
 
+import logging
 from collections.abc import Callable, Mapping
 from urllib.parse import quote
 
@@ -7,6 +8,8 @@ from pyspark.sql import SparkSession
 
 from tillstar.sources import filesystem
 
+log = logging.getLogger(__name__)
+
 
 class Ledger:
     """A set of names kept as empty marker files in one folder. It serves one writer at a time."""
@@ -24,6 +27,7 @@ class Ledger:
     def record(self, name: str) -> None:
         """Mark a piece of work as finished."""
         filesystem.create_marker(self._spark, self._marker(name))
+        log.info("finished %s, recorded in %s", name, self._folder)
 
     def has_step(self, run: str, step: str) -> bool:
         """Whether a run has finished a step."""
@@ -37,7 +41,9 @@ class Ledger:
         if stop_after is not None and stop_after not in steps:
             raise ValueError(f"unknown step {stop_after!r}; the steps are {', '.join(steps)}")
         for name, step in steps.items():
-            if not self.has_step(run, name):
+            if self.has_step(run, name):
+                log.info("skipping %s-%s, which finished earlier", run, name)
+            else:
                 step()
                 self.record(f"{run}-{name}")
             if name == stop_after:
