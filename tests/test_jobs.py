@@ -133,6 +133,15 @@ def test_a_night_without_passing_rows_does_not_reuse_the_night_before(spark, tmp
     assert run_nightly(spark, land(tmp_path, BAD), f"{tmp_path}/output", "tuesday").read("fact_sales").isEmpty()
 
 
+def test_a_wrong_pattern_stops_the_night_before_anything_is_replaced(spark, tmp_path):
+    pattern, output = land(tmp_path, GOOD), tmp_path / "output"
+    run_nightly(spark, pattern, str(output), "monday", stop_after="gate")
+    before = data_files(output)
+    with pytest.raises(FileNotFoundError):
+        run_nightly(spark, pattern.replace("orders.csv", "order.csv"), str(output), "tuesday")
+    assert data_files(output) == before
+
+
 def test_a_nightly_run_fails_if_rows_appear_on_the_way(spark, tmp_path):
     pattern, output = land(tmp_path, GOOD + BAD), tmp_path / "output"
     run_nightly(spark, pattern, str(output), "monday", stop_after="gate")

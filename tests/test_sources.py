@@ -49,11 +49,23 @@ def test_scan_gives_one_row_per_line_however_malformed(spark, tmp_path):
     assert (*HEADER.split(","), FILE) in rows
 
 
-def test_a_pattern_that_matches_nothing_is_an_error_unless_allowed(spark, tmp_path):
-    pattern = f"{tmp_path}/date=*/channel=*/orders.csv"
-    assert scan_landing(spark, pattern, missing_ok=True).isEmpty()
-    with pytest.raises(PySparkException, match="PATH_NOT_FOUND"):
-        scan_landing(spark, pattern)
+@pytest.mark.parametrize(
+    ("pattern", "expected"),
+    [
+        ("date=*/channel=*/orders.csv", ["date=1/channel=a/orders.csv", "date=22/channel=a/orders.csv"]),
+        ("date=?/channel=*/orders.csv", ["date=1/channel=a/orders.csv"]),
+        ("date=*/*.csv", ["date=1/orders.csv"]),
+        ("date=2*/channel=*", ["date=22/channel=a/orders.csv", "date=22/channel=a/old/orders.csv"]),
+        ("date=1/channel=a/orders.csv", ["orders.csv"]),
+        ("date=*/channel=*/order.csv", []),
+        ("day=*/channel=*/orders.csv", []),
+    ],
+)
+def test_scan_reads_the_files_of_its_pattern_and_names_them_from_the_root(spark, tmp_path, pattern, expected):
+    folders = ["date=1", "date=1/channel=a", "date=1/backup", "date=22/channel=a", "date=22/channel=a/old"]
+    root = tmp_path / "caf\u00e9 100%"
+    write_files(root, {f"{folder}/orders.csv": f"{HEADER}\na" for folder in folders})
+    assert sorted(row.source_file for row in scan_landing(spark, f"{root}/{pattern}").collect()) == sorted(expected)
 
 
 def test_a_file_read_in_pieces_has_one_header(spark, configure, tmp_path):

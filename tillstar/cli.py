@@ -5,6 +5,7 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,8 @@ ORDER_STREAMS = {
     "dedupe": DedupeStream,
     "daily-sales": DailySalesStream,
     "customer-tiers": CustomerTierStream,
-    "dim-product": lambda spark, root: DimensionStream(spark, root, PRODUCTS),
-    "dim-customer": lambda spark, root: DimensionStream(spark, root, CUSTOMERS),
+    "dim-product": partial(DimensionStream, dimension=PRODUCTS),
+    "dim-customer": partial(DimensionStream, dimension=CUSTOMERS),
 }
 
 # What each path argument names.
@@ -77,8 +78,16 @@ def audit(spark: SparkSession, args: Arguments) -> Report:
 
 def gate(spark: SparkSession, args: Arguments) -> Report:
     """Check landing files, and replace staging and quarantine."""
-    options = {"gate": _gate(args), "file_format": args.format, "replace_empty": args.replace_empty}
-    return run_quality_gate(spark, args.pattern, args.staging, args.quarantine, **options)
+    return run_quality_gate(
+        spark,
+        args.pattern,
+        args.staging,
+        args.quarantine,
+        gate=_gate(args),
+        file_format=args.format,
+        replace_empty=args.replace_empty,
+        allow_empty=args.allow_empty,
+    )
 
 
 def gate_new(spark: SparkSession, args: Arguments) -> Report:
@@ -108,8 +117,8 @@ def star(spark: SparkSession, args: Arguments) -> Report:
 
 def night(spark: SparkSession, args: Arguments) -> Report:
     """Run the gate and then the star build, continuing where a run of the same id stopped."""
-    options = {"gate": _gate(args), "file_format": args.format, "stop_after": args.stop_after}
-    nightly.run_nightly(spark, args.pattern, args.output, args.run_id, **options)
+    options = {"gate": _gate(args), "file_format": args.format, "allow_empty": args.allow_empty}
+    nightly.run_nightly(spark, args.pattern, args.output, args.run_id, stop_after=args.stop_after, **options)
 
 
 def publish(spark: SparkSession, args: Arguments) -> Report:
@@ -133,8 +142,9 @@ def load_fact(spark: SparkSession, args: Arguments) -> Report:
 
 def upsert_orders(spark: SparkSession, args: Arguments) -> Report:
     """Apply a batch of corrections to the stored orders, which the first run creates from the raw orders."""
-    stored = StoredOrders(spark, args.output)
-    stored.create(latest_deliveries(accepted_orders(_feed(spark, args.raw_orders, "raw_orders"), "landing_date")))
+    stored = StoredOrders(spark, args.output, _gate(args))
+    orders = accepted_orders(_feed(spark, args.raw_orders, "raw_orders"), "landing_date", gate=_gate(args))
+    stored.create(latest_deliveries(orders))
     stored.merge(args.batch_id, _feed(spark, args.corrections, "order_corrections"))
 
 
@@ -158,14 +168,14 @@ def stream_gate(spark: SparkSession, args: Arguments) -> Report:
 
 def stream_orders(spark: SparkSession, args: Arguments) -> Report:
     """Keep a table up to date from the files that are added to the raw orders."""
-    job = ORDER_STREAMS[args.table](spark, args.output)
+    job = ORDER_STREAMS[args.table](spark, args.output, gate=_gate(args))
     job.start(_feed_stream(spark, args.raw_orders, "raw_orders"), interval=args.interval).awaitTermination()
 
 
 def stream_facts(spark: SparkSession, args: Arguments) -> Report:
     """Turn new raw orders into facts against the stored dimensions."""
     folders = StarFolders(spark, args.star, args.format)
-    job = FactStream(spark, args.output, folders.read("dim_product"), folders.read("dim_customer"))
+    job = FactStream(spark, args.output, folders.read("dim_product"), folders.read("dim_customer"), _gate(args))
     job.start(_feed_stream(spark, args.raw_orders, "raw_orders"), interval=args.interval).awaitTermination()
 
 
@@ -196,10 +206,11 @@ def _gate(args: Arguments) -> Gate:
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands. Its result has the chosen command's function in `command`."""
-    stored, gated, batched, streamed = (argparse.ArgumentParser(add_help=False) for _ in range(4))
+    stored, gated, landed, batched, streamed = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("--format", type=Format, choices=list(Format), default=Format.CSV, help="of stored tables")
     gated.add_argument("--last-product-id", type=int, default=LAST_PRODUCT_ID, help="accept the products up to this")
     gated.add_argument("--any-spelling", action="store_true", help="accept product ids such as '007' and ' 7'")
+    landed.add_argument("--allow-empty", action="store_true", help="do not fail if no order has landed")
     batched.add_argument("--batch-id", required=True, help="a batch is applied once, however often it is run")
     streamed.add_argument("--interval", help="keep running, with a batch this often; by default catch up and stop")
 
@@ -219,7 +230,7 @@ def build_parser() -> argparse.ArgumentParser:
     auditing = add(audit, ["landing", "output"])
     auditing.add_argument("--files", default=DEPOT_FILE_PATTERN, help="pattern of the order files below the root")
 
-    gating = add(gate, ["pattern", "staging", "quarantine"], stored, gated)
+    gating = add(gate, ["pattern", "staging", "quarantine"], stored, gated, landed)
     gating.add_argument("--replace-empty", action="store_true", help="also replace a side that has no rows")
 
     add(gate_new, ["landing", "output"], gated)
@@ -230,7 +241,7 @@ def build_parser() -> argparse.ArgumentParser:
     building.add_argument("--drop-copies", action="store_true", help="keep one of each set of equal orders")
     building.add_argument("--drop-undated", action="store_true", help="leave out orders without a readable date")
 
-    running = add(night, ["pattern", "output"], stored, gated)
+    running = add(night, ["pattern", "output"], stored, gated, landed)
     running.add_argument("--run-id", required=True, help="names the run, for example by its date")
     running.add_argument("--stop-after", choices=nightly.STAGES)
 
@@ -240,13 +251,15 @@ def build_parser() -> argparse.ArgumentParser:
     merging.add_argument("--dimension", choices=list(DIMENSIONS), required=True)
 
     add(load_fact, ["staging", "output"], stored, batched)
-    add(upsert_orders, ["raw_orders", "corrections", "output"], batched)
+    add(upsert_orders, ["raw_orders", "corrections", "output"], gated, batched)
     add(upsert_profiles, ["updates", "output"], batched)
     add(upsert_stores, ["star", "directory", "output"], stored, batched)
 
+    following = add(stream_orders, ["raw_orders", "output"], gated, streamed)
+    following.add_argument("--table", choices=ORDER_STREAMS, required=True)
+
     add(stream_gate, ["pattern", "output"], gated, streamed)
-    add(stream_orders, ["raw_orders", "output"], streamed).add_argument("--table", choices=ORDER_STREAMS, required=True)
-    add(stream_facts, ["raw_orders", "star", "output"], stored, streamed)
+    add(stream_facts, ["raw_orders", "star", "output"], stored, gated, streamed)
     add(stream_corrections, ["raw_orders", "corrections", "output"], streamed)
 
     queries = catalog.all_queries()

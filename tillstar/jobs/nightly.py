@@ -27,7 +27,7 @@ def run_nightly(
     *,
     gate: Gate = STANDARD_GATE,
     file_format: Format = Format.CSV,
-    missing_ok: bool = False,
+    allow_empty: bool = False,
     stop_after: str | None = None,
 ) -> StarFolders:
     """Replace `staging`, `quarantine` and `star` below the output root, and check that every row read is in them.
@@ -44,7 +44,7 @@ def run_nightly(
         return staged_orders(spark, staging, file_format)
 
     def run_gate() -> None:
-        options = {"gate": gate, "file_format": file_format, "missing_ok": missing_ok, "preview": False}
+        options = {"gate": gate, "file_format": file_format, "allow_empty": allow_empty, "preview": False}
         # An empty side is written too; otherwise last night's rows would be taken for tonight's.
         counts = run_quality_gate(spark, landing_pattern, staging, quarantine, replace_empty=True, **options)
         literal_table(spark, [counts]).write.mode("overwrite").parquet(summary)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.quality.gate import STANDARD_GATE, Gate
 from tillstar.schemas import ORDER_TEXT, QUARANTINE
-from tillstar.session import concurrently, default_settings, small_file_settings
+from tillstar.session import SMALL_FILE_SETTINGS, concurrently, default_settings
 from tillstar.sources.landing import scan_landing
 from tillstar.sources.scratch import cached
 from tillstar.sources.tables import Format, in_few_files, read_table, table_writer
@@ -23,17 +23,19 @@ def run_quality_gate(
     gate: Gate = STANDARD_GATE,
     file_format: Format = Format.CSV,
     replace_empty: bool = False,
-    missing_ok: bool = False,
+    allow_empty: bool = False,
     preview: bool = True,
 ) -> dict[str, int]:
     """Check the files that match a pattern, replace staging and quarantine, and return the gate's nine counts.
 
-    A side without rows is not written, so its earlier output stays, unless `replace_empty` is set. `missing_ok`
-    allows a pattern that matches no file. With `preview` the schema and a few rows are printed for the job's log.
+    A side without rows is not written, so its earlier output stays, unless `replace_empty` is set. Finding no rows
+    at all is more often a wrong pattern than a quiet day, so it is an error unless `allow_empty` is set. With
+    `preview` the schema and a few rows are printed, for whoever reads the job's log.
     """
-    landed = scan_landing(spark, landing_pattern, missing_ok)
-    with default_settings(spark, small_file_settings(spark)), cached(landed) as rows:
+    with default_settings(spark, SMALL_FILE_SETTINGS), cached(scan_landing(spark, landing_pattern)) as rows:
         counts = gate.summary(rows).first().asDict()
+        if not counts["total"] and not allow_empty:
+            raise FileNotFoundError(f"no file with orders matches {landing_pattern}")
         if preview:
             rows.printSchema()
             rows.show(PREVIEW_ROWS, truncate=False)

@@ -26,7 +26,7 @@ class NullRule(StrEnum):
     """Null is a value like any other and gets a version of its own."""
 
     SKIP = "skip"
-    """It is left out."""
+    """It changes nothing: the last known value carries on."""
 
 
 def so_far(window: WindowSpec) -> WindowSpec:
@@ -41,16 +41,20 @@ def mark_changes(
 
     A null day counts as one day before all others.
     """
-    if nulls == NullRule.SKIP:
-        days = days.where(reduce(and_, [F.col(name).isNotNull() for name in tracked]))
     by_day = Window.partitionBy(*keys).orderBy(day)
+    if nulls == NullRule.SKIP:
+        known = F.when(reduce(and_, map(F.isnotnull, tracked)), F.struct(*tracked))
+        last_known = F.last(known, ignorenulls=True).over(so_far(by_day))
+        days = days.withColumns({name: last_known[name] for name in tracked})
     previous = {name: F.lag(name).over(by_day) for name in tracked}
     if nulls == NullRule.RESTART:
         starts = reduce(or_, [before.isNull() | (F.col(name) != before) for name, before in previous.items()])
         held = {name: F.when(starts, F.col(name)).otherwise(before) for name, before in previous.items()}
         return days.withColumns({"starts_version": starts.eqNullSafe(True), **held})
     changes = [~F.col(name).eqNullSafe(before) for name, before in previous.items()]
-    return days.withColumn("starts_version", reduce(or_, changes, F.row_number().over(by_day) == 1))
+    if nulls == NullRule.VERSION:
+        changes.append(F.row_number().over(by_day) == 1)
+    return days.withColumn("starts_version", reduce(or_, changes))
 
 
 def number_days(marked: DataFrame, keys: Sequence[str], day: str) -> DataFrame:

@@ -26,7 +26,7 @@ DRIFT_COLUMNS = ("product_id", "category", "store_id", "channel", "quantity")
 def quality_gate_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the quality job on the depot files, writing staging and quarantine, and return its nine counts."""
     pattern, output = inputs.depot_files(spark, data_dir), scratch_folder(spark, "gate")
-    counts = run_quality_gate(spark, pattern, f"{output}/staging", f"{output}/quarantine", missing_ok=True)
+    counts = run_quality_gate(spark, pattern, f"{output}/staging", f"{output}/quarantine", allow_empty=True)
     return literal_table(spark, [counts])
 
 

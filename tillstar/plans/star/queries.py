@@ -142,5 +142,5 @@ def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 def landing_to_star_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Do the nightly run on the depot files, pausing once after the dimensions, and return the stored fact."""
     pattern, output = inputs.depot_files(spark, data_dir), scratch_folder(spark, "nightly")
-    run_nightly(spark, pattern, output, "first-night", missing_ok=True, stop_after="dimensions")
-    return run_nightly(spark, pattern, output, "first-night", missing_ok=True).read("fact_sales")
+    run_nightly(spark, pattern, output, "first-night", allow_empty=True, stop_after="dimensions")
+    return run_nightly(spark, pattern, output, "first-night", allow_empty=True).read("fact_sales")

@@ -11,7 +11,11 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# By default a task reads at most 32 files, however small they are.
+SMALL_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": "512k"}
+
 SETTINGS = {
+    **SMALL_FILE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs the next operator a shuffle.
@@ -20,8 +24,6 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
-_LEAST_LISTING_TASKS = 16
-
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. No result depends on them, so any other session works too."""
@@ -31,32 +33,25 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return builder.getOrCreate()
 
 
-@contextmanager
-def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, give values to those runtime settings for which the user has chosen none."""
+def set_defaults(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Give values to those runtime settings for which the user has chosen none, and return their names."""
     unset = [name for name in settings if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, settings[name])
+    return unset
+
+
+@contextmanager
+def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Like `set_defaults`, for the length of the block."""
+    names = set_defaults(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in names:
             spark.conf.unset(name)
 
 
-def small_file_settings(spark: SparkSession) -> dict[str, str]:
-    """Settings for reading many small files.
-
-    Left alone, Spark lists each path in a task of its own and reads at most 32 files in one task, so that starting
-    the tasks takes longer than their work.
-    """
-    listing_tasks = max(2 * spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS)
-    return {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(listing_tasks),
-        "spark.sql.files.openCostInBytes": "512k",
-    }
-
-
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -13,9 +13,9 @@ from pyspark.sql.streaming import DataStreamReader
 
 from tillstar.functions.text import empty_as_null
 from tillstar.schemas import FEEDS, FOLDER_COLUMNS, ORDER_COLUMNS, ORDER_TEXT, QUARANTINE
-from tillstar.session import default_settings, small_file_settings
+from tillstar.session import set_defaults
 from tillstar.sources import filesystem
-from tillstar.sources.tables import CSV_READING, empty_table, is_clustered, partition_writer, rebalanced, stream_reader
+from tillstar.sources.tables import CSV_DIALECT, empty_table, is_clustered, partition_writer, rebalanced, stream_reader
 
 # Where deliveries lie: folders below a landing root, and files below a root that holds one folder per depot.
 FOLDER_PATTERN = "date=*/channel=*"
@@ -23,7 +23,9 @@ DEPOT_FILE_PATTERN = "*/date=*/channel=*/orders.csv"
 
 _BYTE_ORDER_MARK = "\ufeff"
 _FOLDER_OF_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
-_WILDCARD = re.compile(r"[*?\[{]")
+_LEAST_LISTING_TASKS = 16
+_ROOT_AND_REST = re.compile(r"([^*?\[{]*/)?(.*)")
+_CSV_FILES_BY_STARS = re.compile(r"[^?\[{\\]+/[^?\[{\\]*\.csv")
 _IRREGULAR_PATH = r"(?:\A|/)\.{0,2}(?:/|\z)"
 
 
@@ -59,37 +61,43 @@ def _unescape(text: Column) -> Column:
     return F.coalesce(F.when(text.contains("%"), decoded), text)
 
 
-def _source_file(segments: int) -> Column:
-    """The last segments of the path of each row's file, or the whole path for 0."""
-    path = F.col("_metadata.file_path")
-    return _unescape(F.substring_index(path, "/", -segments) if segments else path).alias("source_file")
+def _source_file(spark: SparkSession, root: str) -> Column:
+    """The path of each row's file below a root."""
+    prefix = filesystem.absolute(spark, root).rstrip("/") + "/"
+    return F.substr(_unescape(F.col("_metadata.file_path")), F.lit(len(prefix) + 1))
 
 
 def _read_orders(spark: SparkSession, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
-    with default_settings(spark, small_file_settings(spark)):
-        return reader.schema(ORDER_TEXT).options(**CSV_READING, mode="PERMISSIVE", recursiveFileLookup=True).csv(paths)
+    # Left alone, Spark starts a task for every path that it lists, which takes longer than reading small files. The
+    # setting has to stay, because a stream lists with the session that defined it for as long as it runs.
+    tasks = max(2 * spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS)
+    set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
+    return reader.schema(ORDER_TEXT).options(**CSV_DIALECT, mode="PERMISSIVE", recursiveFileLookup=True).csv(paths)
 
 
 def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-    wildcard = _WILDCARD.search(pattern)
-    segments_below_root = pattern[wildcard.start() :].count("/") + 1 if wildcard else 0
-    return _read_orders(spark, reader, pattern).select(*ORDER_COLUMNS, _source_file(segments_below_root))
+    root, below_root = _ROOT_AND_REST.fullmatch(pattern).groups("")
+    source_file = _source_file(spark, root or ".")
+    if not _CSV_FILES_BY_STARS.fullmatch(below_root):
+        return _read_orders(spark, reader, pattern).withColumn("source_file", source_file)
+    # Wildcards are expanded folder by folder on one machine, so the two widest levels are listed by tasks instead.
+    folders, *_, file_name = below_root.rsplit("/", 2)
+    rows = _read_orders(spark, reader.option("pathGlobFilter", file_name), root + folders)
+    return rows.withColumn("source_file", source_file).where(is_order_file(F.col("source_file"), below_root))
 
 
-def scan_landing(spark: SparkSession, pattern: str, missing_ok: bool = False) -> DataFrame:
+def scan_landing(spark: SparkSession, pattern: str) -> DataFrame:
     """The orders in all files that match a pattern, as text, with each row's `source_file`.
 
     These files come from outside, so every line is one row and a stray quote cannot swallow the lines after it.
     A file's first line is its header, whatever it says. Fields map by position: absent ones are null and surplus
     ones are dropped. `channel` is the row's own, not the folder's. `source_file` is relative to the landing
-    root, which is the part of the pattern before the first folder with a wildcard.
-
-    A pattern that matches no file is more often a mistake than a quiet day, so it is an error unless `missing_ok`.
+    root, which is the folder above the pattern's first wildcard. Without matching files there are no rows.
     """
     try:
         return _scan(spark, spark.read, pattern)
     except AnalysisException as error:
-        if missing_ok and error.getCondition() == "PATH_NOT_FOUND":
+        if error.getCondition() == "PATH_NOT_FOUND":
             return empty_table(spark, QUARANTINE)
         raise
 
@@ -142,7 +150,7 @@ def read_landing(spark: SparkSession, root: str, folders: Sequence[str] | None =
     if not paths:
         return empty_table(spark, FEEDS["raw_orders"]).withColumn("source_file", F.lit(None).cast("string"))
     rows = _read_orders(spark, spark.read.option("multiLine", True), paths)
-    path = _source_file(segments=3)
+    path = _source_file(spark, root)
     return rows.withColumns({**folder_columns(path), "source_file": path})
 
 
@@ -151,10 +159,9 @@ def read_lines(spark: SparkSession, root: str) -> DataFrame:
 
     Large files are read in pieces. `position` orders the lines of a file's first piece and is null in the others.
     """
-    prefix = filesystem.absolute(spark, root).rstrip("/") + "/"
     in_first_piece = F.col("_metadata.file_block_start") == 0
     return spark.read.text(root, recursiveFileLookup=True).select(
-        F.substr(_source_file(segments=0), F.lit(len(prefix) + 1)).alias("file_path"),
+        _source_file(spark, root).alias("file_path"),
         F.when(in_first_piece, F.monotonically_increasing_id()).alias("position"),
         F.col("value").alias("line"),
     )

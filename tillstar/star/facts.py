@@ -15,7 +15,14 @@ from tillstar.operators.joins import Lookup
 from tillstar.operators.point_in_time import PointInTime
 from tillstar.schemas import STAR
 from tillstar.session import concurrently
-from tillstar.star.dimensions import CUSTOMERS, PRODUCTS, VersionedDimension, store_labels
+from tillstar.star.dimensions import (
+    CUSTOMERS,
+    PRODUCTS,
+    CustomerDimension,
+    ProductDimension,
+    VersionedDimension,
+    store_labels,
+)
 
 FACT_COLUMNS = tuple(STAR["fact_sales"].names)
 KEYED_FACT_COLUMNS = (
@@ -42,14 +49,18 @@ def with_own_versions(orders: DataFrame, wanted: Mapping[VersionedDimension, Map
     return orders
 
 
-def with_version_numbers(orders: DataFrame) -> DataFrame:
+def with_version_numbers(
+    orders: DataFrame, products: ProductDimension = PRODUCTS, customers: CustomerDimension = CUSTOMERS
+) -> DataFrame:
     """Add `product_sk` and `customer_sk` from the dimensions of these same orders."""
-    return with_own_versions(orders, {CUSTOMERS: {"customer_sk": "version_no"}, PRODUCTS: {"product_sk": "version_no"}})
+    return with_own_versions(orders, {customers: {"customer_sk": "version_no"}, products: {"product_sk": "version_no"}})
 
 
-def sales_fact(orders: DataFrame) -> DataFrame:
+def sales_fact(
+    orders: DataFrame, products: ProductDimension = PRODUCTS, customers: CustomerDimension = CUSTOMERS
+) -> DataFrame:
     """The fact table of the orders. Prices and amounts are the order's own, not the version's."""
-    return with_version_numbers(orders).select(*FACT_COLUMNS)
+    return with_version_numbers(orders, products, customers).select(*FACT_COLUMNS)
 
 
 class VersionResolver:

@@ -21,10 +21,6 @@ _SECONDS_PER_DAY = 86_400
 class GateStream(StreamJob):
     """Splits a stream of landing files (see `stream_landing`) into staging and quarantine as they appear."""
 
-    def __init__(self, spark: SparkSession, root: str, gate: Gate = STANDARD_GATE):
-        super().__init__(spark, root)
-        self._gate = gate
-
     def transform(self, landed: DataFrame) -> DataFrame:
         return landed
 
@@ -68,12 +64,11 @@ class DedupeStream(StreamJob):
     """
 
     output_mode = "update"
-    state_settings = STATE_ON_DISK
+    settings = STATE_ON_DISK
 
     def __init__(self, spark: SparkSession, root: str, memory_days: int = 7, gate: Gate = STANDARD_GATE):
-        super().__init__(spark, root)
+        super().__init__(spark, root, gate)
         self._memory_days = memory_days
-        self._gate = gate
 
     def transform(self, raw_orders: DataFrame) -> DataFrame:
         block_days = self._memory_days + 1

@@ -6,7 +6,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tillstar.session import default_settings, small_file_settings
+from tillstar.quality.gate import STANDARD_GATE, Gate
+from tillstar.session import default_settings
 from tillstar.sources.batch_store import Batch, BatchStore
 from tillstar.sources.scratch import scratch_scope
 
@@ -22,10 +23,11 @@ class StreamJob(ABC):
     """A stream whose checkpoint and output tables lie below one root. Starting it there again resumes it."""
 
     output_mode = "append"
-    state_settings: Mapping[str, str] = {}
+    settings: Mapping[str, str] = {}
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, gate: Gate = STANDARD_GATE):
         self._spark = spark
+        self._gate = gate
         self._checkpoint = f"{root}/_checkpoint"
         self._store = BatchStore(spark, root)
 
@@ -48,7 +50,7 @@ class StreamJob(ABC):
             .foreachBatch(self._write_once)
         )
         # A stream copies the session's settings as it starts.
-        with default_settings(self._spark, {**small_file_settings(self._spark), **self.state_settings}):
+        with default_settings(self._spark, self.settings):
             return writer.start()
 
     def _write_once(self, rows: DataFrame, epoch: int) -> None:

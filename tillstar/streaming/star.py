@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.jobs.dimension_merge import merge_orders
+from tillstar.quality.gate import STANDARD_GATE, Gate
 from tillstar.sources.batch_store import Batch
 from tillstar.star.dimensions import VersionedDimension
 from tillstar.star.facts import VersionResolver
@@ -14,13 +15,14 @@ from tillstar.streaming.job import StreamJob
 class DimensionStream(StreamJob):
     """Keeps a versioned dimension equal to that of all orders read so far, revising the past for late orders."""
 
-    def __init__(self, spark: SparkSession, root: str, dimension: VersionedDimension):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, dimension: VersionedDimension, gate: Gate = STANDARD_GATE):
+        super().__init__(spark, root, gate)
         self._dimension = dimension
 
     def transform(self, raw_orders: DataFrame) -> DataFrame:
+        orders = accepted_orders(raw_orders, gate=self._gate)
         # A micro-batch is computed as it stands, so unused columns have to be dropped before it.
-        return accepted_orders(raw_orders).select(self._dimension.key, "order_date", self._dimension.measure)
+        return orders.select(self._dimension.key, "order_date", self._dimension.measure)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         merge_orders(batch, self._dimension, rows)
@@ -36,12 +38,20 @@ class FactStream(StreamJob):
     A fact that finds no product or no customer version is kept and marked `unresolved`.
     """
 
-    def __init__(self, spark: SparkSession, root: str, dim_product: DataFrame, dim_customer: DataFrame):
-        super().__init__(spark, root)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        dim_product: DataFrame,
+        dim_customer: DataFrame,
+        gate: Gate = STANDARD_GATE,
+    ):
+        super().__init__(spark, root, gate)
         self._resolver = VersionResolver(dim_product, dim_customer)
 
     def transform(self, raw_orders: DataFrame) -> DataFrame:
-        return accepted_orders(raw_orders).select("order_id", "customer_id", "product_id", "order_date", "total_amount")
+        orders = accepted_orders(raw_orders, gate=self._gate)
+        return orders.select("order_id", "customer_id", "product_id", "order_date", "total_amount")
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         unresolved = F.col("product_sk").isNull() | F.col("customer_sk").isNull()

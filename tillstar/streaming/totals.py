@@ -7,6 +7,7 @@ from tillstar.functions.money import sum_micros, to_money, to_money_or_zero
 from tillstar.functions.tiers import LOYALTY, TierLadder
 from tillstar.operators.filters import keep_filled
 from tillstar.operators.keyed import last_per_key, upsert
+from tillstar.quality.gate import STANDARD_GATE, Gate
 from tillstar.sources.batch_store import Batch
 from tillstar.star.orders import accepted_orders
 from tillstar.streaming.job import STATE_ON_DISK, StreamJob
@@ -20,7 +21,7 @@ class DailySalesStream(StreamJob):
     _KEYS = ("order_date", "store_id", "channel")
 
     def transform(self, raw_orders: DataFrame) -> DataFrame:
-        orders = accepted_orders(raw_orders, "landing_date")
+        orders = accepted_orders(raw_orders, "landing_date", gate=self._gate)
         return orders.groupBy(*self._KEYS).agg(
             F.count("*").alias("order_count"),
             F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
@@ -42,14 +43,14 @@ class CustomerTierStream(StreamJob):
     """Keeps every customer's spend and current tier, publishing in each batch only the customers that changed."""
 
     output_mode = "update"
-    state_settings = STATE_ON_DISK
+    settings = STATE_ON_DISK
 
-    def __init__(self, spark: SparkSession, root: str, ladder: TierLadder = LOYALTY):
-        super().__init__(spark, root)
+    def __init__(self, spark: SparkSession, root: str, ladder: TierLadder = LOYALTY, gate: Gate = STANDARD_GATE):
+        super().__init__(spark, root, gate)
         self._ladder = ladder
 
     def transform(self, raw_orders: DataFrame) -> DataFrame:
-        orders = keep_filled(accepted_orders(raw_orders), "customer_id")
+        orders = keep_filled(accepted_orders(raw_orders, gate=self._gate), "customer_id")
         customers = orders.groupBy("customer_id").agg(
             F.count("*").alias("order_count"),
             to_money(sum_micros("total_amount")).alias("spend"),
