@@ -6,14 +6,14 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
-from tillstar.operators.joins import HOT_KEY_ROWS_SETTING
+from tillstar.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from tillstar.session import build_session
 from tillstar.sources.ledger import Ledger
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.tables import read_feed
 
 # Under these settings operators take every table for too large to broadcast, and a key of four rows for hot.
-AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", HOT_KEY_ROWS_SETTING: "3"}
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", BROADCAST_BYTES_SETTING: "-1", HOT_KEY_ROWS_SETTING: "3"}
 
 
 @pytest.fixture(scope="session")

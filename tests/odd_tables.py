@@ -20,7 +20,7 @@ HEADER = ",".join(ORDER_COLUMNS)
 USUAL = {
     "customer_id": ["1"] * 12 + [str(number) for number in range(2, 26)],
     "product_id": ["7", "7", "7", "1", "2", "3", "500"],
-    "product_name": ["Lamp", "Lamp", "Café Set"],
+    "product_name": ["Lamp", "Lamp", "Caf\u00e9 Set"],
     "category": ["Home", "Home", "Books"],
     "store_id": ["1", "1", "2", "3", "9"],
     "channel": ["online", "in-store"],
@@ -30,8 +30,8 @@ USUAL = {
 ODD = {
     "order_id": [None, "", " ", " order-1", "ORDER-1"],
     "customer_id": [None, "", " ", " 2", "002", "+3", "4.0", "guest", "NULL", "-1", "0", "2147483647", "2147483648"],
-    "product_id": [None, "", "007", " 7", "7.0", "7.", "SKU-7", "0", "501", "７"],
-    "product_name": [None, "", " LAMP ", "Café Set", 'a "b", c', "back\\slash\\", "\U0001f4a1", "#1", "x" * 5000],
+    "product_id": [None, "", "007", " 7", "7.0", "7.", "SKU-7", "0", "501", "\uff17"],
+    "product_name": [None, "", " LAMP ", "Cafe\u0301 Set", 'a "b", c', "back\\slash\\", "\U0001f4a1", "#1", "x" * 5000],
     "category": [None, "", " home", "Misc"],
     "store_id": [None, "", "007", "7.0", "WEB", "-1"],
     "channel": [None, "", "ONLINE", " online", "kiosk"],
@@ -80,13 +80,13 @@ class _Rows:
     def landing_files(self):
         files = [(f"north/date={day(number)}/channel=online/orders.csv", self._file(number)) for number in range(1, 9)]
         return files + [
-            ("south/date=2024-01-01/channel=online/orders.csv", "﻿" + self._file(1).replace("\n", "\r\n")),
+            ("south/date=2024-01-01/channel=online/orders.csv", "\ufeff" + self._file(1).replace("\n", "\r\n")),
             ("south/date=2024-01-02/channel=online/orders.csv", self._file(2).replace("\n", "\r").rstrip("\r")),
             ("south/date=2024-01-03/channel=online/orders.csv", "\n  \n" + self._file(3) + "\n" + self._file(4)),
             ("south/date=2024-01-04/channel=online/orders.csv", f"{HEADER.upper()}\nshort,1\n{'1,' * 12}\njunk\n,\n"),
             ("south/date=2024-01-05/channel=online/orders.csv", HEADER),
             ("south/date=2024-01-06/channel=online/orders.csv", ""),
-            ("_far east/date=someday/channel=a+b %20é/orders.csv", self._file(5)),
+            ("_far east/date=someday/channel=a+b %20\u00e9/orders.csv", self._file(5)),
             ("south/date=2024-01-07/channel=online/orders.csv.tmp", self._file(7)),
             ("south/date=2024-01-07/channel=online/old/orders.csv", self._file(7)),
             ("south/date=2024-01-07/orders.csv", self._file(7)),
@@ -130,7 +130,7 @@ class _Rows:
 
     def product_catalog(self):
         lamp = ("7", "lamp ", "Home")
-        return [lamp, lamp, ("7", "CAFÉ SET", None), ("01", "Lamp", "Home"), ("2", None, "Books"), (None, "", "")]
+        return [lamp, lamp, ("7", "CAF\u00c9 SET", None), ("01", "Lamp", "Home"), ("2", None, "Books"), (None, "", "")]
 
     def store_directory(self):
         entries = [("1", "Old", "York", "North", day(1)), ("01", "New", None, "North", day(2))]

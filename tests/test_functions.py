@@ -21,7 +21,7 @@ def evaluate(spark, function, values, data_type="string") -> dict:
 
 def misspellings(*texts: str) -> set[str]:
     """Made-up corruptions: the texts with one character inserted, replaced or removed."""
-    typos = ["", *"019+-.,:eEdfxTZ_ \t\n\x00\xa0７"]
+    typos = ["", *"019+-.,:eEdfxTZ_ \t\n\x00\xa0\uff17"]
     edits = product(texts, range(max(map(len, texts)) + 1), (0, 1), typos)
     return {text[:place] + typo + text[place + removed :] for text, place, removed, typo in edits}
 

@@ -13,7 +13,7 @@ from tillstar.operators.calendar import calendar_days
 from tillstar.operators.cooccurrence import pair_counts
 from tillstar.operators.cube import cube_with_distinct
 from tillstar.operators.graph import connected_components, follow_pointers
-from tillstar.operators.joins import HOT_KEY_ROWS_SETTING, Lookup
+from tillstar.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, Lookup
 from tillstar.operators.keyed import first_per_key, nulls_last, repeat_rows, upsert_latest
 from tillstar.operators.profile import duplicate_keys, null_profile, orphan_values
 from tillstar.operators.ranks import exact_median, value_ranks
@@ -31,7 +31,7 @@ def test_lookup_keeps_every_row_once_and_matches_no_null_key(spark, either_join)
 
 
 def test_lookup_broadcasts_only_a_table_within_the_limit(spark, configure):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "10k"})
+    configure({BROADCAST_BYTES_SETTING: "10240"})
     rows = spark.range(100)
     short, long = (Lookup(rows.withColumn("text", F.lit("x" * width)), ["id"]) for width in (10, 1000))
     assert "BroadcastHashJoin" in plan_text(short.add_to(rows))
@@ -42,8 +42,8 @@ def test_lookup_broadcasts_only_a_table_within_the_limit(spark, configure):
 def test_lookup_spreads_a_hot_key_over_tasks(spark, configure, hot_key):
     configure(
         {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
             "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            BROADCAST_BYTES_SETTING: "-1",
             HOT_KEY_ROWS_SETTING: "100",
         }
     )

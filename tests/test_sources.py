@@ -9,8 +9,9 @@ from tests.odd_tables import HEADER
 from tests.support import assert_same_rows, data_files, day, raw_orders, table, write_files
 from tillstar.quality.deliveries import audit_files
 from tillstar.session import default_settings
+from tillstar.sources.archive import restore_files
 from tillstar.sources.batch_store import KEPT_COPIES, BatchStore
-from tillstar.sources.landing import read_landing, read_lines, restore_files, scan_landing, write_landing
+from tillstar.sources.landing import read_landing, read_lines, scan_landing, write_landing
 from tillstar.sources.ledger import Ledger
 from tillstar.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillstar.sources.tables import Format, read_table, write_table
@@ -21,7 +22,7 @@ FILE = "date=2024-01-01/channel=online/orders.csv"
 
 def test_landing_gives_back_exactly_the_text_that_was_written(spark, tmp_path):
     changes = [dict.fromkeys(["order_id", "channel", "order_date"], text) for text in [*AWKWARD_TEXTS, None]]
-    changes += [{"landing_channel": name} for name in ("", "007", "a b/c=d", "100%+", "ONLINE", "[é]*")]
+    changes += [{"landing_channel": name} for name in ("", "007", "a b/c=d", "100%+", "ONLINE", "[\u00e9]*")]
     orders = raw_orders(spark, *changes)
     write_landing(orders, str(tmp_path))
     assert_same_rows(read_landing(spark, str(tmp_path)).select(orders.columns), orders)
@@ -40,7 +41,7 @@ def test_landing_again_replaces_only_the_folders_written(spark, tmp_path):
 
 
 def test_scan_gives_one_row_per_line_however_malformed(spark, tmp_path):
-    lines = ["﻿any header", "short,1", "", '"unclosed,1,2', 'quoted,"",7,"a ""b"", c",,,kiosk,,,,surplus', HEADER]
+    lines = ["\ufeffany header", "short,1", "", '"unclosed,1,2', 'quoted,"",7,"a ""b"", c",,,kiosk,,,,surplus', HEADER]
     write_files(tmp_path, {FILE: "\r\n".join(lines), f"{FILE}.tmp": f"{HEADER}\nunfinished"})
     rows = scan_landing(spark, f"{tmp_path}/date=*/channel=*/orders.csv").collect()
     assert len(rows) == 4

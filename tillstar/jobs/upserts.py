@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.customers.profiles import CHANGE_ORDER, PROFILE_COLUMNS, is_usable_update
 from tillstar.functions.text import parse_int, trimmed
-from tillstar.operators.keyed import first_per_key, last_per_key, nulls_last, upsert_latest
+from tillstar.operators.keyed import first_per_key, nulls_last, upsert_latest
 from tillstar.operators.rules import breaks_any
 from tillstar.quality.gate import STANDARD_GATE, Gate
 from tillstar.schemas import FEEDS

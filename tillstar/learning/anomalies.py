@@ -5,7 +5,6 @@ trait by trait. Each comparison gives a surprise in bits: 0 for the most usual v
 of its frequency. A product or customer without a past surprises nobody.
 """
 
-from collections.abc import Mapping
 from functools import partial, reduce
 from operator import add
 

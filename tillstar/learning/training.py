@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 
 from tillstar.sources.scratch import cached
 
-LEAST_PARTITIONS = 8
-ROWS_PER_PARTITION = 2_000_000
+LEAST_PARTITIONS = 4
+ROWS_PER_PARTITION = 250_000
 
 
 def fit_and_store(

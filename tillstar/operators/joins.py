@@ -1,7 +1,6 @@
 """Joining a table to many rows, when one key may hold a large share of those rows."""
 
 import logging
-import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import add, or_
@@ -15,6 +14,10 @@ from tillstar.sources.scratch import materialize_and_measure
 
 log = logging.getLogger(__name__)
 
+# A table whose rows take at most this much memory is broadcast. The session setting overrides the default.
+BROADCAST_BYTES_SETTING = "spark.tillstar.broadcastBytes"
+BROADCAST_BYTES = 32 * 2**20
+
 # A key with more rows than this is split into parts of about this size. The session setting overrides the default.
 HOT_KEY_ROWS_SETTING = "spark.tillstar.hotKeyRows"
 HOT_KEY_ROWS = 10_000
@@ -30,9 +33,9 @@ HASH_TABLE_BYTES = 64 * 2**20
 class Lookup:
     """A table that is stored and measured once, and can then be left-joined to any number of rows.
 
-    If its measured size is within the session's broadcast limit, the rows are not shuffled at all. Otherwise both
-    sides are shuffled by key and salt: the rows of a hot key are spread over many salts, and its entries are copied
-    to each of them. Null keys match nothing, and their rows are spread too.
+    If its measured size is within the broadcast limit, the rows are not shuffled at all. Otherwise both sides are
+    shuffled by key and salt: the rows of a hot key are spread over many salts, and its entries are copied to each
+    of them. Null keys match nothing, and their rows are spread too.
 
     Where the table was aggregated from the very rows it will be joined to, and has an entry for every hot key,
     `row_count` can name its column that counts the rows of each key. That saves the pass that finds the hot keys.
@@ -56,7 +59,7 @@ class Lookup:
         `spread_by` can name a column that varies among the rows of a hot key, which spreads them more evenly.
         """
         keys = self._keys
-        is_small = self._bytes <= broadcast_limit(self._spark)
+        is_small = self._bytes <= broadcast_bytes(self._spark)
         log.info("%s %d bytes to join on %s", "broadcasting" if is_small else "shuffling", self._bytes, ", ".join(keys))
         if is_small:
             entries = F.broadcast(self.table)
@@ -114,11 +117,9 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(HOT_KEY_ROWS)))
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's limit on the size of a broadcast table in bytes; 0 if broadcasts are turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return max(int(number), 0) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
+def broadcast_bytes(spark: SparkSession) -> int:
+    """The measured size up to which a table is broadcast."""
+    return int(spark.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES)))
 
 
 def _row_bytes(schema: StructType) -> Column:

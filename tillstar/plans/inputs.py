@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.operators.calendar import day_span
-from tillstar.sources.landing import DEPOT_FILE_PATTERN, restore_files
+from tillstar.sources.archive import restore_files
+from tillstar.sources.landing import DEPOT_FILE_PATTERN
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.tables import read_feed
 from tillstar.star.orders import accepted_orders

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.plans import inputs
 from tillstar.quality import deliveries
-from tillstar.sources.landing import archived_lines, read_landing, scan_landing, write_landing
+from tillstar.sources.archive import archived_lines
+from tillstar.sources.landing import read_landing, scan_landing, write_landing
 from tillstar.sources.scratch import scratch_folder
 from tillstar.sources.tables import read_feed
 

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from tillstar.operators.calendar import Span, day_span
 from tillstar.session import concurrently
-from tillstar.sources.landing import DEPOT_FILE_PATTERN, folder_date, restore_files, stream_landing
+from tillstar.sources.archive import restore_files
+from tillstar.sources.landing import DEPOT_FILE_PATTERN, folder_date, stream_landing
 from tillstar.sources.scratch import scratch_folder, scratch_scope
 from tillstar.sources.tables import stream_reader
 from tillstar.streaming.job import StreamJob
