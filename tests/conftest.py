@@ -25,8 +25,7 @@ def spark(tmp_path_factory):
         "spark.driver.memory": "4g",
         # On tables this small, the optimising compiler costs more time than it saves.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-        # Without its native library, Hadoop starts a process for each file it creates, checksum files included.
-        "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+        # Without Hadoop's native library, the default manager starts several processes for each file it renames.
         "spark.sql.streaming.checkpointFileManagerClass": (
             "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
         ),

@@ -126,7 +126,7 @@ def test_a_ledger_repeats_no_finished_step(spark, tmp_path):
 
 
 def test_default_settings_yield_to_the_users_and_end_with_their_block(spark, configure):
-    chosen, unset = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    chosen, unset = "spark.sql.files.maxPartitionBytes", "spark.sql.files.maxRecordsPerFile"
     configure({chosen: "1000"})
     before = spark.conf.get(unset)
     with default_settings(spark, {chosen: "7", unset: "7"}):

@@ -59,7 +59,9 @@ def test_dropped_copies_renew_the_memory_and_old_orders_are_forgotten(spark, tmp
     query = land(200, order_id="b")
     kept = [("a", day(1)), ("a", day(23)), ("a", day(38)), ("b", day(200))]
     assert_same_rows(job.read().select("order_id", "landing_date"), kept)
-    assert query.lastProgress.stateOperators[0].numRowsTotal <= 2
+    (state,) = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 2
+    assert "rocksdbSstFileSize" in state.customMetrics
 
 
 def test_daily_sales_count_a_late_order_once_on_its_own_day(spark, tmp_path, cut_off):

@@ -43,6 +43,11 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
+def has_standard_local_files(spark: SparkSession) -> bool:
+    """Whether local files are reached through Hadoop's own class, and not through one that a setting names."""
+    return spark._jsc.hadoopConfiguration().get("fs.file.impl") is None
+
+
 def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. Fails if the file exists."""
     file_system, hadoop_path = _resolve(spark, path)

@@ -13,7 +13,7 @@ from tillstar.session import concurrently
 from tillstar.sources.batch_store import Batch
 from tillstar.sources.scratch import cached
 from tillstar.sources.tables import empty_table, in_few_files, literal_table
-from tillstar.streaming.job import STATE_ON_DISK, StreamJob
+from tillstar.streaming.job import StreamJob
 
 _SECONDS_PER_DAY = 86_400
 
@@ -64,7 +64,7 @@ class DedupeStream(StreamJob):
     """
 
     output_mode = "update"
-    settings = STATE_ON_DISK
+    has_large_state = True
 
     def __init__(self, spark: SparkSession, root: str, memory_days: int = 7, gate: Gate = STANDARD_GATE):
         super().__init__(spark, root, gate)

@@ -1,18 +1,17 @@
 """What all streaming jobs share: a checkpoint, and output that takes each micro-batch exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.quality.gate import STANDARD_GATE, Gate
 from tillstar.session import default_settings
+from tillstar.sources import filesystem
 from tillstar.sources.batch_store import Batch, BatchStore
 from tillstar.sources.scratch import scratch_scope
 
-# For state that grows with the orders or customers, and would not fit on the executors' heaps.
-STATE_ON_DISK = {
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     )
@@ -20,10 +19,14 @@ STATE_ON_DISK = {
 
 
 class StreamJob(ABC):
-    """A stream whose checkpoint and output tables lie below one root. Starting it there again resumes it."""
+    """A stream whose checkpoint and output tables lie below one root. Starting it there again resumes it.
+
+    A job that `has_large_state`, growing with the orders or customers, keeps it on disk instead of on the heap,
+    unless the session names a state store of its own.
+    """
 
     output_mode = "append"
-    settings: Mapping[str, str] = {}
+    has_large_state = False
 
     def __init__(self, spark: SparkSession, root: str, gate: Gate = STANDARD_GATE):
         self._spark = spark
@@ -49,8 +52,9 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._write_once)
         )
-        # A stream copies the session's settings as it starts.
-        with default_settings(self._spark, self.settings):
+        # RocksDB cannot upload its files through a replaced local file system.
+        on_disk = self.has_large_state and filesystem.has_standard_local_files(self._spark)
+        with default_settings(self._spark, _STATE_ON_DISK if on_disk else {}):
             return writer.start()
 
     def _write_once(self, rows: DataFrame, epoch: int) -> None:

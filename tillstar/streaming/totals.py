@@ -10,7 +10,7 @@ from tillstar.operators.keyed import last_per_key, upsert
 from tillstar.quality.gate import STANDARD_GATE, Gate
 from tillstar.sources.batch_store import Batch
 from tillstar.star.orders import accepted_orders
-from tillstar.streaming.job import STATE_ON_DISK, StreamJob
+from tillstar.streaming.job import StreamJob
 
 
 class DailySalesStream(StreamJob):
@@ -43,7 +43,7 @@ class CustomerTierStream(StreamJob):
     """Keeps every customer's spend and current tier, publishing in each batch only the customers that changed."""
 
     output_mode = "update"
-    settings = STATE_ON_DISK
+    has_large_state = True
 
     def __init__(self, spark: SparkSession, root: str, ladder: TierLadder = LOYALTY, gate: Gate = STANDARD_GATE):
         super().__init__(spark, root, gate)
