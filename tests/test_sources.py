@@ -142,3 +142,11 @@ def test_scratch_lies_in_the_shared_folder_and_a_scope_removes_only_its_own(spar
         assert all(str(shared) in file for file in materialize(spark.range(3)).inputFiles())
     assert outer in before
     assert set(shared.iterdir()) == before
+
+
+def test_on_a_cluster_scratch_needs_a_shared_folder(spark, monkeypatch):
+    monkeypatch.setattr(spark.conf, "get", lambda name, default: default)
+    monkeypatch.setattr(spark.sparkContext, "getCheckpointDir", lambda: None)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(spark, "table")

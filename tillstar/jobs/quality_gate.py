@@ -54,7 +54,8 @@ def run_quality_gate(
 
 def write_unless_empty(rows: DataFrame, path: str, file_format: Format = Format.CSV) -> bool:
     """Replace one side of the gate if there are rows for it, and tell whether there were."""
-    if rows.isEmpty():
+    # Unlike `isEmpty`, this does not start a task for every partition.
+    if not rows.take(1):
         return False
     table_writer(rows, file_format).save(path)
     return True

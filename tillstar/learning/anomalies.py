@@ -15,6 +15,9 @@ from tillstar.operators.filters import keep_filled
 from tillstar.operators.joins import Lookup
 from tillstar.session import concurrently
 
+# A habit has this many counters for stores. In a chain with more, some stores share one.
+STORE_SLOTS = 4_096
+
 # Prices are counted in steps of this share.
 PRICE_STEP = 0.01
 
@@ -32,7 +35,7 @@ def _size_class(value: Column) -> Column:
 
 def _traits() -> dict[str, dict[str, Column]]:
     """Per id, the counted traits of its orders."""
-    store = F.col("store_id")
+    store = F.pmod("store_id", F.lit(STORE_SLOTS))
     return {
         "customer_id": {"amount_for_customer": _size_class(F.col("total_amount")), "store_for_customer": store},
         "product_id": {"quantity_for_product": _size_class(F.col("quantity")), "store_for_product": store},
@@ -46,10 +49,9 @@ def learn_habits(orders: DataFrame, model_path: str) -> None:
 
 
 def _habits(orders: DataFrame, key: str) -> DataFrame:
-    """Per id, a map from value to number of orders for each trait, and per product the quartiles of its log price."""
+    """Per id, the orders with each value of each trait, and per product also the quartiles of its log price."""
     traits = _traits()[key]
-    entry = F.when(F.col("value").isNotNull(), F.struct("value", "count"))
-    habits = [F.map_from_entries(F.collect_list(F.when(F.col("trait") == name, entry))).alias(name) for name in traits]
+    habits = [_tally(name) for name in traits]
     if key == "product_id":
         traits["price"] = F.rint(F.asinh("unit_price") / PRICE_STEP).cast("int")
         steps = F.percentile(F.when(F.col("trait") == "price", F.col("value")), [0.25, 0.5, 0.75], F.col("count"))
@@ -58,6 +60,13 @@ def _habits(orders: DataFrame, key: str) -> DataFrame:
     return values.groupBy(key, "trait", "value").count().groupBy(key).agg(*habits)
 
 
+def _tally(trait: str) -> Column:
+    """Aggregate: the `counts` of a trait as a map by value, and the `greatest` of them."""
+    entry = F.when((F.col("trait") == trait) & F.isnotnull("value"), F.struct("value", "count"))
+    counts = F.map_from_entries(F.collect_list(entry))
+    return F.struct(counts.alias("counts"), F.max(entry["count"]).alias("greatest")).alias(trait)
+
+
 def score_orders(orders: DataFrame, model_path: str) -> DataFrame:
     """Add each trait's surprise, the `anomaly_score`, whether it `is_unusual`, and the trait that is the `main_reason`.
 
@@ -79,9 +88,9 @@ def score_orders(orders: DataFrame, model_path: str) -> DataFrame:
     return scored.withColumns({"is_unusual": F.col("anomaly_score") >= UNUSUAL_SCORE, "main_reason": reason})
 
 
-def _rarity(counts: Column, value: Column) -> Column:
-    seen = F.coalesce(F.try_element_at(counts, value), F.lit(0))
-    return F.when(value.isNotNull(), F.log2((F.array_max(F.map_values(counts)) + 0.5) / (seen + 0.5)))
+def _rarity(tally: Column, value: Column) -> Column:
+    seen = F.coalesce(F.try_element_at(tally["counts"], value), F.lit(0))
+    return F.when(value.isNotNull(), F.log2((tally["greatest"] + 0.5) / (seen + 0.5)))
 
 
 def _price_surprise() -> Column:

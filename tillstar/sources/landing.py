@@ -144,7 +144,7 @@ def read_landing(spark: SparkSession, root: str, folders: Sequence[str] | None =
     paths = [root] if folders is None else [f"{root}/{folder}" for folder in folders]
     if not paths:
         return empty_table(spark, FEEDS["raw_orders"]).withColumn("source_file", F.lit(None).cast("string"))
-    rows = _read_orders(spark, spark.read.option("multiLine", True), paths)
+    rows = _read_orders(spark, spark.read.options(multiLine=True, pathGlobFilter="*.csv"), paths)
     path = _source_file(spark, root)
     return rows.withColumns({**folder_columns(path), "source_file": path})
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillstar.quality.gate import STANDARD_GATE, Gate
-from tillstar.session import default_settings
+from tillstar.session import default_settings, local_settings
 from tillstar.sources import filesystem
 from tillstar.sources.batch_store import Batch, BatchStore
 from tillstar.sources.scratch import scratch_scope
@@ -54,7 +54,7 @@ class StreamJob(ABC):
         )
         # RocksDB cannot upload its files through a replaced local file system.
         on_disk = self.has_large_state and filesystem.has_standard_local_files(self._spark)
-        with default_settings(self._spark, _STATE_ON_DISK if on_disk else {}):
+        with default_settings(self._spark, local_settings(self._spark) | (_STATE_ON_DISK if on_disk else {})):
             return writer.start()
 
     def _write_once(self, rows: DataFrame, epoch: int) -> None:

@@ -39,7 +39,7 @@ def replay_tables(job: StreamJob, tables: Sequence[tuple[DataFrame, str]], deliv
             job.start(*streams).awaitTermination()
 
 
-def replay_files(job: StreamJob, files: DataFrame, deliveries: int = 2) -> None:
+def replay_files(job: StreamJob, files: DataFrame, deliveries: int = 3) -> None:
     """Let an archive of depot files (`file_path`, `file_text`) land by folder date; undated files land first."""
     spark = files.sparkSession
     dated = files.withColumn("day", folder_date(F.col("file_path")).try_cast("date"))
