@@ -105,3 +105,9 @@ def cut_off(monkeypatch):
                 yield
 
     return crashing
+
+
+@pytest.fixture
+def condense_often(monkeypatch):
+    """Makes appended tables be condensed in every second batch."""
+    monkeypatch.setattr("tillstar.sources.batch_store.CONDENSE_EVERY", 2)

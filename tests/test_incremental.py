@@ -44,6 +44,7 @@ def test_incremental_gate_takes_each_folder_once(spark, tmp_path, cut_off):
     assert_same_rows(read_quarantine(spark, gate.quarantine_path).select("order_id"), "123")
 
 
+@pytest.mark.usefixtures("condense_often")
 @pytest.mark.parametrize(("name", "dimension"), [("dim_product", PRODUCTS), ("dim_customer", CUSTOMERS)])
 def test_merged_dimension_equals_a_rebuild(spark, tmp_path, odd_dir, odd_orders, cut_off, name, dimension):
     stored = StoredDimension(spark, str(tmp_path), dimension)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from tests.odd_tables import HEADER
 from tests.support import assert_same_rows, data_files, day, raw_orders, table, write_files
@@ -115,6 +116,18 @@ def test_a_batch_that_is_cut_off_stays_invisible_and_can_be_done_again(spark, tm
     assert sorted(row.id for row in store.latest.read_appended("log").collect()) == [*range(KEPT_COPIES), 99]
 
 
+def test_a_condensed_table_holds_every_batch_once_and_reads_only_the_last_ones(spark, tmp_path, condense_often):
+    def total(rows):
+        return rows.agg(F.sum("id").alias("id"))
+
+    for number in range(1, 6):
+        store = BatchStore(spark, str(tmp_path))
+        with store.new_batch(str(number)) as batch:
+            batch.append("numbers", spark.range(10**number, 10**number + 1, numPartitions=1))
+            batch.condense("numbers", total)
+    assert_same_rows(store.latest.read_condensed("numbers"), [(11_110, None), (100_000, 5)])
+
+
 def test_a_ledger_repeats_no_finished_step(spark, tmp_path):
     done = []
     steps = {"first": lambda: done.append("first"), "second": lambda: done.append("second")}

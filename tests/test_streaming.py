@@ -83,12 +83,14 @@ def test_tier_stream_publishes_only_the_customers_that_changed(spark, tmp_path,
     assert_same_rows(job.read().select("customer_id", "spend", "tier"), [(1, 100.0, "Silver"), (2, 10.0, "Bronze")])
 
 
-def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(spark, tmp_path, cut_off):
+def test_a_batch_that_was_stored_but_not_checkpointed_counts_once(spark, tmp_path, cut_off, condense_often):
     job = CustomerTierStream(spark, f"{tmp_path}/output")
     with cut_off(after_recording=True):
         catch_up(spark, tmp_path, job, {})
     catch_up(spark, tmp_path, job, {})
     assert_same_rows(job.changes().select("batch_no", "spend"), [(1, 10.0), (2, 20.0)])
+    catch_up(spark, tmp_path, job, {"customer_id": "2"})
+    assert_same_rows(job.read().select("customer_id", "spend"), [(1, 20.0), (2, 10.0)])
 
 
 def test_a_late_order_splits_a_past_version_of_a_streamed_dimension(spark, tmp_path):

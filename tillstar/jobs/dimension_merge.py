@@ -42,11 +42,12 @@ class StoredDimension:
 def merge_orders(batch: Batch, dimension: VersionedDimension, orders: DataFrame) -> None:
     """Write one batch of a `StoredDimension`."""
     new_days = batch.append("days", dimension.days(orders))
+    batch.condense("days", dimension.combine)
     if not batch.previous:
         batch.replace("versions", dimension.versions(new_days))
         return
     key = [dimension.key]
     touched = new_days.select(key).distinct()
-    their_days = dimension.combine(join_null_safe(batch.read_appended("days"), touched, key, "semi"))
+    their_days = dimension.combine(join_null_safe(batch.read_condensed("days"), touched, key, "semi"))
     untouched = join_null_safe(batch.previous.read("versions"), touched, key, "anti")
     batch.replace("versions", untouched.unionByName(dimension.versions(their_days)))

@@ -54,12 +54,14 @@ def _elect_leaders(edges: DataFrame, seed: int) -> DataFrame:
     def offer_leaders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         while chunk := list(islice(batches, _BATCHES_AT_ONCE)):
             a, b, a_hash, b_hash = (column.combine_chunks() for column in pa.Table.from_batches(chunk).columns)
+            # Number the nodes in the order of their hashes.
             encoded = pa.concat_arrays([a, b]).dictionary_encode()
             hashes = np.empty(len(encoded.dictionary), np.int64)
             hashes[encoded.indices] = np.concatenate([a_hash, b_hash])
             by_hash = np.argsort(hashes)
             nodes, ends = encoded.dictionary.take(by_hash), np.argsort(by_hash)[encoded.indices].reshape(2, -1)
 
+            # Hang the greater leader of every edge below the lesser, and shorten the paths, until all edges agree.
             leaders = np.arange(len(nodes))
             while (leaders[ends[0]] != leaders[ends[1]]).any():
                 np.minimum.at(leaders, leaders[ends].max(axis=0), leaders[ends].min(axis=0))

@@ -1,6 +1,6 @@
 """Parquet tables that are maintained batch by batch, each batch counting exactly once."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -14,6 +14,10 @@ from tillstar.sources.ledger import Ledger
 # before, which a slow reader may still be using.
 KEPT_COPIES = 3
 
+# Appended tables are condensed once in this many batches. Were it a multiple of KEPT_COPIES, a condensed table would
+# overwrite the one that it is made from.
+CONDENSE_EVERY = 32
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -30,7 +34,7 @@ class Batch:
     @property
     def previous(self) -> "Batch | None":
         """The batch before this one."""
-        return Batch(self.spark, self.root, self.number - 1, self.schemas) if self.number > 1 else None
+        return self._as_of(self.number - 1) if self.number > 1 else None
 
     def replace(self, table: str, rows: DataFrame) -> DataFrame:
         """Store the whole new content of a table, and return it as stored."""
@@ -38,7 +42,7 @@ class Batch:
 
     def append(self, table: str, rows: DataFrame) -> DataFrame:
         """Store this batch's addition to a table, and return it as stored."""
-        return self._write(table, rows, f"{self.root}/{table}/batch_no={self.number}")
+        return self._write(table, rows, self._addition(table))
 
     def read(self, table: str) -> DataFrame:
         """A table that every batch replaces."""
@@ -48,6 +52,24 @@ class Batch:
         """All additions to a table up to this batch, each row with its `batch_no`."""
         return self._read(table, f"{self.root}/{table}").where(F.col("batch_no") <= self.number)
 
+    def condense(self, table: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Call this in every batch, after `append`. Now and then it stores all additions so far in reduced form."""
+        if self.number % CONDENSE_EVERY == 0:
+            self.replace(f"{table}_condensed", reduce(self.read_condensed(table)))
+
+    def read_condensed(self, table: str) -> DataFrame:
+        """Like `read_appended`, with older additions as `condense` left them, so only few batches are ever read."""
+        last = self._as_of((self.number - 1) // CONDENSE_EVERY * CONDENSE_EVERY)
+        additions = [self._as_of(number)._addition(table) for number in range(last.number + 1, self.number + 1)]
+        recent = self._read(table, additions, basePath=f"{self.root}/{table}")
+        return recent.unionByName(last.read(f"{table}_condensed"), allowMissingColumns=True) if last.number else recent
+
+    def _as_of(self, number: int) -> "Batch":
+        return Batch(self.spark, self.root, number, self.schemas)
+
+    def _addition(self, table: str) -> str:
+        return f"{self.root}/{table}/batch_no={self.number}"
+
     def _copy(self, table: str) -> str:
         return f"{self.root}/{table}/copy-{self.number % KEPT_COPIES}"
 
@@ -56,8 +78,8 @@ class Batch:
         self.schemas[table] = rows.schema
         return self._read(table, path)
 
-    def _read(self, table: str, path: str) -> DataFrame:
-        return self.spark.read.load(path, "parquet", self.schemas.get(table))
+    def _read(self, table: str, paths: str | list[str], **options: str) -> DataFrame:
+        return self.spark.read.load(paths, "parquet", self.schemas.get(table), **options)
 
 
 class BatchStore:

@@ -33,6 +33,7 @@ def replay_tables(job: StreamJob, tables: Sequence[tuple[DataFrame, str]], deliv
         ]
         concurrently(spark, writes)
         readers = [stream_reader(spark).schema(rows.schema) for rows, _ in tables]
+        # All deliveries were written at once, so each start's pattern lets the job see just one more of them.
         for delivery in range(deliveries):
             delivered = "{" + ",".join(map(str, range(delivery + 1))) + "}"
             streams = [reader.parquet(f"{feed}/{delivered}") for reader, feed in zip(readers, feeds)]

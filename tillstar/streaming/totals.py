@@ -60,6 +60,7 @@ class CustomerTierStream(StreamJob):
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
         batch.append("changes", rows)
+        batch.condense("changes", _latest_changes)
 
     def changes(self) -> DataFrame:
         """Everything published so far, each row with its `batch_no`."""
@@ -67,4 +68,8 @@ class CustomerTierStream(StreamJob):
 
     def read(self) -> DataFrame:
         """The latest state of every customer."""
-        return last_per_key(self.changes(), ["customer_id"], ["batch_no"]).drop("batch_no")
+        return _latest_changes(self._store.latest.read_condensed("changes")).drop("batch_no")
+
+
+def _latest_changes(changes: DataFrame) -> DataFrame:
+    return last_per_key(changes, ["customer_id"], ["batch_no"])
