@@ -8,7 +8,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, raw_orders, sql_rows, table
+from tests.support import assert_same_rows, day, raw_orders, sql_rows, table
 from tillstar.learning.anomalies import learn_habits, score_orders
 from tillstar.learning.demand import forecast_orders
 from tillstar.learning.propensity import predict_gold
@@ -68,6 +68,15 @@ def test_gold_propensity_does_not_see_past_the_cutoff(spark, tmp_path, data_root
     assert first == pytest.approx(second, abs=1e-9)
 
 
+def test_an_infinite_spend_stops_no_model(spark, tmp_path, odd_orders):
+    absurd = [{"customer_id": "90", "unit_price": "1e308"}, {"customer_id": "91", "unit_price": "-1e308"}]
+    orders = accepted_orders(odd_orders.union(raw_orders(spark, *absurd)))
+    segments = learn_segments(customer_measures(orders), f"{tmp_path}/segments").collect()
+    assert {row.segment for row in segments} == {0, 1, 2, 3, 4}
+    predicted = predict_gold(orders, F.lit(day(30)), f"{tmp_path}/gold", horizon_days=10)
+    assert 0 <= predicted.where("customer_id = 91").first().probability <= 1
+
+
 @pytest.mark.parametrize(("size", "share_of_baseline"), [("sf0.01", 1.0), ("sf0.1", 0.8)])
 def test_demand_forecast_beats_the_four_week_mean(spark, data_root, size, share_of_baseline):
     data_dir = str(data_root / size)
@@ -97,13 +106,15 @@ def test_anomaly_scores_single_out_planted_faults_and_name_them(spark, tmp_path)
         {"order_id": "no past", "customer_id": "2", "product_id": "8", "quantity": "500"},
         {"order_id": "slipped point", "customer_id": "2", "unit_price": "1000"},
         {"order_id": "bulk", "customer_id": "2", "quantity": "500"},
+        {"order_id": "least of 32 bits", "customer_id": "2", "quantity": "-2147483648"},
         {"order_id": "far from home", "product_id": "8", "store_id": "9"},
     )
     scored = score_orders(accepted_orders(new_orders), str(tmp_path)).collect()
-    assert len(scored) == 6
+    assert len(scored) == 7
     assert {row.order_id: row.main_reason for row in scored if row.is_unusual} == {
         "slipped point": "price_for_product",
         "bulk": "quantity_for_product",
+        "least of 32 bits": "quantity_for_product",
         "far from home": "store_for_customer",
     }
 

@@ -30,7 +30,7 @@ UNUSUAL_SCORE = 10.0
 
 def _size_class(value: Column) -> Column:
     """Groups numbers by sign and power of two, so that a habit holds a bounded number of them."""
-    return (F.signum(value) * F.rint(F.log2(1 + F.abs(value)))).try_cast("int")
+    return (F.signum(value) * F.rint(F.log2(1 + F.abs(value.cast("double"))))).try_cast("int")
 
 
 def _traits() -> dict[str, dict[str, Column]]:

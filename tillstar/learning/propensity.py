@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions.money import to_micros, to_money, to_money_or_zero
 from tillstar.functions.tiers import LOYALTY
-from tillstar.learning.training import fit_and_store
+from tillstar.learning.training import fit_and_store, log_feature
 from tillstar.operators.filters import keep_where
 from tillstar.sources.scratch import materialize
 
@@ -76,11 +76,11 @@ def _with_features(customers: DataFrame) -> DataFrame:
     usual_gap = (F.col("days_since_first") - F.col("days_since_last") + PACE_HALF_LIFE_DAYS) / orders
     quantities = [
         GOLD_SPEND - spend,
-        F.greatest(spend / orders, F.lit(0.0)),
+        spend / orders,
         orders,
         F.col("recent_orders"),
         F.col("days_since_first"),
         F.col("days_since_last") / usual_gap,
     ]
     progress = F.greatest(spend / GOLD_SPEND, F.lit(0.0))
-    return customers.withColumn("features", array_to_vector(F.array(progress, *map(F.log1p, quantities))))
+    return customers.withColumn("features", array_to_vector(F.array(progress, *map(log_feature, quantities))))

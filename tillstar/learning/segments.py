@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.learning.training import fit_and_store
+from tillstar.learning.training import fit_and_store, log_feature
 from tillstar.reports.rfm import MEASURES
 
 MOST_ITERATIONS = 100
@@ -33,5 +33,5 @@ def assign_segments(measures: DataFrame, model: PipelineModel) -> DataFrame:
 
 
 def _with_logarithms(measures: DataFrame) -> DataFrame:
-    logarithms = [F.log1p(F.greatest(name, F.lit(0))) for name in MEASURES]
+    logarithms = [log_feature(F.col(name)) for name in MEASURES]
     return measures.withColumn("logarithms", array_to_vector(F.array(logarithms)))

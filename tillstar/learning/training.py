@@ -3,13 +3,22 @@
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from tillstar.sources.scratch import cached
 
 LEAST_PARTITIONS = 4
 ROWS_PER_PARTITION = 250_000
 
+# One absurd price can make a spend infinite, which MLlib refuses. Measures beyond this count as this.
+LARGEST_MEASURE = 1e18
+
+
+def log_feature(measure: Column) -> Column:
+    """ln(1 + measure) for a long-tailed measure, negative values counting as 0. Always finite."""
+    return F.log1p(F.least(F.greatest(measure, F.lit(0)), F.lit(LARGEST_MEASURE)))
+
 
 def fit_and_store(
     stages: Sequence[Estimator | Transformer], examples: DataFrame, key: str, model_path: str
