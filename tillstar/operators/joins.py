@@ -40,12 +40,15 @@ class Lookup:
     Where the table was aggregated from the very rows it will be joined to, and has an entry for every hot key,
     `row_count` can name its column that counts the rows of each key. That saves the pass that finds the hot keys.
     The column is not added to the rows.
+
+    A table that `grows` in step with the rows is never broadcast, so that it has the same plan at every size.
     """
 
-    def __init__(self, table: DataFrame, keys: Sequence[str], row_count: str | None = None):
+    def __init__(self, table: DataFrame, keys: Sequence[str], row_count: str | None = None, grows: bool = False):
         self._spark = table.sparkSession
         self._keys = list(keys)
         self._row_count = row_count
+        self._grows = grows
         entry = StructType([field for field in table.schema if field.name != row_count])
         self._stored, (size, self._most_rows_of_a_key) = materialize_and_measure(
             table, F.sum(_row_bytes(entry)), F.max(row_count or F.lit(0))
@@ -59,7 +62,7 @@ class Lookup:
         `spread_by` can name a column that varies among the rows of a hot key, which spreads them more evenly.
         """
         keys = self._keys
-        is_small = self._bytes <= broadcast_bytes(self._spark)
+        is_small = not self._grows and self._bytes <= broadcast_bytes(self._spark)
         log.info("%s %d bytes to join on %s", "broadcasting" if is_small else "shuffling", self._bytes, ", ".join(keys))
         if is_small:
             entries = F.broadcast(self.table)
