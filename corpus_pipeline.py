@@ -27,8 +27,7 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
     Each such line stays in its first document, so that a widely reprinted article is not lost altogether. Documents
     that consisted of nothing else go; a null text stays null.
     """
-    cleaned = Boilerplate(keep_first=True).keep_content(docs)
-    return cleaned.withColumn("n_chars", F.length("text").cast("bigint"))
+    return _recounted(Boilerplate(keep_first=True).keep_content(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +42,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents as often as the mix takes them, with their `epoch`, their `slot` in the order and words `taken`."""
-    return TRAINING_MIX.plan(docs).documents(docs)
+    return _recounted(TRAINING_MIX.plan(docs).documents(docs))
+
+
+def _recounted(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 STAGES = [
