@@ -96,7 +96,7 @@ class LanguageModel:
     least_familiar: float = 0.0
 
     def calibrated(self, texts: pa.Array, truths: np.ndarray, false_rejections: float) -> "LanguageModel":
-        """The model with the scaling that makes unseen texts likeliest, and finding only that share of them foreign."""
+        """The model with the scaling that makes unseen texts likeliest, finding at most that share of them foreign."""
         logits, familiar, counts = self._evidence(texts)
         logits, familiar, counts, truths = (values[counts > 0] for values in (logits, familiar, counts, truths))
         if not len(truths):
@@ -105,8 +105,10 @@ class LanguageModel:
         def likelihood(model: LanguageModel) -> float:
             return np.log(model._probabilities(logits, counts)[np.arange(len(truths)), truths] + 1e-9).sum()
 
-        settled = replace(self, least_familiar=float(np.quantile(familiar, false_rejections)))
-        scalings = product(np.geomspace(0.01, 4, 27), (0.0, 0.25, 0.5))
+        # Foreign subwords fall into seen buckets by chance. The line is drawn between that and known texts.
+        by_chance, known = self.table[:, -1].mean(), np.quantile(familiar, false_rejections)
+        settled = replace(self, least_familiar=float(min(known, (by_chance + known) / 2)))
+        scalings = product(np.geomspace(0.004, 4, 31), np.linspace(0, 1, 5))
         return max((replace(settled, sharpness=sharp, growth=growth) for sharp, growth in scalings), key=likelihood)
 
     def predictions(self, texts: pa.Array) -> pa.Array:

@@ -31,7 +31,7 @@ class Grams:
     """
 
     max_skip: int = 2
-    stem_bytes: tuple[int, ...] = (4, 6)
+    stem_bytes: tuple[int, ...] = (5, 7)
 
     def hashed(self, texts: pa.Array) -> list[np.ndarray]:
         """Per text, the 64-bit hashes of its features."""
