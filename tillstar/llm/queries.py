@@ -1,5 +1,7 @@
 """The corpus operators with their production settings, over a folder of Parquet tables."""
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -104,6 +106,11 @@ def texts_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "text", "n_lines", "n_removed")
 
 
+def stated_results() -> dict[str, str]:
+    """By the name of its query, the DuckDB SQL of each result that can be stated exactly."""
+    return {path.stem: path.read_text(encoding="utf-8") for path in sorted(Path(__file__).parent.glob("*.sql"))}
+
+
 def _in_fold(fold: int, folds: int) -> Column:
     """Whether a row is in this fold by the checksum of its id. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
