@@ -129,8 +129,8 @@ def _probes(sets: DataFrame) -> DataFrame:
     """
     postings = sets.select("node", "needed", F.explode("sketch").alias("value"))
     lists = postings.groupBy("value").agg(F.count("*").alias("rows"), F.min("node").alias("leader"))
-    shared_lists = Lookup(lists.where(F.col("rows") > 1).withColumn("frequency", F.col("rows")), ["value"], "rows")
-    shared = shared_lists.add_to(postings).dropna(subset="frequency")
+    shared_lists = lists.where(F.col("rows") > 1).withColumn("frequency", F.col("rows"))
+    shared = Lookup(shared_lists, ["value"], row_count="rows", grows=True).add_to(postings).dropna(subset="frequency")
 
     commonness = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("frequency"), "value"))
     rare = shared.withColumn("commonness", commonness).where(F.col("commonness") > F.col("needed") - _EVIDENCE)
@@ -155,7 +155,7 @@ def _ring(members: DataFrame) -> DataFrame:
 def _visits(members: DataFrame) -> DataFrame:
     """Seats at meetings of each member's block with all blocks of the teams in whose lists it is often enough."""
     postings = members.select("node", "team", "evidence", F.explode("values").alias("value"))
-    lists = Lookup(postings.groupBy("value", F.col("team").alias("host")).count(), ["value"])
+    lists = Lookup(postings.groupBy("value", F.col("team").alias("host")).count(), ["value"], grows=True)
     has_company = (F.col("host") != F.col("team")) | ((F.col("count") > 1) & ~F.col("team.is_linked"))
     overlaps = lists.add_to(postings).where(has_company).groupBy("node", "evidence", "host").count()
     visits = overlaps.where(F.col("count") >= F.col("evidence")).join(members.drop("evidence"), "node")
