@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.support import day, table
 from tillstar.functions.dates import calendar_attributes, month_text, week_start
-from tillstar.functions.money import sum_micros, to_micros, to_money
+from tillstar.functions.money import exact, exact_sum, to_money
 from tillstar.functions.text import parse_date, parse_decimal, parse_int, parse_plain_int, trimmed
 from tillstar.functions.tiers import LOYALTY, TierLadder
 
@@ -69,13 +69,25 @@ def test_trimming_removes_only_spaces(spark):
 
 def test_halves_of_a_cent_round_away_from_zero(spark):
     expected = {1.005: 1.01, -1.005: -1.01, 2.675: 2.68, 0.025: 0.03, 0.004999: 0.0, 1e20: 1e20, None: None}
-    assert evaluate(spark, lambda amount: to_money(to_micros(amount)), expected, "double") == expected
+    assert evaluate(spark, lambda amount: to_money(exact(amount)), expected, "double") == expected
 
 
 def test_sums_of_money_are_exact_where_sums_of_doubles_are_not(spark):
     cents = random.Random(1).choices(range(-5_000, 50_000), k=2_000)
     amounts = table(spark, [(amount / 100,) for amount in cents], "amount double").repartition(5)
-    assert amounts.agg(sum_micros("amount")).first()[0] == sum(cents) * 10_000
+    assert amounts.agg(to_money(exact_sum("amount"))).first()[0] == sum(cents) / 100
+
+
+@pytest.mark.parametrize("tasks", [1, 7])
+def test_a_total_of_hundreds_of_billions_is_exact_in_any_partitioning(spark, tasks):
+    amounts = spark.range(600_000, numPartitions=tasks).withColumn("amount", F.col("id") % 2 + 249_999.49)
+    assert amounts.agg(to_money(exact_sum("amount"))).first()[0] == 149_999_994_000.00
+
+
+def test_money_is_rounded_once_and_absurd_amounts_count_in_full(spark):
+    amounts = [(1, 99.9949996), (2, 0.0049996), (2, 0.0000003), (3, 1e308), (3, 5.0), (4, 3e12), (4, 0.25), (5, None)]
+    totals = table(spark, amounts, "id int, amount double").groupBy("id").agg(to_money(exact_sum("amount")))
+    assert dict(totals.collect()) == {1: 99.99, 2: 0.0, 3: 1e308, 4: 3_000_000_000_000.25, 5: None}
 
 
 def test_tiers_begin_at_their_thresholds_and_unknown_spend_is_gold(spark):

@@ -170,6 +170,18 @@ def test_publishing_replaces_the_named_tables_only_if_all_five_load(spark, tmp_p
     assert spark.table("shop.fact_sales").count() == 2
 
 
+def test_publishing_stops_if_a_table_lost_rows_on_the_way(spark, tmp_path, monkeypatch):
+    def losing_all(rows, path, file_format):
+        write_table(rows.limit(0), path, file_format)
+        return rows.count()
+
+    star = run_nightly(spark, land(tmp_path, GOOD), f"{tmp_path}/output", "monday")
+    monkeypatch.setattr("tillstar.jobs.publish.write_table", losing_all)
+    with pytest.raises(ReconciliationError, match="but 0 were loaded"):
+        publish_star(star, f"{tmp_path}/warehouse", "unpublished")
+    assert not spark.catalog.databaseExists("unpublished")
+
+
 def test_value_rules_take_their_limits_as_parameters_and_store_the_offenders(spark, tmp_path):
     orders = raw_orders(spark, {"quantity": "9"}, {"order_id": "b", "quantity": "11", "channel": None})
     report = run_rules(accepted_orders(orders, "landing_date"), value_rules(quantity_range=(1, 10)), str(tmp_path))

@@ -14,6 +14,7 @@ from tillstar.learning.demand import forecast_orders
 from tillstar.learning.propensity import predict_gold
 from tillstar.learning.rule_suggestions import as_rules, suggest_rules
 from tillstar.learning.segments import assign_segments, learn_segments
+from tillstar.learning.training import log_feature
 from tillstar.operators.rules import flag
 from tillstar.plans import inputs
 from tillstar.plans.models import queries
@@ -68,6 +69,20 @@ def test_gold_propensity_does_not_see_past_the_cutoff(spark, tmp_path, data_root
     assert first == pytest.approx(second, abs=1e-9)
 
 
+def test_a_short_past_is_learned_from_and_none_at_all_is_logged(spark, tmp_path, caplog):
+    prices = [{"customer_id": str(number), "unit_price": str(20 * number)} for number in range(20)]
+    orders = accepted_orders(raw_orders(spark, *prices, *[price | {"order_date": "2024-01-04"} for price in prices]))
+    predict_gold(orders, F.lit(day(9)), f"{tmp_path}/short")
+    assert "learned from 7" in caplog.text and PipelineModel.load(f"{tmp_path}/short")
+    predict_gold(orders, F.lit(day(1)), f"{tmp_path}/none")
+    assert "there is no model" in caplog.text
+
+
+def test_huge_measures_keep_their_order_as_features(spark):
+    features = spark.range(1).select([log_feature(F.lit(measure)) for measure in (-5.0, 1e19, 1e300, np.inf)]).first()
+    assert list(features) == pytest.approx(np.log1p([0, 1e19, 1e300, np.finfo(float).max]))
+
+
 def test_an_infinite_spend_stops_no_model(spark, tmp_path, odd_orders):
     absurd = [{"customer_id": "90", "unit_price": "1e308"}, {"customer_id": "91", "unit_price": "-1e308"}]
     orders = accepted_orders(odd_orders.union(raw_orders(spark, *absurd)))
@@ -108,14 +123,17 @@ def test_anomaly_scores_single_out_planted_faults_and_name_them(spark, tmp_path)
         {"order_id": "bulk", "customer_id": "2", "quantity": "500"},
         {"order_id": "least of 32 bits", "customer_id": "2", "quantity": "-2147483648"},
         {"order_id": "far from home", "product_id": "8", "store_id": "9"},
+        {"order_id": "as far from home", "product_id": "8", "store_id": "4097"},
     )
     scored = score_orders(accepted_orders(new_orders), str(tmp_path)).collect()
-    assert len(scored) == 7
+    assert len(scored) == 8
+    assert len({row.anomaly_score for row in scored if "home" in row.order_id}) == 1
     assert {row.order_id: row.main_reason for row in scored if row.is_unusual} == {
         "slipped point": "price_for_product",
         "bulk": "quantity_for_product",
         "least of 32 bits": "quantity_for_product",
         "far from home": "store_for_customer",
+        "as far from home": "store_for_customer",
     }
 
 
@@ -134,7 +152,7 @@ def test_suggested_rules_describe_the_past_and_notice_a_drift(spark):
 
     past = deliveries(range(1_000), lambda number: str(number % 100))
     recent = deliveries(range(1_000, 1_200), str)
-    suggestions = suggest_rules(past, recent, past.columns)
+    suggestions = suggest_rules(past, recent, past.columns).rules
     found = {(row.column_name, row.kind, row.depends_on): row.confirmed for row in suggestions.collect()}
     assert found["id", "unique", None] and found["id", "format", None]
     assert found["town", "domain", None] and found["zone", "dependency", "town"]
@@ -143,3 +161,19 @@ def test_suggested_rules_describe_the_past_and_notice_a_drift(spark):
 
     rows = table(spark, [("00001", "it's", "0", "5", None), ("1", "b", "1", "5", None)], past.schema)
     assert_same_rows(flag(rows, as_rules(suggestions)).select("reasons"), [(None,), ("id_format",)])
+
+
+def test_domains_of_any_size_are_proposed_and_untried_dependencies_are_listed(spark):
+    columns = {"product": F.col("id") % 500 + 1, "article": F.col("id") % 3_000, "serial": F.col("id")}
+    past = spark.range(12_000).select([value.cast("string").alias(name) for name, value in columns.items()])
+    dirt = table(spark, [("007", "0", "0")] * 5, past.schema)
+    suggestions = suggest_rules(past.union(dirt), past, list(columns))
+    rules = {(row.column_name, row.kind, row.depends_on): row for row in suggestions.rules.collect()}
+
+    products, articles = rules["product", "domain", None], rules["article", "domain", None]
+    assert (products.choices, articles.choices, articles.condition, articles.confirmed) == (500, 3_000, None, True)
+    assert_same_rows(past.union(dirt).where(f"NOT ({products.condition})"), dirt)
+    listed = suggestions.choices.where("column_name = 'article' AND kind = 'domain'")
+    assert_same_rows(listed.select("value"), past.select("article").distinct())
+    assert ("serial", "domain", None) not in rules
+    assert rules["product", "untried_dependency", "serial"].not_tried == "the determining column hardly repeats"

@@ -123,14 +123,13 @@ def test_cube_counts_each_id_once_per_cell(spark):
     assert_same_rows(cube_with_distinct(facts, ["first", "second"], "id", ["units"]), expected)
 
 
-def test_pair_counts_equal_listing_all_pairs(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+def test_pair_counts_equal_listing_all_pairs_for_any_ids(spark, either_join):
     chance = random.Random(1)
-    sets = [chance.sample(range(128), chance.choice([1, 1, 2, 5, 128])) for _ in range(40)] + [[0, 63, 64, 127]] * 3
+    sets = [chance.sample(range(128), chance.choice([1, 1, 2, 5, 128])) for _ in range(40)] + [[-1, 63, 50_000]] * 3
     single = Counter(item for items in sets for item in items)
     both = Counter(pair for items in sets for pair in combinations(sorted(items), 2))
     rows = [(number, item) for number, items in enumerate(sets) for item in items * 2]
-    found = pair_counts(table(spark, rows, "basket int, item int").repartition(3), ["basket"], "item", last_item=127)
+    found = pair_counts(table(spark, rows, "basket int, item int").repartition(3), ["basket"], "item")
     assert_same_rows(found, [(a, b, count, single[a], single[b], len(sets)) for (a, b), count in both.items()])
 
 

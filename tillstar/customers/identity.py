@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import to_micros, to_money_or_zero
+from tillstar.functions.money import add_up, exact, to_money_or_zero
 from tillstar.functions.text import is_missing, parse_int
 from tillstar.functions.tiers import LOYALTY, TierLadder
 from tillstar.operators.graph import connected_components, follow_pointers
@@ -62,19 +62,19 @@ def merged_accounts(merges: DataFrame, orders: DataFrame, ladder: TierLadder = L
     pointers = last_per_key(requests, ["node"], ["merged_at", "merge_id"])
     survivors = follow_pointers(pointers).toDF("customer_id", "survivor_id")
 
-    purchases = orders.select("customer_id", to_micros(F.col("total_amount")).alias("micros"))
+    purchases = orders.select("customer_id", exact(F.col("total_amount")).alias("amount"))
     named = requests.select(F.explode(F.array("node", "target")).alias("customer_id"))
     spend = (
         purchases.unionByName(named, allowMissingColumns=True)
         .groupBy("customer_id")
-        .agg(F.sum("micros").alias("micros"))
+        .agg(add_up("amount").alias("amount"))
         .dropna(subset="customer_id")
     )
     accounts = materialize(
         spend.join(survivors, "customer_id", "left").withColumn("survivor_id", F.coalesce("survivor_id", "customer_id"))
     )
     totals = accounts.groupBy("survivor_id").agg(
-        F.count("*").alias("account_count"), to_money_or_zero(F.sum("micros")).alias("combined_spend")
+        F.count("*").alias("account_count"), to_money_or_zero(add_up("amount")).alias("combined_spend")
     )
     combined = Lookup(totals, ["survivor_id"]).add_to(accounts.select("customer_id", "survivor_id"))
     return combined.withColumn("tier", ladder.tier(F.col("combined_spend")))

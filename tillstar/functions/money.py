@@ -1,35 +1,60 @@
-"""Adding up money so that the result does not depend on row order.
+"""Adding up money so that the result does not depend on row order, and is rounded only once.
 
-A plain sum of doubles can give 99.99999999999999 on one run and 100.0 on the next, which moves a customer across
-a tier threshold. Amounts are therefore added as whole millionths ("micros") held in doubles. Such sums are exact
-up to nine billion currency units. Beyond that they lose precision gradually, where a decimal column would
-overflow and let one absurd price stop the job.
+A plain sum of doubles can give 99.99999999999999 on one run and 100.0 on the next, which moves a customer across a
+tier threshold. Amounts are therefore added as decimals, which is exact for any total. So that one absurd price can
+neither overflow the decimal and stop the job nor get lost, amounts of a trillion or more are added apart, as doubles.
+An exact amount is a struct of these two parts.
 """
 
-from pyspark.sql import Column
+from decimal import Decimal
+
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-MICROS_PER_UNIT = 1e6
-MICROS_PER_CENT = 1e4
+PARTS = ("regular", "outsized")
+
+# A double holds 15 significant digits and noise beyond them, so a larger amount is read with fewer decimals.
+_SIGNIFICANT_DIGITS = 15
+_DECIMALS = (12, 9, 6, 3)
+
+
+def exact(amount: Column) -> Column:
+    """A double as the exact amount that it stands for. Both parts are null for null."""
+
+    def with_decimals(decimals: int) -> Column:
+        units = F.rint(amount * 10.0**decimals).cast("bigint").cast("decimal(16,0)")
+        return F.when(F.abs(amount) < 10.0 ** (_SIGNIFICANT_DIGITS - decimals), units * Decimal(1).scaleb(-decimals))
 
+    outsized = F.when(F.abs(amount) >= 10.0 ** (_SIGNIFICANT_DIGITS - _DECIMALS[-1]), amount)
+    return _of_parts(F.coalesce(*map(with_decimals, _DECIMALS)), outsized)
 
-def to_micros(amount: Column) -> Column:
-    """The amount as a whole number of millionths."""
-    return F.rint(amount * MICROS_PER_UNIT)
 
+def add_up(amounts: Column | str, window: WindowSpec | None = None) -> Column:
+    """Aggregate, or with a window a window function: the sum of exact amounts."""
+    sums = [F.sum((F.col(amounts) if isinstance(amounts, str) else amounts)[part]) for part in PARTS]
+    return _of_parts(*(total.over(window) if window else total for total in sums))
 
-def sum_micros(amount: str) -> Column:
-    """Aggregate: the sum of a column of amounts in micros, null if there is nothing to add."""
-    return F.sum(to_micros(F.col(amount)))
 
+def exact_sum(amount: str) -> Column:
+    """Aggregate: the exact sum of a column of doubles."""
+    return add_up(exact(F.col(amount)))
 
-def to_money(micros: Column) -> Column:
-    """Micros as an amount rounded to cents, halves going away from zero. Null stays null."""
-    # A quarter of a micro tips exact halves outwards and moves nothing else. Adding 0 turns -0.0 into 0.0.
-    cents = F.rint((micros + F.signum(micros) * 0.25) / MICROS_PER_CENT)
-    return cents / 100 + 0.0
 
+def subtract(amount: Column, other: Column) -> Column:
+    """The difference of two exact amounts, a missing one counting as 0."""
+    return _of_parts(*(F.zeroifnull(amount[part]) - F.zeroifnull(other[part]) for part in PARTS))
 
-def to_money_or_zero(micros: Column) -> Column:
+
+def to_money(amount: Column) -> Column:
+    """An exact amount as a double rounded to cents, halves going away from zero. Null if there was nothing to add."""
+    regular, outsized = F.round(amount["regular"], 2).cast("double"), amount["outsized"]
+    return F.when(outsized.isNull(), regular).otherwise(outsized + F.zeroifnull(regular))
+
+
+def to_money_or_zero(amount: Column) -> Column:
     """Like `to_money`, but 0 where there was nothing to add."""
-    return F.coalesce(to_money(micros), F.lit(0.0))
+    return F.coalesce(to_money(amount), F.lit(0.0))
+
+
+def _of_parts(*parts: Column) -> Column:
+    return F.struct(*(part.alias(name) for name, part in zip(PARTS, parts, strict=True)))

@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import to_micros, to_money
+from tillstar.functions.money import exact, to_money
 from tillstar.jobs.nightly import ReconciliationError
 from tillstar.jobs.star_schema import StarFolders
 from tillstar.operators.profile import cardinalities
@@ -17,7 +17,7 @@ from tillstar.sources.tables import Format, write_table
 
 
 def publish_star(folders: StarFolders, warehouse_root: str, database: str = "default") -> dict[str, int]:
-    """Make the five tables queryable as `<database>.<table>`, and return their row counts.
+    """Make the five tables queryable as `<database>.<table>`, creating the database if need be; return their rows.
 
     Each call loads into a new release folder. Only when all five tables have loaded without an unreadable value,
     and hold as many rows as their folders, are the names pointed at the release. Until then, and if it fails,
@@ -26,6 +26,9 @@ def publish_star(folders: StarFolders, warehouse_root: str, database: str = "def
     spark = folders.spark
     release = StarFolders(spark, f"{warehouse_root}/release-{uuid4().hex}", Format.PARQUET)
     counts = concurrently(spark, [partial(_load, folders, release, table) for table in STAR])
+    if not spark.catalog.databaseExists(database):
+        home = {"name": database, "location": filesystem.absolute(spark, warehouse_root)}
+        spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :location", home)
     for table, schema in STAR.items():
         name, location = f"{database}.{table}", filesystem.absolute(spark, release.path(table))
         if spark.catalog.tableExists(name):
@@ -47,7 +50,7 @@ def verify_published(spark: SparkSession, database: str = "default") -> DataFram
     """Per published table and column: its rows, its nulls and its distinct values, money being taken in cents."""
 
     def comparable(name: str, kind: str) -> Column:
-        return (to_money(to_micros(F.col(name))) if kind == "double" else F.col(name)).alias(name)
+        return (to_money(exact(F.col(name))) if kind == "double" else F.col(name)).alias(name)
 
     profiles = []
     for table in STAR:

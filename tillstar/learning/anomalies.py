@@ -1,8 +1,8 @@
 """Scoring how unusual an order is for its product and its customer.
 
-The model is two stored tables of habits, one row per product and one per customer. An order is compared with both,
-trait by trait. Each comparison gives a surprise in bits: 0 for the most usual value, and one more for each halving
-of its frequency. A product or customer without a past surprises nobody.
+The model is the stored habits of each product and each customer. An order is compared with both, trait by trait.
+Each comparison gives a surprise in bits: 0 for the most usual value, and one more for each halving of its frequency.
+A product or customer without a past surprises nobody.
 """
 
 from functools import partial, reduce
@@ -14,9 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.operators.filters import keep_filled
 from tillstar.operators.joins import Lookup
 from tillstar.session import concurrently
-
-# A habit has this many counters for stores. In a chain with more, some stores share one.
-STORE_SLOTS = 4_096
+from tillstar.sources.scratch import materialize
 
 # Prices are counted in steps of this share.
 PRICE_STEP = 0.01
@@ -27,44 +25,40 @@ LEAST_PRICE_SPREAD = 0.1
 # A score from which an order deserves a look: one trait about a thousand times rarer than usual.
 UNUSUAL_SCORE = 10.0
 
+# Per id, what its surprises are called, and the measure of which it has a usual size.
+_SUBJECTS = {"customer_id": ("customer", "amount", "total_amount"), "product_id": ("product", "quantity", "quantity")}
+
 
 def _size_class(value: Column) -> Column:
     """Groups numbers by sign and power of two, so that a habit holds a bounded number of them."""
     return (F.signum(value) * F.rint(F.log2(1 + F.abs(value.cast("double"))))).try_cast("int")
 
 
-def _traits() -> dict[str, dict[str, Column]]:
-    """Per id, the counted traits of its orders."""
-    store = F.pmod("store_id", F.lit(STORE_SLOTS))
-    return {
-        "customer_id": {"amount_for_customer": _size_class(F.col("total_amount")), "store_for_customer": store},
-        "product_id": {"quantity_for_product": _size_class(F.col("quantity")), "store_for_product": store},
-    }
-
-
 def learn_habits(orders: DataFrame, model_path: str) -> None:
     """Store what is usual for each product and each customer of the orders."""
-    writes = [partial(_habits(orders, key).write.mode("overwrite").parquet, f"{model_path}/{key}") for key in _traits()]
-    concurrently(orders.sparkSession, writes)
+    concurrently(orders.sparkSession, [partial(_store_habits, orders, key, model_path) for key in _SUBJECTS])
 
 
-def _habits(orders: DataFrame, key: str) -> DataFrame:
-    """Per id, the orders with each value of each trait, and per product also the quartiles of its log price."""
-    traits = _traits()[key]
-    habits = [_tally(name) for name in traits]
+def _store_habits(orders: DataFrame, key: str, model_path: str) -> None:
+    """One row per id with its sizes and prices, and, because a chain has any number of stores, one per id and store."""
+    traits = {"size": _size_class(F.col(_SUBJECTS[key][-1])), "store": F.col("store_id")}
+
+    def of(trait: str, value: Column) -> Column:
+        return F.when(F.col("trait") == trait, value)
+
+    habits = [
+        F.map_from_entries(F.collect_list(of("size", F.struct("value", "count")))).alias("orders_by_size"),
+        *[F.max(of(trait, F.col("count"))).alias(f"most_of_one_{trait}") for trait in traits],
+    ]
     if key == "product_id":
         traits["price"] = F.rint(F.asinh("unit_price") / PRICE_STEP).cast("int")
-        steps = F.percentile(F.when(F.col("trait") == "price", F.col("value")), [0.25, 0.5, 0.75], F.col("count"))
+        steps = F.percentile(of("price", F.col("value")), [0.25, 0.5, 0.75], F.col("count"))
         habits.append(F.transform(steps, lambda step: step * PRICE_STEP).alias("price_quartiles"))
     values = keep_filled(orders, key).withColumns(traits).unpivot(key, list(traits), "trait", "value")
-    return values.groupBy(key, "trait", "value").count().groupBy(key).agg(*habits)
-
-
-def _tally(trait: str) -> Column:
-    """Aggregate: the `counts` of a trait as a map by value, and the `greatest` of them."""
-    entry = F.when((F.col("trait") == trait) & F.isnotnull("value"), F.struct("value", "count"))
-    counts = F.map_from_entries(F.collect_list(entry))
-    return F.struct(counts.alias("counts"), F.max(entry["count"]).alias("greatest")).alias(trait)
+    counts = materialize(values.dropna().groupBy(key, "trait", "value").count())
+    stores = counts.where(F.col("trait") == "store").drop("trait").toDF(key, "store_id", "orders_in_store")
+    stores.write.mode("overwrite").parquet(f"{model_path}/{key}_stores")
+    counts.groupBy(key).agg(*habits).write.mode("overwrite").parquet(f"{model_path}/{key}")
 
 
 def score_orders(orders: DataFrame, model_path: str) -> DataFrame:
@@ -72,14 +66,19 @@ def score_orders(orders: DataFrame, model_path: str) -> DataFrame:
 
     The score is the root of the summed squared surprises, so one glaring trait outweighs several slightly odd ones.
     """
-    compared = orders
-    for key, traits in _traits().items():
-        bits = {name: _rarity(F.col(name), value) for name, value in traits.items()}
+    compared, read = orders, orders.sparkSession.read.parquet
+    for key, (subject, sized, measure) in _SUBJECTS.items():
+        size = _size_class(F.col(measure))
+        bits = {
+            f"{sized}_for_{subject}": _rarity(size, F.try_element_at("orders_by_size", size), "most_of_one_size"),
+            f"store_for_{subject}": _rarity(F.col("store_id"), F.col("orders_in_store"), "most_of_one_store"),
+        }
         if key == "product_id":
             bits["price_for_product"] = _price_surprise()
-        habits = Lookup(orders.sparkSession.read.parquet(f"{model_path}/{key}"), [key])
+        known = Lookup(read(f"{model_path}/{key}_stores"), [key, "store_id"]).add_to(compared, keys_from=orders)
+        known = Lookup(read(f"{model_path}/{key}"), [key]).add_to(known, keys_from=orders)
         found = [F.coalesce(surprise, F.lit(0.0)).alias(name) for name, surprise in bits.items()]
-        compared = habits.add_to(compared).select(*compared.columns, *found)
+        compared = known.select(*compared.columns, *found)
 
     surprises = compared.drop(*orders.columns).columns
     greatest = F.greatest(*surprises)
@@ -88,9 +87,8 @@ def score_orders(orders: DataFrame, model_path: str) -> DataFrame:
     return scored.withColumns({"is_unusual": F.col("anomaly_score") >= UNUSUAL_SCORE, "main_reason": reason})
 
 
-def _rarity(tally: Column, value: Column) -> Column:
-    seen = F.coalesce(F.try_element_at(tally["counts"], value), F.lit(0))
-    return F.when(value.isNotNull(), F.log2((tally["greatest"] + 0.5) / (seen + 0.5)))
+def _rarity(value: Column, seen: Column, most_seen: str) -> Column:
+    return F.when(value.isNotNull(), F.log2((F.col(most_seen) + 0.5) / (F.zeroifnull(seen) + 0.5)))
 
 
 def _price_surprise() -> Column:

@@ -1,17 +1,21 @@
 """Which customers below the top tier will have reached it a few weeks later."""
 
+import logging
+
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import to_micros, to_money, to_money_or_zero
+from tillstar.functions.money import add_up, exact, to_money, to_money_or_zero
 from tillstar.functions.tiers import LOYALTY
 from tillstar.learning.training import fit_and_store, log_feature
 from tillstar.operators.filters import keep_where
 from tillstar.sources.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 HORIZON_DAYS = 28
 GOLD_SPEND = LOYALTY.thresholds[-1]
 
@@ -25,13 +29,11 @@ def predict_gold(orders: DataFrame, cutoff: Column, model_path: str, horizon_day
 
     A logistic regression learns from the same question asked one horizon earlier, whose answers were known by the
     cutoff, and is stored. Orders dated after the cutoff only fill `reached_gold`, which is there to judge the
-    prediction. If the orders do not reach back far enough to learn from, the share of the way to Gold stands in.
+    prediction. If the orders do not reach back that far, it learns from the longest of half the horizon, a quarter
+    and so on that they allow. Only if nobody below Gold had ordered even a day earlier is there no model; that is
+    logged, and the share of the way to Gold stands in.
     """
-    examples = materialize(standings(orders, F.date_sub(cutoff, horizon_days), horizon_days))
-    labelled = _with_features(examples).withColumn("label", F.col("reached_gold").cast("double"))
-    learner = LogisticRegression(family="binomial", regParam=REGULARISATION, probabilityCol="probabilities")
-    model = fit_and_store([learner], labelled, "customer_id", model_path)
-
+    model = _learn(orders, cutoff, model_path, horizon_days)
     candidates = standings(orders, cutoff, horizon_days)
     if model:
         scored = with_probability(candidates, model)
@@ -40,10 +42,23 @@ def predict_gold(orders: DataFrame, cutoff: Column, model_path: str, horizon_day
     return scored.select("customer_id", "spend_so_far", "reached_gold", "probability")
 
 
+def _learn(orders: DataFrame, cutoff: Column, model_path: str, horizon_days: int) -> PipelineModel | None:
+    learner = LogisticRegression(family="binomial", regParam=REGULARISATION, probabilityCol="probabilities")
+    for days in (horizon_days >> halvings for halvings in range(horizon_days.bit_length())):
+        examples = materialize(standings(orders, F.date_sub(cutoff, days), days))
+        labelled = _with_features(examples).withColumn("label", F.col("reached_gold").cast("double"))
+        if model := fit_and_store([learner], labelled, "customer_id", model_path):
+            if days < horizon_days:
+                log.warning("the orders are too recent for a horizon of %d days; learned from %d", horizon_days, days)
+            return model
+    log.warning("no outcome was known by the cutoff, so there is no model; the share of the way to Gold stands in")
+    return None
+
+
 def standings(orders: DataFrame, as_of: Column, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """What was known on a day about each customer then below Gold, and whether they were Gold a horizon later."""
     age = F.datediff(as_of, "order_date")
-    micros = to_micros(F.col("total_amount"))
+    amount = exact(F.col("total_amount"))
 
     def known(value: Column) -> Column:
         return F.when(age >= 0, value)
@@ -54,12 +69,12 @@ def standings(orders: DataFrame, as_of: Column, horizon_days: int = HORIZON_DAYS
         keep_where(orders, F.isnotnull("customer_id") & F.isnotnull("total_amount") & (age >= -horizon_days))
         .groupBy("customer_id")
         .agg(
-            to_money(F.sum(known(micros))).alias("spend_so_far"),
+            to_money(add_up(known(amount))).alias("spend_so_far"),
             F.count(known(age)).alias("orders"),
             (F.sum(known(weight)) / 1e6).alias("recent_orders"),
             F.min(known(age)).alias("days_since_last"),
             F.max(known(age)).alias("days_since_first"),
-            (to_money_or_zero(F.sum(micros)) >= GOLD_SPEND).alias("reached_gold"),
+            (to_money_or_zero(add_up(amount)) >= GOLD_SPEND).alias("reached_gold"),
         )
     )
     return customers.where(F.col("spend_so_far") < GOLD_SPEND)

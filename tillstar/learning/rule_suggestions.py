@@ -4,8 +4,8 @@ Rules are learned from the past rows alone and then tried on the recent ones. Th
 
 - `present`: the column is filled.
 - `unique`: its values do not repeat.
-- `domain`: it takes one of a few values.
-- `format`: it follows one of a few patterns.
+- `domain`: it takes one of the usual values, however many those are.
+- `format`: it follows one of the usual patterns.
 - `range`: it is a number between two bounds.
 - `dependency`: its value follows from that of another column.
 
@@ -13,9 +13,11 @@ All but the last are read off one table of counts per column and value.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial, reduce
+from itertools import permutations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import empty_as_null, parse_decimal
@@ -30,25 +32,43 @@ LEAST_SUPPORT = 0.95
 LEAST_DEPENDENCY_SUPPORT = 0.85
 TOLERATED_DROP = 0.02
 
-# Values and patterns on a smaller share of the rows, and that share at either end of a range, are taken for dirt.
-DIRT_SHARE = 0.002
+# The rarest values or patterns that together make up this share of the rows are taken for dirt.
+DIRT_SHARE = 0.01
 
-LARGEST_DOMAIN = 60
-MOST_PATTERNS = 3
+# So is this share of the rows at either end of a range.
+TAIL_SHARE = 0.002
+
+# A rule with more choices than this has no SQL condition; its values or patterns are only listed as a table.
+LONGEST_CONDITION = 1_000
 
 # A column with fewer bits than this is so nearly constant that any other would seem to determine it.
 _LEAST_ENTROPY = 0.8
 
 _PERIODS = ("past", "recent")
+
+# The values of a column are listed as they are (looseness -1), or by patterns from strict (0) to loose.
+_LISTING = ("column_name", "looseness")
 _NEEDS_ESCAPE = r"[\\\[\](){}.*+?^$|]"
 
 
-def suggest_rules(past: DataFrame, recent: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per proposed rule, with the share of `past_rows` and of `recent_rows` that keep it.
+@dataclass(frozen=True)
+class Suggestions:
+    """`rules` has one row per proposed rule, with the share of `past_rows` and of `recent_rows` that keep it.
 
-    `condition` is Spark SQL that a good row satisfies; it is null for rules that span rows. Rules other than
-    `present` are measured on filled values only. `confirmed` says that the recent rows bear the rule out.
+    `condition` is Spark SQL that a good row satisfies; it is null for rules that span rows or have too many
+    `choices` to spell out. Rules other than `present` are measured on filled values only. `confirmed` says that the
+    recent rows bear the rule out. Each pair of columns that was not measured is listed as an `untried_dependency`,
+    with the reason in `not_tried`.
+
+    The table `choices` has one row per `column_name`, `kind` and allowed `value` of the domains and formats.
     """
+
+    rules: DataFrame
+    choices: DataFrame
+
+
+def suggest_rules(past: DataFrame, recent: DataFrame, columns: Sequence[str]) -> Suggestions:
+    """The rules that the past rows keep, judged on the recent ones."""
     cells = [empty_as_null(F.col(name)).alias(name) for name in columns]
     rows = past.select(*cells, F.lit(1).alias("past"), F.lit(0).alias("recent")).union(
         recent.select(*cells, F.lit(0), F.lit(1))
@@ -57,30 +77,38 @@ def suggest_rules(past: DataFrame, recent: DataFrame, columns: Sequence[str]) ->
     counts = materialize(stacked.groupBy("column_name", "value").agg(*_sums()))
     values = counts.dropna(subset="value")
     summaries = materialize(_summarise(values))
+    choices = materialize(_usual(values.withColumn("looseness", F.lit(-1)).unionByName(_patterns(values)), summaries))
+    listings = materialize(_listings(choices))
+    pairs = permutations(sorted(summaries.take(len(columns))), 2)
+    obstacles = {(source.column_name, target.column_name): _obstacle(source, target) for source, target in pairs}
     proposals = [
         _presence(counts),
         _uniqueness(summaries),
-        _domains(values, summaries),
-        _formats(values, summaries),
+        _spelt_out(listings, choices),
         _ranges(values, summaries),
-        _dependencies(rows, _candidate_pairs(summaries, len(columns))),
+        _dependencies(rows, [pair for pair, obstacle in obstacles.items() if not obstacle]),
+        _untried(past.sparkSession, [(*pair, obstacle) for pair, obstacle in obstacles.items() if obstacle]),
     ]
 
     supports = {f"{period}_support": F.try_divide(period, f"{period}_rows") for period in _PERIODS}
     judged = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), proposals).withColumns(supports)
     needed = F.when(F.col("kind") == "dependency", LEAST_DEPENDENCY_SUPPORT).otherwise(LEAST_SUPPORT)
     holds_up = F.col("recent_support") >= F.col("past_support") - TOLERATED_DROP
-    return judged.where(F.col("past_support") >= needed).select(
+    rules = judged.where((F.col("past_support") >= needed) | F.col("not_tried").isNotNull()).select(
         "column_name",
         "kind",
         "depends_on",
         "condition",
+        "choices",
         "past_rows",
         "past_support",
         "recent_rows",
         "recent_support",
         holds_up.eqNullSafe(True).alias("confirmed"),
+        "not_tried",
     )
+    listed = choices.join(F.broadcast(listings.select(*_LISTING, "kind")), list(_LISTING))
+    return Suggestions(rules, listed.select("column_name", "kind", "value"))
 
 
 def as_rules(suggestions: DataFrame) -> Rules:
@@ -125,25 +153,42 @@ def _uniqueness(summaries: DataFrame) -> DataFrame:
     return _proposal(summaries.withColumnsRenamed({f"{period}_values": period for period in _PERIODS}), "unique")
 
 
-def _common(counted: DataFrame, summaries: DataFrame, most: int, *groups: str) -> DataFrame:
-    """Per column, the `choices` of value that are too frequent to be dirt, if there are at most `most` of them."""
-    is_frequent = F.col("past") >= DIRT_SHARE * F.col("past_rows")
-    return (
-        counted.join(F.broadcast(summaries), "column_name")
-        .where(is_frequent)
-        .groupBy("column_name", "past_rows", "recent_rows", *groups)
-        .agg(F.sort_array(F.collect_list("value")).alias("choices"), *_sums())
-        .where(F.size("choices") <= most)
-    )
-
-
-def _domains(values: DataFrame, summaries: DataFrame) -> DataFrame:
-    listed = F.array_join(F.transform("choices", _sql_text), ", ")
-    return _proposal(_common(values, summaries, LARGEST_DOMAIN), "domain", "nullif(%s, '') IN (%s)", listed)
+def _usual(counted: DataFrame, summaries: DataFrame) -> DataFrame:
+    """The values or patterns that are left without the dirt. One that was seen only once is never usual.
 
-
-def _formats(values: DataFrame, summaries: DataFrame) -> DataFrame:
-    """Each value is described by four patterns from strict to loose; the strictest that fits the column is kept."""
+    Equally frequent ones stay or go together. A column of n rows has fewer than the root of 2n different
+    frequencies, which bounds the window.
+    """
+    frequencies = counted.groupBy(*_LISTING, "past").agg(F.sum("past").alias("rows"))
+    as_rare = F.sum("rows").over(Window.partitionBy(*_LISTING).orderBy("past"))
+    ranked = frequencies.withColumn("as_rare", as_rare).join(F.broadcast(summaries), "column_name")
+    usual = ranked.where((F.col("as_rare") > DIRT_SHARE * F.col("past_rows")) & (F.col("past") > 1))
+    floors = usual.groupBy(*_LISTING, "past_rows", "recent_rows").agg(F.min("past").alias("floor"))
+    return counted.join(F.broadcast(floors), list(_LISTING)).where(F.col("past") >= F.col("floor"))
+
+
+def _listings(choices: DataFrame) -> DataFrame:
+    """Per column at most one domain and one format: of those that fit, the shortest and then the strictest."""
+    kind = F.when(F.col("looseness") < 0, "domain").otherwise("format").alias("kind")
+    sized = choices.groupBy(*_LISTING, kind, "past_rows", "recent_rows").agg(F.count("*").alias("choices"), *_sums())
+    fitting = sized.where(F.col("past") >= LEAST_SUPPORT * F.col("past_rows"))
+    return first_per_key(fitting, ["column_name", "kind"], ["choices", "looseness"])
+
+
+def _spelt_out(listings: DataFrame, choices: DataFrame) -> DataFrame:
+    """The domains and formats, the short ones with their `condition`."""
+    short = listings.where(F.col("choices") <= LONGEST_CONDITION).select(*_LISTING, "kind")
+    values = F.sort_array(F.collect_list("value"))
+    domain = F.format_string("IN (%s)", F.array_join(F.transform(values, _sql_text), ", "))
+    pattern = F.concat(F.lit("RLIKE "), _sql_text(F.format_string(r"\A(?:%s)\z", F.array_join(values, "|"))))
+    test = F.when(F.col("kind") == "domain", domain).otherwise(pattern)
+    condition = F.format_string("nullif(%s, '') %s", "column_name", test).alias("condition")
+    conditions = choices.join(F.broadcast(short), list(_LISTING)).groupBy("column_name", "kind").agg(condition)
+    return listings.join(F.broadcast(conditions), ["column_name", "kind"], "left")
+
+
+def _patterns(values: DataFrame) -> DataFrame:
+    """The rows of each period by pattern. Each value is described by up to four patterns, from strict to loose."""
     escaped = F.regexp_replace("value", _NEEDS_ESCAPE, r"\\$0")
     without_letters = F.when(~F.col("value").rlike(r"\p{L}"), escaped)
     patterns = F.array(
@@ -153,12 +198,7 @@ def _formats(values: DataFrame, summaries: DataFrame) -> DataFrame:
         F.regexp_replace(escaped, r"\w+", r"\\w+"),
     )
     described = values.select("column_name", *_PERIODS, F.posexplode(patterns).alias("looseness", "value")).dropna()
-    counted = described.groupBy("column_name", "looseness", "value").agg(*_sums())
-    fits = F.col("past") >= LEAST_SUPPORT * F.col("past_rows")
-    fitting = _common(counted, summaries, MOST_PATTERNS, "looseness").where(fits)
-    pattern = _sql_text(F.format_string(r"\A(?:%s)\z", F.array_join("choices", "|")))
-    best = first_per_key(fitting, ["column_name"], [F.size("choices"), "looseness"])
-    return _proposal(best, "format", "nullif(%s, '') RLIKE %s", pattern)
+    return materialize(described.groupBy(*_LISTING, "value").agg(*_sums()))
 
 
 def _ranges(values: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -168,7 +208,7 @@ def _ranges(values: DataFrame, summaries: DataFrame) -> DataFrame:
     measures = values.join(F.broadcast(repeating), "column_name", "semi")
     numbers = keep_filled(measures.withColumn("number", parse_decimal(F.col("value"))), "number")
     ranked = value_ranks(numbers.where(F.col("past") > 0), ["column_name"], "number", weight=F.col("past"))
-    tail = DIRT_SHARE * F.col("group_rows")
+    tail = TAIL_SHARE * F.col("group_rows")
     central = ranked.where((below + F.col("ties") > tail) & (below < F.col("group_rows") - tail))
     bounds = central.groupBy("column_name").agg(F.min(number).alias("low"), F.max(number).alias("high"))
     inside = numbers.join(F.broadcast(bounds), "column_name").where(number.between(F.col("low"), F.col("high")))
@@ -177,17 +217,21 @@ def _ranges(values: DataFrame, summaries: DataFrame) -> DataFrame:
     return _proposal(found, "range", template, "low", "high")
 
 
-def _candidate_pairs(summaries: DataFrame, column_count: int) -> list[tuple[str, str]]:
-    """A column can only determine another if it repeats and carries about as much information or more."""
-    columns = sorted(summaries.take(column_count))
-    sources = [column for column in columns if 2 * column.past_values <= column.past_rows]
-    targets = [column for column in columns if column.entropy >= _LEAST_ENTROPY]
-    return [
-        (source.column_name, target.column_name)
-        for source in sources
-        for target in targets
-        if source is not target and target.entropy <= source.entropy + 1
-    ]
+def _obstacle(source: Row, target: Row) -> str | None:
+    """Why, by their summaries, it is not worth a shuffle to measure whether one column determines another."""
+    if 2 * source.past_values > source.past_rows:
+        return "the determining column hardly repeats"
+    if target.entropy < _LEAST_ENTROPY:
+        return "the column is nearly constant"
+    if target.entropy > source.entropy + 1:
+        return "the column varies far more than the determining one"
+    return None
+
+
+def _untried(spark: SparkSession, pairs: Sequence[tuple[str, str, str]]) -> DataFrame:
+    layout = "array<struct<depends_on: string, column_name: string, not_tried: string>>"
+    listed = F.array([F.struct(*map(F.lit, pair)) for pair in pairs]).cast(layout)
+    return spark.range(1, numPartitions=1).select(F.lit("untried_dependency").alias("kind"), F.inline(listed))
 
 
 def _dependencies(rows: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:

@@ -1,5 +1,6 @@
 """Fitting MLlib models repeatably."""
 
+import sys
 from collections.abc import Sequence
 
 from pyspark.ml import Estimator, Pipeline, PipelineModel, Transformer
@@ -11,13 +12,11 @@ from tillstar.sources.scratch import cached
 LEAST_PARTITIONS = 4
 ROWS_PER_PARTITION = 250_000
 
-# One absurd price can make a spend infinite, which MLlib refuses. Measures beyond this count as this.
-LARGEST_MEASURE = 1e18
-
 
 def log_feature(measure: Column) -> Column:
     """ln(1 + measure) for a long-tailed measure, negative values counting as 0. Always finite."""
-    return F.log1p(F.least(F.greatest(measure, F.lit(0)), F.lit(LARGEST_MEASURE)))
+    # One absurd price can make a spend infinite, which MLlib refuses. It counts as the greatest finite number.
+    return F.log1p(F.least(F.greatest(measure, F.lit(0)), F.lit(sys.float_info.max)))
 
 
 def fit_and_store(

@@ -1,63 +1,36 @@
-"""How often two items of a small, fixed range occur in the same group."""
+"""How often two items occur in the same group."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.bits import WORD_BITS, bit_of, word_of
-from tillstar.sources.scratch import materialize
+from tillstar.operators.joins import Lookup
+from tillstar.session import shuffle_tasks
+from tillstar.sources.scratch import materialize_and_measure
 
-# Every task holds a square matrix over the item range, which for this range takes 128 MiB.
-LARGEST_ITEM = 4_094
 
-
-def pair_counts(rows: DataFrame, groups: Sequence[str], item: str, last_item: int) -> DataFrame:
-    """For items numbered from 0 to `last_item`, the pairs `item_a` < `item_b` that share a group.
+def pair_counts(rows: DataFrame, groups: Sequence[str], item: str) -> DataFrame:
+    """The pairs of non-null items `item_a` < `item_b` that share a group.
 
     `with_both`, `with_a` and `with_b` count the groups that hold them, and `all_groups` counts every group.
 
-    A group is reduced to one bit per item before the shuffle, so it has the same size however many rows it has. Its
-    pairs never become rows either: each task adds its groups into one matrix and sends on only the filled cells.
+    A group is reduced to its distinct items before the shuffle, and equal groups are counted as one with a weight.
+    Only pairs that occur are ever formed, and each task adds up its own before it sends them on.
     """
-    if last_item > LARGEST_ITEM:
-        raise ValueError(f"pairs can be counted for items up to {LARGEST_ITEM}, not {last_item}")
-    # An extra item that every group holds, so that the matrix counts the groups as well.
-    anything = last_item + 1
-
-    def count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        together = np.zeros((anything + 1, anything + 1), np.int64)
-        for batch in batches:
-            *words, weights = (column.to_numpy() for column in batch.columns)
-            bits = np.column_stack(words).astype("<i8").view(np.uint8)
-            held = np.unpackbits(bits, axis=1, count=anything + 1, bitorder="little")
-            held[:, anything] = 1
-            holders, items = np.nonzero(held)
-            first = second = np.arange(len(items))
-            while first.size:
-                np.add.at(together, (items[first], items[second]), weights[holders[first]])
-                has_more = items[second] != anything
-                first, second = first[has_more], second[has_more] + 1
-        filled = np.nonzero(together)
-        yield pa.record_batch([*(side.astype(np.int32) for side in filled), together[filled]], names=["a", "b", "n"])
-
-    sets = rows.groupBy(*groups).agg(*_item_words(F.col(item), last_item)).drop(*groups)
-    per_task = sets.groupBy(sets.columns).count().mapInArrow(count_in_task, "a int, b int, n bigint")
-    cells = materialize(per_task.groupBy("a", "b").sum("n").toDF("item_a", "item_b", "with_both"))
-
-    per_item = cells.where(F.col("item_b") == anything).drop("item_b")
-    pairs = cells.where((F.col("item_a") < F.col("item_b")) & (F.col("item_b") < anything))
+    sets = rows.groupBy(*groups).agg(F.sort_array(F.collect_set(item)).alias("items"))
+    weighted, (all_groups,) = materialize_and_measure(sets.groupBy("items").count(), F.sum("count"))
+
+    # Few bytes make many pairs, so the number of tasks must not follow the size of the sets.
+    spread = weighted.where(F.size("items") > 1).repartition(shuffle_tasks(rows.sparkSession), "items")
+    firsts = spread.select("items", "count", F.posexplode("items").alias("place", "item_a"))
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    pairs = firsts.select("item_a", F.explode(later).alias("item_b"), "count")
+    counted = pairs.groupBy("item_a", "item_b").agg(F.sum("count").alias("with_both"))
+
+    members = weighted.select(F.explode("items").alias("item"), "count")
+    per_item = Lookup(members.groupBy("item").agg(F.sum("count").alias("with_item")), ["item"])
     for side in ("a", "b"):
-        pairs = pairs.join(F.broadcast(per_item.toDF(f"item_{side}", f"with_{side}")), f"item_{side}")
-    all_groups = per_item.agg(F.max("with_both")).scalar().alias("all_groups")
-    return pairs.select("item_a", "item_b", "with_both", "with_a", "with_b", all_groups)
-
-
-def _item_words(item: Column, last_item: int) -> list[Column]:
-    """Aggregates: the words of a bit set of the items."""
-    return [
-        F.bit_or(F.when(word_of(item) == word, bit_of(item)).otherwise(0)).alias(f"word_{word}")
-        for word in range(last_item // WORD_BITS + 1)
-    ]
+        found = per_item.add_to(counted.withColumn("item", F.col(f"item_{side}")))
+        counted = found.drop("item").withColumnRenamed("with_item", f"with_{side}")
+    return counted.withColumn("all_groups", F.lit(all_groups).cast("bigint"))

@@ -56,10 +56,18 @@ class Lookup:
         self._bytes = size or 0
         self.table = self._stored.select(entry.names)
 
-    def add_to(self, rows: DataFrame, condition: Column | None = None, spread_by: str | None = None) -> DataFrame:
+    def add_to(
+        self,
+        rows: DataFrame,
+        condition: Column | None = None,
+        spread_by: str | None = None,
+        keys_from: DataFrame | None = None,
+    ) -> DataFrame:
         """The rows with the other columns of the entry that has their key and meets the condition, or with nulls.
 
         `spread_by` can name a column that varies among the rows of a hot key, which spreads them more evenly.
+        `keys_from` can be a table that has the same keys as the rows and is cheaper to read, such as the rows before
+        an earlier join. Hot keys are then sought there, so that the rows are computed only once.
         """
         keys = self._keys
         is_small = not self._grows and self._bytes <= broadcast_bytes(self._spark)
@@ -67,7 +75,7 @@ class Lookup:
         if is_small:
             entries = F.broadcast(self.table)
         else:
-            rows, entries = self._salted(rows, spread_by)
+            rows, entries = self._salted(rows, spread_by, rows if keys_from is None else keys_from)
             keys = [*keys, "_salt"]
             fits_in_memory = self._bytes <= shuffle_tasks(self._spark) * HASH_TABLE_BYTES
             entries = entries.hint("shuffle_hash" if fits_in_memory else "merge")
@@ -77,7 +85,7 @@ class Lookup:
             matches.append(condition)
         return rows.join(entries.withColumnsRenamed(entry_keys), matches, "left").drop("_salt", *entry_keys.values())
 
-    def _salted(self, rows: DataFrame, spread_by: str | None) -> tuple[DataFrame, DataFrame]:
+    def _salted(self, rows: DataFrame, spread_by: str | None, keys_from: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows and the entries, each with a `_salt`.
 
         A row's salt comes from the partition that it is read in. Unlike a random number, that is the same when a
@@ -87,7 +95,7 @@ class Lookup:
         if self._row_count and self._most_rows_of_a_key <= part_rows:
             rows, entries = (side.withColumn("_parts", F.lit(1)) for side in (rows, self.table))
         else:
-            hot_keys = F.broadcast(self._hot_keys(rows, part_rows))
+            hot_keys = F.broadcast(self._hot_keys(keys_from, part_rows))
             rows, entries = (
                 side.join(hot_keys, self._keys, "left").select(*side.columns, "_parts") for side in (rows, self.table)
             )

@@ -40,4 +40,4 @@ def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_rule_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality rules learned from earlier deliveries, each with how well the last week's deliveries keep it."""
-    return rule_suggestions.suggest_rules(*inputs.earlier_and_recent(spark, data_dir), ORDER_COLUMNS)
+    return rule_suggestions.suggest_rules(*inputs.earlier_and_recent(spark, data_dir), ORDER_COLUMNS).rules

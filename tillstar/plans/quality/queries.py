@@ -137,7 +137,7 @@ def dq_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resent_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The customers whose spend re-sent orders inflate, with the tier that they would hold without the copies."""
-    return spend.inflated_by_copies(inputs.orders(spark, data_dir))
+    return spend.inflated_by_copies(inputs.orders(spark, data_dir, "landing_date"))
 
 
 def unmatched_returns(spark: SparkSession, data_dir: str) -> DataFrame:

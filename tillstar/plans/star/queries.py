@@ -18,6 +18,9 @@ from tillstar.star.dimensions import CUSTOMERS, PRODUCTS, date_dimension, store_
 from tillstar.star.orders import latest_deliveries
 from tillstar.star.reconciliation import reconcile_days
 
+# Tables that lie in scratch space must not take the names of those that were published to last.
+REHEARSAL_DATABASE = "star_rehearsal"
+
 
 def typed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted orders with typed values and a total amount."""
@@ -133,10 +136,10 @@ def star_schema_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def warehouse_publish(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the star, publish it under its five table names, and return a profile of every published column."""
+    """Build the star, publish it in the database `star_rehearsal`, and return a profile of every published column."""
     folders, _ = _stage_and_build(spark, data_dir)
-    publish_star(folders, scratch_folder(spark, "warehouse"))
-    return verify_published(spark)
+    publish_star(folders, scratch_folder(spark, "warehouse"), REHEARSAL_DATABASE)
+    return verify_published(spark, REHEARSAL_DATABASE)
 
 
 def landing_to_star_job(spark: SparkSession, data_dir: str) -> DataFrame:

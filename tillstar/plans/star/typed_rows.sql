@@ -2,7 +2,7 @@
 -- uses: staged_rows
 SELECT *,
     quantity * unit_price AS total_amount,
-    (quantity * unit_price)::DECIMAL(38, 6) AS amount,
+    (quantity * unit_price)::DECIMAL(38, 9) AS amount,
     strftime(order_date, '%Y-%m') AS month
 FROM (
     SELECT * REPLACE (

@@ -3,29 +3,35 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import to_micros, to_money
+from tillstar.functions.money import exact_sum, to_money, to_money_or_zero
 from tillstar.functions.tiers import LOYALTY, TierLadder
 from tillstar.operators.filters import keep_filled
 from tillstar.operators.history import so_far
-from tillstar.star.orders import TYPED_COLUMNS
+from tillstar.schemas import ORDER_COLUMNS
+from tillstar.star.orders import latest_deliveries
+
+_PLACEHOLDER_ID = r"\A[0-]*\z"
 
 
 def inflated_by_copies(orders: DataFrame, ladder: TierLadder = LOYALTY) -> DataFrame:
-    """The customers with re-sent orders: their `spend` and `tier`, and what these would be if copies counted once."""
-    micros, copies = to_micros(F.col("total_amount")), F.col("count")
-    customers = (
-        keep_filled(orders, "customer_id")
-        .groupBy(*TYPED_COLUMNS)
-        .count()
-        .groupBy("customer_id")
-        .agg(
-            F.sum(copies - 1).alias("extra_copies"),
-            to_money(F.sum(micros * copies)).alias("spend"),
-            to_money(F.sum(micros)).alias("true_spend"),
-        )
+    """The customers whose `spend` exceeds the `true_spend` that they have if each order counts once, and both tiers.
+
+    Of an order id only the latest delivery by `landing_date` counts, also if it changed the order. A null id and the
+    placeholder of zeros name no order, so among their rows only exact copies are taken for re-sent.
+    """
+    is_nameless = F.coalesce(F.col("order_id").rlike(_PLACEHOLDER_ID), F.lit(True))
+    identity = F.when(is_nameless, F.to_json(F.struct(*ORDER_COLUMNS))).otherwise(F.col("order_id"))
+    latest = latest_deliveries(orders.withColumn("order_id", identity))
+    as_sent = orders.select("customer_id", "total_amount", F.lit(1).alias("extra_copies"))
+    counted_once = latest.select("customer_id", F.col("total_amount").alias("once"), F.lit(-1).alias("extra_copies"))
+    both = keep_filled(as_sent.unionByName(counted_once, allowMissingColumns=True), "customer_id")
+    customers = both.groupBy("customer_id").agg(
+        F.sum("extra_copies").alias("extra_copies"),
+        to_money(exact_sum("total_amount")).alias("spend"),
+        to_money_or_zero(exact_sum("once")).alias("true_spend"),
     )
     tiers = {"tier": ladder.tier(F.col("spend")), "true_tier": ladder.tier(F.col("true_spend"))}
-    return customers.where(F.col("extra_copies") > 0).withColumns(tiers)
+    return customers.where(F.col("spend") > F.col("true_spend")).withColumns(tiers)
 
 
 def excess_returns(orders: DataFrame) -> DataFrame:

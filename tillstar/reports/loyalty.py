@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_text, week_start
-from tillstar.functions.money import to_money_or_zero
+from tillstar.functions.money import add_up, to_money_or_zero
 from tillstar.operators.calendar import day_span, days_between, fill_days, materialize_with_span
 from tillstar.operators.history import so_far
 from tillstar.sources.tables import literal_table
@@ -41,12 +41,12 @@ def tier_revenue(orders: DataFrame, customers: CustomerDimension = CUSTOMERS) ->
         _timeline(orders, customers)
         .withColumns(groups)
         .groupBy("customer_id", *groups)
-        .agg(F.sum("order_count").alias("orders"), F.sum("spend_micros").alias("micros"))
+        .agg(F.sum("order_count").alias("orders"), add_up("spend").alias("spend"))
     )
     totals = per_customer.groupBy(*groups).agg(
         F.sum("orders").alias("order_count"),
         F.count("customer_id").alias("customers"),
-        to_money_or_zero(F.sum("micros")).alias("revenue"),
+        to_money_or_zero(add_up("spend")).alias("revenue"),
     )
     return totals.withColumn("month", month_text(F.col("month")))
 

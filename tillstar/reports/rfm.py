@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import sum_micros, to_money
+from tillstar.functions.money import exact_sum, to_money
 from tillstar.operators.calendar import materialize_with_span
 from tillstar.operators.filters import keep_filled
 from tillstar.operators.ranks import value_ranks
@@ -19,7 +19,7 @@ def customer_measures(orders: DataFrame) -> DataFrame:
         .agg(
             F.max("order_date").alias("last_order"),
             F.count("*").alias("frequency"),
-            to_money(sum_micros("total_amount")).alias("spend"),
+            to_money(exact_sum("total_amount")).alias("spend"),
         )
     )
     customers, span = materialize_with_span(totals, "last_order")

@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_text
-from tillstar.functions.money import sum_micros, to_micros, to_money, to_money_or_zero
+from tillstar.functions.money import PARTS, add_up, exact, exact_sum, subtract, to_money, to_money_or_zero
 from tillstar.operators.calendar import materialize_with_span
 from tillstar.operators.cooccurrence import pair_counts
 from tillstar.operators.cube import cube_with_distinct
 from tillstar.operators.filters import keep_where
-from tillstar.quality.gate import LAST_PRODUCT_ID
 from tillstar.sources.scratch import materialize
 from tillstar.star.dimensions import PRODUCTS, store_labels
 
@@ -35,9 +34,9 @@ def sales_cube(orders: DataFrame) -> DataFrame:
         "customer_id",
         F.lit(1).alias("order_count"),
         F.coalesce("quantity", F.lit(0)).alias("units"),
-        to_micros(F.col("total_amount")).alias("micros"),
+        *[exact(F.col("total_amount"))[part].alias(part) for part in PARTS],
     )
-    cube = cube_with_distinct(cells, ["region", "category", "month"], "customer_id", ["order_count", "units", "micros"])
+    cube = cube_with_distinct(cells, ["region", "category", "month"], "customer_id", ["order_count", "units", *PARTS])
     return cube.select(
         "rolled_up",
         "region",
@@ -46,7 +45,7 @@ def sales_cube(orders: DataFrame) -> DataFrame:
         "order_count",
         F.col("distinct_ids").alias("customers"),
         "units",
-        to_money_or_zero(F.col("micros")).alias("revenue"),
+        to_money_or_zero(F.struct(*PARTS)).alias("revenue"),
     )
 
 
@@ -57,14 +56,14 @@ def best_sellers(orders: DataFrame, places: int = 10) -> DataFrame:
         orders.groupBy("product_id", "order_date", _region()).agg(
             F.min("unit_price").alias("unit_price"),
             F.count("*").alias("order_count"),
-            sum_micros("total_amount").alias("micros"),
+            exact_sum("total_amount").alias("amount"),
             F.sum(F.when(is_sale, F.col("quantity"))).alias("units"),
         )
     )
     months = (
         days.dropna(subset=["region", "order_date", "units"])
         .groupBy("region", month_text(F.col("order_date")).alias("month"), "product_id")
-        .agg(to_money(F.sum("micros")).alias("revenue"), F.sum("units").alias("units"))
+        .agg(to_money(add_up("amount")).alias("revenue"), F.sum("units").alias("units"))
     )
     rank = F.row_number().over(Window.partitionBy("region", "month").orderBy(F.desc("revenue"), "product_id"))
     leaders = months.withColumn("rank_no", rank).where(F.col("rank_no") <= places)
@@ -83,28 +82,28 @@ def sales_per_price_version(orders: DataFrame) -> DataFrame:
         orders,
         F.sum("quantity").alias("units"),
         F.sum(F.when(F.col("unit_price").isNotNull(), F.col("quantity"))).alias("priced_units"),
-        sum_micros("total_amount").alias("micros"),
+        exact_sum("total_amount").alias("amount"),
     )
     days, span = materialize_with_span(totals, "order_date")
     versions = (
         PRODUCTS.timeline(days)
         .where(F.col("valid_from").isNotNull())
         .groupBy("product_id", F.col("version_no").alias("product_sk"), "unit_price", "valid_from")
-        .agg(*[F.sum(name).alias(name) for name in ("units", "priced_units", "micros")])
+        .agg(*[F.sum(name).alias(name) for name in ("units", "priced_units")], add_up("amount").alias("amount"))
         .fillna({"units": 0})
     )
     in_order = Window.partitionBy("product_id").orderBy("valid_from")
     valid_days = F.datediff(F.coalesce(F.lead("valid_from").over(in_order), F.date_add(span.last, 1)), "valid_from")
     rated = versions.withColumns({"valid_days": valid_days, "units_per_day": F.col("units") / valid_days})
-    at_version_price = to_micros(F.col("priced_units") * F.col("unit_price"))
+    at_version_price = exact(F.col("priced_units") * F.col("unit_price"))
     return rated.select(
         "product_id",
         "product_sk",
         "unit_price",
         "valid_days",
         "units",
-        to_money_or_zero(F.col("micros")).alias("revenue"),
-        to_money_or_zero(F.col("micros") - at_version_price).alias("price_premium"),
+        to_money_or_zero(F.col("amount")).alias("revenue"),
+        to_money_or_zero(subtract(F.col("amount"), at_version_price)).alias("price_premium"),
         "units_per_day",
         F.lag("unit_price").over(in_order).alias("previous_price"),
         F.lag("units_per_day").over(in_order).alias("previous_units_per_day"),
@@ -124,14 +123,14 @@ def elasticities(orders: DataFrame) -> DataFrame:
     )
 
 
-def bought_together(orders: DataFrame, last_product_id: int = LAST_PRODUCT_ID) -> DataFrame:
+def bought_together(orders: DataFrame) -> DataFrame:
     """The pairs of products that share a basket, and their `lift`: how much more often they do than by chance.
 
     A basket is the set of products that one customer bought on one day. The gate bounds both a basket and the
     number of pairs by the size of the product range, however many orders a customer has.
     """
     purchases = keep_where(orders, F.isnotnull("customer_id") & F.isnotnull("order_date") & (F.col("quantity") > 0))
-    pairs = pair_counts(purchases, ["customer_id", "order_date"], "product_id", last_product_id)
+    pairs = pair_counts(purchases, ["customer_id", "order_date"], "product_id")
     lift = F.col("with_both").cast("double") * F.col("all_groups") / (F.col("with_a").cast("double") * F.col("with_b"))
     scored = pairs.select("item_a", "item_b", "with_both", "with_a", "with_b", lift)
     return scored.toDF("product_a", "product_b", "both_baskets", "a_baskets", "b_baskets", "lift")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions.dates import month_text
-from tillstar.functions.money import sum_micros, to_money
+from tillstar.functions.money import PARTS, add_up, exact_sum, to_money
 from tillstar.operators.calendar import days_between, fill_days, materialize_with_span
 from tillstar.operators.filters import keep_filled
 from tillstar.operators.history import so_far
@@ -19,18 +19,19 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 def daily_trend(orders: DataFrame) -> DataFrame:
     """Every store's revenue on every calendar day, over the trailing week, month to date, and a week earlier."""
     totals = orders.groupBy(F.col("store_id").cast("bigint").alias("store_id"), F.col("order_date").alias("date")).agg(
-        F.count("*").alias("order_count"), sum_micros("total_amount").alias("micros")
+        F.count("*").alias("order_count"), exact_sum("total_amount").alias("amount")
     )
-    days, span = materialize_with_span(totals, "date")
+    days, span = materialize_with_span(totals.select("store_id", "date", "order_count", "amount.*"), "date")
     stores = days.select("store_id").dropna().distinct()
-    series = fill_days(days, stores, "date", days_between(*span), ["order_count", "micros"])
+    series = fill_days(days, stores, "date", days_between(*span), ["order_count", *PARTS])
     by_day = Window.partitionBy("store_id").orderBy("date")
     within_month = Window.partitionBy("store_id", F.trunc("date", "month")).orderBy("date")
+    amount = F.struct(*PARTS)
     figures = {
-        "revenue": F.col("micros"),
-        "revenue_7d": F.sum("micros").over(by_day.rowsBetween(-6, 0)),
-        "revenue_mtd": F.sum("micros").over(so_far(within_month)),
-        "revenue_week_before": F.lag("micros", 7).over(by_day),
+        "revenue": amount,
+        "revenue_7d": add_up(amount, by_day.rowsBetween(-6, 0)),
+        "revenue_mtd": add_up(amount, so_far(within_month)),
+        "revenue_week_before": F.lag(amount, 7).over(by_day),
     }
     return series.select("store_id", "date", "order_count", *[to_money(m).alias(name) for name, m in figures.items()])
 

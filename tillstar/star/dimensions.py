@@ -13,7 +13,7 @@ from typing import ClassVar
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import sum_micros, to_money
+from tillstar.functions.money import add_up, exact_sum, to_money
 from tillstar.functions.tiers import LOYALTY, TierLadder
 from tillstar.operators.calendar import calendar_dimension
 from tillstar.operators.history import VALIDITY, NullRule, close_versions, mark_changes, number_days, so_far
@@ -173,17 +173,17 @@ class CustomerDimension(VersionedDimension):
     labels: Labels = customer_labels
 
     def days(self, orders: DataFrame) -> DataFrame:
-        measures = [sum_micros(self.measure).alias("spend_micros"), F.count("*").alias("order_count")]
+        measures = [exact_sum(self.measure).alias("spend"), F.count("*").alias("order_count")]
         return orders.groupBy(self.key, "order_date").agg(*measures)
 
     def combine(self, days: DataFrame) -> DataFrame:
-        measures = [F.sum(name).alias(name) for name in ("spend_micros", "order_count")]
+        measures = [add_up("spend").alias("spend"), F.sum("order_count").alias("order_count")]
         return days.groupBy(self.key, "order_date").agg(*measures)
 
     def running_spend(self, days: DataFrame) -> DataFrame:
         """The days with the `cumulative_spend` through each, rounded to cents, and the `tier` that it earns."""
         through_day = so_far(Window.partitionBy(self.key).orderBy("order_date"))
-        spend = days.withColumn("cumulative_spend", to_money(F.sum("spend_micros").over(through_day)))
+        spend = days.withColumn("cumulative_spend", to_money(add_up("spend", through_day)))
         return spend.withColumn("tier", self.ladder.tier(F.col("cumulative_spend")))
 
     def changes(self, days: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from operator import or_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import to_micros, to_money_or_zero
+from tillstar.functions.money import add_up, exact, to_money_or_zero
 from tillstar.operators.rules import breaks_any
 from tillstar.quality.gate import STANDARD_GATE, Gate
 from tillstar.star.facts import with_version_numbers
@@ -29,12 +29,12 @@ def reconcile_days(raw_orders: DataFrame, gate: Gate = STANDARD_GATE) -> DataFra
         F.count("*").alias("landed_rows"), F.count_if(breaks_any(gate.rules)).alias("quarantined_rows")
     )
     unlinked = {name: F.col(link).isNull() for name, link in _DIMENSION_LINKS.items()}
-    micros = to_micros(F.col("total_amount"))
+    amount = exact(F.col("total_amount"))
     facts = with_version_numbers(accepted_orders(raw_orders, "landing_date", gate=gate))
     loaded = facts.groupBy("landing_date").agg(
         F.count("*").alias("fact_rows"),
         *[F.count_if(condition).alias(name) for name, condition in unlinked.items()],
-        to_money_or_zero(F.sum(micros)).alias("amount"),
-        to_money_or_zero(F.sum(F.when(reduce(or_, unlinked.values()), micros))).alias("unmatched_amount"),
+        to_money_or_zero(add_up(amount)).alias("amount"),
+        to_money_or_zero(add_up(F.when(reduce(or_, unlinked.values()), amount))).alias("unmatched_amount"),
     )
     return landed.join(loaded, "landing_date", "left").fillna(0)

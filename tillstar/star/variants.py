@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import to_money, to_money_or_zero
+from tillstar.functions.money import add_up, to_money, to_money_or_zero
 from tillstar.operators.filters import keep_filled
 from tillstar.operators.history import VALIDITY, NullRule, build_history
 from tillstar.operators.joins import Lookup
@@ -48,7 +48,7 @@ def spend_statement(orders: DataFrame, customers: CustomerDimension = CUSTOMERS)
     return customers.running_spend(customers.days(orders)).select(
         "customer_id",
         "order_date",
-        to_money(F.col("spend_micros")).alias("daily_spend"),
+        to_money(F.col("spend")).alias("daily_spend"),
         "cumulative_spend",
         "tier",
         F.lag("tier").over(Window.partitionBy("customer_id").orderBy("order_date")).alias("previous_tier"),
@@ -64,7 +64,7 @@ def with_prior_tier(orders: DataFrame, customers: CustomerDimension = CUSTOMERS)
     keys = ["customer_id", "order_date"]
     is_placed = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     earlier_days = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_spend = to_money_or_zero(F.sum(F.when(is_placed, F.col("spend_micros"))).over(earlier_days))
+    earlier_spend = to_money_or_zero(add_up(F.when(is_placed, F.col("spend")), earlier_days))
     days = customers.days(orders).select(*keys, "order_count", F.when(is_placed, earlier_spend).alias("prior_spend"))
     with_spend = Lookup(days, keys, row_count="order_count").add_to(orders)
     return with_spend.withColumn("prior_tier", F.when(is_placed, customers.ladder.tier(F.col("prior_spend"))))

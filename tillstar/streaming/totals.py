@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.functions.money import sum_micros, to_money, to_money_or_zero
+from tillstar.functions.money import exact_sum, to_money, to_money_or_zero
 from tillstar.functions.tiers import LOYALTY, TierLadder
 from tillstar.operators.filters import keep_filled
 from tillstar.operators.keyed import last_per_key, upsert
@@ -25,7 +25,7 @@ class DailySalesStream(StreamJob):
         return orders.groupBy(*self._KEYS).agg(
             F.count("*").alias("order_count"),
             F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"),
-            to_money_or_zero(sum_micros("total_amount")).alias("revenue"),
+            to_money_or_zero(exact_sum("total_amount")).alias("revenue"),
             F.count_if(F.col("landing_date") > F.col("order_date")).alias("late_orders"),
         )
 
@@ -53,7 +53,7 @@ class CustomerTierStream(StreamJob):
         orders = keep_filled(accepted_orders(raw_orders, gate=self._gate), "customer_id")
         customers = orders.groupBy("customer_id").agg(
             F.count("*").alias("order_count"),
-            to_money(sum_micros("total_amount")).alias("spend"),
+            to_money(exact_sum("total_amount")).alias("spend"),
             F.max("order_date").alias("last_order_date"),
         )
         return customers.withColumn("tier", self._ladder.tier(F.col("spend")))
