@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 
 from tests.odd_tables import HEADER
 from tests.support import assert_same_rows, data_files, day, raw_orders, table, write_files
+from tillstar.jobs.incremental_gate import IncrementalGate
+from tillstar.jobs.quality_gate import run_quality_gate
 from tillstar.quality.deliveries import audit_files
 from tillstar.session import default_settings
 from tillstar.sources.archive import restore_files
 from tillstar.sources.batch_store import KEPT_COPIES, BatchStore
-from tillstar.sources.landing import read_landing, read_lines, scan_landing, write_landing
+from tillstar.sources.landing import read_landing, read_lines, scan_landing, stream_landing, write_landing
 from tillstar.sources.ledger import Ledger
 from tillstar.sources.scratch import materialize, scratch_folder, scratch_scope
 from tillstar.sources.tables import Format, read_table, write_table
+from tillstar.streaming.gate import GateStream
 
 AWKWARD_TEXTS = [" a ", " ", "NULL", "a,b", '"', '""', '"a" b', "\\", '\\"', "a\nb", "a\rb", "a\r\nb", "\n", "#a", "\t"]
+AWKWARD_TEXTS += ['a\x00"b', "\x00"]
 FILE = "date=2024-01-01/channel=online/orders.csv"
 
 
@@ -26,7 +30,7 @@ def test_landing_gives_back_exactly_the_text_that_was_written(spark, tmp_path):
     changes += [{"landing_channel": name} for name in ("", "007", "a b/c=d", "100%+", "ONLINE", "[\u00e9]*")]
     orders = raw_orders(spark, *changes)
     write_landing(orders, str(tmp_path))
-    assert_same_rows(read_landing(spark, str(tmp_path)).select(orders.columns), orders)
+    assert_same_rows(read_landing(spark, str(tmp_path), multi_line=True).select(orders.columns), orders)
 
 
 def test_landing_files_have_the_header_and_the_rows_own_channel(spark, tmp_path):
@@ -56,6 +60,7 @@ def test_scan_gives_one_row_per_line_however_malformed(spark, tmp_path):
     [
         ("date=*/channel=*/orders.csv", ["date=1/channel=a/orders.csv", "date=22/channel=a/orders.csv"]),
         ("date=?/channel=*/orders.csv", ["date=1/channel=a/orders.csv"]),
+        ("date={22,3}/channel=[a-c]/orders.csv", ["date=22/channel=a/orders.csv"]),
         ("date=*/*.csv", ["date=1/orders.csv"]),
         ("date=2*/channel=*", ["date=22/channel=a/orders.csv", "date=22/channel=a/old/orders.csv"]),
         ("date=1/channel=a/orders.csv", ["orders.csv"]),
@@ -73,11 +78,32 @@ def test_scan_reads_the_files_of_its_pattern_and_names_them_from_the_root(spark,
 def test_a_file_read_in_pieces_has_one_header(spark, configure, tmp_path):
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     write_files(tmp_path, {f"north/{FILE}": HEADER + "\nshort,1" * 500, "north/notes.txt": "hello"})
-    assert scan_landing(spark, f"{tmp_path}/*/{FILE}").count() == 500
+    pieces = scan_landing(spark, f"{tmp_path}/*/{FILE}").groupBy(F.spark_partition_id()).count().collect()
+    assert len(pieces) > 1 and sum(rows for _, rows in pieces) == 500
     verdicts = [(f"north/{FILE}", "ok", 500, 500, 0), ("north/notes.txt", "ignored", 0, 0, 0)]
     assert_same_rows(audit_files(read_lines(spark, str(tmp_path))), verdicts)
 
 
+def test_every_reader_finds_the_same_lines(spark, configure, tmp_path):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "3", "spark.sql.files.maxPartitionBytes": "20000"})
+    good, landing, pattern = "a,1,7,,,1", tmp_path / "landing", "date=*/channel=*/orders.csv"
+    lines = ["  ", HEADER, good, "\t", "   ", '"stray,1,7', good + ",x" * 30_000, good, "\x1a"]
+    write_files(landing, {FILE: "\n".join(lines), "date=2024-01-02 00:00/channel=a:b/orders.csv": f"\t\r{good}"})
+    passed, failed = 4, 3
+
+    scanned = scan_landing(spark, f"{landing}/{pattern}").select("order_id")
+    assert_same_rows(scanned, [("a",)] * passed + [("\t",), ('"stray',), ("\x1a",)])
+    assert audit_files(read_lines(spark, str(landing)), pattern).agg(F.sum("data_lines")).first()[0] == passed + failed
+    counts = run_quality_gate(spark, f"{landing}/{pattern}", f"{tmp_path}/in", f"{tmp_path}/out", preview=False)
+    assert (counts["passed"], counts["failed"]) == (passed, failed)
+
+    gate, stream = IncrementalGate(spark, str(landing), f"{tmp_path}/gated"), GateStream(spark, f"{tmp_path}/streamed")
+    gate.run()
+    assert gate.report().agg(F.sum("staged_rows"), F.sum("quarantined_rows")).first() == (passed, failed)
+    stream.start(stream_landing(spark, f"{landing}/{pattern}")).awaitTermination()
+    assert (stream.staging().count(), stream.quarantine().count()) == (passed, failed)
+
+
 def test_an_archive_cannot_write_outside_its_root(spark, tmp_path):
     archive = table(spark, [(f"../{FILE}", HEADER)], "file_path string, file_text string")
     with pytest.raises(PySparkException, match="outside its depot folder"):

@@ -2,8 +2,7 @@
 
 from functools import partial, reduce
 
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -12,7 +11,7 @@ from tillstar.quality.gate import STANDARD_GATE, Gate
 from tillstar.schemas import FEEDS, FOLDER_COLUMNS, INT, TEXT
 from tillstar.sources.landing import folder_columns, list_folders, read_landing
 from tillstar.sources.ledger import Ledger
-from tillstar.sources.tables import Format, empty_table, read_table, table_writer
+from tillstar.sources.tables import Format, empty_table, read_table, table_writer, text_table
 
 STEPS = ("plan", "staging", "quarantine")
 
@@ -25,12 +24,24 @@ class IncrementalGate:
 
     A load first stores which folders it takes, so a restart continues with the same ones. It then writes to a
     `load_no` subfolder of each output, which a step that is done again simply replaces. No row is shuffled.
+
+    Every line of a file is one row. Only for folders that `write_landing` made should `multi_line` be set, which lets
+    a quoted value span lines.
     """
 
-    def __init__(self, spark: SparkSession, landing_root: str, output_root: str, gate: Gate = STANDARD_GATE):
+    def __init__(
+        self,
+        spark: SparkSession,
+        landing_root: str,
+        output_root: str,
+        gate: Gate = STANDARD_GATE,
+        *,
+        multi_line: bool = False,
+    ):
         self._spark = spark
         self._landing_root = landing_root
         self._gate = gate
+        self._multi_line = multi_line
         self._ledger = Ledger(spark, f"{output_root}/_loads")
         self._plans_path = f"{output_root}/loaded_folders"
         self.staging_path = f"{output_root}/staging"
@@ -40,16 +51,13 @@ class IncrementalGate:
         """Finish an interrupted load, or else load the new folders. Returns the load's number; None if none is new."""
         load_no = self._finished_loads() + 1
         run = f"load-{load_no}"
-        if self._ledger.has_step(run, "plan"):
-            folders = self._folder_names(F.col("load_no") == load_no)
-        else:
-            loaded = self._folder_names(F.col("load_no") < load_no) if load_no > 1 else []
-            folders = sorted(set(list_folders(self._spark, self._landing_root)).difference(loaded))
+        # Folder names are file metadata, which Spark needs in order to plan any read. Only this load's are fetched.
+        folders = sorted(row.folder for row in self._due(load_no, self._ledger.has_step(run, "plan")).collect())
         if not folders:
             return None
 
-        rows = read_landing(self._spark, self._landing_root, folders)
-        plan = self._spark.createDataFrame(pa.table({"folder": folders})).coalesce(1)
+        rows = read_landing(self._spark, self._landing_root, folders, multi_line=self._multi_line)
+        plan = text_table(self._spark, "folder", folders)
         writers = {
             self._plans_path: table_writer(plan, Format.PARQUET),
             self.staging_path: table_writer(self._gate.staging_rows(rows, FOLDER_COLUMNS)).partitionBy(*FOLDER_COLUMNS),
@@ -80,6 +88,8 @@ class IncrementalGate:
     def _plans(self) -> DataFrame:
         return read_table(self._spark, self._plans_path, _LOADED_FOLDERS, Format.PARQUET)
 
-    def _folder_names(self, loads: Column) -> list[str]:
-        """Folder names are file metadata, one per day and channel, which Spark needs in order to plan any read."""
-        return [row.folder for row in self._plans().where(loads).collect()]
+    def _due(self, load_no: int, is_planned: bool) -> DataFrame:
+        if is_planned:
+            return self._plans().where(F.col("load_no") == load_no)
+        landed = text_table(self._spark, "folder", list_folders(self._spark, self._landing_root))
+        return landed.join(self._plans().where(F.col("load_no") < load_no), "folder", "anti") if load_no > 1 else landed

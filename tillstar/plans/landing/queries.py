@@ -14,7 +14,7 @@ def landing_write_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the raw orders out as CSV in one folder per day and channel, and return what those folders hold."""
     root = scratch_folder(spark, "landing")
     write_landing(inputs.raw_orders(spark, data_dir), root)
-    return read_landing(spark, root).drop("source_file")
+    return read_landing(spark, root, multi_line=True).drop("source_file")
 
 
 def landing_scan(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,14 +3,13 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions.lines import is_filled, split_fields
 from tillstar.operators.calendar import days_between, fill_days, materialize_with_span
 from tillstar.operators.filters import keep_filled
 from tillstar.operators.history import so_far
 from tillstar.schemas import FOLDER_COLUMNS, ORDER_COLUMNS
 from tillstar.sources.landing import DEPOT_FILE_PATTERN, is_order_file, with_folder_values
 
-_QUOTED_FIELD = r'"(?<![^,]")[^"]*+(?:""[^"]*+)*+"'
-
 
 def audit_files(lines: DataFrame, pattern: str = DEPOT_FILE_PATTERN) -> DataFrame:
     """Judge each file before it is loaded, from its lines as `read_lines` or `archived_lines` gives them.
@@ -20,7 +19,7 @@ def audit_files(lines: DataFrame, pattern: str = DEPOT_FILE_PATTERN) -> DataFram
     with too few or too many fields.
     """
     line, width, expected = F.col("line"), F.col("width"), len(ORDER_COLUMNS)
-    measured = lines.withColumn("width", F.when(F.trim(line) != "", _field_count(line)))
+    measured = lines.withColumn("width", F.when(is_filled(line), F.size(split_fields(line))))
 
     def of_header(value: Column) -> Column:
         return F.min_by(value, F.when(width.isNotNull(), F.col("position")))
@@ -42,13 +41,6 @@ def audit_files(lines: DataFrame, pattern: str = DEPOT_FILE_PATTERN) -> DataFram
     return files.withColumn("status", status).select("file_path", "status", *counts)
 
 
-def _field_count(line: Column) -> Column:
-    def commas(text: Column) -> Column:
-        return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(",")))
-
-    return 1 + F.when(line.contains('"'), commas(F.regexp_replace(line, _QUOTED_FIELD, ""))).otherwise(commas(line))
-
-
 def misfiled_rows(scanned: DataFrame) -> DataFrame:
     """Per landing folder of all depots: its files, its rows, and the rows that name another channel or day."""
     folders = with_folder_values(scanned).groupBy("folder_date", "folder_channel")

@@ -1,6 +1,6 @@
 """Parquet tables that are maintained batch by batch, each batch counting exactly once."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.sources.ledger import Ledger
+from tillstar.sources.tables import empty_table
 
 # A table that is replaced takes turns among this many folders: the one being written, the current one and the one
 # before, which a slow reader may still be using.
@@ -52,6 +53,15 @@ class Batch:
         """All additions to a table up to this batch, each row with its `batch_no`."""
         return self._read(table, f"{self.root}/{table}").where(F.col("batch_no") <= self.number)
 
+    def read_additions(self, table: str, numbers: Iterable[int]) -> DataFrame:
+        """Like `read_appended`, for some batches only, and without listing the others."""
+        additions = [self._as_of(number)._addition(table) for number in numbers]
+        return self._read(table, additions, basePath=f"{self.root}/{table}")
+
+    def empty_addition(self, table: str, number: int) -> None:
+        """Overwrite with no rows what an earlier batch added to a table that this batch has appended to."""
+        self._as_of(number).append(table, empty_table(self.spark, self.schemas[table]))
+
     def condense(self, table: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Call this in every batch, after `append`. Now and then it stores all additions so far in reduced form."""
         if self.number % CONDENSE_EVERY == 0:
@@ -60,8 +70,7 @@ class Batch:
     def read_condensed(self, table: str) -> DataFrame:
         """Like `read_appended`, with older additions as `condense` left them, so only few batches are ever read."""
         last = self._as_of((self.number - 1) // CONDENSE_EVERY * CONDENSE_EVERY)
-        additions = [self._as_of(number)._addition(table) for number in range(last.number + 1, self.number + 1)]
-        recent = self._read(table, additions, basePath=f"{self.root}/{table}")
+        recent = self.read_additions(table, range(last.number + 1, self.number + 1))
         return recent.unionByName(last.read(f"{table}_condensed"), allowMissingColumns=True) if last.number else recent
 
     def _as_of(self, number: int) -> "Batch":

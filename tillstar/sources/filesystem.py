@@ -1,5 +1,6 @@
 """The few file operations that DataFrames do not offer, on any file system that the session can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -10,19 +11,29 @@ def _resolve(spark: SparkSession, path: str):
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
-def _matches(spark: SparkSession, pattern: str):
-    file_system, hadoop_path = _resolve(spark, pattern)
-    return file_system.globStatus(hadoop_path) or []
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    file_system, hadoop_path = _resolve(spark, path)
+    return file_system.isDirectory(hadoop_path)
+
 
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in a folder, sorted; none if it is no folder."""
+    file_system, hadoop_path = _resolve(spark, folder)
+    if not file_system.isDirectory(hadoop_path):
+        return []
+    return sorted(status.getPath().getName() for status in file_system.listStatus(hadoop_path))
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a pattern, sorted."""
-    return sorted(status.getPath().toString() for status in _matches(spark, pattern))
+
+def literally(path: str) -> str:
+    """The path as a pattern that matches only itself, which is how Spark's readers take their paths."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
     """How many paths match a pattern."""
-    return len(_matches(spark, pattern))
+    file_system, hadoop_path = _resolve(spark, pattern)
+    return len(file_system.globStatus(hadoop_path) or [])
 
 
 def exists(spark: SparkSession, path: str) -> bool:
@@ -43,9 +54,10 @@ def to_uri(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(hadoop_path).toUri().toASCIIString()
 
 
-def has_standard_local_files(spark: SparkSession) -> bool:
-    """Whether local files are reached through Hadoop's own class, and not through one that a setting names."""
-    return spark._jsc.hadoopConfiguration().get("fs.file.impl") is None
+def is_on_replaced_local_files(spark: SparkSession, path: str) -> bool:
+    """Whether the path is local and reached through a class that a setting names, instead of through Hadoop's own."""
+    is_replaced = spark._jsc.hadoopConfiguration().get("fs.file.impl") is not None
+    return is_replaced and absolute(spark, path).startswith("file:")
 
 
 def create_marker(spark: SparkSession, path: str) -> None:

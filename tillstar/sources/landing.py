@@ -1,32 +1,60 @@
 """The landing area: CSV files of orders in one `date=<day>/channel=<channel>` folder per delivery."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import cache
 
-from pyspark.errors import AnalysisException
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillstar.functions.lines import field_text, is_filled, split_fields
 from tillstar.functions.text import empty_as_null
-from tillstar.schemas import FEEDS, FOLDER_COLUMNS, ORDER_COLUMNS, ORDER_TEXT, QUARANTINE
+from tillstar.schemas import FOLDER_COLUMNS, ORDER_COLUMNS, ORDER_TEXT
 from tillstar.session import set_defaults
 from tillstar.sources import filesystem
-from tillstar.sources.tables import CSV_DIALECT, empty_table, is_clustered, partition_writer, rebalanced, stream_reader
+from tillstar.sources.tables import (
+    CSV_DIALECT,
+    FOLDER_OF_NULL,
+    is_clustered,
+    partition_writer,
+    rebalanced,
+    stream_reader,
+)
 
 # Where deliveries lie: folders below a landing root, and files below a root that holds one folder per depot.
 FOLDER_PATTERN = "date=*/channel=*"
 DEPOT_FILE_PATTERN = "*/date=*/channel=*/orders.csv"
 
-_FOLDER_OF_EMPTY_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _LEAST_LISTING_TASKS = 16
 _ROOT_AND_REST = re.compile(r"([^*?\[{]*/)?(.*)")
-_CSV_FILES_BY_STARS = re.compile(r"[^?\[{\\]+/[^?\[{\\]*\.csv")
+_PATTERN_PART = re.compile(r"\\.|\[[^\]]+\]|\{[^{}]*\}|.", re.DOTALL)
+
+
+def _as_regex(pattern: str) -> str:
+    """A path pattern with `*`, `?`, `[a-z]` and `{one,other}` as a regular expression."""
+
+    def translate(part: str) -> str:
+        if len(part) > 1 and part[0] == "[":
+            return re.sub(r"\A\[!", "[^", part)
+        if len(part) > 1 and part[0] == "{":
+            return f"(?:{'|'.join(map(_as_regex, part[1:-1].split(',')))})"
+        return {"*": "[^/]*", "?": "[^/]"}.get(part, re.escape(part[-1]))
+
+    return "".join(map(translate, _PATTERN_PART.findall(pattern)))
 
 
 def is_order_file(path: Column, pattern: str = DEPOT_FILE_PATTERN) -> Column:
-    """Whether a path below the root matches the pattern of order files, in which `*` stands for part of a name."""
-    return path.rlike(r"\A" + "[^/]*".join(map(re.escape, pattern.split("*"))) + r"\z")
+    """Whether a path below the root matches a pattern. One that does not end in `.csv` also takes whole folders."""
+    return path.rlike(rf"\A{_as_regex(pattern)}" + (r"\z" if pattern.endswith(".csv") else r"(?:/|\z)"))
+
+
+def split_pattern(pattern: str) -> tuple[str, str]:
+    """The landing root, which is the folder above the pattern's first wildcard, and the pattern below that root."""
+    root, below_root = _ROOT_AND_REST.fullmatch(pattern).groups("./")
+    return root, below_root or "*"
 
 
 def delivery_file(landing_date: Column, landing_channel: Column) -> Column:
@@ -62,39 +90,79 @@ def _source_file(spark: SparkSession, root: str) -> Column:
     return F.substr(_unescape(F.col("_metadata.file_path")), F.lit(len(prefix) + 1))
 
 
-def _read_orders(spark: SparkSession, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
+def _below(root: str, names: Sequence[str]) -> list[str]:
+    return [filesystem.literally(f"{root.rstrip('/')}/{name}") for name in names]
+
+
+def _matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match. Hadoop's own wildcards are avoided, because they fail on names with a colon."""
+    return [name for name in filesystem.list_names(spark, folder) if re.fullmatch(_as_regex(pattern), name)]
+
+
+def _load(spark: SparkSession, reader: DataFrameReader | DataStreamReader, paths: str | list[str]) -> DataFrame:
     # Left alone, Spark starts a task for every path that it lists, which takes longer than reading small files. The
     # setting has to stay, because a stream lists with the session that defined it for as long as it runs.
     tasks = max(2 * spark.sparkContext.defaultParallelism, _LEAST_LISTING_TASKS)
     set_defaults(spark, {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(tasks)})
-    return reader.schema(ORDER_TEXT).options(**CSV_DIALECT, mode="PERMISSIVE", recursiveFileLookup=True).csv(paths)
+    return reader.load(paths, recursiveFileLookup=True)
+
+
+def _load_matching(spark: SparkSession, file_format: str, pattern: str) -> DataFrame:
+    """What the files of a pattern hold, with `source_file`. Only the top folders are listed here, the rest by tasks."""
+    root, below_root = split_pattern(pattern)
+    paths = _below(root, _matching(spark, root, below_root.split("/")[0]))
+    rows = _load(spark, spark.read.format(file_format), paths).withColumn("source_file", _source_file(spark, root))
+    return rows.where(is_order_file(F.col("source_file"), below_root))
 
 
-def _scan(spark: SparkSession, reader: DataFrameReader | DataStreamReader, pattern: str) -> DataFrame:
-    root, below_root = _ROOT_AND_REST.fullmatch(pattern).groups("")
-    source_file = _source_file(spark, root or ".")
-    if not _CSV_FILES_BY_STARS.fullmatch(below_root):
-        return _read_orders(spark, reader, pattern).withColumn("source_file", source_file)
-    # Wildcards are expanded folder by folder on one machine, so the two widest levels are listed by tasks instead.
-    folders, *_, file_name = below_root.rsplit("/", 2)
-    rows = _read_orders(spark, reader.option("pathGlobFilter", file_name), root + folders)
-    return rows.withColumn("source_file", source_file).where(is_order_file(F.col("source_file"), below_root))
+@cache
+def _order_values() -> tuple[Column, ...]:
+    return tuple(field_text(F.get("fields", place)).alias(name) for place, name in enumerate(ORDER_COLUMNS))
+
+
+def _orders_of_lines(lines: DataFrame) -> DataFrame:
+    """One order per line that is neither blank nor its file's header, from rows of the text source.
+
+    Spark's CSV reader is not used, because it also skips lines of tabs or control characters, and fails on a line of
+    very many fields. No built-in function tells which line of a file comes first, so each task notes that in passing.
+    """
+
+    def without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last_file = ""
+        for batch in filter(len, batches):
+            files = pc.if_else(batch["in_first_piece"], batch["source_file"], "")
+            before = pa.concat_arrays([pa.array([last_file], files.type), files[:-1]])
+            yield batch.filter(pc.invert(pc.and_(batch["in_first_piece"], pc.not_equal(files, before))))
+            last_file = files[-1].as_py()
+
+    in_first_piece = (F.col("_metadata.file_block_start") == 0).alias("in_first_piece")
+    filled = lines.where(is_filled(F.col("value"))).select("value", "source_file", in_first_piece)
+    # As the output of a generator, the fields are split once, and not again for each rule that a later filter tests.
+    fields = F.explode(F.array(split_fields(F.col("value")))).alias("fields")
+    split = filled.mapInArrow(without_headers, filled.schema).select(fields, "source_file")
+    return split.select(*_order_values(), "source_file")
 
 
 def scan_landing(spark: SparkSession, pattern: str) -> DataFrame:
-    """The orders in all files that match a pattern, as text, with each row's `source_file`.
+    """The orders in all files that match a pattern, as text, with each row's `source_file` below the landing root.
 
     These files come from outside, so every line is one row and a stray quote cannot swallow the lines after it.
-    A file's first line is its header, whatever it says. Fields map by position: absent ones are null and surplus
-    ones are dropped. `channel` is the row's own, not the folder's. `source_file` is relative to the landing
-    root, which is the folder above the pattern's first wildcard. Without matching files there are no rows.
+    Empty lines and lines of spaces are skipped. A file's first other line is its header, whatever it says. Fields map
+    by position: absent ones are null and surplus ones are dropped. `channel` is the row's own, not the folder's.
+    Large files are read in pieces. Without matching files there are no rows.
     """
-    try:
-        return _scan(spark, spark.read, pattern)
-    except AnalysisException as error:
-        if error.getCondition() == "PATH_NOT_FOUND":
-            return empty_table(spark, QUARANTINE)
-        raise
+    return _orders_of_lines(_load_matching(spark, "text", pattern))
+
+
+def list_files(spark: SparkSession, pattern: str) -> DataFrame:
+    """The `source_file` of every file that matches a pattern and is not empty. No file is opened."""
+    return _load_matching(spark, "binaryFile", pattern).where(F.col("length") > 0).select("source_file")
+
+
+def scan_files(spark: SparkSession, root: str, files: Sequence[str]) -> DataFrame:
+    """Like `scan_landing`, for the named files below a root."""
+    lines = _load(spark, spark.read.format("text"), _below(root, files))
+    return _orders_of_lines(lines.withColumn("source_file", _source_file(spark, root)))
 
 
 def with_folder_values(scanned: DataFrame) -> DataFrame:
@@ -104,11 +172,13 @@ def with_folder_values(scanned: DataFrame) -> DataFrame:
 
 
 def stream_landing(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like `scan_landing`, as a stream of the files that appear."""
-    reader = stream_reader(spark)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return _scan(spark, reader, pattern)
+    """Like `scan_landing`, as a stream of the files that appear. It sees no folder named with a leading `_` or `.`."""
+    root, below_root = split_pattern(pattern)
+    reader = stream_reader(spark, files_per_batch).format("text")
+    if below_root.endswith(".csv"):
+        reader = reader.option("pathGlobFilter", below_root.split("/")[-1])
+    lines = _load(spark, reader, root).withColumn("source_file", _source_file(spark, root))
+    return _orders_of_lines(lines.where(is_order_file(F.col("source_file"), below_root)))
 
 
 def write_landing(raw_orders: DataFrame, root: str) -> None:
@@ -127,7 +197,9 @@ def write_landing(raw_orders: DataFrame, root: str) -> None:
 
 def list_folders(spark: SparkSession, root: str) -> list[str]:
     """The delivery folders below a landing root, as `date=<day>/channel=<channel>`."""
-    return ["/".join(path.split("/")[-2:]) for path in filesystem.glob(spark, f"{root}/{FOLDER_PATTERN}")]
+    days, channels = FOLDER_PATTERN.split("/")
+    folders = {day: _matching(spark, f"{root}/{day}", channels) for day in _matching(spark, root, days)}
+    return [f"{day}/{channel}" for day, found in folders.items() for channel in found]
 
 
 def folder_columns(path: Column) -> dict[str, Column]:
@@ -135,18 +207,26 @@ def folder_columns(path: Column) -> dict[str, Column]:
     channel = _unescape(folder_channel(path))
     return {
         "landing_date": folder_date(path).try_cast("date"),
-        "landing_channel": F.when(channel == _FOLDER_OF_EMPTY_VALUE, "").otherwise(channel),
+        "landing_channel": F.when(channel == FOLDER_OF_NULL, "").otherwise(channel),
     }
 
 
-def read_landing(spark: SparkSession, root: str, folders: Sequence[str] | None = None) -> DataFrame:
-    """What `write_landing` stored in all folders or the named ones, with folder columns and `source_file`."""
-    paths = [root] if folders is None else [f"{root}/{folder}" for folder in folders]
-    if not paths:
-        return empty_table(spark, FEEDS["raw_orders"]).withColumn("source_file", F.lit(None).cast("string"))
-    rows = _read_orders(spark, spark.read.options(multiLine=True, pathGlobFilter="*.csv"), paths)
-    path = _source_file(spark, root)
-    return rows.withColumns({**folder_columns(path), "source_file": path})
+def read_landing(
+    spark: SparkSession, root: str, folders: Sequence[str] | None = None, *, multi_line: bool = False
+) -> DataFrame:
+    """The orders in the CSV files of all delivery folders or the named ones, with folder columns and `source_file`.
+
+    Lines are read as by `scan_landing`. With `multi_line` a quoted value may span lines instead, which gives back
+    exactly what `write_landing` stored, but must not be trusted with files from outside.
+    """
+    paths = [filesystem.literally(root)] if folders is None else _below(root, folders)
+    reader, path = spark.read.option("pathGlobFilter", "*.csv"), _source_file(spark, root)
+    if multi_line:
+        reader = reader.format("csv").schema(ORDER_TEXT).options(**CSV_DIALECT, multiLine=True)
+        rows = _load(spark, reader, paths).withColumn("source_file", path)
+    else:
+        rows = _orders_of_lines(_load(spark, reader.format("text"), paths).withColumn("source_file", path))
+    return rows.withColumns(folder_columns(F.col("source_file")))
 
 
 def read_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -49,5 +49,11 @@ class Ledger:
             if name == stop_after:
                 return
 
+    def run_in_turn(self, run: str, steps: Mapping[str, Callable[[], object]], stop_after: str | None = None) -> None:
+        """Like `run_steps`, for runs that build on each other: none may start while another is unfinished."""
+        if len(self) % len(steps) and not self.has_step(run, next(iter(steps))):
+            raise RuntimeError(f"an earlier run was cut off; start it again before {run!r}")
+        self.run_steps(run, steps, stop_after)
+
     def _marker(self, name: str) -> str:
         return f"{self._folder}/done-{quote(name, safe='')}"

@@ -4,6 +4,7 @@ import math
 from collections.abc import Mapping, Sequence
 from enum import StrEnum
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
@@ -12,11 +13,14 @@ from pyspark.sql.types import StructType
 from tillstar.schemas import FEEDS
 
 # RFC 4180 quoting, so that backslashes are plain text and other tools can read the files.
-CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "encoding": "UTF-8"}
+CSV_DIALECT = {"header": True, "quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"', "encoding": "UTF-8"}
 
 # A CSV file that may hold line breaks inside values is read by a single task, so files are kept short.
 ROWS_PER_FILE = 1_000_000
 
+# What Spark calls the partition folder of a value that is null or empty.
+FOLDER_OF_NULL = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Format(StrEnum):
     """File formats of stored tables."""
@@ -76,18 +80,23 @@ def write_table(rows: DataFrame, path: str, file_format: Format = Format.CSV) ->
 
 
 def read_table(
-    spark: SparkSession, path: str, schema: StructType, file_format: Format = Format.CSV, **options: str | bool
+    spark: SparkSession,
+    path: str | list[str],
+    schema: StructType | None,
+    file_format: Format = Format.CSV,
+    **options: str | bool,
 ) -> DataFrame:
-    """A stored table with its declared schema. From CSV, empty text comes back as null."""
-    reader = spark.read.schema(schema).format(file_format)
+    """A stored table with its declared schema, or Parquet with its own. From CSV, empty text comes back as null."""
+    reader = spark.read.format(file_format)
     if file_format == Format.CSV:
         reader = reader.options(**CSV_DIALECT, multiLine=True)
-    return reader.options(**options).load(path)
+    return reader.options(**options).load(path, schema=schema)
 
 
-def stream_reader(spark: SparkSession) -> DataStreamReader:
+def stream_reader(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of files as they appear. Unlike Spark's default, it never skips a file for being too old."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
@@ -103,3 +112,8 @@ def literal_table(spark: SparkSession, rows: Sequence[Mapping[str, str | int]])
 
     structs = [F.struct([cell(name, value) for name, value in row.items()]) for row in rows]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(structs)))
+
+
+def text_table(spark: SparkSession, column: str, texts: Sequence[str]) -> DataFrame:
+    """Names of files or folders as a table of one column and one partition."""
+    return spark.createDataFrame(pa.table({column: pa.array(texts, pa.string())})).coalesce(1)

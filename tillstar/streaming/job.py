@@ -1,5 +1,6 @@
 """What all streaming jobs share: a checkpoint, and output that takes each micro-batch exactly once."""
 
+import logging
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,8 @@ from tillstar.sources import filesystem
 from tillstar.sources.batch_store import Batch, BatchStore
 from tillstar.sources.scratch import scratch_scope
 
+log = logging.getLogger(__name__)
+
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -52,11 +55,18 @@ class StreamJob(ABC):
             .trigger(**trigger)
             .foreachBatch(self._write_once)
         )
-        # RocksDB cannot upload its files through a replaced local file system.
-        on_disk = self.has_large_state and filesystem.has_standard_local_files(self._spark)
-        with default_settings(self._spark, local_settings(self._spark) | (_STATE_ON_DISK if on_disk else {})):
+        with default_settings(self._spark, local_settings(self._spark) | self._state_settings()):
             return writer.start()
 
+    def _state_settings(self) -> dict[str, str]:
+        if not self.has_large_state:
+            return {}
+        if filesystem.is_on_replaced_local_files(self._spark, self._checkpoint):
+            log.warning("state stays on the heap: RocksDB cannot write to %s through fs.file.impl", self._checkpoint)
+            return {}
+        log.info("state is kept on disk, unless the session or the checkpoint names another store")
+        return _STATE_ON_DISK
+
     def _write_once(self, rows: DataFrame, epoch: int) -> None:
         batch_id = f"epoch-{epoch}"
         if batch_id in self._store:
