@@ -5,12 +5,19 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import plan_text
+from tests.conftest import AS_IF_LARGE
+from tests.support import day, plan_text, raw_orders
 from tillstar.operators.filters import keep_filled
 from tillstar.plans import inputs
+from tillstar.plans.customers import queries as customers
 from tillstar.plans.quality import queries as quality
+from tillstar.plans.reports import queries as reports
 from tillstar.plans.star import queries as star
+from tillstar.sources import scratch
 from tillstar.sources.tables import is_clustered
+from tillstar.star.dimensions import CUSTOMERS, PRODUCTS
+from tillstar.star.facts import VersionResolver
+from tillstar.star.orders import accepted_orders
 
 
 def steps(rows, name: str) -> int:
@@ -37,6 +44,23 @@ def test_facts_are_not_shuffled_while_the_dimensions_are_small(spark, odd_dir):
     assert steps(star.fact_sales(spark, odd_dir), "Exchange") == 0
 
 
+def test_long_price_histories_do_not_repeat_the_customer_join(spark, configure, monkeypatch):
+    configure(AS_IF_LARGE)
+    daily_prices = [{"order_date": str(day(number)), "unit_price": str(number)} for number in range(1, 401)]
+    orders = accepted_orders(raw_orders(spark, *daily_prices))
+    resolver, plans, store = VersionResolver(PRODUCTS.build(orders), CUSTOMERS.build(orders)), [], scratch.materialize
+    monkeypatch.setattr(scratch, "materialize", lambda rows: plans.append(plan_text(rows)) or store(rows))
+    facts = resolver.add_to(orders)
+    assert plans and not any("customer_id" in plan and "Join" in plan for plan in plans)
+    assert len(re.findall(r"Right keys.*_entry_customer_id", plan_text(facts))) == 1
+    assert all(fact.product_sk == fact.unit_price for fact in facts.collect())
+
+
+@pytest.mark.parametrize("query", [customers.history_repair, reports.product_affinity])
+def test_periods_and_pairs_stay_in_the_jvm(spark, odd_dir, query):
+    assert not re.search("Python|Arrow|Pandas", plan_text(query(spark, odd_dir)))
+
+
 def test_filtering_on_a_parsed_value_parses_it_once(spark, odd_dir):
     dates = inputs.orders(spark, odd_dir).select("order_date")
     assert plan_text(keep_filled(dates, "order_date")).count("RLIKE") == 1

@@ -2,19 +2,20 @@
 
 Periods have a key, `valid_from` and `valid_to`; both days are included and a null end is open. Nothing here joins
 periods to each other or expands them into days. They are aggregated by their dates first, so what remains of one
-key is bounded by the calendar, and are then read once in order.
+key is bounded by the calendar.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.operators.history import VALIDITY, attributes, is_open, so_far
+from tillstar.operators.joins import Lookup
 from tillstar.operators.keyed import last_per_key
+from tillstar.sources.scratch import materialize
 
 _FOREVER = 2**40
 
@@ -81,48 +82,32 @@ def coverage(periods: DataFrame, key: str) -> DataFrame:
 
 
 def flatten(periods: DataFrame, key: str, tie_break: str) -> DataFrame:
-    """Cut usable periods down to the days on which they win, so that the pieces no longer overlap.
+    """Cut usable periods down to pieces of the days on which they win, so that they no longer overlap.
 
     On each day the covering period that started last wins, then the one with the greatest `tie_break`. An older,
-    longer period therefore applies again after a newer one has ended. Finding the period that resumes takes a
-    stack, which no window function offers, so each task sweeps its sorted periods in Python.
+    longer period therefore applies again after a newer one has ended.
+
+    A key's time is cut wherever a period begins or ends, every period bids for the pieces that it covers, and the
+    best bid wins. The periods of a hot key are spread over tasks by their start, and its cuts are at most a calendar.
     """
     values = attributes(periods, [key])
-    contenders = last_per_key(periods.where(is_usable(key)), [key, *VALIDITY], [tie_break])
-    strongest_first = (
-        contenders.select(key, *values, _first_day().alias("first"), _last_day().alias("last"))
-        .repartition(key)
-        .sortWithinPartitions(key, F.desc("first"), F.desc(tie_break))
-    )
-
-    def unclaimed_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # The stretches that stronger periods of the key hold, the earliest on top. None starts before this period.
-        claimed, claimed_for = [], None
-        for batch in batches:
-            pieces = []
-            columns = (batch[name].to_pylist() for name in (key, "first", "last"))
-            for row, (owner, first, last) in enumerate(zip(*columns)):
-                if owner != claimed_for:
-                    claimed, claimed_for = [], owner
-                free_from = first
-                while claimed and claimed[-1][0] <= last:
-                    taken_from, taken_to = claimed.pop()
-                    if free_from < taken_from:
-                        pieces.append((row, free_from, taken_from - 1))
-                    free_from = taken_to + 1
-                if free_from <= last:
-                    pieces.append((row, free_from, last))
-                claimed.append((first, max(last, free_from - 1)))
-            if pieces:
-                rows, firsts, lasts = map(pa.array, zip(*pieces))
-                yield pa.record_batch([*batch.take(rows).columns[:-2], firsts, lasts], names=batch.schema.names)
-
-    return strongest_first.mapInArrow(unclaimed_pieces, strongest_first.schema).select(
-        key,
-        *values,
-        F.date_from_unix_date("first").alias("valid_from"),
-        F.date_from_unix_date(F.when(F.col("last") != _FOREVER, F.col("last"))).alias("valid_to"),
-    )
+    distinct = last_per_key(periods.where(is_usable(key)), [key, *VALIDITY], [tie_break])
+    same_start = Window.partitionBy(key, "valid_from").orderBy(F.desc(tie_break), _last_day().desc())
+    beaten_until = F.max(_last_day()).over(same_start.rowsBetween(Window.unboundedPreceding, -1))
+    judged = distinct.withColumn("_can_win", F.coalesce(_last_day() > beaten_until, F.lit(True)))
+    contenders = materialize(judged.where("_can_win").drop("_can_win"))
+
+    edges = contenders.select(key, F.explode(F.array("valid_from", F.date_add("valid_to", 1))).alias("day"))
+    cuts = edges.groupBy(key).agg(F.sort_array(F.collect_set("day")).alias("_cuts"), F.count("*").alias("_edges"))
+    with_cuts = Lookup(cuts, [key], row_count="_edges").add_to(contenders, spread_by="valid_from")
+
+    def piece(cut: Column, place: Column) -> Column:
+        bounds = cut.alias("valid_from"), F.date_sub(F.get("_cuts", place + 1), 1).alias("valid_to")
+        return F.when(cut.between(F.col("valid_from"), F.coalesce("valid_to", cut)), F.struct(*bounds))
+
+    covered = F.inline(F.array_compact(F.transform("_cuts", piece)))
+    bids = with_cuts.select(key, *values, F.col("valid_from").alias("_started"), covered)
+    return last_per_key(bids, [key, *VALIDITY], ["_started", tie_break]).select(key, *values, *VALIDITY)
 
 
 def merge_adjacent(pieces: DataFrame, key: str, tracked: Sequence[str]) -> DataFrame:

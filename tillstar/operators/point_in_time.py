@@ -33,23 +33,25 @@ class PointInTime:
         self._versions = Lookup(versions.withColumnsRenamed(_BOUNDS), [key], row_count)
         self._is_short = (measured.get["longest"] or 0) <= SHORT_HISTORY
 
-    def add_to(self, rows: DataFrame) -> DataFrame:
-        """The rows with the attributes of their versions."""
+    def add_to(self, rows: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
+        """The rows with the attributes of their versions. `keys_from` is a cheaper table of the same keys and days."""
         first_day, last_day = _BOUNDS.values()
         if self._is_short:
             is_covered = F.col(self._day).between(F.col(first_day), F.coalesce(last_day, self._day))
-            return self._versions.add_to(rows, is_covered, spread_by=self._day).drop(first_day, last_day)
+            return self._versions.add_to(rows, is_covered, self._day, keys_from).drop(first_day, last_day)
         history = self._versions.table.withColumnsRenamed({bound: name for name, bound in _BOUNDS.items()})
-        return as_of_join(rows, history, self._key, self._day)
+        return as_of_join(rows, history, self._key, self._day, keys_from)
 
 
-def as_of_join(rows: DataFrame, history: DataFrame, key: str, day: str) -> DataFrame:
+def as_of_join(
+    rows: DataFrame, history: DataFrame, key: str, day: str, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Resolve each distinct key and day once, by sorting it among the key's versions, and join the answers back.
 
     The window sees at most two rows per key and calendar day, so a hot key costs it nothing extra.
     """
     wanted = attributes(history, [key])
-    questions = rows.groupBy(key, day).agg(F.count("*").alias("_rows"))
+    questions = (rows if keys_from is None else keys_from).groupBy(key, day).agg(F.count("*").alias("_rows"))
     starts = history.dropna(subset=[key, "valid_from"]).select(
         key, F.col("valid_from").alias(day), F.struct("valid_to", *wanted).alias("_version")
     )

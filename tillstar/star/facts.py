@@ -81,9 +81,10 @@ class VersionResolver:
 
     def add_to(self, orders: DataFrame) -> DataFrame:
         """The orders with the chosen column of each dimension; null where no version covers the order's date."""
+        resolved = orders
         for history in self._histories:
-            orders = history.add_to(orders)
-        return orders
+            resolved = history.add_to(resolved, keys_from=orders)
+        return resolved
 
 
 def with_version_key(versions: DataFrame, key: str, name: str) -> DataFrame:
