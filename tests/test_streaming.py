@@ -3,7 +3,7 @@
 from datetime import datetime, time
 
 from tests.odd_tables import HEADER
-from tests.support import assert_same_rows, day, raw_orders, table, write_files
+from tests.support import assert_same_rows, data_files, day, raw_orders, table, write_files
 from tillstar.schemas import FEEDS
 from tillstar.sources.landing import stream_landing
 from tillstar.star.dimensions import CUSTOMERS, PRODUCTS
@@ -56,12 +56,21 @@ def test_dropped_copies_renew_the_memory_and_old_orders_are_forgotten(spark, tmp
     with cut_off():
         land(1, 8, 15, 23)
     land(23, 30, 38)
-    query = land(200, order_id="b")
+    land(200, 200, order_id="b")
     kept = [("a", day(1)), ("a", day(23)), ("a", day(38)), ("b", day(200))]
     assert_same_rows(job.read().select("order_id", "landing_date"), kept)
-    (state,) = query.lastProgress.stateOperators
-    assert state.numRowsTotal == 2
-    assert "rocksdbSstFileSize" in state.customMetrics
+    assert [(len(entry.digest), entry.landing_date) for entry in job.memory().collect()] == [(32, day(200))]
+
+
+def test_a_new_day_rewrites_no_remembered_day_and_a_late_order_is_set_aside(spark, tmp_path, caplog):
+    job = DedupeStream(spark, f"{tmp_path}/output")
+    catch_up(spark, tmp_path, job, {"landing_date": day(41)})
+    remembered = data_files(tmp_path / "output/memory")
+    catch_up(spark, tmp_path, job, {"order_id": "late", "landing_date": day(20)}, {"landing_date": day(42)})
+    assert remembered < data_files(tmp_path / "output/memory")
+    assert_same_rows(job.read().select("order_id", "landing_date"), [("a", day(41))])
+    assert_same_rows(job.late_rows().select("order_id", "batch_no"), [("late", 2)])
+    assert "1 rows landed out of order" in caplog.text
 
 
 def test_daily_sales_count_a_late_order_once_on_its_own_day(spark, tmp_path, cut_off):
@@ -78,7 +87,8 @@ def test_tier_stream_publishes_only_the_customers_that_changed(spark, tmp_path,
     catch_up(spark, tmp_path, job, {"unit_price": "60"}, {"customer_id": "2"})
     with cut_off():
         catch_up(spark, tmp_path, job, {"unit_price": "40"})
-    catch_up(spark, tmp_path, job)
+    (state,) = catch_up(spark, tmp_path, job).lastProgress.stateOperators
+    assert "rocksdbSstFileSize" in state.customMetrics
     assert_same_rows(job.changes().select("batch_no", "customer_id"), [(1, 1), (1, 2), (2, 1)])
     assert_same_rows(job.read().select("customer_id", "spend", "tier"), [(1, 100.0, "Silver"), (2, 10.0, "Bronze")])
 
@@ -121,14 +131,19 @@ def test_corrections_wait_for_their_order_only_as_long_as_it_can_come(spark, tmp
         job.start(deliver(spark, tmp_path, "raw_orders", orders), corrections).awaitTermination()
 
     run([("too early", 5), ("early", 6), ("early", 6)], [(1, "too early", 20), (2, "early", 20), (3, "late", 20)])
-    assert job.read().isEmpty()
+    assert_same_rows(job.read().select("correction_id", "landing_date"), [(2, day(6))] * 2)
+    remembered = data_files(tmp_path / "output/orders")
     with cut_off():
-        run([("late", 23), ("too late", 24)], [(3, "late", 20), (4, "too late", 20)])
-    run([("recent", 60)], [(5, "never", 60)])
-    settled = [(1, None), (2, day(6)), (2, day(6)), (3, day(23)), (4, None)]
+        run([("late", 23), ("too late", 24)], [(2, "early", 20), (3, "late", 20), (4, "too late", 20)])
+    run([("recent", 60)], [(4, "too late", 20), (5, "late", 37), (6, "never", 60)])
+    settled = [(1, None), (2, day(6)), (2, day(6)), (3, day(23)), (4, None), (5, day(23))]
     assert_same_rows(job.read().select("correction_id", "landing_date"), settled)
-    assert_same_rows(job.waiting().select("order_id"), [("recent",), ("never",)])
+    assert remembered < data_files(tmp_path / "output/orders")
+
+    run([("latest", 61)], [])
+    assert_same_rows(job.waiting().select("order_id"), [("never",)])
+    assert_same_rows(job.remembered_orders().select("order_id"), [("recent",), ("latest",)])
 
     job.finish()
     job.finish()
-    assert_same_rows(job.read().select("correction_id", "landing_date"), [*settled, (5, None)])
+    assert_same_rows(job.read().select("correction_id", "landing_date"), [*settled, (6, None)])

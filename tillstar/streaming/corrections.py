@@ -1,28 +1,34 @@
 """Matching a stream of corrections with the stream of the orders that they correct."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions.text import is_missing
-from tillstar.operators.calendar import materialize_with_span
 from tillstar.operators.joins import Lookup
 from tillstar.operators.keyed import repeat_rows
 from tillstar.session import concurrently
 from tillstar.sources.batch_store import Batch
-from tillstar.sources.scratch import scratch_scope
+from tillstar.sources.scratch import materialize, materialize_and_measure, scratch_scope
+from tillstar.sources.tables import literal_table
 from tillstar.streaming.job import StreamJob
+from tillstar.streaming.memory import BEFORE_ALL_DAYS, DayMemory, or_before_all
+
+_CORRECTION = ("correction_id", "change_type", "order_id", "sent_date")
+_ORDER = ("order_id", "landing_date", "landed_quantity", "copies")
 
 
 class CorrectionMatchStream(StreamJob):
     """Pairs each correction with the rows of its order id that landed around the day it was sent.
 
     Orders must arrive in `landing_date` order and corrections in `sent_at` order, but either stream may run ahead.
-    A correction waits until both have moved past everything that could concern it. It is then written with all its
-    matches, or once with nulls, and the orders that no later correction can match are forgotten.
+    A match is written as soon as both sides are there. A correction without one is written with nulls once the orders
+    have moved past it, or by `finish`.
 
-    The waiting rows are kept in a table, not in a stream-to-stream join. That join would hold every row of a
-    placeholder id in one task, and could not release the last unmatched corrections when the streams end. Here equal
-    rows wait as one row with a count, and `finish` settles what is left.
+    Orders are stored once, read again only on the days that new corrections ask about, and forgotten when the
+    corrections have moved past them. A stream-to-stream join would instead hold every row of a placeholder id in one
+    task, and could not release the last unmatched corrections when the streams end.
     """
 
     def __init__(self, spark: SparkSession, root: str, days_before: int = 14, days_after: int = 3):
@@ -34,48 +40,73 @@ class CorrectionMatchStream(StreamJob):
         orders = raw_orders.where(~is_missing(F.col("order_id"))).select(
             "order_id", "landing_date", F.col("quantity").alias("landed_quantity")
         )
-        messages = corrections.select(
-            "correction_id", "change_type", "order_id", F.col("sent_at").cast("date").alias("sent_date")
-        )
-        return messages.unionByName(orders, allowMissingColumns=True).withColumn("copies", F.lit(1).cast("bigint"))
+        messages = corrections.withColumn("sent_date", F.col("sent_at").cast("date")).select(*_CORRECTION)
+        return messages.unionByName(orders, allowMissingColumns=True)
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
+        sent = F.unix_date("sent_date")
+        counted = rows.groupBy(rows.columns).agg(F.count("*").alias("copies"))
+        arrived, sent_span = materialize_and_measure(counted, F.min(sent), F.max(sent))
+        first_sent, last_sent = map(or_before_all, sent_span)
+        orders = DayMemory(batch, "orders", arrived.dropna(subset="landing_date").select(*_ORDER))
+
+        new = arrived.dropna(subset="sent_date").select(*_CORRECTION, F.lit(False).alias("answered"))
+        waiting, sent_before, landed_before = new.limit(0), BEFORE_ALL_DAYS, BEFORE_ALL_DAYS
         if batch.previous:
-            rows = batch.previous.read("waiting").unionByName(rows)
-        counted = rows.groupBy(rows.drop("copies").columns).agg(F.sum("copies").alias("copies"))
-        known, sent, landed = materialize_with_span(counted, "sent_date", "landing_date")
-
-        # More rows may still come for the latest day of either stream, including copies of a correction.
-        complete_before = F.least(sent.last, F.date_sub(landed.last, self._days_after))
-        first_open = F.greatest(sent.first, F.when(sent.last.isNotNull() & landed.last.isNotNull(), complete_before))
-        is_due = F.col("sent_date") < first_open
-        is_expired = F.col("landing_date") < F.date_sub(first_open, self._days_before)
-        waiting = known.where(~F.coalesce(is_due, is_expired, F.lit(False)))
-        matches = self._matches(known.where(is_due), known)
-        writes = [lambda: batch.append("matches", matches), lambda: batch.replace("waiting", waiting)]
-        concurrently(self._spark, writes)
+            waiting = batch.previous.read("waiting")
+            sent_before, landed_before = batch.previous.read("progress").first()
+        new = new.join(waiting, "correction_id", "anti")
+        open_corrections = materialize(waiting.union(new))
+        asked_about = orders.earlier(first_sent - self._days_before, last_sent + self._days_after)
+        pairs = materialize(self._pairs(new, asked_about).union(self._pairs(open_corrections, orders.new)))
+
+        progress = {"sent": max(sent_before, last_sent), "landed": max(landed_before, orders.last_day)}
+        is_past = sent + self._days_after < progress["landed"]
+        matched = pairs.select("correction_id", F.lit(True).alias("matched")).distinct()
+        judged = open_corrections.join(matched, "correction_id", "left")
+        answered = F.coalesce("matched", "answered")
+        tables = {
+            # A copy of a correction can still come as long as its day is the latest one.
+            "waiting": judged.where(~is_past | (sent == progress["sent"])).select(
+                *_CORRECTION, (answered | is_past).alias("answered")
+            ),
+            "progress": literal_table(self._spark, [progress]),
+        }
+        results = repeat_rows(pairs, "copies").union(_unmatched(judged.where(is_past & ~answered)))
+        writes = [partial(batch.replace, *table) for table in tables.items()]
+        forget = partial(orders.forget_before, sent_before - self._days_before)
+        concurrently(self._spark, [partial(batch.append, "matches", results), *writes, forget])
 
     def finish(self) -> None:
         """Settle the corrections that still wait. Call it once both streams have ended and the job has stopped."""
-        if "finish" in self._store:
+        if self._store.is_empty or self.waiting().where(~F.col("answered")).isEmpty():
             return
         waiting = self.waiting()
-        with scratch_scope(), self._store.new_batch("finish") as batch:
-            batch.append("matches", self._matches(waiting.where(F.col("sent_date").isNotNull()), waiting))
-            batch.replace("waiting", waiting.limit(0))
+        with scratch_scope(), self._store.new_batch(f"finish-{self._store.finished_batches}") as batch:
+            batch.append("matches", _unmatched(waiting.where(~F.col("answered"))))
+            batch.replace("waiting", waiting.withColumn("answered", F.lit(True)))
+            for table in ("progress", "orders_days"):
+                batch.replace(table, batch.previous.read(table))
 
     def waiting(self) -> DataFrame:
-        """The corrections (with a `sent_date`) and the orders (with a `landing_date`) that are still remembered."""
+        """The corrections that later rows may still concern, and whether each has been `answered` with any row yet."""
         return self._store.latest.read("waiting")
 
+    def remembered_orders(self) -> DataFrame:
+        """The orders that have not been forgotten, equal ones as one row with their number of `copies`."""
+        return self._store.latest.read_appended("orders").drop("batch_no")
+
     def read(self) -> DataFrame:
-        """One row per settled correction and matching order row, or one with nulls if nothing matched."""
+        """One row per correction and matching order row so far, and one with nulls per correction that found none."""
         return self._store.latest.read_appended("matches").drop("batch_no")
 
-    def _matches(self, due: DataFrame, known: DataFrame) -> DataFrame:
-        corrections = due.select("correction_id", "change_type", "order_id", "sent_date")
-        orders = known.dropna(subset="landing_date").select("order_id", "landing_date", "landed_quantity", "copies")
+    def _pairs(self, corrections: DataFrame, orders: DataFrame) -> DataFrame:
         corrected = Lookup(orders.join(corrections.select("order_id").distinct(), "order_id", "semi"), ["order_id"])
         in_time = F.datediff("landing_date", "sent_date").between(-self._days_before, self._days_after)
-        pairs = corrected.add_to(corrections, in_time, spread_by="correction_id")
-        return repeat_rows(pairs.fillna({"copies": 1}), "copies")
+        pairs = corrected.add_to(corrections.select(*_CORRECTION), in_time, spread_by="correction_id")
+        return pairs.dropna(subset="copies")
+
+
+def _unmatched(corrections: DataFrame) -> DataFrame:
+    nothing = {"landing_date": F.lit(None).cast("date"), "landed_quantity": F.lit(None).cast("string")}
+    return corrections.select(*_CORRECTION).withColumns(nothing)

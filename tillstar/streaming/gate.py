@@ -1,21 +1,24 @@
 """The quality gate and the removal of re-sent orders, run continuously."""
 
+import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillstar.operators.joins import Lookup
 from tillstar.operators.rules import rule_counts
 from tillstar.quality.gate import STANDARD_GATE, Gate
 from tillstar.schemas import ORDER_COLUMNS, ORDER_TEXT, QUARANTINE
 from tillstar.session import concurrently
 from tillstar.sources.batch_store import Batch
-from tillstar.sources.scratch import cached
+from tillstar.sources.scratch import cached, materialize_and_measure
 from tillstar.sources.tables import empty_table, in_few_files, literal_table
 from tillstar.streaming.job import StreamJob
+from tillstar.streaming.memory import BEFORE_ALL_DAYS, DayMemory
 
-_SECONDS_PER_DAY = 86_400
+log = logging.getLogger(__name__)
 
 
 class GateStream(StreamJob):
@@ -58,43 +61,51 @@ class DedupeStream(StreamJob):
     An order is dropped if an exact copy landed earlier that day or within the last `memory_days` days. A dropped copy
     renews that memory, which `dropDuplicatesWithinWatermark` would not do.
 
-    Time is cut into blocks one day longer than the memory. Within a block only an order's first sighting can be new,
-    and it is new unless the last sighting in the block before is too close. Both are aggregates over a window of
-    two blocks, so a flood of copies is reduced before the shuffle, and the watermark clears finished windows.
+    An order is remembered as a SHA-256 of its content and the last day on which a batch saw it. A row that lands for a
+    day before the latest one of earlier batches cannot be judged any more; it is set aside, and that is logged.
     """
 
-    output_mode = "update"
-    has_large_state = True
-
     def __init__(self, spark: SparkSession, root: str, memory_days: int = 7, gate: Gate = STANDARD_GATE):
         super().__init__(spark, root, gate)
         self._memory_days = memory_days
 
     def transform(self, raw_orders: DataFrame) -> DataFrame:
-        block_days = self._memory_days + 1
-        midnight = F.timestamp_seconds(F.unix_date("landing_date").cast("bigint") * _SECONDS_PER_DAY)
-        sightings = (
-            self._gate.staging_rows(raw_orders, ["landing_date"])
-            .withColumns({"landed_at": midnight, "batch_time": F.current_timestamp()})
-            .withWatermark("landed_at", "0 days")
-            .withColumn("blocks", F.window("landed_at", f"{2 * block_days} days", f"{block_days} days"))
-        )
-        age_in_window = F.unix_seconds("landed_at") - F.unix_seconds("blocks.start")
-        in_later_block = age_in_window >= block_days * _SECONDS_PER_DAY
-        seen = sightings.groupBy("blocks", *ORDER_COLUMNS).agg(
-            F.min(F.when(in_later_block, F.col("landing_date"))).alias("landing_date"),
-            F.max(F.when(~in_later_block, F.col("landing_date"))).alias("seen_before"),
-            F.min(F.when(in_later_block, F.col("batch_time"))).alias("first_batch"),
-            F.max(F.when(in_later_block, F.col("batch_time"))).alias("last_batch"),
-        )
-        is_new = F.col("seen_before").isNull() | (F.datediff("landing_date", "seen_before") > self._memory_days)
-        # An aggregate is emitted again whenever a copy updates it; only the batch of its first sighting passes it on.
-        is_first_batch = (F.col("first_batch") == F.current_timestamp()) & (F.col("last_batch") == F.col("first_batch"))
-        return seen.where(is_new & is_first_batch).select(*ORDER_COLUMNS, "landing_date")
+        return self._gate.staging_rows(raw_orders, ["landing_date"])
 
     def write(self, rows: DataFrame, batch: Batch) -> None:
-        batch.append("orders", rows)
+        (today,) = batch.previous.read("progress").first() if batch.previous else (BEFORE_ALL_DAYS,)
+        is_late = ~(F.unix_date("landing_date") >= today).eqNullSafe(True)
+        if late_rows := batch.append("late", rows.where(is_late)).count():
+            log.warning("%d rows landed out of order or without a date and were set aside", late_rows)
+
+        # Copies are reduced before the shuffle, and what remains of an order is at most a calendar of days.
+        sightings = rows.where(~is_late).groupBy(*ORDER_COLUMNS)
+        digest = F.unhex(F.sha2(F.to_json(F.array(*ORDER_COLUMNS)), 256)).alias("digest")
+        orders, (first_day,) = materialize_and_measure(
+            sightings.agg(digest, F.sort_array(F.collect_set("landing_date")).alias("days")),
+            F.coalesce(F.min(F.unix_date(F.array_min("days"))), F.lit(today)),
+        )
+        memory = DayMemory(batch, "memory", orders.select("digest", F.array_max("days").alias("landing_date")))
+        remembered = memory.earlier(first_day - self._memory_days, today).join(memory.new, "digest", "semi")
+        last_seen = Lookup(remembered.groupBy("digest").agg(F.max("landing_date").alias("last_seen")), ["digest"])
+
+        def is_new(day: Column, place: Column) -> Column:
+            before = F.coalesce(F.get("days", place - 1), "last_seen")
+            return before.isNull() | (F.datediff(day, before) > self._memory_days)
+
+        new_days = F.explode(F.filter("days", is_new)).alias("landing_date")
+        batch.append("orders", last_seen.add_to(orders).select(*ORDER_COLUMNS, new_days))
+        batch.replace("progress", literal_table(self._spark, [{"landed": max(today, memory.last_day)}]))
+        memory.forget_before(first_day - self._memory_days)
 
     def read(self) -> DataFrame:
         """The orders kept so far, as staged text with their `landing_date`."""
         return self._store.latest.read_appended("orders").drop("batch_no")
+
+    def late_rows(self) -> DataFrame:
+        """The rows that were set aside, each with its `batch_no`."""
+        return self._store.latest.read_appended("late")
+
+    def memory(self) -> DataFrame:
+        """The `digest` and `landing_date` of what is remembered, with the `batch_no` that saw it."""
+        return self._store.latest.read_appended("memory")
