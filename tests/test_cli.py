@@ -4,8 +4,14 @@ import json
 
 import pytest
 
-from tests.support import sql_rows
+from tests.odd_tables import HEADER
+from tests.support import assert_same_rows, day, sql_rows, write_files
 from tillstar.cli import main
+from tillstar.jobs.dimension_merge import StoredDimension
+from tillstar.jobs.fact_restatement import StoredFact
+from tillstar.jobs.upserts import StoredOrders, StoredProfiles, StoredStores
+from tillstar.jobs.warehouse import Warehouse
+from tillstar.star.dimensions import CUSTOMERS
 
 
 @pytest.fixture
@@ -28,7 +34,7 @@ def counts(output: str) -> dict:
     return json.loads(output.splitlines()[-1])
 
 
-def test_from_raw_orders_to_the_warehouse(spark, run, odd_dir):
+def test_from_raw_orders_to_the_warehouse(spark, run, odd_dir, empty_dir):
     run("land +raw_orders /landing")
     assert "|ok " in run("audit /landing /audit --files date=*/channel=*/*.csv")
     gated = counts(run("gate /landing/date=*/channel=*/*.csv /staging /quarantine"))
@@ -39,6 +45,7 @@ def test_from_raw_orders_to_the_warehouse(spark, run, odd_dir):
     assert repaired["checked"] == gated["failed"]
     assert built["fact_sales"] == gated["passed"] + repaired["released"]
     assert counts(run("publish /star /warehouse")) == built
+    main(["query", empty_dir, "warehouse_publish"])
     assert spark.table("fact_sales").count() == built["fact_sales"]
 
     assert f"|{built['fact_sales']} " in run("load-fact /staging /facts --batch-id first")
@@ -46,22 +53,55 @@ def test_from_raw_orders_to_the_warehouse(spark, run, odd_dir):
     assert f"|{built['dim_customer']} " in merged
 
 
-def test_jobs_that_keep_tables_up_to_date(run, tmp_path):
+def test_nights_of_gate_new_and_incremental_loads_equal_a_rebuild(spark, run, tmp_path):
+    for night in (1, 2):
+        order = f"{night},1,7,,,1,,1,60,2024-01-0{night}"
+        write_files(tmp_path, {f"landing/date=2024-01-0{night}/channel=web/orders.csv": f"{HEADER}\n{order}"})
+        assert [counts(run("gate-new /landing /gated")) for _ in range(2)] == [{"load_no": night}, {"load_no": None}]
+        run(f"load-fact /gated/staging /facts --batch-id night-{night}")
+        run(f"merge-dimension /gated/staging /tiers --dimension customer --batch-id night-{night}")
+    run("load-fact /gated/staging /facts --batch-id night-1")
+    run("merge-dimension /gated/staging /tiers --dimension customer --batch-id nothing-new")
+    facts, tiers = StoredFact(spark, f"{tmp_path}/facts"), StoredDimension(spark, f"{tmp_path}/tiers", CUSTOMERS)
+    assert_same_rows(facts.read().select("order_id", "customer_sk"), [("1", 1), ("2", 2)])
+    assert_same_rows(tiers.read().select("tier", "valid_from"), [("Bronze", day(1)), ("Silver", day(2))])
+
+
+def test_upserts_store_what_their_queries_state(spark, run, tmp_path, odd_dir):
     run("land +raw_orders /landing")
-    assert [counts(run("gate-new /landing /gated")) for _ in range(2)] == [{"load_no": 1}, {"load_no": None}]
-    run("night /landing/date=2024-01-0*/channel=*/*.csv /night --run-id first --format parquet")
-    for line in [
-        "upsert-orders +raw_orders +order_corrections /output --batch-id first",
-        "upsert-profiles +customer_updates /output --batch-id first",
-        "upsert-stores /night/star +store_directory /output --batch-id first --format parquet",
-        "stream-gate /landing/date=2024-01-0*/channel=*/*.csv /output",
-        "stream-orders +raw_orders /output --table dim-customer",
-        "stream-facts +raw_orders /night/star /output --format parquet",
-        "stream-corrections +raw_orders +order_corrections /output",
+    run("night /landing/date=*/channel=*/*.csv /night --run-id first --format parquet")
+    for line, job, query in [
+        ("upsert-orders +raw_orders +order_corrections", StoredOrders, "orders_upsert"),
+        ("upsert-profiles +customer_updates", StoredProfiles, "customer_profile_upsert"),
+        ("upsert-stores --format parquet /night/star +store_directory", StoredStores, "dim_store_upsert"),
     ]:
-        command = line.split()[0]
-        run(line.replace("/output", f"/{command}"))
-        assert any((tmp_path / command).rglob("*.parquet")), command
+        run(f"{line} /{query} --batch-id first")
+        assert_same_rows(job(spark, f"{tmp_path}/{query}").read(), sql_rows(odd_dir, query))
+
+
+def test_streams_store_what_their_queries_state(spark, run, tmp_path, odd_dir):
+    def stored(table: str):
+        return spark.read.parquet(f"{tmp_path}/{table}").drop("batch_no")
+
+    run("land +raw_orders /landing")
+    run("stream-gate /landing/date=*/channel=*/*.csv /gate --files-per-batch 100")
+    assert_same_rows(stored("gate/staging"), sql_rows(odd_dir, "staging_orders"))
+    run("stream-orders +raw_orders /tiers --table dim-customer")
+    assert_same_rows(stored("tiers/versions"), sql_rows(odd_dir, "dim_customer"))
+    run("stream-corrections +raw_orders +order_corrections /corrections --finish")
+    assert_same_rows(stored("corrections/matches"), sql_rows(odd_dir, "stream_correction_match"))
+
+    run("star /gate/staging /star --format parquet")
+    run("stream-facts +raw_orders /star /sales --format parquet")
+    expected = sql_rows(odd_dir, "fact_sales", "SELECT order_id, product_sk, customer_sk FROM result")
+    assert_same_rows(stored("sales/facts").select("order_id", "product_sk", "customer_sk"), expected)
+
+
+def test_a_delivery_is_loaded_and_recalled(spark, run, tmp_path):
+    write_files(tmp_path, {f"landing/date={name}/channel=web/orders.csv": f"{HEADER}\n{name},1,7,,,1" for name in "ab"})
+    assert "|fact_sales|2|2|0|" in run("load /landing/date=*/channel=*/orders.csv /warehouse").replace(" ", "")
+    assert "|staging|1|0|1|" in run("recall /warehouse --files date=a").replace(" ", "")
+    assert_same_rows(Warehouse(spark, f"{tmp_path}/warehouse").read("fact_sales").select("order_id"), "b")
 
 
 def test_a_query_stores_its_result(spark, capsys, tmp_path, odd_dir):

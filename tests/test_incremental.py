@@ -1,9 +1,11 @@
 """Incremental loads: any division into batches, stopped or repeated, gives what a full rebuild gives."""
 
 import pytest
+from pyarrow.parquet import ParquetFile
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, data_files, day, raw_orders, sql_rows
+from tillstar.customers.profiles import is_usable_update
 from tillstar.jobs.dimension_merge import StoredDimension
 from tillstar.jobs.fact_restatement import STEPS, StoredFact
 from tillstar.jobs.incremental_gate import IncrementalGate
@@ -90,6 +92,27 @@ def test_restating_rewrites_only_the_dates_that_change(spark, tmp_path):
     assert_same_rows(changes, [("insert", day(3), None, 2), ("restate", day(5), 1, 3)])
 
 
+def test_an_undated_order_of_a_new_customer_prepares_no_dated_fact(spark, tmp_path):
+    stored, undated = StoredFact(spark, str(tmp_path)), {"order_date": None}
+    stored.load("first", accepted_orders(raw_orders(spark, undated, {}, {"order_date": "2024-01-05"})))
+    stored.load("second", accepted_orders(raw_orders(spark, undated | {"customer_id": "2"})))
+    prepared = spark.read.parquet(f"{tmp_path}/prepared").select("customer_id", "order_date", "change")
+    assert_same_rows(prepared, [(1, None, None), (2, None, "insert")])
+
+
+def test_a_batch_of_one_customer_writes_no_other(spark, tmp_path, odd_dir, odd_orders):
+    tiers, profiles = StoredDimension(spark, f"{tmp_path}/tiers", CUSTOMERS), StoredProfiles(spark, f"{tmp_path}/crm")
+    updates = read_feed(spark, odd_dir, "customer_updates").where(is_usable_update())
+    tiers.merge("all", accepted_orders(odd_orders))
+    profiles.merge("all", updates)
+    before = data_files(tmp_path)
+    tiers.merge("one", accepted_orders(raw_orders(spark, {"customer_id": "3"})))
+    profiles.merge("one", updates.withColumn("customer_id", F.lit("3")))
+    assert before < data_files(tmp_path)
+    written = [ParquetFile(file).read()["customer_id"].to_pylist() for file in data_files(tmp_path) - before]
+    assert {int(customer) for customers in written for customer in customers} == {3}
+
+
 def test_a_new_load_waits_for_one_that_was_cut_off(spark, tmp_path):
     stored, orders = StoredFact(spark, str(tmp_path)), accepted_orders(raw_orders(spark, {}))
     stored.load("first", orders, stop_after=STEPS[0])
@@ -114,7 +137,7 @@ def test_the_latest_correction_wins_in_any_batches(spark, tmp_path, odd_dir, odd
     assert (data_files(tmp_path / "table") != as_created) == is_rewritten
 
 
-def test_the_latest_profile_change_wins_in_any_batches(spark, tmp_path, odd_dir, cut_off):
+def test_the_latest_profile_change_wins_in_any_batches(spark, tmp_path, odd_dir, cut_off, condense_often):
     stored, updates = StoredProfiles(spark, str(tmp_path)), read_feed(spark, odd_dir, "customer_updates")
     for batch in thirds(updates).items():
         with cut_off():

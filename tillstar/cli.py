@@ -12,20 +12,23 @@ from pyspark.sql import functions as F
 
 from tillstar.jobs import nightly
 from tillstar.jobs.dimension_merge import StoredDimension
+from tillstar.jobs.erasure import customer_tables, deleted_customers, erase_customers
 from tillstar.jobs.fact_restatement import StoredFact
 from tillstar.jobs.incremental_gate import IncrementalGate
+from tillstar.jobs.intake import StagingIntake
 from tillstar.jobs.publish import publish_star
-from tillstar.jobs.quality_gate import read_staging, run_quality_gate
+from tillstar.jobs.quality_gate import run_quality_gate
 from tillstar.jobs.quarantine_repair import run_quarantine_repair
 from tillstar.jobs.star_schema import StarFolders, run_star_schema
 from tillstar.jobs.upserts import StoredOrders, StoredProfiles, StoredStores
+from tillstar.jobs.warehouse import Warehouse
 from tillstar.operators.history import NullRule
 from tillstar.plans import catalog
 from tillstar.quality.deliveries import audit_files
 from tillstar.quality.gate import LAST_PRODUCT_ID, Gate
 from tillstar.schemas import FEEDS
 from tillstar.session import build_session
-from tillstar.sources.landing import DEPOT_FILE_PATTERN, read_lines, stream_landing, write_landing
+from tillstar.sources.landing import DEPOT_FILE_PATTERN, is_order_file, read_lines, stream_landing, write_landing
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.tables import Format, read_table, stream_reader, write_table
 from tillstar.star.dimensions import CUSTOMERS, PRODUCTS, ProductDimension
@@ -57,7 +60,9 @@ PATHS = {
     "pattern": "pattern of the landing files, such as 'landing/date=*/channel=*/*.csv'",
     "staging": "folder of the orders that passed the gate",
     "quarantine": "folder of the orders that failed the gate",
-    "journal": "folder in which repairs are recorded",
+    "journal": "folder in which this job records its steps",
+    "keyed_star": "root of the Parquet star whose facts have version keys",
+    "profile_history": "Parquet table of customer profile versions",
     "star": "root of the five star tables",
     "warehouse": "root of the published releases",
     "output": "root of what this job stores",
@@ -92,7 +97,7 @@ def gate(spark: SparkSession, args: Arguments) -> Report:
 
 def gate_new(spark: SparkSession, args: Arguments) -> Report:
     """Add the landing folders that have not been loaded yet to staging and quarantine."""
-    return {"load_no": IncrementalGate(spark, args.landing, args.output, _gate(args)).run()}
+    return {"load_no": IncrementalGate(spark, args.landing, args.output, _gate(args), multi_line=args.multi_line).run()}
 
 
 def repair(spark: SparkSession, args: Arguments) -> Report:
@@ -121,22 +126,41 @@ def night(spark: SparkSession, args: Arguments) -> Report:
     nightly.run_nightly(spark, args.pattern, args.output, args.run_id, stop_after=args.stop_after, **options)
 
 
+def load(spark: SparkSession, args: Arguments) -> Report:
+    """Carry the landing files that are new through the gate into a stored star, and show what changed."""
+    warehouse = Warehouse(spark, args.output, _gate(args))
+    return warehouse.report(warehouse.load(args.pattern) is not None)
+
+
+def recall(spark: SparkSession, args: Arguments) -> Report:
+    """Take landing files back out of what `load` stored, and show what changed."""
+    warehouse = Warehouse(spark, args.output)
+    files = warehouse.loaded_files().where(is_order_file(F.col("source_file"), args.files))
+    return warehouse.report(warehouse.recall(files) is not None)
+
+
+def erase(spark: SparkSession, args: Arguments) -> Report:
+    """Erase the customers whose profile was deleted from staging, quarantine, the keyed star and profile history."""
+    tables = customer_tables(args.staging, args.quarantine, args.keyed_star, args.profile_history, args.format)
+    return erase_customers(tables, deleted_customers(_feed(spark, args.updates, "customer_updates")), args.journal)
+
+
 def publish(spark: SparkSession, args: Arguments) -> Report:
     """Load the star folders into typed tables of the Spark catalog."""
     return publish_star(StarFolders(spark, args.star, args.format), args.warehouse, args.database)
 
 
 def merge_dimension(spark: SparkSession, args: Arguments) -> Report:
-    """Merge a batch of staged orders into a stored versioned dimension."""
+    """Merge the staged orders that no earlier batch took into a stored versioned dimension."""
     stored = StoredDimension(spark, args.output, DIMENSIONS[args.dimension])
-    stored.merge(args.batch_id, type_orders(read_staging(spark, args.staging, args.format)))
+    _take_new_staging(spark, args, stored.merge)
     return stored.last_changes().groupBy("change").count()
 
 
 def load_fact(spark: SparkSession, args: Arguments) -> Report:
-    """Add a batch of staged orders to the stored fact, and correct the facts whose versions moved."""
+    """Add the staged orders that no earlier batch took to the stored fact, and correct facts whose versions moved."""
     stored = StoredFact(spark, args.output)
-    stored.load(args.batch_id, type_orders(read_staging(spark, args.staging, args.format)))
+    _take_new_staging(spark, args, stored.load)
     return stored.last_changes().groupBy("change").count()
 
 
@@ -163,27 +187,30 @@ def upsert_stores(spark: SparkSession, args: Arguments) -> Report:
 def stream_gate(spark: SparkSession, args: Arguments) -> Report:
     """Gate landing files as they appear."""
     job = GateStream(spark, args.output, _gate(args))
-    job.start(stream_landing(spark, args.pattern), interval=args.interval).awaitTermination()
+    job.start(stream_landing(spark, args.pattern, args.files_per_batch), interval=args.interval).awaitTermination()
 
 
 def stream_orders(spark: SparkSession, args: Arguments) -> Report:
     """Keep a table up to date from the files that are added to the raw orders."""
     job = ORDER_STREAMS[args.table](spark, args.output, gate=_gate(args))
-    job.start(_feed_stream(spark, args.raw_orders, "raw_orders"), interval=args.interval).awaitTermination()
+    job.start(_feed_stream(spark, args, args.raw_orders, "raw_orders"), interval=args.interval).awaitTermination()
 
 
 def stream_facts(spark: SparkSession, args: Arguments) -> Report:
     """Turn new raw orders into facts against the stored dimensions."""
     folders = StarFolders(spark, args.star, args.format)
     job = FactStream(spark, args.output, folders.read("dim_product"), folders.read("dim_customer"), _gate(args))
-    job.start(_feed_stream(spark, args.raw_orders, "raw_orders"), interval=args.interval).awaitTermination()
+    job.start(_feed_stream(spark, args, args.raw_orders, "raw_orders"), interval=args.interval).awaitTermination()
 
 
 def stream_corrections(spark: SparkSession, args: Arguments) -> Report:
     """Match new corrections with the landed orders that they refer to."""
-    orders = _feed_stream(spark, args.raw_orders, "raw_orders")
-    corrections = _feed_stream(spark, args.corrections, "order_corrections")
-    CorrectionMatchStream(spark, args.output).start(orders, corrections, interval=args.interval).awaitTermination()
+    orders = _feed_stream(spark, args, args.raw_orders, "raw_orders")
+    corrections = _feed_stream(spark, args, args.corrections, "order_corrections")
+    job = CorrectionMatchStream(spark, args.output)
+    job.start(orders, corrections, interval=args.interval).awaitTermination()
+    if args.finish:
+        job.finish()
 
 
 def query(spark: SparkSession, args: Arguments) -> Report:
@@ -196,8 +223,13 @@ def _feed(spark: SparkSession, path: str, name: str) -> DataFrame:
     return read_table(spark, path, FEEDS[name], Format.PARQUET)
 
 
-def _feed_stream(spark: SparkSession, path: str, name: str) -> DataFrame:
-    return stream_reader(spark).schema(FEEDS[name]).parquet(path)
+def _feed_stream(spark: SparkSession, args: Arguments, path: str, name: str) -> DataFrame:
+    return stream_reader(spark, args.files_per_batch).schema(FEEDS[name]).parquet(path)
+
+
+def _take_new_staging(spark: SparkSession, args: Arguments, apply: Callable[[str, DataFrame], None]) -> None:
+    intake = StagingIntake(spark, args.staging, args.output, args.format)
+    intake.run(args.batch_id, lambda text: apply(args.batch_id, type_orders(text)))
 
 
 def _gate(args: Arguments) -> Gate:
@@ -213,6 +245,7 @@ def build_parser() -> argparse.ArgumentParser:
     landed.add_argument("--allow-empty", action="store_true", help="do not fail if no order has landed")
     batched.add_argument("--batch-id", required=True, help="a batch is applied once, however often it is run")
     streamed.add_argument("--interval", help="keep running, with a batch this often; by default catch up and stop")
+    streamed.add_argument("--files-per-batch", type=int, default=1_000, help="work off a backlog in batches this large")
 
     parser = argparse.ArgumentParser(prog="tillstar", description="Order files in, trusted star schema out.")
     commands = parser.add_subparsers(metavar="COMMAND", required=True)
@@ -233,7 +266,9 @@ def build_parser() -> argparse.ArgumentParser:
     gating = add(gate, ["pattern", "staging", "quarantine"], stored, gated, landed)
     gating.add_argument("--replace-empty", action="store_true", help="also replace a side that has no rows")
 
-    add(gate_new, ["landing", "output"], gated)
+    adding = add(gate_new, ["landing", "output"], gated)
+    adding.add_argument("--multi-line", action="store_true", help="let quoted values span lines, as `land` writes them")
+
     add(repair, ["staging", "quarantine", "journal"], stored, gated)
 
     building = add(star, ["staging", "star"], stored)
@@ -245,6 +280,9 @@ def build_parser() -> argparse.ArgumentParser:
     running.add_argument("--run-id", required=True, help="names the run, for example by its date")
     running.add_argument("--stop-after", choices=nightly.STAGES)
 
+    add(load, ["pattern", "output"], gated)
+    add(recall, ["output"]).add_argument("--files", required=True, help="pattern of the files below the landing root")
+    add(erase, ["updates", "staging", "quarantine", "keyed_star", "profile_history", "journal"], stored)
     add(publish, ["star", "warehouse"], stored).add_argument("--database", default="default")
 
     merging = add(merge_dimension, ["staging", "output"], stored, batched)
@@ -260,7 +298,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(stream_gate, ["pattern", "output"], gated, streamed)
     add(stream_facts, ["raw_orders", "star", "output"], stored, gated, streamed)
-    add(stream_corrections, ["raw_orders", "corrections", "output"], streamed)
+
+    matching = add(stream_corrections, ["raw_orders", "corrections", "output"], streamed)
+    matching.add_argument("--finish", action="store_true", help="both feeds have ended: settle what still waits")
 
     queries = catalog.all_queries()
     querying = add(query, ["data"], stored)

@@ -1,6 +1,7 @@
-"""Keeping a stored type 2 dimension up to date as batches of new and late orders arrive."""
+"""Keeping a stored type 2 dimension up to date as batches of new and late orders arrive, or are taken back."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillstar.operators.history import compare_histories
 from tillstar.operators.joins import join_null_safe
@@ -12,42 +13,90 @@ class StoredDimension:
     """A versioned dimension that always equals the one built from all orders merged so far.
 
     A late order can split, move or remove old versions, which the versions alone cannot tell. Each batch therefore
-    leaves its day aggregates behind. A merge rebuilds the keys that the batch touches from those aggregates, carries
-    the other keys over, and never reads an earlier order.
+    leaves its day aggregates behind. A merge rebuilds the keys that the batch touches from those aggregates and
+    writes only their versions, which are laid over the earlier ones when the dimension is read.
     """
 
     def __init__(self, spark: SparkSession, root: str, dimension: VersionedDimension):
         self._store = BatchStore(spark, root)
-        self._dimension = dimension
+        self.dimension = dimension
 
     def merge(self, batch_id: str, orders: DataFrame) -> None:
-        """Take in a batch of typed orders, unless a batch of that id has been merged before."""
+        """Take in a batch of typed orders, unless a batch of that id has been applied before."""
         if batch_id not in self._store:
             with self._store.new_batch(batch_id) as batch:
-                merge_orders(batch, self._dimension, orders)
+                merge_orders(batch, self.dimension, orders)
+
+    def withdraw(self, batch_id: str, orders: DataFrame, remaining: DataFrame) -> None:
+        """Take orders out again, unless a batch of that id has been applied before.
+
+        A day's least price cannot be undone by subtraction, so their days are aggregated anew from the `remaining`
+        orders, which must include all of those days.
+        """
+        if batch_id in self._store:
+            return
+        keys = [self.dimension.key, "order_date"]
+        voided = orders.select(keys).distinct()
+        left = self.dimension.days(join_null_safe(remaining, voided, keys, "semi"))
+        days = left.unionByName(voided.withColumn("voids_earlier", F.lit(True)), allowMissingColumns=True)
+        with self._store.new_batch(batch_id) as batch:
+            _merge_days(batch, self.dimension, days.fillna(False, "voids_earlier"))
 
     def read(self) -> DataFrame:
-        """The dimension as of the last finished merge."""
-        return self._store.latest.read("versions")
+        """The dimension as of the last finished batch."""
+        return read_versions(self._store.latest, self.dimension)
+
+    def last_revision(self) -> tuple[DataFrame, DataFrame]:
+        """The versions of the keys that the last batch touched, before it and after it."""
+        latest, key = self._store.latest, [self.dimension.key]
+        written = latest.read_additions("versions", [latest.number]).drop("batch_no")
+        before = read_versions(latest.previous, self.dimension) if latest.previous else written.limit(0)
+        touched = join_null_safe(before, written.select(key).distinct(), key, "semi")
+        return touched, written.dropna(subset=self.dimension.version_no)
 
     def last_changes(self) -> DataFrame:
-        """Every version from before or after the last merge, with what that merge did to it in `change`."""
-        latest, dimension = self._store.latest, self._dimension
-        after = latest.read("versions")
-        before = latest.previous.read("versions") if latest.previous else after.limit(0)
+        """Every version from before or after the last batch, with what that batch did to it in `change`."""
+        latest, dimension, after = self._store.latest, self.dimension, self.read()
+        before = read_versions(latest.previous, dimension) if latest.previous else after.limit(0)
         values = [dimension.version_no, dimension.tracked, "valid_to", "is_current"]
         return compare_histories(before, after, [dimension.key], values)
 
 
 def merge_orders(batch: Batch, dimension: VersionedDimension, orders: DataFrame) -> None:
     """Write one batch of a `StoredDimension`."""
-    new_days = batch.append("days", dimension.days(orders))
-    batch.condense("days", dimension.combine)
-    if not batch.previous:
-        batch.replace("versions", dimension.versions(new_days))
-        return
+    _merge_days(batch, dimension, dimension.days(orders).withColumn("voids_earlier", F.lit(False)))
+
+
+def read_versions(batch: Batch, dimension: VersionedDimension) -> DataFrame:
+    """A `StoredDimension` as of one batch: every key as the last batch that touched it left it."""
+    written = batch.read_condensed("versions")
+    if batch.previous:
+        written = _without_replaced(written, written.where(F.col("batch_no") > 1), [dimension.key])
+    return written.dropna(subset=dimension.version_no).drop("batch_no")
+
+
+def _merge_days(batch: Batch, dimension: VersionedDimension, days: DataFrame) -> None:
     key = [dimension.key]
-    touched = new_days.select(key).distinct()
-    their_days = dimension.combine(join_null_safe(batch.read_condensed("days"), touched, key, "semi"))
-    untouched = join_null_safe(batch.previous.read("versions"), touched, key, "anti")
-    batch.replace("versions", untouched.unionByName(dimension.versions(their_days)))
+
+    def in_force(rows: DataFrame) -> DataFrame:
+        rows = _without_replaced(rows.where(~F.col("voids_earlier")), rows.where("voids_earlier"), [*key, "order_date"])
+        return dimension.combine(rows).withColumn("voids_earlier", F.lit(False))
+
+    new_days = batch.append("days", days)
+    batch.condense("days", in_force)
+    if batch.previous:
+        touched = new_days.select(key).distinct()
+        versions = dimension.versions(in_force(join_null_safe(batch.read_condensed("days"), touched, key, "semi")))
+        # A row without a version number hides the earlier versions of a key that may have lost all its orders.
+        emptied = new_days.where("voids_earlier").select(key).distinct()
+        batch.append("versions", versions.unionByName(emptied, allowMissingColumns=True))
+    else:
+        batch.append("versions", dimension.versions(new_days))
+    batch.condense("versions", lambda _: read_versions(batch, dimension))
+
+
+def _without_replaced(rows: DataFrame, replacements: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows without those whose keys have a replacement from a later batch. Condensed rows have no batch."""
+    latest = replacements.groupBy(F.struct(keys).alias("_keys")).agg(F.max("batch_no").alias("_replaced_in"))
+    is_replaced = (F.struct(keys) == F.col("_keys")) & (F.zeroifnull("batch_no") < F.col("_replaced_in"))
+    return rows.join(latest, is_replaced, "anti")

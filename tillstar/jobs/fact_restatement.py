@@ -1,39 +1,42 @@
 """Keeping a stored fact table in step with dimensions whose past changes."""
 
-from datetime import date
-from functools import partial
+from collections.abc import Callable
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.jobs.dimension_merge import StoredDimension
 from tillstar.operators.calendar import day_span
-from tillstar.operators.joins import join_null_safe
+from tillstar.operators.history import VALIDITY
+from tillstar.operators.joins import Lookup
+from tillstar.operators.point_in_time import PointInTime
 from tillstar.schemas import INT, STAR, TEXT
 from tillstar.session import concurrently
 from tillstar.sources.ledger import Ledger
 from tillstar.sources.scratch import scratch_scope
-from tillstar.sources.tables import Format, partition_writer, read_table, rebalanced
+from tillstar.sources.tables import FOLDER_OF_NULL, Format, partition_writer, read_table, rebalanced
 from tillstar.star.dimensions import CUSTOMERS, PRODUCTS
-from tillstar.star.facts import VersionResolver
+from tillstar.star.facts import FACT_COLUMNS, VersionResolver
 
 STEPS = ("receive", "dimensions", "prepare", "publish")
 
 _FORMER_VERSIONS = {"product_sk": "old_product_sk", "customer_sk": "old_customer_sk"}
 
-# Stored facts keep their business ids, without which their versions could not be looked up again.
-_STORED = StructType([*STAR["fact_sales"]]).add("product_id", INT).add("customer_id", INT)
-_RECEIVED = StructType([field for field in _STORED if field.name not in _FORMER_VERSIONS])
-_PREPARED = StructType([*_STORED]).add("old_product_sk", INT).add("old_customer_sk", INT).add("change", TEXT)
+# Stored facts keep their business ids, to look their versions up again, and their file, to be recalled by.
+_STORED = StructType([*STAR["fact_sales"]]).add("product_id", INT).add("customer_id", INT).add("source_file", TEXT)
+CHANGED_FACTS = StructType([*_STORED]).add("old_product_sk", INT).add("old_customer_sk", INT).add("change", TEXT)
+_ORDER_COLUMNS = [name for name in _STORED.names if name not in _FORMER_VERSIONS]
 
 
 class StoredFact:
     """The sales fact as Parquet partitioned by order date, beside the two versioned dimensions that it points to.
 
-    A load adds its orders and corrects older facts whose versions were renumbered by late orders. It prepares the
-    new content in a side table and then replaces only the dates that differ, so a load that is cut off at any point
-    is completed by running it again. The first load, which is the largest, has nothing to lose and writes directly.
+    A batch adds or deletes facts, and corrects the older facts whose versions that renumbers. Those are found from the
+    versions that changed and a scan of key columns. Only the dates with a new, deleted or corrected fact are prepared
+    in a side table and then replaced, so a batch that is cut off at any point is completed by running it again. The
+    first load, which is the largest, has nothing to lose and writes directly.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -46,59 +49,120 @@ class StoredFact:
         self.customers = StoredDimension(spark, f"{root}/dim_customer", CUSTOMERS)
 
     def load(self, batch_id: str, orders: DataFrame, stop_after: str | None = None) -> None:
-        """Take in a batch of typed orders. Loading a batch id again changes nothing."""
-        is_under_way = self._ledger.has_step(batch_id, STEPS[0])
-        if len(self._ledger) % len(STEPS) and not is_under_way:
-            raise RuntimeError(f"an earlier load was cut off; run it again before loading {batch_id!r}")
-        receive = partial(orders.select(_RECEIVED.names).write.mode("overwrite").parquet, self._received_path)
-        steps = (receive, partial(self._merge_dimensions, batch_id), self._prepare, self._publish)
-        with scratch_scope():
-            self._ledger.run_steps(batch_id, dict(zip(STEPS, steps)), stop_after)
+        """Take in a batch of typed orders, which may have a `source_file`. A batch id is applied only once."""
+        if "source_file" not in orders.columns:
+            orders = orders.withColumn("source_file", F.lit(None).cast("string"))
+        inserts = orders.select(*_ORDER_COLUMNS, F.lit("insert").alias("change"))
+        self._apply(batch_id, inserts, lambda stored: stored.merge(batch_id, self.last_received()), stop_after)
+
+    def recall(self, batch_id: str, files: DataFrame, stop_after: str | None = None) -> None:
+        """Delete the facts of every `source_file` in a table. A batch id is applied only once."""
+        recalled = self.read().join(files, "source_file", "semi")
+        deletes = recalled.withColumnsRenamed(_FORMER_VERSIONS).withColumn("change", F.lit("delete"))
+
+        def withdraw(stored: StoredDimension) -> None:
+            received = self.last_received()
+            stored.withdraw(batch_id, received, self._remaining(_dates_of(received)))
+
+        self._apply(batch_id, deletes, withdraw, stop_after)
 
     def read(self) -> DataFrame:
-        """The stored facts, with their `product_id` and `customer_id`."""
+        """The stored facts, with their `product_id`, `customer_id` and `source_file`."""
         return self._read(self.path, _STORED)
 
+    def last_received(self) -> DataFrame:
+        """The facts that the last batch inserted or deleted (`change`), without their new versions."""
+        return self._read(self._received_path, CHANGED_FACTS)
+
     def last_changes(self) -> DataFrame:
-        """The facts that the last load inserted or restated (`change`), with their former and present versions."""
+        """The facts that the last batch inserted, deleted or restated (`change`), with former and present versions."""
         if self._is_first_load():
-            return self._read(self.path, _PREPARED).withColumn("change", F.lit("insert"))
-        return self._read(self._prepared_path, _PREPARED).where(F.col("change").isNotNull())
-
-    def _merge_dimensions(self, batch_id: str) -> None:
-        merges = [partial(stored.merge, batch_id, self._received()) for stored in (self.products, self.customers)]
-        concurrently(self._spark, merges)
+            return self._read(self.path, CHANGED_FACTS).withColumn("change", F.lit("insert"))
+        return self._read(self._prepared_path, CHANGED_FACTS).dropna(subset="change").union(self._deleted())
+
+    def last_revision(self) -> tuple[DataFrame, DataFrame]:
+        """The facts that the last batch touched, before it and after it."""
+        changes = self.last_changes()
+        before = changes.where(F.col("change") != "insert").withColumns(
+            {name: F.col(former) for name, former in _FORMER_VERSIONS.items()}
+        )
+        return before.select(*FACT_COLUMNS), changes.where(F.col("change") != "delete").select(*FACT_COLUMNS)
+
+    def _apply(
+        self, batch_id: str, changes: DataFrame, revise: Callable[[StoredDimension], None], stop_after: str | None
+    ) -> None:
+        receive = partial(changes.write.mode("overwrite").parquet, self._received_path)
+        steps = (receive, partial(self._for_both_dimensions, revise), self._prepare, self._publish)
+        with scratch_scope():
+            self._ledger.run_in_turn(batch_id, dict(zip(STEPS, steps)), stop_after)
 
     def _prepare(self) -> None:
         if self._is_first_load():
             return
-        # An order can change only the versions from its own day on. One without a date counts before all others.
-        days = self._received().select(F.coalesce("order_date", F.lit(date.min.isoformat()).cast("date")).alias("day"))
-        exposed = self.read().where((F.col("order_date") >= day_span(days, "day").first) | F.isnull("order_date"))
-        inserts = self._received().withColumn("change", F.lit("insert"))
-        rows = exposed.withColumnsRenamed(_FORMER_VERSIONS).unionByName(inserts, allowMissingColumns=True)
-        has_moved = F.array(*_FORMER_VERSIONS) != F.array(*_FORMER_VERSIONS.values())
-        prepared = self._with_versions(rows).withColumn("change", F.coalesce("change", F.when(has_moved, "restate")))
-        prepared.write.mode("overwrite").parquet(self._prepared_path)
+        corrections = self._for_both_dimensions(self._corrections)
+        older = self._remaining(_dates_of(self.last_received(), *(found.table for found in corrections)))
+        restated = older.withColumnsRenamed(_FORMER_VERSIONS)
+        for found in corrections:
+            restated = found.add_to(restated, keys_from=older)
+        change = F.when(F.coalesce(*_FORMER_VERSIONS).isNotNull(), "restate")
+        versions = {name: F.coalesce(name, F.array(former))[0] for name, former in _FORMER_VERSIONS.items()}
+        prepared = restated.withColumns({"change": change, **versions})
+        prepared.unionByName(self._inserts(), allowMissingColumns=True).write.parquet(self._prepared_path, "overwrite")
+
+    def _corrections(self, stored: StoredDimension) -> Lookup:
+        """Per id and date whose stored facts have another version now, that version: in an array, as it may be null."""
+        key, number = stored.dimension.key, stored.dimension.version_no
+        before, after = stored.last_revision()
+        # A version without a start matches no fact, so facts can differ only from the first start that differs.
+        starts = before.union(after).dropna(subset=[key, "valid_from"]).groupBy(key, "valid_from", number).count()
+        moved = Lookup(starts.where(F.col("count") == 1).groupBy(key).agg(F.min("valid_from").alias("since")), [key])
+        recent = self.read().where(F.col("order_date") >= day_span(moved.table, "since").first)
+        exposed = moved.add_to(recent.select(key, "order_date", F.col(number).alias("former")))
+        asked = exposed.where(F.col("order_date") >= F.col("since")).drop("since").distinct()
+        answers = PointInTime(after.select(key, number, *VALIDITY), key, "order_date").add_to(asked)
+        differing = answers.where(~F.col(number).eqNullSafe(F.col("former")))
+        return Lookup(differing.select(key, "order_date", F.array(number).alias(number)), [key, "order_date"])
 
     def _publish(self) -> None:
-        if self._is_first_load():
-            facts = self._with_versions(self._received())
-        else:
-            # One entry per calendar day at most, so the broadcast does not grow with the orders.
-            changed_dates = F.broadcast(self.last_changes().select("order_date").distinct())
-            facts = join_null_safe(self._read(self._prepared_path, _PREPARED), changed_dates, ["order_date"], "semi")
+        facts = self._inserts() if self._is_first_load() else self._read(self._prepared_path, CHANGED_FACTS)
         by_date = rebalanced(facts.select(_STORED.names), ["order_date"])
         partition_writer(by_date, ["order_date"], Format.PARQUET).save(self.path)
+        if deleted_from := _dates_of(self._deleted()):
+            nothing = facts.select(_STORED.names).drop("order_date").limit(0)
+            for emptied in deleted_from - _dates_of(facts):
+                nothing.write.parquet(f"{self.path}/order_date={emptied or FOLDER_OF_NULL}", "overwrite")
 
-    def _is_first_load(self) -> bool:
-        return len(self._ledger) <= len(STEPS)
+    def _inserts(self) -> DataFrame:
+        """The new facts with their versions. They all belong to keys that the batch touched."""
+        orders = self.last_received().where(F.col("change") == "insert").select(*_ORDER_COLUMNS, "change")
+        return VersionResolver(self.products.last_revision()[1], self.customers.last_revision()[1]).add_to(orders)
+
+    def _deleted(self) -> DataFrame:
+        return self.last_received().where(F.col("change") == "delete")
+
+    def _remaining(self, dates: set[str | None]) -> DataFrame:
+        """The stored facts of some dates, without those that the batch deletes."""
+        recalled_files = self._deleted().select("source_file").distinct()
+        facts = self.read().where(_is_on(dates))
+        return facts if recalled_files.isEmpty() else facts.join(recalled_files, "source_file", "anti")
 
-    def _with_versions(self, orders: DataFrame) -> DataFrame:
-        return VersionResolver(self.products.read(), self.customers.read()).add_to(orders)
+    def _for_both_dimensions(self, action: Callable[[StoredDimension], object]) -> list:
+        return concurrently(self._spark, [partial(action, stored) for stored in (self.customers, self.products)])
 
-    def _received(self) -> DataFrame:
-        return self._read(self._received_path, _RECEIVED)
+    def _is_first_load(self) -> bool:
+        return len(self._ledger) <= len(STEPS)
 
     def _read(self, path: str, schema: StructType) -> DataFrame:
         return read_table(self._spark, path, schema, Format.PARQUET).select(schema.names)
+
+
+def _dates_of(*tables: DataFrame) -> set[str | None]:
+    """The order dates in some tables as text, which are at most a calendar."""
+    dates = reduce(DataFrame.union, [rows.select("order_date") for rows in tables]).distinct()
+    return {row[0] for row in dates.select(F.col("order_date").cast("string")).collect()}
+
+
+def _is_on(dates: set[str | None]) -> Column:
+    """Whether a fact is of one of the dates, as a condition that spares reading the folders of all others."""
+    listed = F.split(F.lit(",".join(date or FOLDER_OF_NULL for date in dates)), ",")
+    return F.array_contains(listed, F.coalesce(F.col("order_date").cast("string"), F.lit(FOLDER_OF_NULL)))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillstar.customers.profiles import CHANGE_ORDER, PROFILE_COLUMNS, is_usable_update
 from tillstar.functions.text import parse_int, trimmed
-from tillstar.operators.keyed import first_per_key, nulls_last, upsert_latest
+from tillstar.operators.keyed import first_per_key, last_per_key, nulls_last, upsert_latest
 from tillstar.operators.rules import breaks_any
 from tillstar.quality.gate import STANDARD_GATE, Gate
 from tillstar.schemas import FEEDS
@@ -91,6 +91,8 @@ class StoredProfiles:
     """The current profile of each customer, kept from batches of changes that arrive out of order.
 
     A deleted customer stays behind as a hidden marker, so that an older change cannot bring the profile back.
+    A batch writes only its own last change per customer. These are laid over the table when that is read, and folded
+    into it now and then.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -101,11 +103,12 @@ class StoredProfiles:
         """Apply a batch of profile changes once. Unusable messages go to the quarantine."""
         if batch_id in self._store:
             return
-        profiles = upsert_latest(self._last_changes(), self._changes(updates), ["customer_id"], CHANGE_ORDER)
+        changes = last_per_key(self._changes(updates), ["customer_id"], CHANGE_ORDER)
         unusable = updates.where(~is_usable_update())
         with self._store.new_batch(batch_id) as batch:
-            writes = [lambda: batch.replace("profiles", profiles), lambda: batch.append("quarantine", unusable)]
+            writes = [lambda: batch.append("profiles", changes), lambda: batch.append("quarantine", unusable)]
             concurrently(self._spark, writes)
+            batch.condense("profiles", self._overlaid)
 
     def read(self) -> DataFrame:
         """The profiles of the customers who are not deleted, with the `update_id` that each came from."""
@@ -118,7 +121,13 @@ class StoredProfiles:
     def _last_changes(self) -> DataFrame:
         if self._store.is_empty:
             return self._changes(empty_table(self._spark, FEEDS["customer_updates"]))
-        return self._store.latest.read("profiles")
+        return self._overlaid(self._store.latest.read_condensed("profiles"))
+
+    @staticmethod
+    def _overlaid(stored: DataFrame) -> DataFrame:
+        is_later = F.zeroifnull("batch_no") > 1
+        table, changes = (stored.where(side).drop("batch_no") for side in (~is_later, is_later))
+        return upsert_latest(table, changes, ["customer_id"], CHANGE_ORDER)
 
     @staticmethod
     def _changes(updates: DataFrame) -> DataFrame:

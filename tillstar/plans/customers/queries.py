@@ -1,12 +1,18 @@
 """Customer histories from other systems, and accounts that belong together."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillstar.customers import identity, loyalty, profiles
 from tillstar.operators import periods
+from tillstar.jobs.erasure import customer_tables, deleted_customers, erase_customers
+from tillstar.jobs.star_schema import write_keyed_star
 from tillstar.plans import inputs
+from tillstar.quality.gate import STANDARD_GATE, with_source_file
+from tillstar.session import concurrently
 from tillstar.sources.scratch import scratch_folder
-from tillstar.sources.tables import read_feed
+from tillstar.sources.tables import Format, read_feed, write_table
 from tillstar.star.dimensions import CUSTOMERS
 
 
@@ -45,3 +51,18 @@ def duplicate_customer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def merged_account_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's surviving account after all merges, and the tier that their combined spend earns."""
     return identity.merged_accounts(read_feed(spark, data_dir, "account_merges"), inputs.orders(spark, data_dir))
+
+
+def customer_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store five tables that name customers, erase those whose profile was deleted, and return each table's counts."""
+    root = scratch_folder(spark, "erasure")
+    rows, updates = with_source_file(inputs.raw_orders(spark, data_dir)), read_feed(spark, data_dir, "customer_updates")
+    writes = [
+        partial(write_table, STANDARD_GATE.staging_rows(rows), f"{root}/staging"),
+        partial(write_table, STANDARD_GATE.quarantine_rows(rows), f"{root}/quarantine"),
+        partial(write_keyed_star, inputs.orders(spark, data_dir), f"{root}/star"),
+        partial(write_table, profiles.profile_history(updates), f"{root}/profiles", Format.PARQUET),
+    ]
+    concurrently(spark, writes)
+    tables = customer_tables(f"{root}/staging", f"{root}/quarantine", f"{root}/star", f"{root}/profiles")
+    return erase_customers(tables, deleted_customers(updates), f"{root}/journal")

@@ -1,24 +1,30 @@
 """Incremental loads, each shown by storing a table from earlier data and then bringing it up to date."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.jobs.dimension_merge import StoredDimension
-from tillstar.jobs.fact_restatement import StoredFact
+from tillstar.jobs.fact_restatement import CHANGED_FACTS, StoredFact
 from tillstar.jobs.incremental_gate import IncrementalGate
 from tillstar.jobs.upserts import StoredOrders, StoredProfiles, StoredStores
+from tillstar.jobs.warehouse import Warehouse
 from tillstar.plans import inputs
-from tillstar.sources.landing import write_landing
+from tillstar.sources.archive import restore_files
+from tillstar.sources.landing import DEPOT_FILE_PATTERN, folder_date, is_order_file, write_landing
 from tillstar.sources.scratch import scratch_folder
-from tillstar.sources.tables import read_feed
+from tillstar.sources.tables import empty_table, read_feed
 from tillstar.star.dimensions import CUSTOMERS, PRODUCTS, VersionedDimension, store_dimension
 from tillstar.star.orders import accepted_orders, latest_deliveries
 
+_VERSIONS = ("old_product_sk", "product_sk", "old_customer_sk", "customer_sk")
+
 
 def incremental_gate_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gate the landing folders in two loads, the second one interrupted, and return what was stored per folder."""
     landing = scratch_folder(spark, "landing")
-    gate = IncrementalGate(spark, landing, scratch_folder(spark, "gate"))
+    gate = IncrementalGate(spark, landing, scratch_folder(spark, "gate"), multi_line=True)
     earlier, recent = inputs.earlier_and_recent(spark, data_dir)
     write_landing(earlier, landing)
     gate.run()
@@ -53,8 +59,37 @@ def fact_sales_restate(spark: SparkSession, data_dir: str) -> DataFrame:
     earlier, recent = inputs.earlier_and_recent(spark, data_dir)
     stored.load("earlier", accepted_orders(earlier))
     stored.load("recent", accepted_orders(recent))
-    versions = ["old_product_sk", "product_sk", "old_customer_sk", "customer_sk"]
-    return stored.last_changes().select("change", "order_id", "order_date", "total_amount", *versions)
+    return stored.last_changes().select("change", "order_id", "order_date", "total_amount", *_VERSIONS)
+
+
+def nightly_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let the depot files land over three nights, the last load interrupted, and return what each did to each table."""
+    files = read_feed(spark, data_dir, "landing_files").where(is_order_file(F.col("file_path")))
+    day = folder_date(F.col("file_path"))
+    last_days = [row.day for row in files.select(day.alias("day")).distinct().orderBy(F.desc("day")).take(2)]
+    deliveries = (~day.isin(last_days), day.isin(last_days[1:]), day.isin(last_days[:1]))
+
+    landing, reports = scratch_folder(spark, "landing"), []
+    warehouse, pattern = Warehouse(spark, scratch_folder(spark, "warehouse")), f"{landing}/{DEPOT_FILE_PATTERN}"
+    for night, is_due in enumerate(deliveries, start=1):
+        restore_files(files.where(is_due), landing)
+        if night == len(deliveries):
+            warehouse.load(pattern, stop_after="gate")
+        has_loaded = warehouse.load(pattern) is not None
+        reports.append(warehouse.report(has_loaded).select(F.lit(night).alias("night"), "*"))
+    return reduce(DataFrame.union, reports)
+
+
+def delivery_recall_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load all depot files, recall the day with most failed rows, and return the facts deleted or corrected."""
+    warehouse = Warehouse(spark, scratch_folder(spark, "warehouse"))
+    warehouse.load(inputs.depot_files(spark, data_dir))
+    day = folder_date(F.col("source_file"))
+    failures = warehouse.read("quarantine").groupBy(day.alias("day")).count()
+    worst = [row.day for row in failures.orderBy(F.desc("count"), "day").take(1)]
+    has_recalled = warehouse.recall(warehouse.loaded_files().where(day.isin(worst))) is not None
+    changes = warehouse.facts.last_changes() if has_recalled else empty_table(spark, CHANGED_FACTS)
+    return changes.select("change", "source_file", "order_id", "order_date", "total_amount", *_VERSIONS)
 
 
 def orders_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

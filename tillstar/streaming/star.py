@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.jobs.dimension_merge import merge_orders
+from tillstar.jobs.dimension_merge import merge_orders, read_versions
 from tillstar.quality.gate import STANDARD_GATE, Gate
 from tillstar.sources.batch_store import Batch
 from tillstar.star.dimensions import VersionedDimension
@@ -29,7 +29,7 @@ class DimensionStream(StreamJob):
 
     def read(self) -> DataFrame:
         """The dimension as of the last batch."""
-        return self._store.latest.read("versions")
+        return read_versions(self._store.latest, self._dimension)
 
 
 class FactStream(StreamJob):
