@@ -6,7 +6,10 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import odd_tables
+from tests.support import raw_orders, table
 from tillstar.operators.joins import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
+from tillstar.plans import catalog
+from tillstar.schemas import FEEDS
 from tillstar.session import build_session
 from tillstar.sources.ledger import Ledger
 from tillstar.sources.scratch import scratch_scope
@@ -44,6 +47,8 @@ def scratch():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -62,6 +67,20 @@ def odd_orders(spark, odd_dir):
     return read_feed(spark, odd_dir, "raw_orders")
 
 
+@pytest.fixture
+def ask(spark, tmp_path_factory):
+    """Runs a ready-made query on some changes to a sound raw order, and on the rows of any further tables."""
+
+    def run(query: str, *changes: dict, **tables: list):
+        folder = tmp_path_factory.mktemp("feeds")
+        feeds = {name: table(spark, rows, FEEDS[name]) for name, rows in tables.items()}
+        for name, rows in (feeds | {"raw_orders": raw_orders(spark, *changes)}).items():
+            rows.coalesce(1).write.parquet(f"{folder}/{name}.parquet")
+        return catalog.all_queries()[query](spark, str(folder))
+
+    return run
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""

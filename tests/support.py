@@ -37,6 +37,12 @@ def raw_orders(spark: SparkSession, *changes: dict) -> DataFrame:
     return table(spark, [(dict(zip(schema.names, sound)) | change).values() for change in changes], schema)
 
 
+def order(on: int | None = 1, price: float = 10, customer: int | str = 1, product: int = 7, quantity: int = 1) -> dict:
+    """Changes for `raw_orders` that make an order of this day, price, customer, product and quantity."""
+    values = {"unit_price": price, "customer_id": customer, "product_id": product, "quantity": quantity}
+    return {name: str(value) for name, value in values.items()} | {"order_date": None if on is None else str(day(on))}
+
+
 def bag(rows) -> Counter:
     """Rows without their order. Doubles are kept to twelve significant digits."""
     if isinstance(rows, DataFrame):
