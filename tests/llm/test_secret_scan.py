@@ -23,7 +23,7 @@ def test_spans_of_known_shapes_equal_a_plain_search(spark, tmp_path):
     chance = random.Random(1)
     pieces = ["Token", "secret=", "API_KEY", '" : "', "=", " ", "\n", "AKIA", "Q7TEST9", "0f3c9a1b", "\U0001f600", "ſ"]
     texts = ["".join(chance.choices(pieces, k=60)) for _ in range(200)]
-    texts += [*ODD_TEXTS, "token=secret: madeup123456789", "é 0f3c9a1b0f3c9a1b" * 5_000]
+    texts += [*ODD_TEXTS, "token=secret: madeup123456789", "é 0f3c9a1b0f3c9a1b" * 5_000, "a1" * 500_000]
     numbered(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
 
     expected = []

@@ -75,8 +75,13 @@ LOOSE_SHAPES = (
 def looks_live(value: Column) -> Column:
     """Whether a value could be a working credential: varied, not just a word or a number, and no placeholder."""
     is_mixed = value.rlike("[A-Za-z]") & value.rlike("[0-9]|[a-z][A-Z]")
-    is_varied = F.size(F.array_distinct(F.split(value, ""))) >= _LEAST_DISTINCT_CHARACTERS
-    return is_mixed & is_varied & ~value.rlike(_PLACEHOLDERS)
+    return is_mixed & value.rlike(_with_distinct(_LEAST_DISTINCT_CHARACTERS)) & ~value.rlike(_PLACEHOLDERS)
+
+
+def _with_distinct(characters: int) -> str:
+    """A pattern that takes a new character so many times, skipping those it has, in constant memory for any value."""
+    taken = ("|".join(rf"\{group}" for group in range(1, count + 1)) for count in range(1, characters + 1))
+    return "^" + "".join(f"(.)(?:{known})*+" for known in taken)
 
 
 @dataclass(frozen=True)
