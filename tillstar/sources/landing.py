@@ -172,13 +172,17 @@ def with_folder_values(scanned: DataFrame) -> DataFrame:
 
 
 def stream_landing(spark: SparkSession, pattern: str, files_per_batch: int | None = None) -> DataFrame:
-    """Like `scan_landing`, as a stream of the files that appear. It sees no folder named with a leading `_` or `.`."""
+    """Like `scan_landing`, as a stream of the files that appear."""
     root, below_root = split_pattern(pattern)
     reader = stream_reader(spark, files_per_batch).format("text")
     if below_root.endswith(".csv"):
         reader = reader.option("pathGlobFilter", below_root.split("/")[-1])
-    lines = _load(spark, reader, root).withColumn("source_file", _source_file(spark, root))
-    return _orders_of_lines(lines.where(is_order_file(F.col("source_file"), below_root)))
+    # Spark's listing skips names that start with `_` or `.`, so such top folders are named outright at every start.
+    hidden = [name for name in _matching(spark, root, below_root.split("/")[0]) if name.startswith(("_", "."))]
+    tops = ",".join(path.replace(",", r"\,") for path in _below(".", ["", *hidden]))
+    lines = _load(spark, reader, f"{root}{{{tops}}}" if hidden else root)
+    named = lines.withColumn("source_file", _source_file(spark, root))
+    return _orders_of_lines(named.where(is_order_file(F.col("source_file"), below_root)))
 
 
 def write_landing(raw_orders: DataFrame, root: str) -> None:
