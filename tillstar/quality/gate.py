@@ -79,7 +79,20 @@ class Gate:
 
         `duplicate_order_ids` counts ids found on several rows, all missing ids being one id. The others count rows.
         """
-        return self._per_order_id(rows).agg(*_summary_totals())
+        # Rows are counted once by order id and once by the set of rules they break, so an id has a single counter.
+        bits = {name: 1 << place for place, name in enumerate(self.rules)}
+        broken = sum(F.when(self.rules[name], bit).otherwise(0) for name, bit in bits.items())
+        judged = rows.select(empty_as_null(F.col("order_id")).alias("order_id"), broken.alias("broken"))
+        cells = judged.groupingSets([["order_id"], ["broken"]], "order_id", "broken").count()
+
+        broken, count = F.col("broken"), F.col("count")
+        kinds = {name: broken.bitwiseAND(bit) != 0 for name, bit in bits.items()}
+        kinds |= {"total": broken >= 0, "passed": broken == 0, "failed": broken > 0}
+        totals = cells.agg(
+            *[F.zeroifnull(F.sum(F.when(kind, count))).alias(name) for name, kind in kinds.items()],
+            F.count_if(broken.isNull() & (count > 1)).alias("duplicate_order_ids"),
+        )
+        return totals.withColumnRenamed("invalid_product_id", "invalid_product_ids").select(*SUMMARY_COLUMNS)
 
     def scorecard(self, raw_orders: DataFrame) -> DataFrame:
         """The nine counts per landing folder, and `resent_rows`: rows whose order id landed on an earlier day."""
