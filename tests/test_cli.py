@@ -1,16 +1,18 @@
 """The commands, run one after the other as an operator would."""
 
 import json
+from datetime import datetime
 
 import pytest
 
 from tests.odd_tables import HEADER
-from tests.support import assert_same_rows, day, sql_rows, write_files
+from tests.support import assert_same_rows, day, raw_orders, sql_rows, table, write_files
 from tillstar.cli import main
 from tillstar.jobs.dimension_merge import StoredDimension
 from tillstar.jobs.fact_restatement import StoredFact
 from tillstar.jobs.upserts import StoredOrders, StoredProfiles, StoredStores
 from tillstar.jobs.warehouse import Warehouse
+from tillstar.schemas import FEEDS
 from tillstar.star.dimensions import CUSTOMERS
 
 
@@ -104,6 +106,18 @@ def test_a_delivery_is_loaded_and_recalled(spark, run, tmp_path):
     assert_same_rows(Warehouse(spark, f"{tmp_path}/warehouse").read("fact_sales").select("order_id"), "b")
 
 
+def test_a_deleted_customer_is_erased_and_one_who_came_back_is_not(spark, run, tmp_path):
+    changes = [(1, "1", "delete"), (2, "2", "delete"), (3, "2", "upsert")]
+    updates = table(spark, [(*change, datetime(2024, 1, 1)) for change in changes], FEEDS["customer_updates"])
+    updates.write.parquet(f"{tmp_path}/updates")
+    folders = ["staging", "quarantine", "star/fact_sales", "star/dim_customer", "profiles"]
+    for folder in folders:
+        raw_orders(spark, {"customer_id": "01"}, {"customer_id": "2"}).write.parquet(f"{tmp_path}/{folder}")
+    run("erase /updates /staging /quarantine /star /profiles /journal --format parquet")
+    left = [{row.customer_id for row in spark.read.parquet(f"{tmp_path}/{folder}").collect()} for folder in folders]
+    assert left == [{None, "2"}] * 3 + [{"2"}] * 2
+
+
 def test_a_query_stores_its_result(spark, capsys, tmp_path, odd_dir):
     main(["query", odd_dir, "dim_store", "--output", str(tmp_path)])
     assert counts(capsys.readouterr().out) == {"rows": len(sql_rows(odd_dir, "dim_store"))}

@@ -121,7 +121,7 @@ def test_streamed_facts_without_a_version_are_kept_and_marked(spark, tmp_path, c
     assert_same_rows(job.read().select("product_sk", "customer_sk", "unresolved"), [(1, 1, False), (1, None, True)])
 
 
-def test_corrections_wait_for_their_order_only_as_long_as_it_can_come(spark, tmp_path, cut_off):
+def test_corrections_wait_for_their_order_only_as_long_as_it_can_come(spark, tmp_path, cut_off, caplog):
     job = CorrectionMatchStream(spark, f"{tmp_path}/output")
 
     def run(landed, sent):
@@ -140,9 +140,12 @@ def test_corrections_wait_for_their_order_only_as_long_as_it_can_come(spark, tmp
     assert_same_rows(job.read().select("correction_id", "landing_date"), settled)
     assert remembered < data_files(tmp_path / "output/orders")
 
-    run([("latest", 61)], [])
+    run([], [])
+    assert "out of date order" not in caplog.text
+    run([("straggler", 59)], [])
+    assert "out of date order" in caplog.text
     assert_same_rows(job.waiting().select("order_id"), [("never",)])
-    assert_same_rows(job.remembered_orders().select("order_id"), [("recent",), ("latest",)])
+    assert_same_rows(job.remembered_orders().select("order_id"), [("recent",), ("straggler",)])
 
     job.finish()
     job.finish()

@@ -1,5 +1,6 @@
 """Matching a stream of corrections with the stream of the orders that they correct."""
 
+import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ from tillstar.sources.tables import literal_table
 from tillstar.streaming.job import StreamJob
 from tillstar.streaming.memory import BEFORE_ALL_DAYS, DayMemory, or_before_all
 
+log = logging.getLogger(__name__)
+
 _CORRECTION = ("correction_id", "change_type", "order_id", "sent_date")
 _ORDER = ("order_id", "landing_date", "landed_quantity", "copies")
 
@@ -55,6 +58,8 @@ class CorrectionMatchStream(StreamJob):
         if batch.previous:
             waiting = batch.previous.read("waiting")
             sent_before, landed_before = batch.previous.read("progress").first()
+        if BEFORE_ALL_DAYS < first_sent < sent_before or BEFORE_ALL_DAYS < orders.first_day < landed_before:
+            log.warning("batch %d is out of date order; its rows meet only what is still remembered", batch.number)
         new = new.join(waiting, "correction_id", "anti")
         open_corrections = materialize(waiting.union(new))
         asked_about = orders.earlier(first_sent - self._days_before, last_sent + self._days_after)
