@@ -92,7 +92,7 @@ class Lookup:
         task is retried, and unlike a hash of the row, it also spreads exact copies.
         """
         part_rows = hot_key_rows(self._spark)
-        if self._row_count and self._most_rows_of_a_key <= part_rows:
+        if self._row_count and (self._most_rows_of_a_key or 0) <= part_rows:
             rows, entries = (side.withColumn("_parts", F.lit(1)) for side in (rows, self.table))
         else:
             hot_keys = F.broadcast(self._hot_keys(keys_from, part_rows))
