@@ -46,35 +46,37 @@ class Winnowing:
 
     def rolling_hashes(self, units: Column) -> Column:
         """The cyclic polynomial of each run of unit hashes. Each follows from the last by one unit in and one out."""
-        runs = F.when(F.size(units) > 0, F.greatest(F.size(units) - self.k + 1, F.lit(1))).otherwise(0)
 
-        def take_in(state: Column, unit: Column) -> Column:
-            return _rotated(state, 1).bitwiseXOR(unit)
+        def roll(state: Column, change: Column) -> Column:
+            return _rotated(state, 1).bitwiseXOR(change)
 
-        def roll(state: Column, leaving: Column) -> Column:
-            return take_in(state, units[leaving + self.k]).bitwiseXOR(_rotated(units[leaving], self.k))
+        def exchange(leaving: Column, entering: Column) -> Column:
+            return _rotated(leaving, self.k).bitwiseXOR(entering)
 
         def stretch(first: Column) -> Column:
-            start = F.aggregate(F.slice(units, first + 1, self.k), F.lit(0).cast("bigint"), take_in)
-            steps = indices(F.least(runs - first, F.lit(_STRETCH)) - 1)
-            return scan(steps, start, lambda state, step: roll(state, first + step))
+            start = F.aggregate(F.slice(units, first + 1, self.k), F.lit(0).cast("bigint"), roll)
+            entering = F.slice(units, first + self.k + 1, _STRETCH - 1)
+            return scan(F.zip_with(F.slice(units, first + 1, F.size(entering)), entering, exchange), start, roll)
 
-        return F.flatten(F.transform(indices(runs, _STRETCH), stretch))
+        return F.flatten(F.transform(indices(_runs(units, self.k), _STRETCH), stretch))
 
     def select(self, hashes: Column) -> Column:
-        """The marks that the windows choose among the hashes of consecutive runs."""
-        count = F.size(hashes)
-        windows = F.when(count > 0, F.greatest(count - self.window + 1, F.lit(1))).otherwise(0)
+        """The marks that the windows choose among the hashes of consecutive runs.
 
-        # Read backwards, the rightmost of equal hashes is the first, which is the one that `array_position` finds.
-        def choices(backwards: Column) -> Column:
-            def choice(skipped: Column) -> Column:
-                window = F.slice(backwards, skipped + 1, self.window)
-                return count - skipped - F.array_position(window, F.array_min(window)).cast("int")
+        A window's choice is the better of those of two narrower windows, so the width doubles with every pass.
+        """
+
+        def better(left: Column, right: Column) -> Column:
+            return F.when(hashes[right] <= hashes[left], right).otherwise(left)
 
-            return F.reverse(F.array_distinct(F.transform(indices(windows), choice)))
+        def widened(choices: Column, by: int) -> Column:
+            return let(choices, lambda own: F.zip_with(own, F.slice(own, by + 1, F.size(own)), better))
 
-        positions = let(F.reverse(hashes), choices)
+        choices, width = indices(F.size(hashes)), 1
+        while width < self.window:
+            step = min(width, self.window - width)
+            choices, width = widened(choices, step), width + step
+        positions = F.array_distinct(F.slice(choices, 1, _runs(hashes, self.window)))
         return F.transform(positions, lambda at: F.struct(hashes[at].alias("hash"), at.alias("position")))
 
 
@@ -84,5 +86,10 @@ def likeness(left: Column, right: Column) -> Column:
     return F.coalesce(F.try_divide(shared, together), F.lit(1.0))
 
 
+def _runs(values: Column, length: int) -> Column:
+    """How many runs of a length an array has. A shorter array is one run, unless it is empty."""
+    return F.greatest(F.size(values) - length + 1, F.least(F.size(values), F.lit(1)))
+
+
 def _rotated(value: Column, bits: int) -> Column:
     return F.shiftleft(value, bits).bitwiseOR(F.shiftrightunsigned(value, 64 - bits))
