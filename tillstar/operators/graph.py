@@ -3,6 +3,7 @@
 Each pass is written to scratch, so a lost executor costs only part of one pass.
 """
 
+import math
 from collections.abc import Iterator
 from itertools import islice
 
@@ -17,6 +18,9 @@ from tillstar.sources.scratch import materialize_and_measure
 # A task works on this many Arrow batches at a time, by default half a million edges, however many it has in all.
 _BATCHES_AT_ONCE = 50
 
+# The more edges a task sees together, the fewer passes are needed, so small partitions are merged up to this size.
+_EDGES_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For undirected edges (`a`, `b`), each `node` that has a neighbour and its `component`, named after a member.
@@ -29,7 +33,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     levels: list[Lookup] = []
     edges, remaining = _simplified(edges)
     while remaining:
-        leaders = Lookup(_elect_leaders(edges, seed=len(levels)), ["node"], row_count="degree")
+        gathered = edges.coalesce(math.ceil(remaining / _EDGES_PER_TASK))
+        leaders = Lookup(_elect_leaders(gathered, seed=len(levels)), ["node"], row_count="degree")
         levels.append(leaders)
         edges, remaining = _simplified(_relabel(_relabel(edges, "a", leaders), "b", leaders))
     if not levels:
