@@ -89,13 +89,12 @@ class NearDuplicates:
         if crowded.isEmpty():
             return self._compare(docs, _visits(members))
 
-        ring_links = materialize(self._compare(docs, _ring(crowded)))
-        connected = connected_components(ring_links)
+        connected = connected_components(self._compare(docs, _ring(crowded)))
         sizes = connected.groupBy("component").count().where(F.col("count") > self.block_documents)
         large = Lookup(sizes.withColumn("is_linked", F.lit(True)), ["component"], row_count="count")
         regrouped = Lookup(large.add_to(connected).where("is_linked"), ["node"]).add_to(probes)
         regrouped = regrouped.withColumn("leader", F.coalesce("component", "leader")).fillna(False, "is_linked")
-        return ring_links.union(self._compare(docs, _visits(self._in_blocks(regrouped))))
+        return self._compare(docs, _visits(self._in_blocks(regrouped))).union(connected)
 
     def _in_blocks(self, probes: DataFrame) -> DataFrame:
         """The probes with their `team`, their `block` in it, and the team's `hub`: its member with least of its own."""
