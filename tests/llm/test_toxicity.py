@@ -36,6 +36,23 @@ def test_skip_grams_catch_an_insult_that_no_single_word_gives_away(spark, model)
     assert np.mean(np.equal(by_id(scored, "predicted"), truths)) >= 0.98
 
 
+def test_a_word_that_is_harmless_once_is_caught_when_repeated(spark):
+    chance = random.Random(4)
+    truths = [int(number % 5 == 0) for number in range(500)]
+    texts = [" turnip ".join(prose(chance, VOCABULARY, 8) for _ in range(6)) for _ in truths]
+    texts = [text if toxic else text.replace(" turnip", "", 4) for text, toxic in zip(texts, truths)]
+    docs = numbered(spark, texts)
+    taught = train_toxicity(docs, table(spark, list(enumerate(truths[:400])), LABELS))
+    assert np.mean(np.equal(by_id(taught.score(docs), "predicted"), truths)[400:]) >= 0.95
+
+
+def test_examples_of_one_label_give_every_text_that_label(spark):
+    docs = numbered(spark, ["you turnip"] * 60 + [None])
+    for label in (0, 1):
+        taught = train_toxicity(docs, table(spark, [(number, label) for number in range(60)], LABELS))
+        assert set(by_id(taught.score(docs), "predicted")) == {label}
+
+
 def test_the_model_is_sparse(model):
     assert 3 <= len(model.features) <= 100
 

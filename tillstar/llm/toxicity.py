@@ -2,9 +2,13 @@
 
 The model is learnt with FTRL-proximal (McMahan et al. 2013) from a bounded sample. Its L1 term leaves a weight on few
 of the millions of features, so the model is broadcast and the corpus is scored in one scan, without a shuffle.
+
+While learning, a feature is scaled by how much more often one label has it than the other (Wang and Manning 2012). So
+the L1 term spares the telling features, and a few dozen toxic examples are not explained away by common words.
 """
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
 
@@ -22,12 +26,19 @@ log = logging.getLogger(__name__)
 
 _SIEVE_BITS = 18
 
+# However often a text repeats a feature, it counts less than this many times.
+_SATURATION = 3
+
+# Each label is taken to have had every feature this often, so that a rare feature does not look telling by chance.
+_SMOOTHING = 2
+
 
 @dataclass(frozen=True)
 class Grams:
     """The features of a text: its lower-cased words, its word pairs, and pairs with up to `max_skip` words between.
 
     A word also counts cut to each of the `stem_bytes`, so that its inflected forms share what is learnt about it.
+    That a text repeats a word is a feature of its own, because one mention may be harmless where several are not.
     """
 
     max_skip: int = 2
@@ -40,10 +51,12 @@ class Grams:
         kinds = [(0, single), *((0, words.stems(length)) for length in self.stem_bytes)]
         for reach in range(1, self.max_skip + 2):
             kinds.append((reach, followed_by(single[:-reach] + reach, single[reach:])))
-        return [
-            np.concatenate([hashes[start : max(start, end - reach)] for reach, hashes in kinds])
-            for start, end in pairwise(words.bounds.tolist())
-        ]
+
+        def of_text(start: int, end: int) -> np.ndarray:
+            grams = (hashes[start : max(start, end - reach)] for reach, hashes in kinds)
+            return np.concatenate([*grams, ~_repeated(np.sort(single[start:end]))])
+
+        return [of_text(start, end) for start, end in pairwise(words.bounds.tolist())]
 
 
 @dataclass(frozen=True)
@@ -53,14 +66,17 @@ class Ftrl:
     A weight stays exactly zero until the gradients of its feature add up to more than `l1`.
     """
 
-    alpha: float = 3.0
+    alpha: float = 1.0
     beta: float = 1.0
-    l1: float = 6.0
+    l1: float = 4.0
     l2: float = 0.0
     epochs: int = 8
 
-    def solve(self, examples: list[np.ndarray], labels: np.ndarray, width: int) -> np.ndarray:
-        """The weights of `width` binary features, from examples that list the features which they have."""
+    def solve(
+        self, examples: list[np.ndarray], labels: np.ndarray, width: int, values: list[np.ndarray] | None = None
+    ) -> np.ndarray:
+        """The weights of `width` features, from examples that list those they have. Without `values` each is 1."""
+        values = values or [np.ones(len(present)) for present in examples]
         z, squares = np.zeros(width), np.zeros(width)
         order = np.random.default_rng(0)
         for _ in range(self.epochs):
@@ -68,7 +84,7 @@ class Ftrl:
                 present = examples[row]
                 own_z, own_squares = z[present], squares[present]
                 weights = self._weights(own_z, own_squares)
-                gradient = sigmoid(weights.sum()) - labels[row]
+                gradient = (sigmoid((weights * values[row]).sum()) - labels[row]) * values[row]
                 squares[present] = grown = own_squares + gradient**2
                 z[present] = own_z + gradient - (np.sqrt(grown) - np.sqrt(own_squares)) / self.alpha * weights
         return self._weights(z, squares)
@@ -79,7 +95,7 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the features that have a weight, and those weights. A feature counts once per text."""
+    """The sorted hashes of the features that have a weight, and those weights. Each repeat counts less."""
 
     features: np.ndarray
     weights: np.ndarray
@@ -93,7 +109,8 @@ class ToxicityModel:
         logits = np.full(len(texts), self.intercept)
         for row, hashes in enumerate(self.grams.hashed(texts)):
             likely = hashes[sieve[(hashes >> (64 - _SIEVE_BITS)).view(np.int64)]]
-            logits[row] += self.weights[positions_in(self.features, sorted_set(likely))].sum()
+            places, counts = _counted(self.features, likely)
+            logits[row] += (self.weights[places] * counts).sum()
         return pa.array(sigmoid(logits))
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -120,9 +137,7 @@ def train_toxicity(
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     drawn = sample.draw_labelled(texts, agreed_labels(labels, label_column))
     toxic, stands_for = drawn["label"].to_numpy() == 1, drawn["weight"].to_numpy()
-    features, examples = _examples(drawn["text"].combine_chunks(), grams)
-    solution = learner.solve(examples, toxic, len(features) + 1)
-    weights, intercept = solution[:-1], solution[-1]
+    features, weights, intercept = _fit(drawn["text"].combine_chunks(), toxic, learner, grams)
     if toxic.any() and not toxic.all():
         # The two labels were sampled at different rates, which shifts all log-odds by the same amount.
         intercept += np.log(stands_for[toxic].mean() / stands_for[~toxic].mean())
@@ -132,11 +147,44 @@ def train_toxicity(
     return ToxicityModel(features[weights != 0], weights[weights != 0], float(intercept), grams)
 
 
-def _examples(texts: pa.Array, grams: Grams) -> tuple[np.ndarray, list[np.ndarray]]:
-    """The features that two or more texts have, and per text their places, with one more place for the intercept."""
-    sets = [sorted_set(hashes) for chunk in chunks(texts) for hashes in grams.hashed(texts[chunk])]
-    together = np.concatenate([np.empty(0, np.uint64), *sets])
+def _fit(texts: pa.Array, toxic: np.ndarray, learner: Ftrl, grams: Grams) -> tuple[np.ndarray, np.ndarray, float]:
+    """The features that two or more texts have, their weights, and the intercept."""
+
+    def hashed() -> Iterator[np.ndarray]:
+        return (hashes for chunk in chunks(texts) for hashes in grams.hashed(texts[chunk]))
+
+    features = _recurring(hashed())
+    counted = [_counted(features, hashes) for hashes in hashed()]
+    scales = _contrasts(counted, toxic, len(features))
+    examples = [np.append(places, len(features)) for places, _ in counted]
+    values = [np.append(counts * scales[places], 1) for places, counts in counted]
+    solution = learner.solve(examples, toxic, len(features) + 1, values)
+    return features, solution[:-1] * scales, solution[-1]
+
+
+def _recurring(texts: Iterator[np.ndarray]) -> np.ndarray:
+    together = np.concatenate([np.empty(0, np.uint64), *map(sorted_set, texts)])
     together.sort()
-    features = sorted_set(together[1:][together[1:] == together[:-1]])
-    del together
-    return features, [np.append(positions_in(features, hashes), len(features)) for hashes in sets]
+    return _repeated(together)
+
+
+def _repeated(ascending: np.ndarray) -> np.ndarray:
+    return sorted_set(ascending[1:][ascending[1:] == ascending[:-1]])
+
+
+def _counted(features: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The places of the features that are among a text's hashes, and their counts: 1, 1.5, 1.8 and so on."""
+    places, counts = np.unique(positions_in(features, np.sort(hashes)), return_counts=True)
+    return places.astype(np.int32), (_SATURATION * counts / (counts + _SATURATION - 1)).astype(np.float32)
+
+
+def _contrasts(counted: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, width: int) -> np.ndarray:
+    """Per feature, half the absolute log of the ratio of its rates in toxic and in harmless texts; 0 without both."""
+    totals = np.zeros((2, width))
+    for (places, counts), label in zip(counted, toxic.astype(int)):
+        totals[label, places] += counts
+    volumes = totals.sum(axis=1, keepdims=True)
+    if not volumes.all():
+        return np.zeros(width)
+    in_harmless, in_toxic = totals * volumes.sum() / volumes + _SMOOTHING
+    return np.abs(np.log(in_toxic / in_harmless)) / 2
