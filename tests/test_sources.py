@@ -1,6 +1,7 @@
 """Landing files, stored tables, batches and scratch space. The corrupted texts here are made up for the tests."""
 
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -12,6 +13,7 @@ from tillstar.jobs.incremental_gate import IncrementalGate
 from tillstar.jobs.quality_gate import run_quality_gate
 from tillstar.quality.deliveries import audit_files
 from tillstar.session import default_settings
+from tillstar.sources import filesystem
 from tillstar.sources.archive import restore_files
 from tillstar.sources.batch_store import KEPT_COPIES, BatchStore
 from tillstar.sources.landing import read_landing, read_lines, scan_landing, stream_landing, write_landing
@@ -164,6 +166,28 @@ def test_a_ledger_repeats_no_finished_step(spark, tmp_path):
         Ledger(spark, str(tmp_path)).run_steps("monday", steps, "third")
 
 
+def test_a_ledger_lists_its_markers_once_however_many_it_records(spark, tmp_path, monkeypatch):
+    listing = Mock(wraps=filesystem.count_matches)
+    monkeypatch.setattr(filesystem, "count_matches", listing)
+    ledger = Ledger(spark, str(tmp_path))
+    for number in range(1, 20):
+        ledger.record(str(number))
+        assert len(ledger) == number
+    assert listing.call_count == 1
+
+
+def test_a_ledger_counts_the_work_of_other_writers_but_not_what_they_only_announced(spark, tmp_path):
+    folder = tmp_path / "runs [2024]"
+    first, second = Ledger(spark, str(folder)), Ledger(spark, str(folder))
+    for count, writer in enumerate([first, second, second, first], start=1):
+        writer.record(str(count))
+        assert len(first) == len(second) == count
+    (folder / "next-5").touch()
+    assert len(first) == len(second) == 4
+    second.record("after the crash")
+    assert len(first) == len(second) == 5
+
+
 def test_default_settings_yield_to_the_users_and_end_with_their_block(spark, configure):
     chosen, unset = "spark.sql.files.maxPartitionBytes", "spark.sql.files.maxRecordsPerFile"
     configure({chosen: "1000"})

@@ -12,21 +12,32 @@ log = logging.getLogger(__name__)
 
 
 class Ledger:
-    """A set of names kept as empty marker files in one folder. It serves one writer at a time."""
+    """A set of names kept as empty marker files in one folder. It serves one writer at a time.
+
+    A writer announces each marker by its number first. So the markers are counted once, and again only if somebody
+    else has announced one since, and a stream's batches cost the same however many came before.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
+        self._count: int | None = None
 
     def __contains__(self, name: str) -> bool:
         return filesystem.exists(self._spark, self._marker(name))
 
     def __len__(self) -> int:
-        return filesystem.count_matches(self._spark, f"{self._folder}/done-*")
+        if self._count is None or filesystem.exists(self._spark, self._announcement(self._count + 1)):
+            self._count = filesystem.count_matches(self._spark, f"{filesystem.literally(self._folder)}/done-*")
+        return self._count
 
     def record(self, name: str) -> None:
         """Mark a piece of work as finished."""
+        number = len(self) + 1
+        if not filesystem.exists(self._spark, self._announcement(number)):
+            filesystem.create_marker(self._spark, self._announcement(number))
         filesystem.create_marker(self._spark, self._marker(name))
+        self._count = number
         log.info("finished %s, recorded in %s", name, self._folder)
 
     def has_step(self, run: str, step: str) -> bool:
@@ -55,5 +66,8 @@ class Ledger:
             raise RuntimeError(f"an earlier run was cut off; start it again before {run!r}")
         self.run_steps(run, steps, stop_after)
 
+    def _announcement(self, number: int) -> str:
+        return f"{self._folder}/next-{number}"
+
     def _marker(self, name: str) -> str:
         return f"{self._folder}/done-{quote(name, safe='')}"
