@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tests.conftest import AS_IF_LARGE
 from tests.support import day, plan_text, raw_orders
+from tillstar.functions.money import PARTS
 from tillstar.operators.filters import keep_filled
 from tillstar.plans import inputs
 from tillstar.plans.customers import queries as customers
@@ -36,6 +37,14 @@ def test_all_windows_of_a_history_share_one_shuffle_and_one_sort(spark, odd_dir,
     assert [steps(dimension, name) for name in ("Scan", "Exchange", "Sort")] == [1, 2, 1]
 
 
+@pytest.mark.parametrize(
+    ("query", "totals"), [(star.dim_customer, 1), (star.customer_running_spend, 1), (reports.store_daily_trend, 2)]
+)
+def test_a_running_total_of_money_is_added_up_once(spark, odd_dir, query, totals):
+    windows = re.findall(r"\bsum\([^()]*\) windowspecdefinition", plan_text(query(spark, odd_dir)))
+    assert len(windows) == totals * len(PARTS)
+
+
 def test_the_gates_counts_take_one_scan(spark, odd_dir):
     assert steps(quality.dq_summary(spark, odd_dir), "Scan") == 1
 

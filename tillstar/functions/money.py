@@ -30,7 +30,10 @@ def exact(amount: Column) -> Column:
 
 
 def add_up(amounts: Column | str, window: WindowSpec | None = None) -> Column:
-    """Aggregate, or with a window a window function: the sum of exact amounts."""
+    """Aggregate, or with a window a window function: the sum of exact amounts.
+
+    Give a window's sum a column of its own before rounding it, because Spark computes it anew for every mention.
+    """
     sums = [F.sum((F.col(amounts) if isinstance(amounts, str) else amounts)[part]) for part in PARTS]
     return _of_parts(*(total.over(window) if window else total for total in sums))
 

@@ -33,7 +33,8 @@ def daily_trend(orders: DataFrame) -> DataFrame:
         "revenue_mtd": add_up(amount, so_far(within_month)),
         "revenue_week_before": F.lag(amount, 7).over(by_day),
     }
-    return series.select("store_id", "date", "order_count", *[to_money(m).alias(name) for name, m in figures.items()])
+    rounded = [to_money(F.col(name)).alias(name) for name in figures]
+    return series.withColumns(figures).select("store_id", "date", "order_count", *rounded)
 
 
 def active_customers(orders: DataFrame, window_days: int = 28) -> DataFrame:

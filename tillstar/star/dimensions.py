@@ -183,7 +183,8 @@ class CustomerDimension(VersionedDimension):
     def running_spend(self, days: DataFrame) -> DataFrame:
         """The days with the `cumulative_spend` through each, rounded to cents, and the `tier` that it earns."""
         through_day = so_far(Window.partitionBy(self.key).orderBy("order_date"))
-        spend = days.withColumn("cumulative_spend", to_money(add_up("spend", through_day)))
+        summed = days.withColumn("cumulative_spend", add_up("spend", through_day))
+        spend = summed.withColumn("cumulative_spend", to_money(F.col("cumulative_spend")))
         return spend.withColumn("tier", self.ladder.tier(F.col("cumulative_spend")))
 
     def changes(self, days: DataFrame) -> DataFrame:

@@ -64,7 +64,8 @@ def with_prior_tier(orders: DataFrame, customers: CustomerDimension = CUSTOMERS)
     keys = ["customer_id", "order_date"]
     is_placed = F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
     earlier_days = Window.partitionBy("customer_id").orderBy("order_date").rowsBetween(Window.unboundedPreceding, -1)
-    earlier_spend = to_money_or_zero(add_up(F.when(is_placed, F.col("spend")), earlier_days))
-    days = customers.days(orders).select(*keys, "order_count", F.when(is_placed, earlier_spend).alias("prior_spend"))
+    summed = customers.days(orders).withColumn("earlier", add_up(F.when(is_placed, F.col("spend")), earlier_days))
+    earlier_spend = F.when(is_placed, to_money_or_zero(F.col("earlier")))
+    days = summed.select(*keys, "order_count", earlier_spend.alias("prior_spend"))
     with_spend = Lookup(days, keys, row_count="order_count").add_to(orders)
     return with_spend.withColumn("prior_tier", F.when(is_placed, customers.ladder.tier(F.col("prior_spend"))))
