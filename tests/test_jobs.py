@@ -57,6 +57,18 @@ def test_gate_counts_previews_and_splits_the_rows(spark, tmp_path, capsys):
     assert quarantine.read_text().splitlines()[:2] == [f"{HEADER},source_file", f"{BAD[0]},{FILE}"]
 
 
+def test_gate_writes_what_it_counted_though_a_file_changes_and_memory_is_lost(spark, tmp_path):
+    class Disturbed(Gate):
+        def staging_rows(self, rows):
+            land(tmp_path, BAD + BAD)
+            spark.catalog.clearCache()
+            return super().staging_rows(rows)
+
+    counts = gate(spark, tmp_path, GOOD + BAD, gate=Disturbed())
+    assert (counts["passed"], counts["failed"]) == (2, 3)
+    assert stored_ids(spark, tmp_path) == ("aa", "bcd")
+
+
 @pytest.mark.parametrize(
     ("lines", "replace_empty", "expected"),
     [(GOOD[:1], False, ("a", "bcd")), (BAD[:1], False, ("aa", "b")), (GOOD[:1], True, ("a", ""))],

@@ -8,7 +8,7 @@ from tillstar.quality.gate import STANDARD_GATE, Gate
 from tillstar.schemas import ORDER_TEXT, QUARANTINE
 from tillstar.session import SMALL_FILE_SETTINGS, concurrently, default_settings
 from tillstar.sources.landing import scan_landing
-from tillstar.sources.scratch import cached
+from tillstar.sources.scratch import materialize, scratch_scope
 from tillstar.sources.tables import Format, in_few_files, read_table, table_writer
 
 PREVIEW_ROWS = 5
@@ -31,8 +31,12 @@ def run_quality_gate(
     A side without rows is not written, so its earlier output stays, unless `replace_empty` is set. Finding no rows
     at all is more often a wrong pattern than a quiet day, so it is an error unless `allow_empty` is set. With
     `preview` the schema and a few rows are printed, for whoever reads the job's log.
+
+    The files are parsed once into a columnar scratch table. Counts, staging and quarantine therefore agree even if an
+    executor is lost after a file has been delivered anew.
     """
-    with default_settings(spark, SMALL_FILE_SETTINGS), cached(scan_landing(spark, landing_pattern)) as rows:
+    with default_settings(spark, SMALL_FILE_SETTINGS), scratch_scope():
+        rows = materialize(scan_landing(spark, landing_pattern))
         counts = gate.summary(rows).first().asDict()
         if not counts["total"] and not allow_empty:
             raise FileNotFoundError(f"no file with orders matches {landing_pattern}")
