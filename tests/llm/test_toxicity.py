@@ -46,6 +46,18 @@ def test_a_word_that_is_harmless_once_is_caught_when_repeated(spark):
     assert np.mean(np.equal(by_id(taught.score(docs), "predicted"), truths)[400:]) >= 0.95
 
 
+def test_few_labels_suffice_to_find_an_insult_in_much_harmless_filler(spark):
+    chance, insults = random.Random(5), ["turnip", "parsnip", "swede", "radish"]
+
+    def text(words: int, toxic: bool) -> str:
+        return " ".join([prose(chance, VOCABULARY, words), *chance.sample(insults, 2 * toxic)])
+
+    marks = [int(number % 8 == 0) for number in range(160)]
+    examples = numbered(spark, [text(chance.choice([10, 40, 400]), toxic) for toxic in marks])
+    taught, truths = train_toxicity(examples, table(spark, list(enumerate(marks)), LABELS)), [1, 0] * 10
+    assert by_id(taught.score(numbered(spark, [text(20_000, toxic) for toxic in truths])), "predicted") == truths
+
+
 def test_examples_of_one_label_give_every_text_that_label(spark):
     docs = numbered(spark, ["you turnip"] * 60 + [None])
     for label in (0, 1):

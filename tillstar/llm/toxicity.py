@@ -3,13 +3,14 @@
 The model is learnt with FTRL-proximal (McMahan et al. 2013) from a bounded sample. Its L1 term leaves a weight on few
 of the millions of features, so the model is broadcast and the corpus is scored in one scan, without a shuffle.
 
-While learning, a feature is scaled by how much more often one label has it than the other (Wang and Manning 2012). So
-the L1 term spares the telling features, and a few dozen toxic examples are not explained away by common words.
+While learning, a feature is scaled by how much more often toxic texts have it (after Wang and Manning 2012), so the L1
+term spares the telling features. Those that harmless texts have more often get no weight, or enough filler would hide
+any insult. That a long text meets suspicious features by chance is made up for by one bounded term for its length.
 """
 
 import logging
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise
 
 import numpy as np
@@ -32,6 +33,9 @@ _SATURATION = 3
 # Each label is taken to have had every feature this often, so that a rare feature does not look telling by chance.
 _SMOOTHING = 2
 
+# The length term is 1 for a text of the usual length, and stays below this for any.
+_MOST_LENGTH = 4
+
 
 @dataclass(frozen=True)
 class Grams:
@@ -95,11 +99,16 @@ class Ftrl:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the features that have a weight, and those weights. Each repeat counts less."""
+    """The sorted hashes of the features that have a weight, and those weights. Each repeat counts less.
+
+    A text's length is its number of features, and counts with `length_weight` in relation to the `usual_length`.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     intercept: float
+    length_weight: float
+    usual_length: float
     grams: Grams
 
     def probabilities(self, texts: pa.Array) -> pa.Array:
@@ -110,7 +119,8 @@ class ToxicityModel:
         for row, hashes in enumerate(self.grams.hashed(texts)):
             likely = hashes[sieve[(hashes >> (64 - _SIEVE_BITS)).view(np.int64)]]
             places, counts = _counted(self.features, likely)
-            logits[row] += (self.weights[places] * counts).sum()
+            length = _saturated(len(hashes) / self.usual_length, _MOST_LENGTH)
+            logits[row] += (self.weights[places] * counts).sum() + self.length_weight * length
         return pa.array(sigmoid(logits))
 
     def score(self, docs: DataFrame, threshold: float = 0.7) -> DataFrame:
@@ -137,29 +147,40 @@ def train_toxicity(
     texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
     drawn = sample.draw_labelled(texts, agreed_labels(labels, label_column))
     toxic, stands_for = drawn["label"].to_numpy() == 1, drawn["weight"].to_numpy()
-    features, weights, intercept = _fit(drawn["text"].combine_chunks(), toxic, learner, grams)
-    if toxic.any() and not toxic.all():
-        # The two labels were sampled at different rates, which shifts all log-odds by the same amount.
-        intercept += np.log(stands_for[toxic].mean() / stands_for[~toxic].mean())
-    else:
+    model = _fit(drawn["text"].combine_chunks(), toxic, learner, grams)
+    if toxic.all() or not toxic.any():
         log.warning("toxicity cannot be learnt without both toxic and harmless examples")
-    log.info("%d of %d toxicity features have a weight", np.count_nonzero(weights), len(weights))
-    return ToxicityModel(features[weights != 0], weights[weights != 0], float(intercept), grams)
+        return model
+    # The two labels were sampled at different rates, which shifts all log-odds by the same amount.
+    return replace(model, intercept=model.intercept + np.log(stands_for[toxic].mean() / stands_for[~toxic].mean()))
 
 
-def _fit(texts: pa.Array, toxic: np.ndarray, learner: Ftrl, grams: Grams) -> tuple[np.ndarray, np.ndarray, float]:
-    """The features that two or more texts have, their weights, and the intercept."""
+def _fit(texts: pa.Array, toxic: np.ndarray, learner: Ftrl, grams: Grams) -> ToxicityModel:
+    """A model of the features that two or more texts have."""
 
     def hashed() -> Iterator[np.ndarray]:
         return (hashes for chunk in chunks(texts) for hashes in grams.hashed(texts[chunk]))
 
     features = _recurring(hashed())
     counted = [_counted(features, hashes) for hashes in hashed()]
-    scales = _contrasts(counted, toxic, len(features))
-    examples = [np.append(places, len(features)) for places, _ in counted]
-    values = [np.append(counts * scales[places], 1) for places, counts in counted]
-    solution = learner.solve(examples, toxic, len(features) + 1, values)
-    return features, solution[:-1] * scales, solution[-1]
+    sizes = np.fromiter(map(len, hashed()), float)
+    usual_length = sizes.mean() if sizes.any() else 1.0
+    lengths = _saturated(sizes / usual_length, _MOST_LENGTH)
+    # Unless it is centred, the length of equally long examples takes on a part of the intercept.
+    centre = lengths.sum() / max(len(lengths), 1)
+
+    width = len(features)
+    scales = _contrasts(counted, toxic, width)
+    examples = [np.append(places, np.int32([width, width + 1])) for places, _ in counted]
+    values = [
+        np.append(counts * scales[places], [1, length]).astype(np.float32)
+        for (places, counts), length in zip(counted, lengths - centre)
+    ]
+    solution = learner.solve(examples, toxic, width + 2, values)
+    weights, length_weight = solution[:width] * scales, solution[-1]
+    intercept = solution[width] - length_weight * centre
+    log.info("%d of %d toxicity features have a weight", np.count_nonzero(weights), width)
+    return ToxicityModel(features[weights != 0], weights[weights != 0], intercept, length_weight, usual_length, grams)
 
 
 def _recurring(texts: Iterator[np.ndarray]) -> np.ndarray:
@@ -175,11 +196,16 @@ def _repeated(ascending: np.ndarray) -> np.ndarray:
 def _counted(features: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The places of the features that are among a text's hashes, and their counts: 1, 1.5, 1.8 and so on."""
     places, counts = np.unique(positions_in(features, np.sort(hashes)), return_counts=True)
-    return places.astype(np.int32), (_SATURATION * counts / (counts + _SATURATION - 1)).astype(np.float32)
+    return places.astype(np.int32), _saturated(counts, _SATURATION).astype(np.float32)
+
+
+def _saturated(amounts: np.ndarray | float, limit: int) -> np.ndarray | float:
+    """Leaves 0 and 1 as they are, and brings greater amounts ever closer to the limit."""
+    return limit * amounts / (amounts + limit - 1)
 
 
 def _contrasts(counted: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray, width: int) -> np.ndarray:
-    """Per feature, half the absolute log of the ratio of its rates in toxic and in harmless texts; 0 without both."""
+    """Per feature, half the log of how much commoner it is in toxic texts; 0 if it is not, or without both labels."""
     totals = np.zeros((2, width))
     for (places, counts), label in zip(counted, toxic.astype(int)):
         totals[label, places] += counts
@@ -187,4 +213,4 @@ def _contrasts(counted: list[tuple[np.ndarray, np.ndarray]], toxic: np.ndarray,
     if not volumes.all():
         return np.zeros(width)
     in_harmless, in_toxic = totals * volumes.sum() / volumes + _SMOOTHING
-    return np.abs(np.log(in_toxic / in_harmless)) / 2
+    return np.maximum(np.log(in_toxic / in_harmless) / 2, 0)
