@@ -7,10 +7,11 @@ from collections import Counter, defaultdict
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import assert_same_rows
-from tillstar.llm.mixing import GOLDEN_FRACTION, Mixer, named_weights, repeating_weights
+from tillstar.llm.mixing import GOLDEN_FRACTION, Mixer, _slots_from, named_weights, repeating_weights
 from tillstar.sources.scratch import scratch_scope
 
 SOURCES = ["", "B", "a", "￮", "\U0001f600", None]
@@ -61,6 +62,39 @@ def test_slots_follow_the_golden_ratio_and_hold_equal_blocks(mix):
     assert sum(tokens == 16 for tokens in filled.values()) >= math.ceil(bounds[-1] / 16) - 2 * len(SOURCES)
 
 
+def test_tiny_sources_beside_a_large_one_get_their_targets_in_golden_ratio_order(spark, either_join):
+    rows = [(number, "w " * 1_000, "large") for number in range(100)]
+    rows += [(100 + number, "w " * 200, f"tiny{number:02}") for number in range(100)] + [(200, "w", "word")]
+    targets = {"large": 140_001, **{f"tiny{number:02}": 400 for number in range(100)}, "word": 2}
+    docs = documents(spark, [*rows, (201, "w", "unwanted")])
+    mixer = Mixer(named_weights({"unwanted": 0}, others=1), budget=1.5, block_tokens=1024, min_slots=1)
+    planned = mixer.plan(docs)
+    taken = dict(planned.documents(docs).groupBy("source").sum("taken").collect())
+    assert (len(taken), sum(taken.values())) == (len(targets), sum(targets.values()))
+    assert taken == targets
+
+    names, bounds = list(targets), list(accumulate(targets.values()))
+    lacking, walked, slot = Counter(targets), {}, 0
+    while lacking.total():
+        source = names[bisect_right(bounds, int(slot * GOLDEN_FRACTION % 1 * bounds[-1]))]
+        if tokens := min(1024, lacking[source]):
+            walked[slot, source] = tokens
+            lacking[source] -= tokens
+        slot += 1
+    filled = planned.schedule.groupBy("slot", "source").sum("tokens")
+    assert_same_rows(filled, [(*place, tokens) for place, tokens in walked.items()])
+
+
+@pytest.mark.parametrize("tokens", [50, 10**6, 10**10, 10**14])
+def test_a_stretch_of_one_token_finds_its_slots_in_a_mix_of_any_size(spark, tokens):
+    numerator, denominator = GOLDEN_FRACTION.as_integer_ratio()
+    start, point = tokens // 1024, F.pmod(F.col("id"), F.lit(tokens))
+    found = spark.range(-25, 25).select(point, _slots_from(start, point, point, F.lit(2), tokens))
+    for place, slots in found.collect():
+        assert len(set(slots)) == len(slots) >= 2 and min(slots) >= start
+        assert {slot * numerator % denominator * tokens // denominator for slot in slots} == {place}
+
+
 def test_pieces_read_each_document_from_its_start_without_gap_or_overlap(mix):
     read = defaultdict(int)
     for piece in mix.schedule.orderBy("slot").collect():

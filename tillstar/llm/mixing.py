@@ -5,17 +5,21 @@ targets contains the fractional part of i times the golden ratio. These points f
 sources have their shares not only in the whole mix but in any run of slots, such as a training batch. Each source's
 documents are shuffled, laid end to end and cut into blocks, and its n-th slot takes its n-th block.
 
+The row goes on until every source has its target, at which its last block is cut. The slots of a source that already
+has its target stay empty, so slot numbers have gaps towards the end, where most sources far below one block come.
+
 Slots and documents are ranked in ranges, so no source passes through a single task. Tokens are words here.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillstar.llm.arrays import let
 from tillstar.llm.rows import KEY, key, packed, unpacked
 from tillstar.operators.joins import Lookup
 from tillstar.operators.ranks import value_ranks
@@ -85,8 +89,8 @@ class Mixer:
     """The sources share `budget` times the tokens of the corpus by their weights.
 
     No source is read more than `max_epochs` times; what it cannot give is shared among the others. A block has
-    `block_tokens`, or fewer if the mix would otherwise have less than `min_slots`. A source gets its target to within
-    a few blocks.
+    `block_tokens`, or fewer if the mix would otherwise have less than `min_slots`. However small a source is, it gets
+    exactly its target, rounded to whole tokens.
     """
 
     weights: Weights
@@ -108,8 +112,10 @@ class Mixer:
         targets = self._targets(sizes)
         streams, tokens = targets.agg(F.count("*"), F.coalesce(F.sum("whole_target"), F.lit(0))).first()
         block = max(1, min(self.block_tokens, tokens // self.min_slots))
-        slots = _ranked_slots(targets, streams, tokens, math.ceil(tokens / block))
-        return Mix(sizes, targets, slots.join(self._blocks(sizes, block), ["stream", "block"]))
+        pieces = _ranked_slots(targets, streams, tokens, block).join(self._blocks(sizes, block), ["stream", "block"])
+        room = F.col("whole_target") - F.col("position")
+        schedule = pieces.where(room > 0).withColumn("tokens", F.least("tokens", room))
+        return Mix(sizes, targets, schedule.drop("whole_target", "position"))
 
     def _targets(self, sizes: DataFrame) -> DataFrame:
         """Per source its `target`. The tokens per unit of weight are raised until no further source runs out."""
@@ -141,13 +147,13 @@ class Mixer:
         epochs = laid_out.withColumn("epoch", F.explode(F.lit(list(range(self.max_epochs)))))
         pieces = epochs.withColumn("block", F.explode(F.sequence(_div(start, block), _div(end - 1, block))))
         first, last = F.greatest(start, F.col("block") * block), F.least(end, (F.col("block") + 1) * block)
-        place = [(first - start).alias("first_token"), (last - first).alias("tokens")]
+        place = [(first - start).alias("first_token"), (last - first).alias("tokens"), first.alias("position")]
         return pieces.select("stream", "block", "doc.*", "size", "epoch", *place).drop("lot")
 
 
-def _ranked_slots(targets: DataFrame, streams: int, tokens: int, count: int) -> DataFrame:
-    """Each `slot` with its source's `stream` and its rank among that source's slots, which is the `block` to take."""
-    spark = targets.sparkSession
+def _ranked_slots(targets: DataFrame, streams: int, tokens: int, block: int) -> DataFrame:
+    """Enough slots for every `whole_target`: each `slot`, its `stream`, and its rank there, the `block` to take."""
+    spark, count = targets.sparkSession, math.ceil(tokens / block)
     wanted = targets.where(F.col("whole_target") > 0).select(F.lit(True).alias("all"), "stream", "whole_target")
     cumulative = value_ranks(wanted, ["all"], "stream", weight=F.col("whole_target"))
     low, high = F.col("below"), F.col("below") + F.col("ties") - 1
@@ -156,11 +162,61 @@ def _ranked_slots(targets: DataFrame, streams: int, tokens: int, count: int) ->
     width = max(1, tokens // (streams + 16 * shuffle_tasks(spark)))
     cells = Lookup(cumulative.withColumn("cell", F.explode(F.sequence(_div(low, width), _div(high, width)))), ["cell"])
     slots = spark.range(count, numPartitions=shuffle_tasks(spark)).toDF("slot")
-    fraction = (F.col("slot").cast("decimal(18,0)") * F.lit(GOLDEN_FRACTION) % 1).cast("decimal(18,18)")
-    points = slots.withColumn("point", F.floor(fraction * F.lit(tokens).cast("decimal(18,0)")).cast("bigint"))
+    points = slots.withColumn("point", _point(F.col("slot"), tokens))
     assigned = cells.add_to(points.withColumn("cell", _div(F.col("point"), width)), F.col("point").between(low, high))
-    ranks = value_ranks(assigned.select("stream", "slot"), ["stream"], "slot")
-    return ranks.select("slot", "stream", F.col("below").alias("block"))
+
+    stretches = cells.table.where(F.col("cell") == _div(low, width))
+    served = stretches.join(assigned.groupBy("stream").count(), "stream", "left").fillna(0, "count")
+    short = served.withColumn("missing", _div(F.col("ties") + block - 1, block) - F.col("count")).where("missing > 0")
+    later = short.withColumn("slot", F.explode(_slots_from(count, low, high, F.col("missing"), tokens)))
+
+    columns = ["stream", F.col("ties").alias("whole_target"), "slot"]
+    ranks = value_ranks(assigned.select(columns).union(later.select(columns)), ["stream", "whole_target"], "slot")
+    return ranks.select("slot", "stream", "whole_target", F.col("below").alias("block"))
+
+
+def _point(slot: Column, tokens: int) -> Column:
+    """Where a slot falls among the cumulative targets."""
+    fraction = (_exact(slot) * F.lit(GOLDEN_FRACTION) % 1).cast("decimal(18,18)")
+    return F.floor(fraction * _exact(F.lit(tokens))).cast("bigint")
+
+
+def _slots_from(start: int, low: Column, high: Column, wanted: Column, tokens: int) -> Column:
+    """The next slots from `start` on whose points lie from `low` through `high`: at least `wanted`, in any order.
+
+    A narrow stretch may wait for as many slots as the mix has tokens, so these are solved for rather than walked to.
+    If p / q is a convergent of the golden fraction, each of the next q slots advances the point by p steps of 1 / q,
+    with less than one step of error in all. The inverse of p modulo q thus leads from a step back to its slot.
+    """
+    numerator, denominator = GOLDEN_FRACTION.as_integer_ratio()
+    origin, names = start * numerator % denominator, ("steps", "inverse", "first_step")
+    grids = [(q, pow(p, -1, q), origin * q // denominator) for p, q in _convergents(numerator, denominator)]
+    listed = F.array(*(F.struct(*(F.lit(n).cast("bigint").alias(name) for n, name in zip(g, names))) for g in grids))
+
+    def is_fine_enough(grid: Column) -> Column:
+        # The error and the rounding of the first step can push three steps at the edges out of the stretch.
+        return _exact(grid["steps"]) * _exact(high - low + 1) >= _exact(wanted + 3) * _exact(F.lit(tokens))
+
+    def slots_on(grid: Column) -> Column:
+        def slot_of(step: Column) -> Column:
+            advance = _exact(step - grid["first_step"]) * _exact(grid["inverse"])
+            return start + F.pmod(advance, _exact(grid["steps"])).cast("bigint")
+
+        first, last = (_div(_exact(edge) * _exact(grid["steps"]), tokens) for edge in (low, high + 1))
+        near = F.array_distinct(F.transform(F.sequence(first - 1, last + 1), slot_of))
+        return F.filter(near, lambda slot: _point(slot, tokens).between(low, high))
+
+    return let(F.filter(listed, is_fine_enough)[0], slots_on)
+
+
+def _convergents(numerator: int, denominator: int) -> Iterator[tuple[int, int]]:
+    """Ever closer fractions p / q, each within 1 / q**2 of the given one."""
+    (p_before, q_before), (p, q) = (0, 1), (1, 0)
+    while denominator:
+        whole, rest = divmod(numerator, denominator)
+        (p_before, q_before), (p, q) = (p, q), (whole * p + p_before, whole * q + q_before)
+        numerator, denominator = denominator, rest
+        yield p, q
 
 
 def _stream(source: Column) -> Column:
@@ -168,5 +224,10 @@ def _stream(source: Column) -> Column:
     return F.coalesce(F.concat(F.lit("0"), source.cast("string")), F.lit("1"))
 
 
+def _exact(whole_number: Column) -> Column:
+    """As a decimal, of which the product of two neither overflows nor is rounded."""
+    return whole_number.cast("decimal(18,0)")
+
+
 def _div(value: Column, divisor: int) -> Column:
     return F.call_function("div", value, F.lit(divisor).cast("bigint"))
