@@ -64,5 +64,22 @@ def test_a_long_conversation_is_cut_into_parts_that_lose_no_turn(spark, either_j
     assert [len(examples[1, part, "a"].messages) for part in range(13)] == [8] * 12 + [4]
 
 
+def test_every_part_has_all_participants_and_the_system_turns_so_far(spark, either_join):
+    # The turns are made up for the test. No participant speaks in the second part, and only one in the others.
+    speakers = ["system", "ann", "ann", None, "system", None, "bob", "bob"]
+    turns = [(conv_id, n, speaker, f"turn {n}") for conv_id in (1, None) for n, speaker in enumerate(speakers)]
+    examples = render(spark, [*turns, turns[0], (2, 0, "cy", "short")], max_turns=3)
+    assert trained(examples.pop((2, 0, "cy"))) == ["short"]
+    assert len(examples) == 12
+    learnt = {"ann": [["turn 1", "turn 2"], [], []], "bob": [[], [], ["turn 6", "turn 7"]]}
+    for conv_id in (1, None):
+        for name, own in learnt.items():
+            parts = [examples[conv_id, part, name] for part in range(3)]
+            seen = [[message.turn for message in part.messages] for part in parts]
+            assert seen == [[0, 1, 2], [0, 3, 4, 5], [0, 4, 6, 7]]
+            assert all(part.text.startswith("<|im_start|>system\nturn 0") for part in parts)
+            assert [trained(part) for part in parts] == own
+
+
 def test_no_turns_give_no_examples(spark):
     assert render(spark, []) == {}

@@ -23,8 +23,9 @@ UNKNOWN_SPEAKER = "unknown"
 class PerspectiveRotation:
     """`speaker` names the column that tells who speaks. Turns of the `system` speaker are context for everybody.
 
-    A conversation of more than `max_turns` is cut into consecutive parts of that many turns. That loses no turn and
-    bounds what one task holds, however long a conversation is.
+    A conversation of more than `max_turns` is cut into consecutive parts of that many turns. Each part begins with
+    all earlier system turns and is rendered for every participant of the whole conversation. That loses no turn, and
+    an example holds no more than `max_turns` and those system turns, however long a conversation is.
     """
 
     speaker: str = "role"
@@ -36,37 +37,48 @@ class PerspectiveRotation:
 
         `text` is the part as seen by that participant. `messages` has for each turn its `turn` number, `role`,
         `speaker`, the `start` and `end` of its content and end marker in the text (code points from 0, end excluded),
-        and whether it is `trained` on. `mask` lists the spans that are: those of the participant's own turns.
+        and whether it is `trained` on. `mask` lists the spans that are: those of the participant's own turns. It is
+        empty where the participant is silent in a part.
 
         Turns are ordered by number, null last, and ties by speaker and a hash of the text. Exact repeats count once.
         A null text is empty, and the turns without `conv_id` are one conversation. A null speaker is the user
-        "unknown" and has no perspective; so a part in which nobody else but the system speaks gives no row. Markers
-        within a text or name are defused with a space, so that nobody can forge a turn.
+        "unknown" and has no perspective; so a conversation in which nobody else but the system speaks gives no row.
+        Markers within a text or name are defused with a space, so that nobody can forge a turn.
         """
         speaker, text = F.col(self.speaker).cast("string").alias("speaker"), F.coalesce("text", F.lit(""))
         place = F.struct(F.isnull("turn").alias("last"), "turn", speaker, F.xxhash64(text).alias("tie"))
         placed = turns.select(F.struct("conv_id").alias("conversation"), place.alias("place"), text.alias("content"))
-        in_order = F.sort_array(F.collect_set(F.struct("place.*", "content")))
-        parts = self._with_parts(placed).groupBy("conversation", "part").agg(in_order.alias("turns"))
 
-        participants = F.filter(F.array_distinct("turns.speaker"), lambda name: name != self.system)
-        views = parts.select("conversation.conv_id", "part", F.explode(participants).alias("perspective"), "turns")
+        views = self._views(placed).select("conversation.conv_id", "part", "perspective", "turns")
         example = F.inline(F.array(let(F.transform("turns", self._message), _assembled)))
         trained = F.filter("messages", lambda message: message["trained"])
         mask = F.transform(trained, lambda own: F.struct(own["start"].alias("start"), own["end"].alias("end")))
         return views.select("conv_id", "part", "perspective", example).withColumn("mask", mask)
 
-    def _with_parts(self, turns: DataFrame) -> DataFrame:
-        """The turns with their `part`. Only the turns of long conversations are ranked, and without their texts."""
+    def _views(self, turns: DataFrame) -> DataFrame:
+        """The `turns` of each `part` per `perspective`. Only long conversations are ranked, and without their texts."""
+        speaking = F.filter(F.array_distinct("turns.speaker"), lambda name: name != self.system)
         sizes = turns.groupBy("conversation").count().where(F.col("count") > self.max_turns)
         long = Lookup(sizes.withColumn("is_long", F.lit(True)), ["conversation"], row_count="count")
         if long.table.isEmpty():
-            return turns.withColumn("part", F.lit(0).cast("bigint"))
+            whole = _parts(turns.withColumn("part", F.lit(0).cast("bigint")))
+            return whole.withColumn("perspective", F.explode(speaking))
         places = long.add_to(turns.drop("content")).where("is_long").distinct()
         ranks = value_ranks(places, ["conversation"], "place")
-        parts = ranks.select("conversation", "place", F.floor(F.col("below") / self.max_turns).alias("part"))
-        later_parts = Lookup(parts.where(F.col("part") > 0), ["conversation", "place"])
-        return later_parts.add_to(turns).fillna(0, "part")
+        speakers = ranks.select("conversation", F.col("place.speaker").alias("participant")).distinct()
+        participants = Lookup(speakers.where(F.col("participant") != self.system), ["conversation"])
+        parts = participants.add_to(_parts(self._with_parts(turns, ranks)), spread_by="part", keys_from=ranks)
+        perspectives = F.when(F.isnull("participant"), speaking).otherwise(F.array("participant"))
+        return parts.withColumn("perspective", F.explode(perspectives))
+
+    def _with_parts(self, turns: DataFrame, ranks: DataFrame) -> DataFrame:
+        """The turns with their `part`. A system turn is repeated for every later part of its conversation."""
+        own, final = (F.floor(rank / self.max_turns) for rank in (F.col("below"), F.col("group_rows") - 1))
+        last = F.when(F.col("place.speaker") == self.system, final).otherwise(own)
+        spans = ranks.select("conversation", "place", own.alias("first_part"), last.alias("last_part"))
+        later_parts = Lookup(spans.where(F.col("last_part") > 0), ["conversation", "place"])
+        spanned = later_parts.add_to(turns).fillna(0, ["first_part", "last_part"])
+        return spanned.withColumn("part", F.explode(F.sequence("first_part", "last_part")))
 
     def _message(self, turn: Column) -> Column:
         speaker = turn["speaker"]
@@ -82,6 +94,11 @@ class PerspectiveRotation:
         )
 
 
+def _parts(turns: DataFrame) -> DataFrame:
+    in_order = F.sort_array(F.collect_set(F.struct("place.*", "content")))
+    return turns.groupBy("conversation", "part").agg(in_order.alias("turns"))
+
+
 def _defused(text: Column) -> Column:
     return F.replace(text, F.lit("<|"), F.lit("< |"))
 
