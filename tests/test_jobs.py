@@ -1,11 +1,14 @@
 """The batch jobs: what they store, and what happens when they run again."""
 
+from hashlib import sha256
+
+import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
 from tests.odd_tables import HEADER
-from tests.support import assert_same_rows, data_files, raw_orders, sql_rows, table, write_files
+from tests.support import assert_same_rows, data_files, day, order, raw_orders, sql_rows, table, write_files
 from tillstar.jobs.checks import ForeignKey, run_key_checks, run_rules
 from tillstar.jobs.nightly import ReconciliationError, run_nightly
 from tillstar.jobs.publish import publish_star
@@ -15,6 +18,7 @@ from tillstar.jobs.star_schema import StarFolders, run_star_schema, write_keyed_
 from tillstar.quality.gate import STANDARD_GATE, Gate
 from tillstar.quality.values import value_rules
 from tillstar.schemas import STAR
+from tillstar.sources.scratch import materialize
 from tillstar.sources.tables import Format, write_table
 from tillstar.star.orders import accepted_orders
 
@@ -129,6 +133,25 @@ def test_every_version_key_of_a_fact_finds_one_dimension_row(spark, tmp_path, od
         assert {keys.count(fact[f"{name}_key"]) for fact in facts if fact[f"{name}_key"]} == {1}
 
 
+def test_version_keys_stay_out_of_the_joins_and_repeat_side_by_side(spark, tmp_path, monkeypatch, either_join):
+    def key(number: int, first_day: int) -> str:
+        return sha256(f"{number}|{day(first_day)}".encode()).hexdigest()
+
+    joined, store = set(), materialize
+    monkeypatch.setattr("tillstar.sources.scratch.materialize", lambda rows: joined.update(rows.dtypes) or store(rows))
+    changes = [order(1, 60, 2), order(1, 60, 1), order(2, 60, 2), order(3, 5, 2), order(3, 5, "x")]
+    # An undated order opens a version without a first day, which has no key.
+    changes += [order(None, 0, 3), order(3, 5, 3)]
+    facts = write_keyed_star(accepted_orders(raw_orders(spark, *changes).coalesce(1)), str(tmp_path))
+    dated = [(2, key(2, 1), key(7, 1)), (1, key(1, 1), key(7, 1)), (2, key(2, 2), key(7, 1)), (2, key(2, 2), key(7, 3))]
+    unmatched = [(None, None, key(7, 3)), (3, None, None), (3, None, key(7, 3))]
+    assert_same_rows(facts.select("customer_id", "customer_key", "product_key"), dated + unmatched)
+    assert {kind for _, kind in joined} == {"int", "date"}
+    for path in data_files(tmp_path / "fact_sales"):
+        customers = pq.read_table(path)["customer_id"].drop_null().to_pylist()
+        assert customers == sorted(customers)
+
+
 def test_a_nightly_run_resumes_without_redoing_finished_stages(spark, tmp_path):
     pattern, output = land(tmp_path, GOOD + BAD), tmp_path / "output"
     run_nightly(spark, pattern, str(output), "monday", stop_after="dimensions")

@@ -1,5 +1,8 @@
 """Nightly loads, recalls and erasure, on a few orders worked by hand."""
 
+from datetime import datetime
+from uuid import NAMESPACE_OID, uuid5
+
 import duckdb
 import pytest
 
@@ -100,3 +103,39 @@ def test_erasure_leaves_no_trace_in_any_file_wherever_it_is_cut_off(spark, tmp_p
     files = {name: data_files(tmp_path / name) for name in tables}
     assert {row.erased_rows for row in erase().collect()} == {0}
     assert {name: data_files(tmp_path / name) for name in tables} == files
+
+
+def test_erasure_compresses_its_journal_and_leaves_compact_tables_compact_and_plain_ones_plain(spark, tmp_path):
+    # Made-up text with everything that CSV has to quote.
+    note = ' a "b",\\\né '
+    rows = table(spark, [(note, "7", 1), (note, "8", 1)], "note string, customer_id string, day int").coalesce(1)
+    write_table(rows, f"{tmp_path}/plain")
+    write_table(rows, f"{tmp_path}/compact", compact=True)
+    rows.write.partitionBy("day").parquet(f"{tmp_path}/by_day", compression="zstd")
+    tables = {
+        "plain": CustomerTable(f"{tmp_path}/plain", Format.CSV, rows.schema),
+        "compact": CustomerTable(f"{tmp_path}/compact", Format.CSV, rows.schema, compact=True),
+        "by_day": CustomerTable(f"{tmp_path}/by_day", folders=["day"], compact=True),
+    }
+    arguments = tables, table(spark, [(7,)], "customer_id int"), f"{tmp_path}/log"
+
+    def endings(folder: str) -> set[str]:
+        return {path.name.rpartition("c000")[2] for path in data_files(tmp_path / folder)}
+
+    erase_customers(*arguments, stop_after="prepare")
+    assert [endings(f"log/erasure-1/{name}/rows") for name in tables] == [{".zstd.parquet"}] * 3
+    erase_customers(*arguments)
+    assert [endings(name) for name in tables] == [{".csv"}, {".csv.gz"}, {".zstd.parquet"}]
+    for own in tables.values():
+        assert_same_rows(read_table(spark, own.path, own.schema, own.file_format), [(note, None, 1), (note, "8", 1)])
+
+
+def test_five_erased_tables_take_less_room_than_the_orders_as_text(ask, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillstar.plans.customers.queries.scratch_folder", lambda *_: str(tmp_path))
+    orders = [{"order_id": str(uuid5(NAMESPACE_OID, str(n))), "customer_id": str(n % 1000)} for n in range(10_000)]
+    report = ask("customer_erasure_job", *orders, customer_updates=[(1, "7", "delete", datetime(2024, 1, 1))])
+    sales = [(name, 10_000, 10, 10_000, 999) for name in ("staging_orders", "fact_sales_keyed")]
+    empty = [(name, 0, 0, 0, 0) for name in ("quarantine_orders", "customer_profile_history")]
+    assert_same_rows(report, [*sales, *empty, ("dim_customer", 1000, 1, 999, 999)])
+    lines = [f"{order['order_id']},{order['customer_id']},7,Lamp,Home,1,online,1,10,2024-01-01" for order in orders]
+    assert sum(path.stat().st_size for path in data_files(tmp_path)) < sum(map(len, lines))

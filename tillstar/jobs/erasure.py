@@ -30,7 +30,8 @@ class CustomerTable:
     """A stored table with a `customer_id`, as a number or as text that is read like an order's. CSV needs a schema.
 
     The rows of a table that `describes` customers are removed; those of any other lose their identifying columns. Of
-    the latter, one with partition `folders` is rewritten only in the folders that hold such rows.
+    the latter, one with partition `folders` is rewritten only in the folders that hold such rows. A table that is
+    stored `compact`, as `table_writer` means it, is rewritten so.
     """
 
     path: str
@@ -38,6 +39,7 @@ class CustomerTable:
     schema: StructType | None = None
     describes: bool = False
     folders: Sequence[str] = ()
+    compact: bool = False
 
     def __post_init__(self):
         if self.describes and self.folders:
@@ -45,15 +47,23 @@ class CustomerTable:
 
 
 def customer_tables(
-    staging: str, quarantine: str, keyed_star: str, profiles: str, text_format: Format = Format.CSV
+    staging: str,
+    quarantine: str,
+    keyed_star: str,
+    profiles: str,
+    text_format: Format = Format.CSV,
+    compact: bool = False,
 ) -> dict[str, CustomerTable]:
-    """The usual five: both sides of the gate, two tables of `write_keyed_star`, and a profile history in Parquet."""
+    """The usual five: both sides of the gate, two tables of `write_keyed_star`, and a profile history in Parquet.
+
+    The keyed star is always compact; `compact` says whether the other three are.
+    """
     return {
-        "staging_orders": CustomerTable(staging, text_format, ORDER_TEXT),
-        "quarantine_orders": CustomerTable(quarantine, text_format, QUARANTINE),
-        "fact_sales_keyed": CustomerTable(f"{keyed_star}/fact_sales"),
-        "dim_customer": CustomerTable(f"{keyed_star}/dim_customer", describes=True),
-        "customer_profile_history": CustomerTable(profiles, describes=True),
+        "staging_orders": CustomerTable(staging, text_format, ORDER_TEXT, compact=compact),
+        "quarantine_orders": CustomerTable(quarantine, text_format, QUARANTINE, compact=compact),
+        "fact_sales_keyed": CustomerTable(f"{keyed_star}/fact_sales", compact=True),
+        "dim_customer": CustomerTable(f"{keyed_star}/dim_customer", describes=True, compact=True),
+        "customer_profile_history": CustomerTable(profiles, describes=True, compact=compact),
     }
 
 
@@ -111,14 +121,15 @@ class _Erasure:
         elif table.folders:
             rows = join_null_safe(rows, rows.where(is_erased).select(*table.folders).distinct(), table.folders, "semi")
         cleared = {name: F.when(~is_erased, F.col(name)) for name in IDENTIFYING_COLUMNS if name in rows.columns}
-        rows.withColumns(cleared).drop("_number", "_erased").write.parquet(self._copy, "overwrite")
+        rows = rows.withColumns(cleared).drop("_number", "_erased")
+        table_writer(rows, Format.PARQUET, compact=True).save(self._copy)
 
     def replace(self) -> None:
         table = self._table
         if self._found()["erased_rows"]:
             rows = self._spark.read.parquet(self._copy)
             writer = partial(partition_writer, folders=table.folders) if table.folders else table_writer
-            writer(rows, file_format=table.file_format).save(table.path)
+            writer(rows, file_format=table.file_format, compact=table.compact).save(table.path)
 
     def clear(self) -> None:
         self._spark.range(0).write.parquet(self._copy, "overwrite")

@@ -19,7 +19,7 @@ from tillstar.star.dimensions import (
     date_dimension,
     store_dimension,
 )
-from tillstar.star.facts import FACT_COLUMNS, KEYED_FACT_COLUMNS, VersionResolver, with_version_key
+from tillstar.star.facts import FACT_COLUMNS, VersionResolver, keyed_fact, with_version_key
 from tillstar.star.orders import type_orders
 
 
@@ -102,11 +102,11 @@ def run_star_schema(
 
 
 def write_keyed_star(orders: DataFrame, output_root: str) -> DataFrame:
-    """Store both versioned dimensions and the fact as Parquet, linked by unique version keys; return the fact."""
+    """Store both versioned dimensions and the fact as compact Parquet, linked by version keys; return the fact."""
     spark = orders.sparkSession
 
     def store(table: str, rows: DataFrame) -> DataFrame:
-        write_table(rows, f"{output_root}/{table}", Format.PARQUET)
+        write_table(rows, f"{output_root}/{table}", Format.PARQUET, compact=True)
         return read_table(spark, f"{output_root}/{table}", rows.schema, Format.PARQUET)
 
     def store_dimension(table: str, dimension: VersionedDimension, key_name: str) -> DataFrame:
@@ -120,5 +120,4 @@ def write_keyed_star(orders: DataFrame, output_root: str) -> DataFrame:
         ],
     )
     with scratch_scope():
-        facts = VersionResolver(dim_product, dim_customer, "product_key", "customer_key").add_to(orders)
-        return store("fact_sales", facts.select(*KEYED_FACT_COLUMNS))
+        return store("fact_sales", keyed_fact(orders, dim_product, dim_customer))

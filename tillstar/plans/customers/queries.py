@@ -57,12 +57,13 @@ def customer_erasure_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store five tables that name customers, erase those whose profile was deleted, and return each table's counts."""
     root = scratch_folder(spark, "erasure")
     rows, updates = with_source_file(inputs.raw_orders(spark, data_dir)), read_feed(spark, data_dir, "customer_updates")
+    store = partial(write_table, compact=True)
     writes = [
-        partial(write_table, STANDARD_GATE.staging_rows(rows), f"{root}/staging"),
-        partial(write_table, STANDARD_GATE.quarantine_rows(rows), f"{root}/quarantine"),
+        partial(store, STANDARD_GATE.staging_rows(rows), f"{root}/staging"),
+        partial(store, STANDARD_GATE.quarantine_rows(rows), f"{root}/quarantine"),
         partial(write_keyed_star, inputs.orders(spark, data_dir), f"{root}/star"),
-        partial(write_table, profiles.profile_history(updates), f"{root}/profiles", Format.PARQUET),
+        partial(store, profiles.profile_history(updates), f"{root}/profiles", Format.PARQUET),
     ]
     concurrently(spark, writes)
-    tables = customer_tables(f"{root}/staging", f"{root}/quarantine", f"{root}/star", f"{root}/profiles")
+    tables = customer_tables(f"{root}/staging", f"{root}/quarantine", f"{root}/star", f"{root}/profiles", compact=True)
     return erase_customers(tables, deleted_customers(updates), f"{root}/journal")

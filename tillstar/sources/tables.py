@@ -29,14 +29,24 @@ class Format(StrEnum):
     PARQUET = "parquet"
 
 
+# By default CSV is not compressed, and Parquet only by Snappy, which leaves random ids and hex keys at their full size.
+COMPACT_OPTIONS = {
+    Format.CSV: {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"},
+    Format.PARQUET: {"compression": "zstd"},
+}
+
+
 def read_feed(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The input table `<data_dir>/<name>.parquet`, with its declared schema if it has one."""
     reader = spark.read.schema(FEEDS[name]) if name in FEEDS else spark.read
     return reader.parquet(f"{data_dir}/{name}.parquet")
 
 
-def table_writer(rows: DataFrame, file_format: Format = Format.CSV) -> DataFrameWriter:
-    """A writer that replaces its target. As CSV, text is stored as it is, outer spaces included."""
+def table_writer(rows: DataFrame, file_format: Format = Format.CSV, compact: bool = False) -> DataFrameWriter:
+    """A writer that replaces its target. As CSV, text is stored as it is, outer spaces included.
+
+    A `compact` table costs more CPU to write and takes about half the room. It is read like any other.
+    """
     writer = rows.write.mode("overwrite").format(file_format)
     if file_format == Format.CSV:
         writer = writer.options(
@@ -45,12 +55,14 @@ def table_writer(rows: DataFrame, file_format: Format = Format.CSV) -> DataFrame
             ignoreTrailingWhiteSpace=False,
             maxRecordsPerFile=ROWS_PER_FILE,
         )
-    return writer
+    return writer.options(**COMPACT_OPTIONS[file_format]) if compact else writer
 
 
-def partition_writer(rows: DataFrame, folders: Sequence[str], file_format: Format = Format.CSV) -> DataFrameWriter:
+def partition_writer(
+    rows: DataFrame, folders: Sequence[str], file_format: Format = Format.CSV, compact: bool = False
+) -> DataFrameWriter:
     """A writer that replaces only the partition folders for which it has rows."""
-    return table_writer(rows, file_format).partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
+    return table_writer(rows, file_format, compact).partitionBy(*folders).option("partitionOverwriteMode", "dynamic")
 
 
 def rebalanced(rows: DataFrame, folders: Sequence[str]) -> DataFrame:
@@ -72,10 +84,10 @@ def in_few_files(rows: DataFrame, row_count: int) -> DataFrame:
     return rows.coalesce(max(cores, math.ceil(row_count / ROWS_PER_FILE)))
 
 
-def write_table(rows: DataFrame, path: str, file_format: Format = Format.CSV) -> int:
+def write_table(rows: DataFrame, path: str, file_format: Format = Format.CSV, compact: bool = False) -> int:
     """Replace the table at the path and return its number of rows, counted during the write."""
     written = Observation()
-    table_writer(rows.observe(written, F.count("*").alias("rows")), file_format).save(path)
+    table_writer(rows.observe(written, F.count("*").alias("rows")), file_format, compact).save(path)
     return written.get["rows"]
 
 

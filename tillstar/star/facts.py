@@ -92,6 +92,26 @@ def with_version_key(versions: DataFrame, key: str, name: str) -> DataFrame:
     return versions.withColumn(name, version_key(F.col(key), F.col("valid_from")))
 
 
+def keyed_fact(orders: DataFrame, dim_product: DataFrame, dim_customer: DataFrame) -> DataFrame:
+    """The fact table of the orders, with the keys that `with_version_key` gives their versions in these dimensions.
+
+    A key is 64 characters that follow from the id and the version's first day, so only that day goes through the
+    joins. Each task then puts a customer's facts side by side, where their repeated key takes next to no room.
+    """
+    resolver = VersionResolver(
+        dim_product.withColumn("_product_from", F.col("valid_from")),
+        dim_customer.withColumn("_customer_from", F.col("valid_from")),
+        "_product_from",
+        "_customer_from",
+    )
+    facts = resolver.add_to(orders).sortWithinPartitions("customer_id", "order_date")
+    keys = {
+        "product_key": version_key(F.col("product_id"), F.col("_product_from")),
+        "customer_key": version_key(F.col("customer_id"), F.col("_customer_from")),
+    }
+    return facts.withColumns(keys).select(*KEYED_FACT_COLUMNS)
+
+
 def wide_sales(orders: DataFrame) -> DataFrame:
     """Every order with the attributes that all four dimensions had on its date.
 
