@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests import odd_tables
 from tests.support import raw_orders, table
@@ -126,6 +127,24 @@ def cut_off(monkeypatch):
     return crashing
 
 
+@pytest.fixture
+def rows_read(spark, monkeypatch):
+    """`rows_read(module, path).value` counts the rows that a module reads from then on from a stored table."""
+
+    def watch(module, watched):
+        counter, read_table = spark.sparkContext.accumulator(0), module.read_table
+        is_counted = F.udf(lambda _: counter.add(1) is None, "boolean")
+
+        def counting(session, path, *arguments, **options):
+            rows = read_table(session, path, *arguments, **options)
+            return rows.where(is_counted(rows.columns[0])) if path == str(watched) else rows
+
+        monkeypatch.setattr(module, "read_table", counting)
+        return counter
+
+    return watch
+
+
 @pytest.fixture
 def condense_often(monkeypatch):
     """Makes appended tables be condensed in every second batch."""

@@ -105,6 +105,32 @@ def test_erasure_leaves_no_trace_in_any_file_wherever_it_is_cut_off(spark, tmp_p
     assert {name: data_files(tmp_path / name) for name in tables} == files
 
 
+def test_erasure_reads_a_table_once_to_journal_it_and_once_to_verify_it(spark, tmp_path, rows_read):
+    sales = spark.range(400, numPartitions=4).selectExpr("id AS order_id", "int(id % 10) AS customer_id")
+    write_table(sales, f"{tmp_path}/sales", Format.PARQUET)
+    arguments = {"sales": CustomerTable(f"{tmp_path}/sales")}, table(spark, [(7,)], "customer_id int")
+    read = rows_read(erasure, tmp_path / "sales")
+    assert_same_rows(erase_customers(*arguments, f"{tmp_path}/log"), [("sales", 400, 40, 400, 9)])
+    assert 2 * 400 <= read.value < 3 * 400
+
+    read.value = 0
+    assert_same_rows(erase_customers(*arguments, f"{tmp_path}/log"), [("sales", 400, 0, 400, 9)])
+    assert read.value == 2 * 400
+
+
+@pytest.mark.usefixtures("either_join")
+@pytest.mark.parametrize("wanted", [[7, 7, None], []], ids=["somebody", "nobody"])
+def test_erasure_counts_null_and_repeated_ids_and_tables_that_are_or_become_empty(spark, tmp_path, wanted):
+    ids = {"last": [None, None, 8, 8, 7], "all": [7, 7], "none": [8, None, 8, 9], "empty": []}
+    expected = []
+    for name, own in ids.items():
+        table(spark, zip(own), "customer_id int").write.parquet(f"{tmp_path}/{name}")
+        left = [number for number in own if number is None or number not in wanted]
+        expected.append((name, len(own), len(own) - len(left), len(left), len(set(left) - {None})))
+    tables = {name: CustomerTable(f"{tmp_path}/{name}", describes=True) for name in ids}
+    assert_same_rows(erase_customers(tables, table(spark, zip(wanted), "customer_id int"), f"{tmp_path}/log"), expected)
+
+
 def test_erasure_compresses_its_journal_and_leaves_compact_tables_compact_and_plain_ones_plain(spark, tmp_path):
     # Made-up text with everything that CSV has to quote.
     note = ' a "b",\\\né '

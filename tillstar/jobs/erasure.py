@@ -2,9 +2,9 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -106,28 +106,20 @@ class _Erasure:
         self._spark = erased.table.sparkSession
         self._name = name
         self._table = table
+        self._schema = table.schema
         self._erased = erased
         self._copy = f"{journal}/rows"
         self._counts = f"{journal}/counts"
 
     def prepare(self) -> None:
-        table, rows, is_erased = self._table, self._marked(), F.isnotnull("_erased")
-        counts = rows.agg(F.count("*").alias("rows_before"), F.count("_erased").alias("erased_rows"))
-        counts.write.parquet(self._counts, "overwrite")
-        if not self._found()["erased_rows"]:
-            return
-        if table.describes:
-            rows = rows.where(~is_erased)
-        elif table.folders:
-            rows = join_null_safe(rows, rows.where(is_erased).select(*table.folders).distinct(), table.folders, "semi")
-        cleared = {name: F.when(~is_erased, F.col(name)) for name in IDENTIFYING_COLUMNS if name in rows.columns}
-        rows = rows.withColumns(cleared).drop("_number", "_erased")
-        table_writer(rows, Format.PARQUET, compact=True).save(self._copy)
+        copy = self._copy_folders if self._table.folders else self._copy_whole
+        self._found = copy(self._marked())
+        literal_table(self._spark, [self._found]).write.parquet(self._counts, "overwrite")
 
     def replace(self) -> None:
         table = self._table
-        if self._found()["erased_rows"]:
-            rows = self._spark.read.parquet(self._copy)
+        if self._found["erased_rows"]:
+            rows = read_table(self._spark, self._copy, self._schema, Format.PARQUET)
             writer = partial(partition_writer, folders=table.folders) if table.folders else table_writer
             writer(rows, file_format=table.file_format, compact=table.compact).save(table.path)
 
@@ -136,17 +128,52 @@ class _Erasure:
 
     def verify(self) -> dict[str, str | int]:
         totals = self._marked().agg(F.count("*"), F.count("_erased"), F.count_distinct("_number"))
-        (rows, left, customers), found = totals.first(), self._found()
+        (rows, left, customers), found = totals.first(), self._found
         expected = found["rows_before"] - (found["erased_rows"] if self._table.describes else 0)
         if left or rows != expected:
             raise ReconciliationError(f"{self._name} has {rows} rows for {expected}, {left} of erased customers")
         return {"table_name": self._name, **found, "rows_after": rows, "customers_after": customers}
 
+    @cached_property
     def _found(self) -> dict[str, int]:
+        """What `prepare` counted. Only an erasure that resumes after that step has to read it from the journal."""
         return self._spark.read.parquet(self._counts).first().asDict()
 
+    def _copy_whole(self, rows: DataFrame) -> dict[str, int]:
+        """Journal the table if it has any of the customers, and return its counts, which are taken on the way."""
+        # The search ends at the first match. If there is none, it has counted every row.
+        searched, counts = _counted(rows)
+        if searched.select("_erased").dropna().first():
+            copied, counts = _counted(rows)
+            self._write_copy(copied.where(F.isnull("_erased")) if self._table.describes else copied)
+        return counts.get
+
+    def _copy_folders(self, rows: DataFrame) -> dict[str, int]:
+        """Journal the folders that have any of the customers, and return the counts of the whole table."""
+        folders, counts = self._table.folders, rows.agg(*_row_counts()).first().asDict()
+        if counts["erased_rows"]:
+            self._write_copy(join_null_safe(rows, rows.where("_erased").select(*folders).distinct(), folders, "semi"))
+        return counts
+
+    def _write_copy(self, rows: DataFrame) -> None:
+        stays = F.isnull("_erased")
+        cleared = {name: F.when(stays, F.col(name)) for name in IDENTIFYING_COLUMNS if name in rows.columns}
+        rows = rows.withColumns(cleared).drop("_number", "_erased")
+        table_writer(rows, Format.PARQUET, compact=True).save(self._copy)
+
     def _marked(self) -> DataFrame:
         table, is_flat = self._table, not self._table.folders
-        rows = read_table(self._spark, table.path, table.schema, table.file_format, recursiveFileLookup=is_flat)
+        rows = read_table(self._spark, table.path, self._schema, table.file_format, recursiveFileLookup=is_flat)
+        self._schema = rows.schema
         customer_id, is_text = F.col("customer_id"), ("customer_id", "string") in rows.dtypes
         return self._erased.add_to(rows.withColumn("_number", parse_int(customer_id) if is_text else customer_id))
+
+
+def _row_counts() -> list[Column]:
+    return [F.count("*").alias("rows_before"), F.count("_erased").alias("erased_rows")]
+
+
+def _counted(rows: DataFrame) -> tuple[DataFrame, Observation]:
+    """The rows, set up so that the first action on them also yields their `_row_counts`."""
+    counts = Observation()
+    return rows.observe(counts, *_row_counts()), counts
