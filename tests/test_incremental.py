@@ -4,8 +4,9 @@ import pytest
 from pyarrow.parquet import ParquetFile
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, data_files, day, raw_orders, sql_rows
+from tests.support import assert_same_rows, data_files, day, order, raw_orders, sql_rows
 from tillstar.customers.profiles import is_usable_update
+from tillstar.jobs import fact_restatement
 from tillstar.jobs.dimension_merge import StoredDimension
 from tillstar.jobs.fact_restatement import STEPS, StoredFact
 from tillstar.jobs.incremental_gate import IncrementalGate
@@ -14,7 +15,7 @@ from tillstar.jobs.upserts import StoredOrders, StoredProfiles, StoredStores
 from tillstar.sources.landing import write_landing
 from tillstar.sources.tables import read_feed
 from tillstar.star.dimensions import CUSTOMERS, PRODUCTS, store_dimension
-from tillstar.star.facts import FACT_COLUMNS
+from tillstar.star.facts import FACT_COLUMNS, sales_fact
 from tillstar.star.orders import accepted_orders, latest_deliveries
 
 
@@ -92,6 +93,43 @@ def test_restating_rewrites_only_the_dates_that_change(spark, tmp_path):
     assert_same_rows(changes, [("insert", day(3), None, 2), ("restate", day(5), 1, 3)])
 
 
+def test_restating_reads_the_facts_of_its_own_dates_once_and_reports_from_the_changed_ones(spark, tmp_path, rows_read):
+    stored = StoredFact(spark, str(tmp_path))
+    stored.load("first", accepted_orders(raw_orders(spark, order(1), order(2), *[order(2, 1, 2, 8)] * 20)))
+    facts, prepared = (rows_read(fact_restatement, tmp_path / name) for name in ("fact_sales", "prepared"))
+    stored.load("late", accepted_orders(raw_orders(spark, order(2, price=9, quantity=10))))
+    assert facts.value == 21
+
+    prepared.value = 0
+    changes = stored.last_changes().select("change", "old_product_sk", "product_sk", "old_customer_sk", "customer_sk")
+    assert_same_rows(changes, [("insert", None, 2, None, 2), ("restate", 1, 2, 1, 2)])
+    assert prepared.value == 2
+
+
+@pytest.mark.parametrize(
+    ("either_join", "short_history"), [("broadcast", 200), ("salted", 200), ("broadcast", 0)], indirect=["either_join"]
+)
+def test_restating_to_and_from_no_version_with_null_ids_and_repeats(
+    spark, tmp_path, monkeypatch, configure, either_join, short_history
+):
+    monkeypatch.setattr("tillstar.operators.point_in_time.SHORT_HISTORY", short_history)
+    configure({"spark.sql.sources.partitionOverwriteMode": "dynamic"})
+    stored, so_far = StoredFact(spark, str(tmp_path)), []
+
+    def restated_by(batch_id, *orders):
+        so_far.extend(orders)
+        stored.load(batch_id, accepted_orders(raw_orders(spark, *orders)))
+        restated = stored.last_changes().where("change = 'restate'")
+        return restated.select("customer_id", "order_date", "old_customer_sk", "customer_sk")
+
+    restated_by("first", order(2), order(5), order(5), order(5, customer="x"), order(None, customer="x"))
+    hidden = [(1, day(on), 1, None) for on in (2, 5, 5)]
+    assert_same_rows(restated_by("undated", order(None), order(1, customer="x", quantity=99)), hidden)
+    assert_same_rows(restated_by("promotion", order(3, quantity=10)), [(1, day(5), None, 2)] * 2)
+    assert_same_rows(restated_by("empty"), [])
+    assert_same_rows(stored.read().select(*FACT_COLUMNS), sales_fact(accepted_orders(raw_orders(spark, *so_far))))
+
+
 def test_an_undated_order_of_a_new_customer_prepares_no_dated_fact(spark, tmp_path):
     stored, undated = StoredFact(spark, str(tmp_path)), {"order_date": None}
     stored.load("first", accepted_orders(raw_orders(spark, undated, {}, {"order_date": "2024-01-05"})))

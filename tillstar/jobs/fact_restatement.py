@@ -3,17 +3,15 @@
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillstar.jobs.dimension_merge import StoredDimension
 from tillstar.operators.calendar import day_span
-from tillstar.operators.history import VALIDITY
-from tillstar.operators.joins import Lookup
 from tillstar.operators.point_in_time import PointInTime
 from tillstar.schemas import INT, STAR, TEXT
-from tillstar.session import concurrently
+from tillstar.session import concurrently, default_settings
 from tillstar.sources.ledger import Ledger
 from tillstar.sources.scratch import scratch_scope
 from tillstar.sources.tables import FOLDER_OF_NULL, Format, partition_writer, read_table, rebalanced
@@ -29,14 +27,17 @@ _STORED = StructType([*STAR["fact_sales"]]).add("product_id", INT).add("customer
 CHANGED_FACTS = StructType([*_STORED]).add("old_product_sk", INT).add("old_customer_sk", INT).add("change", TEXT)
 _ORDER_COLUMNS = [name for name in _STORED.names if name not in _FORMER_VERSIONS]
 
+# Prepared facts have a folder for each of the three values of `change`. With a file open for each, no task sorts them.
+_UNSORTED_FOLDERS = {"spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 
 class StoredFact:
     """The sales fact as Parquet partitioned by order date, beside the two versioned dimensions that it points to.
 
-    A batch adds or deletes facts, and corrects the older facts whose versions that renumbers. Those are found from the
-    versions that changed and a scan of key columns. Only the dates with a new, deleted or corrected fact are prepared
-    in a side table and then replaced, so a batch that is cut off at any point is completed by running it again. The
-    first load, which is the largest, has nothing to lose and writes directly.
+    A batch adds or deletes facts, and corrects the older facts whose versions that renumbers. The versions alone tell
+    which ids and periods those are. Only the dates with a new, deleted or corrected fact are prepared in a side table
+    and then replaced, so a batch that is cut off at any point is completed by running it again. The first load, which
+    is the largest, has nothing to lose and writes directly.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -62,9 +63,9 @@ class StoredFact:
 
         def withdraw(stored: StoredDimension) -> None:
             received = self.last_received()
-            stored.withdraw(batch_id, received, self._remaining(_dates_of(received)))
+            stored.withdraw(batch_id, received, self._remaining(self.read().where(_is_on(_dates_of(received)))))
 
-        self._apply(batch_id, deletes, withdraw, stop_after)
+        self._apply(batch_id, deletes, withdraw, stop_after, is_recall=True)
 
     def read(self) -> DataFrame:
         """The stored facts, with their `product_id`, `customer_id` and `source_file`."""
@@ -89,45 +90,65 @@ class StoredFact:
         return before.select(*FACT_COLUMNS), changes.where(F.col("change") != "delete").select(*FACT_COLUMNS)
 
     def _apply(
-        self, batch_id: str, changes: DataFrame, revise: Callable[[StoredDimension], None], stop_after: str | None
+        self,
+        batch_id: str,
+        changes: DataFrame,
+        revise: Callable[[StoredDimension], None],
+        stop_after: str | None,
+        is_recall: bool = False,
     ) -> None:
-        receive = partial(changes.write.mode("overwrite").parquet, self._received_path)
-        steps = (receive, partial(self._for_both_dimensions, revise), self._prepare, self._publish)
+        steps = (
+            partial(changes.write.mode("overwrite").parquet, self._received_path),
+            partial(self._for_both_dimensions, revise),
+            partial(self._prepare, is_recall),
+            partial(self._publish, is_recall),
+        )
         with scratch_scope():
             self._ledger.run_in_turn(batch_id, dict(zip(STEPS, steps)), stop_after)
 
-    def _prepare(self) -> None:
+    def _prepare(self, is_recall: bool) -> None:
         if self._is_first_load():
             return
-        corrections = self._for_both_dimensions(self._corrections)
-        older = self._remaining(_dates_of(self.last_received(), *(found.table for found in corrections)))
-        restated = older.withColumnsRenamed(_FORMER_VERSIONS)
-        for found in corrections:
-            restated = found.add_to(restated, keys_from=older)
-        change = F.when(F.coalesce(*_FORMER_VERSIONS).isNotNull(), "restate")
-        versions = {name: F.coalesce(name, F.array(former))[0] for name, former in _FORMER_VERSIONS.items()}
-        prepared = restated.withColumns({"change": change, **versions})
-        prepared.unionByName(self._inserts(), allowMissingColumns=True).write.parquet(self._prepared_path, "overwrite")
-
-    def _corrections(self, stored: StoredDimension) -> Lookup:
-        """Per id and date whose stored facts have another version now, that version: in an array, as it may be null."""
+        facts, corrections = self.read(), self._for_both_dimensions(self._corrections)
+        older = facts.where(_is_on(self._changed_dates(facts, corrections)))
+        restated = _restated(self._remaining(older) if is_recall else older, corrections)
+        writer = restated.unionByName(self._inserts(), allowMissingColumns=True).write.partitionBy("change")
+        with default_settings(self._spark, _UNSORTED_FOLDERS):
+            writer.option("partitionOverwriteMode", "static").parquet(self._prepared_path, "overwrite")
+
+    def _corrections(self, stored: StoredDimension) -> PointInTime:
+        """Per id, the periods in which stored facts have another version now, with that version, which may be null."""
         key, number = stored.dimension.key, stored.dimension.version_no
-        before, after = stored.last_revision()
-        # A version without a start matches no fact, so facts can differ only from the first start that differs.
-        starts = before.union(after).dropna(subset=[key, "valid_from"]).groupBy(key, "valid_from", number).count()
-        moved = Lookup(starts.where(F.col("count") == 1).groupBy(key).agg(F.min("valid_from").alias("since")), [key])
-        recent = self.read().where(F.col("order_date") >= day_span(moved.table, "since").first)
-        exposed = moved.add_to(recent.select(key, "order_date", F.col(number).alias("former")))
-        asked = exposed.where(F.col("order_date") >= F.col("since")).drop("since").distinct()
-        answers = PointInTime(after.select(key, number, *VALIDITY), key, "order_date").add_to(asked)
-        differing = answers.where(~F.col(number).eqNullSafe(F.col("former")))
-        return Lookup(differing.select(key, "order_date", F.array(number).alias(number)), [key, "order_date"])
-
-    def _publish(self) -> None:
+        before, after = (side.select(key, "valid_from", number).dropna(subset=key) for side in stored.last_revision())
+        starts = before.withColumnRenamed(number, "former").unionByName(after, allowMissingColumns=True)
+        by_day = Window.partitionBy(key).orderBy("valid_from")
+        # Versions leave no gaps, so the greatest number so far is in force. One without a start matches no fact.
+        former, present = (
+            F.max(F.when(F.isnotnull("valid_from"), F.col(name))).over(by_day) for name in ("former", number)
+        )
+        had_orders = F.count("former").over(by_day) > 0
+        periods = starts.select(
+            key,
+            "valid_from",
+            F.date_sub(F.lead("valid_from").over(by_day), 1).alias("valid_to"),
+            present.alias(number),
+            (had_orders & ~present.eqNullSafe(former)).alias(_moved(number)),
+        )
+        has_days = F.col("valid_from") <= F.coalesce("valid_to", "valid_from")
+        return PointInTime(periods.where(has_days & F.col(_moved(number))), key, "order_date")
+
+    def _changed_dates(self, facts: DataFrame, corrections: list[PointInTime]) -> set[str | None]:
+        """The batch's own dates, which need no search, and every other date that has a fact to correct."""
+        own = _dates_of(self.last_received())
+        since = day_span(reduce(DataFrame.union, [found.starts() for found in corrections]), "valid_from").first
+        others = facts.where(~_is_on(own) & (F.col("order_date") >= since))
+        return own | _dates_of(_restated(others, corrections).dropna(subset="change"))
+
+    def _publish(self, is_recall: bool) -> None:
         facts = self._inserts() if self._is_first_load() else self._read(self._prepared_path, CHANGED_FACTS)
         by_date = rebalanced(facts.select(_STORED.names), ["order_date"])
         partition_writer(by_date, ["order_date"], Format.PARQUET).save(self.path)
-        if deleted_from := _dates_of(self._deleted()):
+        if is_recall and (deleted_from := _dates_of(self._deleted())):
             nothing = facts.select(_STORED.names).drop("order_date").limit(0)
             for emptied in deleted_from - _dates_of(facts):
                 nothing.write.parquet(f"{self.path}/order_date={emptied or FOLDER_OF_NULL}", "overwrite")
@@ -140,10 +161,9 @@ class StoredFact:
     def _deleted(self) -> DataFrame:
         return self.last_received().where(F.col("change") == "delete")
 
-    def _remaining(self, dates: set[str | None]) -> DataFrame:
-        """The stored facts of some dates, without those that the batch deletes."""
+    def _remaining(self, facts: DataFrame) -> DataFrame:
+        """Some stored facts without those that the batch deletes."""
         recalled_files = self._deleted().select("source_file").distinct()
-        facts = self.read().where(_is_on(dates))
         return facts if recalled_files.isEmpty() else facts.join(recalled_files, "source_file", "anti")
 
     def _for_both_dimensions(self, action: Callable[[StoredDimension], object]) -> list:
@@ -156,9 +176,27 @@ class StoredFact:
         return read_table(self._spark, path, schema, Format.PARQUET).select(schema.names)
 
 
-def _dates_of(*tables: DataFrame) -> set[str | None]:
-    """The order dates in some tables as text, which are at most a calendar."""
-    dates = reduce(DataFrame.union, [rows.select("order_date") for rows in tables]).distinct()
+def _moved(number: str) -> str:
+    """The name of the column that tells a version number corrected to null from one that needs no correction."""
+    return f"_{number}_moved"
+
+
+def _restated(facts: DataFrame, corrections: list[PointInTime]) -> DataFrame:
+    """Stored facts with their former and present versions, and a `change` where those differ."""
+    restated = facts.withColumnsRenamed(_FORMER_VERSIONS)
+    for found in corrections:
+        restated = found.add_to(restated, keys_from=facts)
+    versions = {
+        name: F.when(F.col(_moved(name)), F.col(name)).otherwise(F.col(former))
+        for name, former in _FORMER_VERSIONS.items()
+    }
+    flags = [_moved(name) for name in versions]
+    return restated.withColumns({"change": F.when(F.coalesce(*flags), "restate"), **versions}).drop(*flags)
+
+
+def _dates_of(rows: DataFrame) -> set[str | None]:
+    """The order dates in a table as text, which are at most a calendar."""
+    dates = rows.select("order_date").distinct()
     return {row[0] for row in dates.select(F.col("order_date").cast("string")).collect()}
 
 

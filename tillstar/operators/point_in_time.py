@@ -33,6 +33,10 @@ class PointInTime:
         self._versions = Lookup(versions.withColumnsRenamed(_BOUNDS), [key], row_count)
         self._is_short = (measured.get["longest"] or 0) <= SHORT_HISTORY
 
+    def starts(self) -> DataFrame:
+        """The `valid_from` of every version, as stored."""
+        return self._versions.table.select(F.col(_BOUNDS["valid_from"]).alias("valid_from"))
+
     def add_to(self, rows: DataFrame, keys_from: DataFrame | None = None) -> DataFrame:
         """The rows with the attributes of their versions. `keys_from` is a cheaper table of the same keys and days."""
         first_day, last_day = _BOUNDS.values()
