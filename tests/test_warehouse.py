@@ -8,7 +8,8 @@ import pytest
 
 from tests.odd_tables import HEADER
 from tests.support import assert_same_rows, data_files, day, table, write_files
-from tillstar.jobs import erasure
+from tillstar.jobs import erasure, fact_restatement
+from tillstar.jobs import warehouse as warehouse_job
 from tillstar.jobs.erasure import CustomerTable, erase_customers
 from tillstar.jobs.nightly import ReconciliationError
 from tillstar.jobs.warehouse import STEPS, TABLES, Warehouse
@@ -51,6 +52,8 @@ def test_a_late_delivery_and_its_recall_survive_a_crash_in_every_step(spark, tmp
     assert_same_rows(warehouse.report(), [(name, *own) for name, own in zip(TABLES, counts)])
 
     stumble(lambda **stop: warehouse.recall(text_table(spark, "source_file", [LATE_FILE]), **stop))
+    undone = [(name, held - added + removed, removed, added) for name, (held, added, removed) in zip(TABLES, counts)]
+    assert_same_rows(warehouse.report(), undone)
     assert warehouse.load(pattern) is None
     for name, rows in first_night.items():
         assert_same_rows(warehouse.read(name), rows)
@@ -71,6 +74,31 @@ def test_runs_take_turns_and_a_lost_row_fails_the_night(spark, tmp_path):
         warehouse.load(pattern)
 
 
+def test_a_resumed_load_lists_no_files_and_a_report_reads_staging_once(spark, tmp_path, monkeypatch, rows_read):
+    # Made-up lines: an order sent twice, one without a date or readable ids, and one without an order id.
+    twice, unreadable, unnamed = "a,1,7,,,1,,1,60,2024-01-02", "b,x,7,,,y", ",1,7,,,1"
+    warehouse, pattern = Warehouse(spark, f"{tmp_path}/out"), f"{tmp_path}/landing/*/orders.csv"
+    write_files(tmp_path / "landing", {"monday/orders.csv": "\n".join([HEADER, twice, twice, unreadable])})
+    warehouse.load(pattern, stop_after="gate")
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse_job, "list_files", lambda *_: pytest.fail("the landing area was listed again"))
+        assert warehouse.load(pattern) == 1
+
+    staged = rows_read(warehouse_job, tmp_path / "out/staging")
+    facts = rows_read(fact_restatement, warehouse.facts.path)
+    held = dict(zip(TABLES, (3, 0, 1, 1, 2, 2, 3)))
+    assert_same_rows(warehouse.report(), [(name, rows, rows, 0) for name, rows in held.items()])
+    assert (staged.value, facts.value) == (3, 0)
+
+    write_files(tmp_path / "landing", {"tuesday/orders.csv": "\n".join([HEADER, unnamed])})
+    Warehouse(spark, f"{tmp_path}/out").load(pattern)
+    staged.value = 0
+    unchanged = [(name, rows, 0, 0) for name, rows in held.items() if name != "quarantine"]
+    assert_same_rows(warehouse.report(), [*unchanged, ("quarantine", 1, 1, 0)])
+    assert staged.value == 3
+    assert_same_rows(warehouse.report(with_last_run=False), [*unchanged, ("quarantine", 1, 0, 0)])
+
+
 def test_erasure_leaves_no_trace_in_any_file_wherever_it_is_cut_off(spark, tmp_path, cut_off):
     text = table(spark, [("a", "007"), ("b", " 7"), ("c", "7.0"), ("d", "8")], "order_id string, customer_id string")
     facts = table(spark, [(7, "k7", 1), (8, "k8", 1), (8, "k8", 2)], "customer_id int, customer_key string, day int")

nightly_load_job: stop recounting and relisting what a night already knows

Symptom: The report scanned each table at least twice and compared the first night with empty tables, the gate rescanned its rows to count them, and a resumed load listed the landing area again, four files to a task.
Evidence: On 469,105 first-night rows the job read 17,754,059 rows in 8,400 tasks, 6,216,052 of them for reports, until it went over 1,500 MB of Spark driver memory in the last report.
Fix: Count staging and quarantine in one scan each, reuse the reconciled fact count, skip the first night's comparison, report one table per query, count landed rows during their write, and list files once per run, packed as small files.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1042 -> 853 s, shuffle 2.08 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.16 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 134 -> 134 MB; at 6 GB of input CPU 3967 -> 3088 s, shuffle 13.13 -> 11.08 GB, spill 0.00 -> 0.00 GB, read 24.83 -> 19.02 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 403 -> 347 MB; with hot keys, at 1 GB of input CPU 1129 -> 868 s, shuffle 2.08 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 4.19 -> 3.16 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 134 -> 134 MB.

@@ -1,7 +1,7 @@
 """Staging, quarantine and the star, kept equal to a rebuild from all landing files that were not recalled."""
 
 from collections.abc import Callable
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from tillstar.session import SMALL_FILE_SETTINGS, concurrently, default_settings
 from tillstar.sources.batch_store import BatchStore
 from tillstar.sources.landing import list_files, scan_files, split_pattern
 from tillstar.sources.ledger import Ledger
-from tillstar.sources.scratch import materialize, scratch_scope
+from tillstar.sources.scratch import materialize, materialize_and_measure, scratch_scope
 from tillstar.sources.tables import Format, empty_table, literal_table, read_table
 from tillstar.star.dimensions import date_dimension, store_dimension
 from tillstar.star.orders import type_orders
@@ -43,26 +43,30 @@ class Warehouse:
         self._gate = gate
         self._ledger = Ledger(spark, f"{root}/_runs")
         self._outlines = BatchStore(spark, f"{root}/calendar_and_stores")
+        self._reconciled_facts: dict[int, int] = {}
         self.facts = StoredFact(spark, root)
 
     def load(self, landing_pattern: str, stop_after: str | None = None) -> int | None:
         """Carry the files that are new through the gate into the star. Returns the run's number, if any is new."""
         run_no = self._finished_runs() + 1
-        new = list_files(self._spark, landing_pattern).join(self._files(run_no - 1), "source_file", "anti")
+
+        def new_files() -> DataFrame:
+            new = list_files(self._spark, landing_pattern).join(self._files(run_no - 1), "source_file", "anti")
+            return new.withColumn("loaded_in", F.lit(run_no))
 
         def gate(files: DataFrame) -> None:
             # The names of one night's files are metadata that Spark needs in order to plan the read.
             names = [row.source_file for row in files.collect()]
             with default_settings(self._spark, SMALL_FILE_SETTINGS):
-                rows = materialize(scan_files(self._spark, split_pattern(landing_pattern)[0], names))
+                landed = scan_files(self._spark, split_pattern(landing_pattern)[0], names)
+                rows, (read,) = materialize_and_measure(landed, F.count("*"))
             sides = self._gate.staging_rows(rows, ["source_file"]), self._gate.quarantine_rows(rows)
-            self._write(run_no, **dict(zip(SIDES, sides)), row_balance=rows.agg(F.count("*").alias("rows")))
+            self._write(run_no, **dict(zip(SIDES, sides)), row_balance=literal_table(self._spark, [{"rows": read}]))
 
         def star(run: str, _files: DataFrame) -> None:
             self.facts.load(run, type_orders(self._side("staging", run_no), "source_file"))
 
-        plan = materialize(new.withColumn("loaded_in", F.lit(run_no)))
-        return self._run("load", plan, lambda: self._write(run_no, files=plan), gate, star, stop_after)
+        return self._run("load", new_files, lambda plan: self._write(run_no, files=plan), gate, star, stop_after)
 
     def recall(self, files: DataFrame, stop_after: str | None = None) -> int | None:
         """Take every `source_file` of a table out of all seven tables, for good: it will not be loaded again.
@@ -70,12 +74,14 @@ class Warehouse:
         Returns the run's number, or None if none of the files is in the warehouse.
         """
         run_no = self._finished_runs() + 1
-        plan = materialize(self.loaded_files().join(files, "source_file", "semi"))
+
+        def known_files() -> DataFrame:
+            return self.loaded_files().join(files, "source_file", "semi")
 
         def loads_of(recalled: DataFrame) -> list[int]:
             return [row.loaded_in for row in recalled.select("loaded_in").distinct().collect()]
 
-        def sort_out() -> None:
+        def sort_out(plan: DataFrame) -> None:
             marks = plan.select("source_file", F.lit(True).alias("recalled"))
             for side in SIDES:
                 rows = self._side(side, *loads_of(plan)).join(marks, "source_file", "left").fillna(False, "recalled")
@@ -89,7 +95,7 @@ class Warehouse:
             removed = sum(self._sorted_out(side, F.col("recalled")).count() for side in SIDES)
             self._write(run_no, row_balance=literal_table(self._spark, [{"rows": -removed}]))
 
-        return self._run("recall", plan, sort_out, gate, self.facts.recall, stop_after)
+        return self._run("recall", known_files, sort_out, gate, self.facts.recall, stop_after)
 
     def loaded_files(self) -> DataFrame:
         """Each `source_file` that is in the warehouse, and the run that it was `loaded_in`."""
@@ -108,32 +114,56 @@ class Warehouse:
 
         A row that changed is one of each.
         """
-        counts = []
-        for table in TABLES:
-            rows = self.read(table)
-            before, after = self._last_revision(table) if with_last_run else (rows.limit(0), rows.limit(0))
-            signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
-            if table not in SIDES:
-                signed = signed.groupBy(rows.columns).agg(F.sum("sign").alias("sign"))
-            parts = rows.select(F.lit(1), F.lit(0)).union(signed.select(F.lit(0), "sign")).toDF("held", "sign")
-            sums = {"row_count": F.col("held"), "added_rows": F.col("sign"), "removed_rows": -F.col("sign")}
-            totals = [F.zeroifnull(F.sum(F.greatest(value, F.lit(0)))).alias(name) for name, value in sums.items()]
-            counts.append(parts.agg(F.lit(table).alias("table_name"), *totals))
-        return literal_table(self._spark, [row.asDict() for row in reduce(DataFrame.union, counts).collect()])
+        sums = {"row_count": F.col("held"), "added_rows": F.col("sign"), "removed_rows": -F.col("sign")}
+        totals = [F.zeroifnull(F.sum(F.greatest(value, F.lit(0)))).alias(name) for name, value in sums.items()]
+        # As one query, all seven tables would be planned anew after each stage and hold their broadcasts at once.
+        counts = [self._tally(table, with_last_run).agg(F.lit(table).alias("table_name"), *totals) for table in TABLES]
+        return literal_table(self._spark, [own.first().asDict() for own in counts])
+
+    def _tally(self, table: str, with_last_run: bool) -> DataFrame:
+        """Numbers of rows that are `held` in a table, and that the last run added or, if negative, removed (`sign`)."""
+        run_no = self._finished_runs()
+        if not with_last_run:
+            return self._held(table).withColumn("sign", F.lit(0))
+        if run_no == 1:
+            return self._held(table).withColumn("sign", F.col("held"))
+        if table in SIDES and self._ledger.has_step(f"load-{run_no}", "plan"):
+            is_new = F.col("run_no") == run_no
+            return self._stored(table).select(F.lit(1).alias("held"), is_new.cast("int").alias("sign"))
+        return self._held(table).unionByName(self._last_difference(table), allowMissingColumns=True)
+
+    def _held(self, table: str) -> DataFrame:
+        """Numbers that add up to the rows `held` in a table. Facts that were just reconciled are not counted again."""
+        facts = self._reconciled_facts.get(self._finished_runs())
+        if table == "fact_sales" and facts is not None:
+            return literal_table(self._spark, [{"held": facts}])
+        return self.read(table).select(F.lit(1).alias("held"))
+
+    def _last_difference(self, table: str) -> DataFrame:
+        """How many copies of each row the last run added to a star table or took from any table, as a `sign`."""
+        if table in SIDES:
+            return self._sorted_out(table, F.col("recalled")).select(F.lit(-1).alias("sign"))
+        before, after = self._last_revision(table)
+        signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+        return signed.groupBy(STAR[table].names).agg(F.sum("sign").alias("sign")).select("sign")
 
     def _run(
         self,
         kind: str,
-        plan: DataFrame,
-        store_plan: Callable[[], None],
+        find_files: Callable[[], DataFrame],
+        store_plan: Callable[[DataFrame], None],
         gate: Callable[[DataFrame], None],
         revise_facts: Callable[[str, DataFrame], None],
         stop_after: str | None,
     ) -> int | None:
         run_no = self._finished_runs() + 1
         run = f"{kind}-{run_no}"
-        if not self._ledger.has_step(run, "plan") and plan.isEmpty():
-            return None
+        plan = None
+        if not self._ledger.has_step(run, "plan"):
+            with default_settings(self._spark, SMALL_FILE_SETTINGS):
+                plan = materialize(find_files())
+            if plan.first() is None:
+                return None
 
         def files() -> DataFrame:
             return self._files(run_no).where(F.col("run_no") == run_no)
@@ -143,7 +173,7 @@ class Warehouse:
             self._revise_calendar_and_stores(run)
 
         with scratch_scope():
-            steps = (store_plan, lambda: gate(files()), star, self._reconcile)
+            steps = (partial(store_plan, plan), lambda: gate(files()), star, partial(self._reconcile, run_no))
             self._ledger.run_in_turn(run, dict(zip(STEPS, steps)), stop_after)
         return run_no
 
@@ -161,11 +191,12 @@ class Warehouse:
             dimensions = {"dim_date": date_dimension(days), "dim_store": store_dimension(days)}
             concurrently(self._spark, [partial(batch.replace, *dimension) for dimension in dimensions.items()])
 
-    def _reconcile(self) -> None:
+    def _reconcile(self, run_no: int) -> None:
         (read,) = self._table("row_balance", _ROW_BALANCE).agg(F.sum("rows")).first()
         facts, quarantined = (self._stored(table).count() for table in ("fact_sales", "quarantine"))
         if facts + quarantined != read:
             raise ReconciliationError(f"read {read} rows, but stored {facts} facts and quarantined {quarantined}")
+        self._reconciled_facts = {run_no: facts}
 
     def _stored(self, table: str) -> DataFrame:
         if table in SIDES:
@@ -174,12 +205,7 @@ class Warehouse:
         return keeper.read() if keeper else self._outlines.latest.read(table)
 
     def _last_revision(self, table: str) -> tuple[DataFrame, DataFrame]:
-        """The part of a table that the last run touched, before it and after it."""
-        if table in SIDES:
-            run_no = self._finished_runs()
-            added = self._side(table, run_no).select(QUARANTINE.names)
-            was_recall = self._ledger.has_step(f"recall-{run_no}", "plan")
-            return self._sorted_out(table, F.col("recalled")) if was_recall else added.limit(0), added
+        """The part of a star table that the last run touched, before it and after it."""
         if table in self._keepers():
             return self._keepers()[table].last_revision()
         latest = self._outlines.latest
